@@ -1,0 +1,8 @@
+"""What the dashboard streams hold once they have consumed the logs, in DuckDB SQL."""
+
+from feedpulse.plans.monitoring_sql import SLOT_METRICS
+
+CLOSED_SLOTS = f"""
+{SLOT_METRICS}
+WHERE period + INTERVAL 30 MINUTE <= (SELECT max(ts) FROM (SELECT ts FROM feed_actions UNION ALL
+                                                           SELECT ts FROM message_actions))"""
