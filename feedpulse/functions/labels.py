@@ -13,18 +13,24 @@ UNKNOWN = "unknown"
 NOT_AVAILABLE = "n/a"
 
 
-def segment_label(attribute: str, missing: str | None = UNKNOWN) -> Column:
-    """An attribute's value as text, with ``missing`` standing in for null."""
-    return F.coalesce(F.col(attribute).cast("string"), F.lit(missing))
+def any_null(attributes: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in attributes))
 
 
-def each_segment(attributes: Sequence[str], missing: str | None = UNKNOWN) -> Column:
+def label_sql(attribute: str, keep_null: bool = False) -> str:
+    """SQL for an attribute's value as text, with null merged into ``unknown`` unless it is kept."""
+    text = f"CAST(`{attribute}` AS string)"
+    return text if keep_null else f"coalesce({text}, '{UNKNOWN}')"
+
+
+def segment_label(attribute: str) -> Column:
+    return F.expr(label_sql(attribute))
+
+
+def each_segment(attributes: Sequence[str], keep_null: bool = False) -> Column:
     """A generator that repeats a row once per attribute, adding ``dimension`` and ``dimension_value``."""
-    segments = [
-        F.struct(F.lit(name).alias("dimension"), segment_label(name, missing).alias("dimension_value"))
-        for name in attributes
-    ]
-    return F.inline(F.array(*segments))
+    segments = (f"struct('{name}' AS dimension, {label_sql(name, keep_null)} AS dimension_value)" for name in attributes)
+    return F.expr(f"inline(array({', '.join(segments)}))")
 
 
 def number_text(column: str) -> Column:

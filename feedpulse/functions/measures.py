@@ -12,13 +12,12 @@ LIKE = "like"
 
 def action_counts() -> list[Column]:
     """The aggregates ``views`` and ``likes`` over feed rows."""
-    action = F.col("action")
-    return [F.count_if(action == VIEW).alias("views"), F.count_if(action == LIKE).alias("likes")]
+    return [F.expr(f"count_if(action = '{VIEW}') AS views"), F.expr(f"count_if(action = '{LIKE}') AS likes")]
 
 
 def totals(*names: str) -> list[Column]:
     """Sums that keep their columns' names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def sum_if(condition: Column, value: str | Column) -> Column:

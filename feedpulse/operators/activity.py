@@ -18,11 +18,11 @@ ACTIVITY = ("feed_rows", "views", "likes", "messages")
 
 
 def from_feed() -> Column:
-    return F.col("log_name") == FEED.name
+    return F.expr(f"log_name = '{FEED.name}'")
 
 
 def from_messages() -> Column:
-    return F.col("log_name") == MESSAGES.name
+    return F.expr(f"log_name = '{MESSAGES.name}'")
 
 
 def user_activity(events: DataFrame, *periods: str | Column) -> DataFrame:

@@ -8,35 +8,50 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.labels import each_segment
-from feedpulse.functions.measures import action_counts, ctr, sum_if, totals
-from feedpulse.functions.periods import DAY, DateRange, date_literal, each_grain
+from feedpulse.functions.measures import ctr, sum_if, totals
+from feedpulse.functions.periods import DAY, DateRange, date_literal, each_grain, period_start
+from feedpulse.operators.activity import add_up, feed_activity
 from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.segments import SEGMENT, per_segment
 from feedpulse.scratch import materialize
 
-SEGMENT = ["dimension", "dimension_value"]
-EVERYONE = "all"
+# The periods that start in a month fit one 64-bit set: 31 bits for days, 31 for weeks, and one for the month itself.
+GRAINS = ("day", "week", "month")
+_PERIOD_BITS = 63
 
 
-def dashboard(feed: DataFrame, grains: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Distinct users and posts, views, likes and CTR per period, overall and per value of each attribute."""
+def dashboard(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Distinct users and posts, views, likes and CTR per day, week and month, overall and per attribute value."""
     keys = ["grain", "period_start", *SEGMENT]
+    user_days = materialize(feed_activity(feed, "event_date", *attributes))
+    days = per_segment(user_days, ["event_date"], attributes, totals("views", "likes"), overall=True)
+    return (
+        add_up(days.select(each_grain(*GRAINS), *SEGMENT, "views", "likes"), *keys)
+        .join(distinct_per_period(user_days, "user_id", attributes, "users"), keys)
+        .join(distinct_per_period(feed, "post_id", attributes, "posts"), keys, "left")
+        .fillna(0, "posts")
+        .select(*keys, "users", "posts", "views", "likes", ctr().alias("ctr"))
+    )
 
-    def distinct_per_period(rows: DataFrame, entity: str, name: str) -> DataFrame:
-        days = rows.groupBy("event_date", entity, *attributes).agg(*action_counts())
-        return (
-            days.withColumn(EVERYONE, F.lit(EVERYONE))
-            .select("event_date", entity, each_segment([EVERYONE, *attributes]), "views", "likes")
-            .select("*", each_grain(*grains))
-            .groupBy(*keys, entity)
-            .agg(*totals("views", "likes"))
-            .groupBy(*keys)
-            .agg(F.count(entity).alias(name), *totals("views", "likes"))
-        )
 
-    users = distinct_per_period(feed, "user_id", "users")
-    posts = distinct_per_period(feed, "post_id", "posts").select(*keys, "posts")
-    return users.join(posts, keys).select(*keys, "users", "posts", "views", "likes", ctr().alias("ctr"))
+def distinct_per_period(rows: DataFrame, counted: str, attributes: Sequence[str], name: str) -> DataFrame:
+    """The exact number of distinct ids in the column ``counted``, per segment and per day, week and month.
+
+    The periods in which an id occurs are kept as bits, so the shuffle carries one row per id, segment
+    and month instead of one per id, segment and period.
+    """
+    marked = _with_period_bits(rows.where(F.col(counted).isNotNull()))
+    counts = ", ".join(f"sum(getbit(bits, {bit}))" for bit in range(_PERIOD_BITS))
+    return (
+        per_segment(marked, [counted, "month"], attributes, [F.bit_or("bits").alias("bits")], overall=True)
+        .groupBy(*SEGMENT, "month")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .select(*SEGMENT, "month", F.posexplode("counts").alias("bit", name))
+        .where(F.col(name) > 0)
+        .selectExpr(
+            f"array{GRAINS}[int(bit / 31)] AS grain", "date_add(month, bit % 31) AS period_start", *SEGMENT, name
+        )
+    )
 
 
 def trailing_audiences(events: DataFrame, windows: Mapping[str, int]) -> DataFrame:
@@ -68,12 +83,10 @@ def trailing_audiences(events: DataFrame, windows: Mapping[str, int]) -> DataFra
 def segment_shortfall(feed: DataFrame, day: date, attributes: Sequence[str], baseline_days: int = 7) -> DataFrame:
     """Each segment's users on ``day`` against its mean over the days before; ``place`` 1 fell the most."""
     on_day = F.col("event_date") == date_literal(day)
+    recent = feed.where(DateRange(day - baseline_days * DAY, day).covers())
+    visits = recent.select("event_date", "user_id", *attributes).distinct()
     segments = materialize(
-        feed.where(DateRange(day - baseline_days * DAY, day).covers())
-        .select("event_date", "user_id", *attributes)
-        .distinct()
-        .select("event_date", "user_id", each_segment(attributes))
-        .distinct()
+        per_segment(visits, ["event_date", "user_id"], attributes, [])
         .groupBy(*SEGMENT)
         .agg(F.count_if(on_day).alias("users"), F.count_if(~on_day).alias("earlier"))
         # The change times the number of baseline days is whole, so ties are exact.
@@ -94,3 +107,18 @@ def segment_shortfall(feed: DataFrame, day: date, attributes: Sequence[str], bas
         F.try_divide(F.col("scaled_change") * 100, "earlier").alias("change_pct"),
         "place",
     )
+
+
+def _with_period_bits(rows: DataFrame) -> DataFrame:
+    """Mark a row's day, week and month as ``bits`` of the ``month`` in which they start.
+
+    A row whose week began in the previous month is repeated for that month.
+    """
+    day_and_month = "shiftleft(1L, day(event_date) - 1) | shiftleft(1L, 62)"
+    week = "shiftleft(1L, 31 + day(monday) - 1)"
+    marks = f"""inline(if(
+        monday >= first_day,
+        array(struct(first_day AS month, {day_and_month} | {week} AS bits)),
+        array(struct(first_day AS month, {day_and_month} AS bits),
+              struct(trunc(monday, 'month') AS month, {week} AS bits))))"""
+    return rows.withColumns({"monday": period_start("week"), "first_day": period_start("month")}).selectExpr("*", marks)

@@ -110,7 +110,7 @@ def with_bands(
 
     A row's raw band exists only if all the values it needs do. The band averages the raw bands of
     the row and of the ``length // 2`` rows before it, so later rows never change it; ``centered``
-    adds as many following rows, which suits a chart. With a ``lookback``, a raw band counts only
+    fills the window with following rows, for a chart. With a ``lookback``, a raw band counts only
     if all its values are less than that much older than the row being judged.
     """
     timeline = Window.partitionBy(*by).orderBy("period")
@@ -153,7 +153,7 @@ def alert_records(judged: DataFrame) -> DataFrame:
 
 
 def _smoothed(bound: Column, timeline: WindowSpec, length: int, lookback: timedelta | None, centered: bool) -> Column:
-    ahead = length // 2 if centered else 0
+    ahead = (length - 1) // 2 if centered else 0
     if lookback is None:
         return F.avg(bound).over(timeline.rowsBetween(-(length // 2), ahead))
     # Older rows rest on older values, so the usable raw bands are the most recent ones: try the widest frame first.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import UNKNOWN
@@ -31,10 +31,10 @@ FIRST_SEEN = {
 }
 
 
-def first_seen(events: DataFrame) -> DataFrame:
+def first_seen(events: DataFrame, *by: str | Column) -> DataFrame:
     """Each user's first date in either log, and their first and last date in the app."""
     day = F.col("event_date")
-    return events.groupBy("user_id").agg(
+    return events.groupBy(*by, "user_id").agg(
         F.min(F.when(from_feed(), day)).alias("first_feed_date"),
         F.min(F.when(from_messages(), day)).alias("first_message_date"),
         F.min(day).alias("first_date"),

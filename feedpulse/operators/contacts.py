@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.joins import Lookup, join_lookup
 from feedpulse.scratch import materialize
 
+# Once contraction has left no more links than this, one task finishes them.
+FEW_LINKS = 20_000
+
 
 def correspondents(messages: DataFrame) -> DataFrame:
     """Each pair ``a <= b`` with a message between them; ``is_mutual`` if each has written to the other.
@@ -21,28 +26,28 @@ def correspondents(messages: DataFrame) -> DataFrame:
     return pairs.agg((F.min("user_id") != F.max("user_id")).alias("is_mutual"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Give every ``node`` of the undirected links ``(a, b)`` a ``component`` shared by all it can reach.
 
-    Each pass shuffles the nodes by a fresh hash and merges every node into the first of its
+    Each pass orders the nodes by a fresh hash and merges every node into the first of its
     neighbourhood, itself included. That removes a constant share of the nodes on average, so even
     a long chain takes a logarithmic number of ever smaller passes (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). No node's neighbours are ever gathered.
     """
-    links = links.select("a", "b").where("a != b")
     merges = []
     for step in count():
-        ends = links.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first")
-        first = F.min_by("first", F.xxhash64(F.lit(step), "first"))
-        merged = materialize(ends.groupBy("node").agg(first.alias("component")))
-        merges.append(merged)
-        links = _relabel(_relabel(links, "a", merged), "b", merged).where("a != b")
+        ends = links.selectExpr(
+            "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first"
+        )
+        merged = Lookup(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS component")))
+        merges.append(merged.table)
+        links = _relabel(_relabel(links.select("a", "b"), "a", merged), "b", merged).where("a != b")
         links = materialize(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if links.isEmpty():
+        if links.count() <= few_links:
             break
-    components = merges.pop()
-    while merges:
-        components = _relabel(merges.pop(), "component", components)
+    components = _finish_in_one_task(links)
+    for merge in reversed(merges):
+        components = _relabel(merge.toDF("member", "label"), "label", Lookup(components)).toDF("node", "component")
     return components
 
 
@@ -62,8 +67,28 @@ def contact_circles(messages: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["component"]).select("user_id", "group_id", "group_size", "contacts")
 
 
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, components: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their components; a node without one stays."""
-    lookup = components.selectExpr(f"node AS {column}", "component AS _label")
-    relabelled = join_lookup(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    joined = components.join(rows.withColumn("node", F.col(column)), ["node"], "left")
+    return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
+
+
+def _finish_in_one_task(links: DataFrame) -> DataFrame:
+    """Union-find over links that have been counted and are few."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for link in batch.to_pylist():
+                parents[root(link["a"])] = root(link["b"])
+        nodes = list(parents)
+        yield pa.record_batch([pa.array(nodes, "int64"), pa.array(map(root, nodes), "int64")], ["node", "component"])
+
+    return links.repartition(1).mapInArrow(unite, "node bigint, component bigint")

@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.labels import each_segment
 from feedpulse.functions.measures import VIEW, sum_if, totals
 from feedpulse.operators.profiles import log_profiles, profiled_activity, resolve_profiles
+from feedpulse.operators.segments import per_segment
 from feedpulse.sources.logs import combine_logs
 from feedpulse.sources.schemas import COUNTERS, CUBE_KEY, PROFILE
 
@@ -81,8 +81,7 @@ def user_days_with(
 
 def activity_cube(facts: DataFrame, dimensions: Sequence[str] = PROFILE) -> DataFrame:
     """Sum user-day facts along all the dimensions in one aggregation."""
-    segments = facts.select("event_date", each_segment(dimensions), *COUNTERS)
-    return segments.groupBy(*CUBE_KEY).agg(*totals(*COUNTERS))
+    return per_segment(facts, ["event_date"], dimensions, totals(*COUNTERS))
 
 
 def missed_by_load(events: DataFrame, load_delay: timedelta) -> DataFrame:

@@ -18,38 +18,47 @@ ROWS_PER_SALT = ("spark.feedpulse.rowsPerSalt", 500_000)
 _SALTED_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+class Lookup:
+    """A table with few rows per key, computed once and measured, for joining to much larger ones.
 
-    The lookup is computed once and measured. It is broadcast if it is small; otherwise both sides
-    are shuffled, with the heavy keys of ``rows`` salted.
+    It is broadcast if it is small. Otherwise both sides are shuffled, with the heavy keys salted.
+    Its columns must be numbers, dates, times or text.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
 
+    def __init__(self, table: DataFrame) -> None:
+        self.table = materialize(table)
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+        self.bytes = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, on the left, to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.bytes <= _setting(rows, *BROADCAST_BYTES):
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, how)
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a table of numbers, dates and text is within the broadcast limit. This reads the table."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *texts])
-    size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= _setting(frame, *BROADCAST_BYTES)
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join through a :class:`Lookup` that is used only once."""
+    return Lookup(lookup).join(rows, on, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each heavy key over as many tasks as its rows need.
+    """A shuffle join that spreads each heavy key of ``rows`` over as many tasks as it needs.
 
-    Only the lookup rows of heavy keys are repeated. A row's salt is a hash of its content, so that a
-    retried task sends it to the same place; aggregate identical rows first, as they share a salt.
+    A first pass over the keys finds the heavy ones, and only their lookup rows are repeated. A salt
+    is a hash of the row and its partition, not a random number, so a retried task gives the same ones.
     """
-    rows, on = materialize(rows), list(on)
+    on = list(on)
     needed = F.ceil(F.count("*") / _setting(rows, *ROWS_PER_SALT))
     heavy = rows.groupBy(on).agg(needed.alias("_salts")).where("_salts > 1")
     heavy = F.broadcast(materialize(heavy.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(heavy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = (
+        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        .join(heavy, on, "left")
+        .withColumn("_salt", F.pmod("_salt", salts))
+    )
     repeated = lookup.join(heavy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 

@@ -7,33 +7,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.measures import LIKE, VIEW, sum_if, totals
+from feedpulse.functions.labels import any_null
+from feedpulse.functions.measures import LIKE, VIEW, totals
 from feedpulse.functions.periods import SLOT
 from feedpulse.operators.activity import from_feed
 from feedpulse.sources.schemas import ATTRIBUTES, PROFILE
 
-_ROW_FAULTS = ("row_count", "repeated_rows", "late_rows", "missing_target", "missing_profile", "unknown_actions")
+_DAY = ["log_name", "event_date"]
+_ROW_FAULTS = ("late_rows", "missing_target", "missing_profile", "unknown_actions")
 
 
 def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
     """Per log and date, the repeated, late and incomplete rows, and the users with conflicting profiles.
 
-    The logs are read once and narrowed in steps: to distinct events, to profiles, to users, to dates.
+    Only finding repeats has to shuffle whole events; everything else is counted per user first.
     """
-    day = ["log_name", "event_date"]
-    is_late = F.col("loaded_at") > F.col("ts") + F.lit(late_after)
-    lacks_attribute = F.expr(" OR ".join(f"{name} IS NULL" for name in ATTRIBUTES))
     is_counted = F.col("action").isin(VIEW, LIKE).eqNullSafe(True)
-    distinct_events = events.groupBy(*events.drop("loaded_at").columns).agg(
-        F.count("*").alias("copies"), F.count_if(is_late).alias("late_rows")
+    profiles = events.groupBy(*_DAY, "user_id", *PROFILE).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("loaded_at") > F.col("ts") + F.lit(late_after)).alias("late_rows"),
+        F.count_if(F.coalesce("post_id", "receiver_id").isNull()).alias("missing_target"),
+        F.count_if(any_null(ATTRIBUTES)).alias("missing_profile"),
+        F.count_if(from_feed() & ~is_counted).alias("unknown_actions"),
     )
-    profiles = distinct_events.groupBy(*day, "user_id", *PROFILE).agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *totals("late_rows"),
-        sum_if(F.coalesce("post_id", "receiver_id").isNull(), "copies").alias("missing_target"),
-        sum_if(lacks_attribute, "copies").alias("missing_profile"),
-        sum_if(from_feed() & ~is_counted, "copies").alias("unknown_actions"),
+    counts = totals("row_count", *_ROW_FAULTS)
+    users = profiles.groupBy(*_DAY, "user_id").agg(*counts, F.count("*").alias("profiles"))
+    faults = users.groupBy(*_DAY).agg(*counts, F.count_if(F.col("profiles") > 1).alias("conflicted_users"))
+    distinct_events = events.drop("loaded_at").distinct().groupBy(*_DAY).agg(F.count("*").alias("distinct_rows"))
+    return faults.join(distinct_events, _DAY).selectExpr(
+        *_DAY, "row_count", "row_count - distinct_rows AS repeated_rows", *_ROW_FAULTS, "conflicted_users"
     )
-    users = profiles.groupBy(*day, "user_id").agg(*totals(*_ROW_FAULTS), F.count("*").alias("profiles"))
-    return users.groupBy(*day).agg(*totals(*_ROW_FAULTS), F.count_if(F.col("profiles") > 1).alias("conflicted_users"))

@@ -9,36 +9,59 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import action_counts, totals
 from feedpulse.functions.periods import slot_start
-from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.joins import Lookup, join_lookup
+from feedpulse.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
+# A user with more rows than this is not sorted in one task.
+BUSY_ROWS = 10_000
 
-def sessionize(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+
+def sessionize(feed: DataFrame, gap: timedelta = SESSION_GAP, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per session; a pause of more than ``gap`` starts a new one.
 
-    Time is cut into spans as long as the gap. A user's rows within a span always share a session,
-    so only the spans have to be put in order, never the rows, and an account that never pauses is
-    spread over as many tasks as any other.
+    Ordinary users take a single shuffle. Busy accounts take a longer way to the same result, on
+    which their rows stay spread over many tasks.
     """
-    rows = feed.select("user_id", slot_start("ts", gap).alias("span"), "ts", "post_id", "action")
-    extent = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
-    history = Window.partitionBy("user_id").orderBy("span")
-    continues = F.col("first_ts") <= F.lag("last_ts").over(history) + F.lit(gap)
-    span_sessions = (
-        rows.groupBy("user_id", "span")
-        .agg(*extent)
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
-        .select("user_id", "span", F.max("opening").over(history).alias("session_start"))
+    rows = feed.select("user_id", "ts", "post_id", "action")
+    busy = Lookup(rows.groupBy("user_id").count().where(F.col("count") > busy_rows).drop("count"))
+    ordinary_sessions = _by_sorting_rows(busy.join(rows, ["user_id"], "left_anti"), gap)
+    return ordinary_sessions.unionByName(_by_sorting_spans(busy.join(rows, ["user_id"], "left_semi"), gap))
+
+
+def _by_sorting_rows(rows: DataFrame, gap: timedelta) -> DataFrame:
+    sessions = _with_session_start(rows, "ts", "ts", gap).groupBy("user_id", "session_start")
+    return sessions.agg(
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("row_count"),
+        *action_counts(),
+        F.count_distinct("post_id").alias("posts"),
     )
-    readings = rows.groupBy("user_id", "span", "post_id").agg(
-        F.max("ts").alias("session_end"), F.count("*").alias("row_count"), *action_counts()
+
+
+def _by_sorting_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
+    """Cut time into spans as long as the gap. Rows within a span share a session, so only spans need sorting."""
+    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    counts = totals("row_count", "views", "likes")
+    readings = materialize(
+        rows.groupBy("user_id", slot_start("ts", gap).alias("span"), "post_id").agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("row_count"), *action_counts()
+        )
     )
-    summary = [F.max("session_end").alias("session_end"), *totals("row_count", "views", "likes")]
+    spans = _with_session_start(readings.groupBy("user_id", "span").agg(*extent), "first_ts", "last_ts", gap)
     return (
-        join_lookup(readings, span_sessions, ["user_id", "span"])
+        join_lookup(readings, spans.select("user_id", "span", "session_start"), ["user_id", "span"])
         .groupBy("user_id", "session_start", "post_id")
-        .agg(*summary)
+        .agg(*extent, *counts)
         .groupBy("user_id", "session_start")
-        .agg(*summary, F.count("post_id").alias("posts"))
+        .agg(F.max("last_ts").alias("session_end"), *counts, F.count("post_id").alias("posts"))
     )
+
+
+def _with_session_start(stretches: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
+    """Give each stretch of activity, from ``first`` to ``last``, the start of its session."""
+    history = Window.partitionBy("user_id").orderBy(first)
+    continues = F.col(first) <= F.lag(last).over(history) + F.lit(gap)
+    opened = stretches.withColumn("opening", F.when(continues, None).otherwise(F.col(first)))
+    return opened.withColumn("session_start", F.max("opening").over(history))

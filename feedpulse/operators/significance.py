@@ -97,7 +97,7 @@ def both_tests(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return by_means.join(mann_whitney(ranked, by).select(*by, F.col("p").alias("mann_whitney_p")), list(by), "left")
 
 
-def rejections(level: float) -> list[Column]:
+def rejections(level: float | Column) -> list[Column]:
     """Aggregates over repeated tests: their number, and how many and what percentage have ``p <= level``."""
     significant = F.count_if(F.col("p") <= level)
     return [

@@ -15,12 +15,12 @@ from feedpulse.plans.defaults import DROP_DAY
 from feedpulse.scratch import scratch_folder
 from feedpulse.sources.logs import read_events, read_feed
 from feedpulse.sources.schemas import ATTRIBUTES
-from feedpulse.sources.tables import DatedTable
+from feedpulse.sources.tables import SummaryTable
 
 
 def feed_dashboard_metrics(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Users, posts, views, likes and CTR by day, week and month, overall and by segment."""
-    return audience.dashboard(read_feed(spark, data_dir), ["day", "week", "month"], attributes)
+    return audience.dashboard(read_feed(spark, data_dir), attributes)
 
 
 def product_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,6 @@ def approx_audience_rollup(
     A nightly run passes only its new ``dates``; the summaries already in ``target`` cover the rest.
     """
     events = read_events(spark, data_dir)
-    summaries = DatedTable(spark, target or scratch_folder(spark, "audiences"), sketches.SUMMARY)
+    summaries = SummaryTable(spark, target or scratch_folder(spark, "audiences"), sketches.SUMMARY)
     summaries.replace(sketches.daily_summaries(events.where(dates.covers()) if dates else events))
     return sketches.roll_up(summaries.read(), ["week", "month"])

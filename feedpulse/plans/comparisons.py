@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.concurrency import run_together
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators import ratios, resampling, significance, units
 from feedpulse.operators.histograms import histogram
@@ -85,10 +86,18 @@ def aa_split_check(
     """
     output = output or scratch_folder(spark, "split-check")
     ctrs = materialize(_user_ctrs(spark, data_dir, dates, groups))
-    tests = materialize(resampling.subsample_tests(ctrs, size, replicates, seed))
-    write_table(histogram(ctrs, PAIR, ["arm"]), f"{output}/ctr_histogram")
-    write_table(histogram(to_series(tests, [], ["p"]), ["metric"]), f"{output}/p_histogram")
-    users_a, users_b = ctrs.agg(*units.arm_counts()).first()
+
+    def resample() -> DataFrame:
+        tests = materialize(resampling.subsample_tests(ctrs, size, replicates, seed))
+        write_table(histogram(to_series(tests, [], ["p"]), ["metric"]), f"{output}/p_histogram")
+        return tests
+
+    tests, (users_a, users_b), _ = run_together(
+        spark,
+        resample,
+        ctrs.agg(*units.arm_counts()).first,
+        lambda: write_table(histogram(ctrs, PAIR, ["arm"]), f"{output}/ctr_histogram"),
+    )
     return tests.agg(
         F.lit(users_a).cast("long").alias("users_a"),
         F.lit(users_b).cast("long").alias("users_b"),
@@ -124,33 +133,18 @@ def experiment_scorecard(
     Writes ``arm_sizes``, ``units_preview``, the transforms' ``histograms`` and the ``bootstrap`` replicates.
     """
     output = output or scratch_folder(spark, "scorecard")
-    transforms, keys = ["raw", "smoothed", "bucket"], [*PAIR, "transform"]
     pair = units.pair_table(spark, [groups])
     measured = materialize(units.pair_units(read_feed(spark, data_dir), dates, [groups]))
-    arms = materialize(complete(units.arm_summary(measured, PAIR), pair, ARM_SIZES))
-    values = materialize(ratios.transformed_values(measured, PAIR, transforms))
-    replicates = materialize(resampling.bootstrap_ctrs(measured, PAIR, BOOTSTRAP_REPLICATES, seed))
-
-    bins = F.when(F.col("transform") == "bucket", BUCKET_BINS).otherwise(UNIT_BINS)
-    write_csv(arms, f"{output}/arm_sizes", PAIR)
-    write_csv(measured.orderBy("user_id", "arm").limit(PREVIEW_ROWS), f"{output}/units_preview", ["user_id", "arm"])
-    write_table(histogram(values, keys, ["arm"], bins), f"{output}/histograms")
-    write_table(replicates, f"{output}/bootstrap")
-
-    tests = complete(significance.both_tests(values, keys), for_each(pair, "transform", transforms), ARM_SIZES)
-    by_test = tests.selectExpr(
-        "transform", *ARM_SIZES, "effect", "stack(2, 'welch', welch_p, 'mann_whitney', mann_whitney_p) AS (test, p)"
+    preview = measured.orderBy("user_id", "arm").limit(PREVIEW_ROWS)
+    tests, interval, _ = run_together(
+        spark,
+        lambda: _score_transforms(measured, pair, output),
+        lambda: _score_bootstrap(measured, pair, seed, output),
+        lambda: write_csv(preview, f"{output}/units_preview", ["user_id", "arm"]),
     )
-    interval = arms.join(resampling.percentile_interval(replicates, PAIR), PAIR, "left").selectExpr(
-        "'bootstrap' AS transform",
-        "'interval' AS test",
-        *ARM_SIZES,
-        "ctr_treatment - ctr_control AS effect",
-        "CAST(NULL AS double) AS p",
-        "ci_low",
-        "ci_high",
+    return tests.unionByName(interval, allowMissingColumns=True).select(
+        "transform", "test", *ARM_SIZES, "effect", "p", "ci_low", "ci_high"
     )
-    return by_test.unionByName(interval, allowMissingColumns=True).select(*interval.columns)
 
 
 def linearized_experiment_report(
@@ -171,6 +165,29 @@ def linearized_experiment_report(
     return tests.select(*keys, "control_ctr", *ARM_SIZES, "effect", "t", "dof", "p")
 
 
+def _score_transforms(measured: DataFrame, pair: DataFrame, output: str) -> DataFrame:
+    transforms, keys = ["raw", "smoothed", "bucket"], [*PAIR, "transform"]
+    values = materialize(ratios.transformed_values(measured, PAIR, transforms))
+    bins = F.when(F.col("transform") == "bucket", BUCKET_BINS).otherwise(UNIT_BINS)
+    tests, _ = run_together(
+        measured.sparkSession,
+        lambda: materialize(significance.both_tests(values, keys)),
+        lambda: write_table(histogram(values, keys, ["arm"], bins), f"{output}/histograms"),
+    )
+    listed = complete(tests, for_each(pair, "transform", transforms), ARM_SIZES)
+    return listed.selectExpr("*", "stack(2, 'welch', welch_p, 'mann_whitney', mann_whitney_p) AS (test, p)")
+
+
+def _score_bootstrap(measured: DataFrame, pair: DataFrame, seed: int, output: str) -> DataFrame:
+    arms = materialize(complete(units.arm_summary(measured, PAIR), pair, ARM_SIZES))
+    replicates = materialize(resampling.bootstrap_ctrs(measured, PAIR, BOOTSTRAP_REPLICATES, seed))
+    write_csv(arms, f"{output}/arm_sizes", PAIR)
+    write_table(replicates, f"{output}/bootstrap")
+    return arms.join(resampling.percentile_interval(replicates, PAIR), PAIR, "left").selectExpr(
+        "*", "'bootstrap' AS transform", "'interval' AS test", "ctr_treatment - ctr_control AS effect"
+    )
+
+
 def _user_ctrs(spark: SparkSession, data_dir: str, dates: DateRange, groups: Pair) -> DataFrame:
     measured = units.pair_units(read_feed(spark, data_dir), dates, [groups])
     return measured.where("views > 0").withColumnRenamed("ctr", "value")

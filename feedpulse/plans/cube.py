@@ -17,15 +17,15 @@ from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources import schemas
 from feedpulse.sources.logs import combine_logs, read_cube_history, read_feed, read_messages
-from feedpulse.sources.tables import DatedTable, dates_in
+from feedpulse.sources.tables import SummaryTable, dates_in
 
 # The nightly load of a date runs at 22:00 on the following day.
 LOAD_DELAY = timedelta(days=1, hours=22)
 
 
-def cube_table(spark: SparkSession, target: str | None = None, table: str | None = None) -> DatedTable:
+def cube_table(spark: SparkSession, target: str | None = None, table: str | None = None) -> SummaryTable:
     """The nine-column cube table, created if it is absent."""
-    stored = DatedTable(spark, target or scratch_folder(spark, "cube"), schemas.CUBE, table)
+    stored = SummaryTable(spark, target or scratch_folder(spark, "cube"), schemas.CUBE, table)
     stored.create()
     return stored
 

@@ -48,7 +48,7 @@ def arm_attribute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = units.within_registry(read_feed(spark, data_dir), experiments)
     seen = units.enrol(sightings(rows, ["exp_group", "event_date", "user_id"], ATTRIBUTES), experiments)
     members = latest(seen.drop("event_date"), ["user_id", *ARM], ATTRIBUTES)
-    segments = members.select(*ARM, each_segment(ATTRIBUTES, missing=None))
+    segments = members.select(*ARM, each_segment(ATTRIBUTES, keep_null=True))
     return significance.same_mix_test(segments, [*EXPERIMENT, "dimension"], "dimension_value")
 
 

@@ -38,7 +38,7 @@ def judged(series: str, keys: str, width: str = "3") -> str:
               WINDOW five AS ({timeline} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
                      seven AS ({timeline} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))),
     judged AS (
-        SELECT *, 100 * abs(value / nullif(previous, 0) - 1) AS deviation_pct,
+        SELECT *, 100 * abs((value - previous) / nullif(previous, 0)) AS deviation_pct,
                coalesce(value < sigma_low - 1e-9 OR value > sigma_up + 1e-9, false) AS sigma_fires,
                coalesce(value < iqr_low - 1e-9 OR value > iqr_up + 1e-9, false) AS iqr_fires,
                sigma_fires AND iqr_fires AS is_alert

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import percent
 from feedpulse.functions.periods import DateRange, day_label
 from feedpulse.operators import digests, posts
@@ -37,8 +38,12 @@ def feed_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, o
         days.select("event_date", day_label().alias("label"), "dau", "views", "likes", "ctr", "ctr_pct", digest)
     )
     message = F.coalesce(F.max("digest"), F.lit("The feed had no activity yesterday."))
-    write_message(report.select(message), f"{folder}/feed_digest")
-    write_csv(report.select("event_date", "label", *digests.FEED_METRICS), f"{folder}/feed_series", ["event_date"])
+    series = report.select("event_date", "label", *digests.FEED_METRICS)
+    run_together(
+        spark,
+        lambda: write_message(report.select(message), f"{folder}/feed_digest"),
+        lambda: write_csv(series, f"{folder}/feed_series", ["event_date"]),
+    )
     return report
 
 
@@ -48,12 +53,18 @@ def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, ou
     Writes ``app_digest``, a week of ``app_series`` and yesterday's ``top_posts``.
     """
     folder, yesterday = _run_folder(spark, output, run_date), DateRange.before(run_date).covers()
-    days = materialize(digests.app_days(read_events(spark, data_dir), DateRange.before(run_date, APP_REPORT_DAYS)))
-    changes = materialize(digests.app_changes(days).where(yesterday))
     top_posts = posts.most_viewed(posts.post_days(read_feed(spark, data_dir).where(yesterday)))
-    write_message(digests.app_messages(changes).select("digest"), f"{folder}/app_digest")
-    write_csv(days.withColumn("label", day_label()), f"{folder}/app_series", ["event_date"])
-    write_csv(top_posts, f"{folder}/top_posts", ["place"], posts.TOP_POST_COLUMNS)
+    days, _ = run_together(
+        spark,
+        lambda: materialize(digests.app_days(read_events(spark, data_dir), DateRange.before(run_date, APP_REPORT_DAYS))),
+        lambda: write_csv(top_posts, f"{folder}/top_posts", ["place"], posts.TOP_POST_COLUMNS),
+    )
+    changes = materialize(digests.app_changes(days).where(yesterday))
+    run_together(
+        spark,
+        lambda: write_message(digests.app_messages(changes).select("digest"), f"{folder}/app_digest"),
+        lambda: write_csv(days.withColumn("label", day_label()), f"{folder}/app_series", ["event_date"]),
+    )
     return changes.drop("event_date")
 
 

@@ -9,8 +9,8 @@ from feedpulse.functions.labels import each_segment
 from feedpulse.functions.measures import ctr
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators import fitting, responders, significance, units
-from feedpulse.operators.audience import SEGMENT
 from feedpulse.operators.profiles import profiled_activity
+from feedpulse.operators.segments import SEGMENT
 from feedpulse.operators.units import Pair
 from feedpulse.plans.defaults import EXPERIMENT_PAIR, EXPERIMENT_WEEK, SEED, UNTREATED_WEEK
 from feedpulse.scratch import materialize, scratch_folder

@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.periods import DAY, DateRange, date_literal, period_start
+from feedpulse.functions.periods import date_literal, period_start
 from feedpulse.operators import cohorts, cube
 from feedpulse.operators.contacts import contact_circles
 from feedpulse.operators.profiles import profiled_activity, user_directory
 from feedpulse.operators.sessions import SESSION_GAP, sessionize
 from feedpulse.scratch import scratch_folder
 from feedpulse.sources.logs import read_events, read_feed, read_messages
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import DatedTable, SnapshotTable
 
 SEGMENT_ATTRIBUTES = ("os", "gender", "country", "source")
 
@@ -46,21 +46,19 @@ def user_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each user's first and last active dates in ``target``, applying the logs a week of arrivals at a time.
 
-    A run reads only the rows loaded since the last applied week began. That week is applied again
-    if it has grown, which is harmless.
+    A run takes up the rows loaded since the last applied week began. That week may have grown in
+    the meantime, so it is applied again, which is harmless.
     """
     stored = SnapshotTable(spark, target or scratch_folder(spark, "first-seen"), cohorts.FIRST_SEEN)
-    events = read_events(spark, data_dir).withColumn("loaded_date", F.to_date("loaded_at"))
-    applied = stored.batches()
-    if applied:
-        last_monday = date.fromisoformat(max(applied).partition("_")[0])
-        events = events.where(F.col("loaded_date") >= date_literal(last_monday))
-    weeks = events.groupBy(period_start("week", "loaded_date")).count()
-    for monday, rows in sorted(weeks.collect()):
-        batch = f"{monday}_{rows}"
-        if batch not in applied:
-            arrivals = events.where(DateRange(monday, monday + 6 * DAY).covers("loaded_date"))
-            stored.commit(cohorts.merge_first_seen(stored.read(), cohorts.first_seen(arrivals)), batch)
+    events, loaded = read_events(spark, data_dir), F.to_date("loaded_at")
+    if applied := stored.last_batch():
+        events = events.where(loaded >= date_literal(date.fromisoformat(applied)))
+    # One pass over the logs prepares all the batches, each in a folder of its own.
+    batches = DatedTable(spark, scratch_folder(spark, "weeks"), cohorts.FIRST_SEEN)
+    weeks = cohorts.first_seen(events, period_start("week", loaded).alias("monday"))
+    batches.replace(weeks.withColumnRenamed("monday", "event_date"))
+    for monday in sorted(batches.dates()):
+        stored.commit(cohorts.merge_first_seen(stored.read(), batches.read([monday])), monday.isoformat())
     return stored.read()
 
 

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries in ``folder``; none if it does not exist."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
-    return system.exists(path)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to the folder and sorted."""
+    system, path = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in system.globStatus(path) or ())
+    return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

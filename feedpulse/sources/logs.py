@@ -1,7 +1,8 @@
 """The input tables of a data folder: two event logs, the experiment registry and the stored cube.
 
-A table ``name`` is the Parquet file or folder ``name.parquet``. A log may be partitioned by
-``event_date``; otherwise that column is derived from ``ts``. Either way a filter on it reaches the scan.
+A table ``name`` is the Parquet file or folder ``name.parquet``. A large log should be partitioned by
+``event_date``, as the ingest jobs leave it, so that a job reads only its dates. Otherwise that column is
+derived from ``ts``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,13 @@ class Log:
     table: str
     event_schema: Schema
 
+    @staticmethod
+    def named(name: str) -> Log:
+        for log in LOGS:
+            if log.name == name:
+                return log
+        raise ValueError(f"there is no log {name!r}")
+
     @property
     def schema(self) -> Schema:
         """The event's own fields, and the time at which the store received it."""

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedpulse.sources.tables import by_date
+
 CSV_FORMAT = {"sep": "|", "header": True}
 
 
@@ -27,6 +29,6 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[str], columns: Seque
 
 def write_csv_per_date(rows: DataFrame, folder: str, order: Sequence[str], columns: Sequence[str]) -> None:
     """Store a short report per ``event_date``, each as one file. Other dates' files stay."""
-    ordered = rows.repartition("event_date").sortWithinPartitions("event_date", *order).select("event_date", *columns)
+    ordered = by_date(rows).sortWithinPartitions("event_date", *order).select("event_date", *columns)
     writer = ordered.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic")
     writer.csv(folder, "overwrite", **CSV_FORMAT)

@@ -46,8 +46,7 @@ class DatedTable:
         self._update_catalog()
 
     def dates(self) -> set[date]:
-        names = files.child_names(self.spark, self.path)
-        return {date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names if name.startswith(_DATE_PREFIX)}
+        return self._dates_matching(f"{_DATE_PREFIX}*")
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows. With ``dates``, no other folder is even listed."""
@@ -64,6 +63,10 @@ class DatedTable:
     def _stored_schema(self) -> Schema:
         return {**self.schema, **self.partitions}
 
+    def _dates_matching(self, pattern: str) -> set[date]:
+        folders = (found.partition("/")[0] for found in files.matching(self.spark, self.path, pattern))
+        return {date.fromisoformat(folder.removeprefix(_DATE_PREFIX)) for folder in folders}
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/{_DATE_PREFIX}{day}"
 
@@ -75,9 +78,12 @@ class DatedTable:
         folders = [self.path] if wanted == stored else [self._folder(day) for day in sorted(wanted)]
         return self.spark.read.schema(ddl(self._stored_schema)).option("basePath", self.path).parquet(*folders)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Split a large date over many tasks and pack small dates together."""
+        return rows.hint("rebalance", "event_date")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing splits a large date over many tasks and packs small dates together.
-        writer = rows.select(*self._stored_schema).hint("rebalance", "event_date").write
+        writer = self._arrange(rows.select(*self._stored_schema)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(self.partitions))
         self._update_catalog()
 
@@ -86,6 +92,13 @@ class DatedTable:
             self.spark.catalog.recoverPartitions(self.name)
 
 
+class SummaryTable(DatedTable):
+    """A dated table of aggregates, whose few rows per date make one file."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return by_date(rows)
+
+
 class BatchedTable(DatedTable):
     """A dated table that is filled by named batches, each with its own folder within a date.
 
@@ -99,7 +112,7 @@ class BatchedTable(DatedTable):
 
     def dates_of(self, batch: str) -> set[date]:
         """The dates in which a batch has rows."""
-        return {day for day in self.dates() if files.exists(self.spark, f"{self._folder(day)}/batch={batch}")}
+        return self._dates_matching(f"{_DATE_PREFIX}*/batch={batch}")
 
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan(self.dates_of(batch)).where(F.col("batch") == batch).select(*self.schema)
@@ -122,26 +135,35 @@ class SnapshotTable:
     path: str
     schema: Schema
 
-    def batches(self) -> list[str]:
-        """Names of the committed batches, oldest first."""
-        return [marker.partition("_")[2] for marker in files.child_names(self.spark, f"{self.path}/commits")]
+    def last_batch(self) -> str | None:
+        """The name given to the latest commit."""
+        return self._latest()[1]
 
     def read(self) -> DataFrame:
-        version = len(self.batches())
+        version, _ = self._latest()
         if version == 0:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(self._folder(version))
 
     def commit(self, rows: DataFrame, batch: str) -> None:
-        """Make ``rows`` the table's content, and record ``batch`` as applied."""
-        version = len(self.batches()) + 1
+        """Make ``rows`` the table's content, and record ``batch`` as the last one applied."""
+        version = self._latest()[0] + 1
         rows.select(*self.schema).write.parquet(self._folder(version), "overwrite")
-        files.put_marker(self.spark, f"{self.path}/commits/{version:010d}_{batch}")
+        files.put_marker(self.spark, f"{self._folder(version)}/_commit_{version}_{batch}")
+
+    def _latest(self) -> tuple[int, str | None]:
+        markers = (found.split("_", 3) for found in files.matching(self.spark, self.path, "content-?/_commit_*"))
+        return max(((int(version), batch) for _, _, version, batch in markers), default=(0, None))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/content-{version % 2}"
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together while keeping the dates spread out, so that their files open in parallel."""
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 64), "event_date")
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
 

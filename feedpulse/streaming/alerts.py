@@ -63,7 +63,7 @@ def stream_anomaly_alerts(
         progress.commit(state, batch)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        if batch not in progress.batches():
+        if batch != progress.last_batch():
             tally.add(rows, batch)
             state = _advance(progress.read(), tally.read_batch(batch))
             arrivals = state.select("feed_arrival", "message_arrival").first()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedpulse.functions.periods import interval_text
-from feedpulse.sources.tables import BatchedTable, DatedTable, empty_frame
+from feedpulse.sources.tables import BatchedTable, SummaryTable, empty_frame
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -59,7 +59,7 @@ def keep_dates_current(
 ) -> DataFrame:
     """Maintain ``<folder>/table``, whose rows for a date are ``summarise`` of all that date's partial counts."""
     tally = Tally(stream, count, folder)
-    table = DatedTable(stream.sparkSession, f"{folder}/table", dict(summarise(tally.read(set())).dtypes))
+    table = SummaryTable(stream.sparkSession, f"{folder}/table", dict(summarise(tally.read(set())).dtypes))
 
     def apply(rows: DataFrame, batch: str) -> None:
         table.replace(summarise(tally.read(tally.add(rows, batch))))

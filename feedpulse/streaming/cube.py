@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.labels import any_null
 from feedpulse.functions.measures import action_counts
 from feedpulse.operators import cube
 from feedpulse.operators.activity import add_up, from_feed, from_messages
@@ -48,7 +49,7 @@ def stream_daily_cube(
     stored = cube_table(spark, f"{folder}/table", table)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        if batch in known.batches():
+        if batch == known.last_batch():
             return
         dates = tally.add(rows, batch)
         before = known.read()
@@ -79,8 +80,7 @@ def _cube(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _dates_relying_on(profiles: DataFrame, counts: DataFrame) -> set[date]:
     """The dates on which one of these users took part in a message or had a feed row with a gap in its profile."""
-    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in PROFILE))
-    participants = counts.where(from_messages() | has_gap).selectExpr(
+    participants = counts.where(from_messages() | any_null(PROFILE)).selectExpr(
         "event_date", "explode(array(user_id, receiver_id)) AS user_id"
     )
     return dates_in(join_lookup(participants, profiles.select("user_id"), ["user_id"], "left_semi"))

@@ -49,7 +49,7 @@ def stream_experiment_monitor(
         results.commit(kept.unionByName(_test(tally.read(), stale)), batch)
 
     for_each_batch(feed, lambda rows, batch: refresh(tally.add(rows, batch), batch), folder, every)
-    if not results.batches():
+    if not results.last_batch():
         refresh(set(), "no-input")
     return results.read().drop("definition")
 
