@@ -61,7 +61,7 @@ def app_changes(days: DataFrame) -> DataFrame:
     changes = day_over_day(to_series(days, ["event_date", "retained"], list(APP_CAPTIONS)), rates=["retention"])
     is_rate = F.col("metric") == "retention"
     caption = F.map_from_arrays(F.lit(list(APP_CAPTIONS)), F.lit(list(APP_CAPTIONS.values())))[F.col("metric")]
-    figure = F.when(is_rate, F.format_string("%d users, or %s", "retained", decimal_text("value")))
+    figure = F.when(is_rate, F.format_string("%s (%d retained)", decimal_text("value"), "retained"))
     by_count = F.format_string("%s (%s)", number_text("abs_diff"), decimal_text("pct_diff"))
     step = F.when(is_rate, decimal_text("abs_diff", " points")).otherwise(by_count)
     change = F.when(F.col("direction").isNull(), "no comparison with the day before").otherwise(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.labels import segment_label
+from feedpulse.functions.labels import label_sql
 from feedpulse.functions.measures import LIKE, VIEW
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators.joins import join_lookup
@@ -21,6 +21,9 @@ from feedpulse.sources.schemas import ATTRIBUTES
 # An attribute value's effect is estimated as if this many more users had shown no effect.
 PRIOR_USERS = 100
 
+# How much of a segment's effect is put down to chance.
+_STANDARD_ERRORS = 2
+
 
 def ctr_shifts(rows: DataFrame, before: DateRange, during: DateRange) -> DataFrame:
     """Per group and user with views in both periods, the counts of each and the change in CTR."""
@@ -93,41 +96,35 @@ def discover_segments(
     """The ``top`` combinations of up to ``depth`` attributes in which the treatment raises, and lowers, ``value``.
 
     Searching many segments finds striking ones by chance, so users are split in two by a hash. One
-    half ranks the segments by Welch's t; the other, which had no say in that, gives ``check_effect``
-    and ``check_p``. A segment is listed only if it is more striking than every segment with one
-    condition less, so that each condition in a description matters.
+    half ranks the segments, by the size of the effect less two standard errors. The other half, which
+    had no say in that, gives ``check_effect`` and ``check_p``.
     """
-    conditions = {name: F.concat(F.lit(f"{name}="), segment_label(name)) for name in attributes}
-    candidates = [
-        F.array(*(conditions[name] for name in chosen))
-        for length in range(1, depth + 1)
-        for chosen in combinations(attributes, length)
-    ]
-    is_check = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(2)) == 1
-    members = values.select(F.explode(F.array(*candidates)).alias("rule"), is_check.alias("is_check"), "arm", "value")
-    tested = materialize(welch(members, ["rule", "is_check"]))
-    found = tested.where(~F.col("is_check") & (F.least(*ARM_SIZES) >= min_units) & (F.col("t") != 0))
-    found = found.select("rule", _rule_key(F.col("rule")).alias("key"), *ARM_SIZES, "effect", "t")
-    wider_rules = F.transform("rule", lambda condition: _rule_key(F.array_remove("rule", condition)))
-    narrowings = found.select("key", "t", F.explode(wider_rules).alias("wider"))
-    compared = join_lookup(narrowings, found.selectExpr("key AS wider", "t AS wider_t"), ["wider"])
-    needless = compared.where("sign(t) * wider_t >= abs(t) - 1e-9")
-    useful = found.join(needless.select("key"), "key", "left_anti")
-    directed = useful.withColumn("direction", F.when(F.col("t") > 0, "up").otherwise("down"))
+    conditions = {name: f"concat('{name}=', {label_sql(name)})" for name in attributes}
+    rules = ", ".join(
+        f"array({', '.join(chosen)})" for length in range(depth + 1) for chosen in combinations(conditions.values(), length)
+    )
+    members = values.selectExpr(
+        f"explode(array({rules})) AS rule", f"pmod(xxhash64({seed:d}, user_id), 2) = 1 AS is_check", "arm", "value"
+    )
+    tested = materialize(welch(members, ["rule", "is_check"]).withColumn("key", F.to_json("rule")))
+    found = tested.where(~F.col("is_check") & (F.least(*ARM_SIZES) >= min_units) & (F.col("t") != 0)).selectExpr(
+        "rule", "key", *ARM_SIZES, "effect", "effect / t AS standard_error", "if(t > 0, 'up', 'down') AS direction"
+    )
+    assured_effect = F.round(F.abs("effect") - _STANDARD_ERRORS * F.col("standard_error"), 9)
     checks = tested.where("is_check").selectExpr(
-        "rule", "n_control + n_treatment AS check_units", "effect AS check_effect", "p AS check_p"
+        "key", "n_control + n_treatment AS check_units", "effect AS check_effect", "p AS check_p"
     )
     return (
-        top_per_group(directed, ["direction"], [F.round(F.abs("t"), 9).desc(), "key"], top)
-        .join(checks, "rule", "left")
+        top_per_group(_without_needless_conditions(found), ["direction"], [assured_effect.desc(), "key"], top)
+        .join(checks, "key", "left")
         .selectExpr(
             "direction",
             "place",
-            "array_join(rule, ' and ') AS segment",
+            "if(size(rule) = 0, 'everyone', array_join(rule, ' and ')) AS segment",
             "size(rule) AS conditions",
             *ARM_SIZES,
             "effect",
-            "t",
+            "standard_error",
             "coalesce(check_units, 0) AS check_units",
             "check_effect",
             "check_p",
@@ -135,5 +132,15 @@ def discover_segments(
     )
 
 
-def _rule_key(rule: Column) -> Column:
-    return F.to_json(rule)
+def _without_needless_conditions(segments: DataFrame) -> DataFrame:
+    """Keep a segment only if dropping any one of its conditions would clearly weaken its effect.
+
+    A segment is part of the wider one, so the variance of their difference is the difference of their variances.
+    """
+    wider_keys = "explode(transform(rule, condition -> to_json(array_remove(rule, condition)))) AS wider_key"
+    wider = segments.selectExpr("key AS wider_key", "effect AS wider_effect", "standard_error AS wider_error")
+    noise = "sqrt(greatest(pow(standard_error, 2) - pow(wider_error, 2), 0))"
+    needless = join_lookup(segments.selectExpr("*", wider_keys), wider, ["wider_key"]).where(
+        f"sign(effect) * (effect - wider_effect) <= {_STANDARD_ERRORS} * {noise} + 1e-9"
+    )
+    return segments.join(needless.select("key"), "key", "left_anti")

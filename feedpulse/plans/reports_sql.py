@@ -71,7 +71,7 @@ app_lines AS (
     SELECT * EXCLUDE (retained),
            MAP {{'dau': 'Active users', 'new_users': 'New users', 'retention': 'Day-1 retention', 'views': 'Views',
                 'likes': 'Likes', 'messages': 'Messages'}}[metric] || ': '
-           || CASE WHEN metric = 'retention' THEN retained || ' users, or ' || {two_decimals("value")}
+           || CASE WHEN metric = 'retention' THEN {two_decimals("value")} || ' (' || retained || ' retained)'
                    ELSE value::BIGINT::VARCHAR END || '; '
            || coalesce(direction || ' ' || CASE WHEN metric = 'retention' THEN {two_decimals("abs_diff", " points")}
                                                 ELSE abs_diff::BIGINT || ' (' || {two_decimals("pct_diff")} || ')' END
