@@ -29,7 +29,9 @@ def segment_label(attribute: str) -> Column:
 
 def each_segment(attributes: Sequence[str], keep_null: bool = False) -> Column:
     """A generator that repeats a row once per attribute, adding ``dimension`` and ``dimension_value``."""
-    segments = (f"struct('{name}' AS dimension, {label_sql(name, keep_null)} AS dimension_value)" for name in attributes)
+    segments = (
+        f"struct('{name}' AS dimension, {label_sql(name, keep_null)} AS dimension_value)" for name in attributes
+    )
     return F.expr(f"inline(array({', '.join(segments)}))")
 
 

@@ -119,7 +119,6 @@ def days_with_source(feed: DataFrame) -> DataFrame:
     return (
         feed.groupBy("user_id", "event_date", "source")
         .agg(F.min("ts").alias("ts"))
-        .repartition("user_id")
         .groupBy("user_id", "event_date")
         .agg(F.coalesce(earliest["source"], F.lit(UNKNOWN)).alias("source"))
     )

@@ -18,7 +18,8 @@ def group_switches(feed: DataFrame) -> DataFrame:
     quarter-hour and then quarter-hour by quarter-hour, so a busy account never lands in one task.
     """
     assigned = feed.where("exp_group IS NOT NULL").select("user_id", "ts", "exp_group")
-    movers = assigned.groupBy("user_id").agg(F.count_distinct("exp_group").alias("group_count")).where("group_count > 1")
+    group_counts = assigned.groupBy("user_id").agg(F.count_distinct("exp_group").alias("group_count"))
+    movers = group_counts.where("group_count > 1")
     stretches = (
         join_lookup(assigned, movers, ["user_id"])
         .distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import VIEW, sum_if, totals
-from feedpulse.operators.profiles import log_profiles, profiled_activity, resolve_profiles
+from feedpulse.operators.profiles import current_profiles, profiled_activity
 from feedpulse.operators.segments import per_segment
 from feedpulse.sources.logs import combine_logs
 from feedpulse.sources.schemas import COUNTERS, CUBE_KEY, PROFILE
@@ -64,16 +64,15 @@ def join_user_days(feed_days: DataFrame, message_days: DataFrame, profiles: Data
     )
 
 
-def user_days(feed: DataFrame, messages: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The user-day facts of the dates that pass the filter ``wanted``. Profiles come from all dates."""
-    profiles = resolve_profiles(log_profiles(combine_logs(feed, messages)))
-    return user_days_with(profiles, feed, messages, wanted)
-
-
-def user_days_with(
-    profiles: DataFrame, feed: DataFrame, messages: DataFrame, wanted: Column | None = None
+def user_days(
+    feed: DataFrame, messages: DataFrame, wanted: Column | None = None, profiles: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`user_days` given ready profiles, which spares reading the other dates."""
+    """The user-day facts of the dates that pass the filter ``wanted``.
+
+    Profiles come from all dates of the logs; passing ready ``profiles`` spares reading the others.
+    """
+    if profiles is None:
+        profiles = current_profiles(combine_logs(feed, messages))
     if wanted is not None:
         feed, messages = feed.where(wanted), messages.where(wanted)
     return join_user_days(feed_user_days(feed), message_user_days(conversations(messages)), profiles)

@@ -35,7 +35,8 @@ def histogram(
         join_lookup(values, axes, by)
         .groupBy(*by, *series, "least", "span", "bins", index.alias("bin"))
         .agg(F.count("*").alias("n"))
-        .selectExpr(*by, *series, "bin", "least + bin * span / bins AS lo", "least + (bin + 1) * span / bins AS hi", "n")
+        .withColumns({"lo": F.expr("least + bin * span / bins"), "hi": F.expr("least + (bin + 1) * span / bins")})
+        .select(*by, *series, "bin", "lo", "hi", "n")
     )
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from feedpulse.scratch import materialize
 
-# Session settings with their defaults: the largest lookup table that is broadcast, and the
-# number of rows of one key that a task of a salted join should get.
-BROADCAST_BYTES = ("spark.feedpulse.broadcastBytes", 16 * 2**20)
-ROWS_PER_SALT = ("spark.feedpulse.rowsPerSalt", 500_000)
+# The session setting for the largest lookup table that is broadcast, and its default.
+BROADCAST_SETTING = "spark.feedpulse.broadcastBytes"
+BROADCAST_BYTES = 16 * 2**20
 
-# Only the heaviest keys are salted. Each other key holds at most 1/10,000 of the rows and is joined as it is.
-_SALTED_KEYS = 10_000
+# A salted join cuts heavy keys into pieces this many times smaller than an average partition.
+_PIECES_PER_PARTITION = 8
 
 
 class Lookup:
@@ -33,7 +32,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.bytes <= _setting(rows, *BROADCAST_BYTES):
+        if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
@@ -50,9 +49,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     is a hash of the row and its partition, not a random number, so a retried task gives the same ones.
     """
     on = list(on)
-    needed = F.ceil(F.count("*") / _setting(rows, *ROWS_PER_SALT))
-    heavy = rows.groupBy(on).agg(needed.alias("_salts")).where("_salts > 1")
-    heavy = F.broadcast(materialize(heavy.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(on).agg(F.count("*").alias("_rows"))
+    needed = F.ceil(F.col("_rows") / counts.select(F.sum("_rows")).scalar() * pieces)
+    # A heavy key holds more than one piece's share of the rows, so there are fewer of them than pieces.
+    heavy = F.broadcast(materialize(counts.select(*on, needed.alias("_salts")).where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = (
         rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
@@ -71,7 +72,3 @@ def complete(results: DataFrame, keys: DataFrame, zero: Sequence[str] = ()) -> D
 def for_each(frame: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
     """Repeat every row once for each of a few fixed ``values``."""
     return frame.withColumn(column, F.explode(F.lit(list(values))))
-
-
-def _setting(frame: DataFrame, name: str, default: int) -> int:
-    return int(frame.sparkSession.conf.get(name, str(default)))

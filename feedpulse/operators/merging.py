@@ -23,7 +23,9 @@ def match_events(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def merge_counts(merged: DataFrame, matched: DataFrame) -> DataFrame:
     """Per date of the ``merged`` log, its rows before and after the new events of ``matched`` went in."""
     after = merged.groupBy("event_date").agg(F.count("*").alias("rows_after"))
-    offers = matched.groupBy("event_date").agg(F.sum("offered").alias("offered"), F.count_if("is_new").alias("inserted"))
+    offers = matched.groupBy("event_date").agg(
+        F.sum("offered").alias("offered"), F.count_if("is_new").alias("inserted")
+    )
     return (
         after.join(offers, "event_date", "left")
         .fillna(0)

@@ -11,6 +11,8 @@ from feedpulse.functions.measures import action_counts, totals
 from feedpulse.operators.activity import from_feed, from_messages
 from feedpulse.sources.schemas import PROFILE
 
+_LAST_SEEN = ("feed_ts", "message_ts")
+
 
 def sightings(events: DataFrame, keys: Sequence[str], attributes: Sequence[str], *counters: Column) -> DataFrame:
     """One row per key and combination of attributes, with its last ``ts`` and any ``counters``.
@@ -35,25 +37,37 @@ def profiled_activity(feed: DataFrame, keys: Sequence[str], attributes: Sequence
     return latest(sightings(feed, keys, attributes, *action_counts()), keys, attributes).drop("ts")
 
 
-def log_profiles(events: DataFrame) -> DataFrame:
-    """Every profile that each user has shown in each log, with the time it was last seen."""
-    return sightings(events, ["user_id", "log_name"], PROFILE)
+def shown_profiles(events: DataFrame) -> DataFrame:
+    """Every profile that each user has shown, with its last time in each log: ``feed_ts`` and ``message_ts``."""
+    ts = F.col("ts")
+    return events.groupBy("user_id", *PROFILE).agg(
+        F.max(F.when(from_feed(), ts)).alias("feed_ts"), F.max(F.when(from_messages(), ts)).alias("message_ts")
+    )
+
+
+def merge_shown_profiles(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Combine two :func:`shown_profiles` tables."""
+    last_times = (F.max(name).alias(name) for name in _LAST_SEEN)
+    return known.unionByName(batch).groupBy("user_id", *PROFILE).agg(*last_times)
 
 
-def resolve_profiles(seen: DataFrame) -> DataFrame:
-    """One profile per user from :func:`log_profiles`.
+def resolve_profiles(shown: DataFrame, *extras: Column) -> DataFrame:
+    """One profile per user from :func:`shown_profiles`, followed by any ``extras`` aggregated over them.
 
     Each attribute comes from the latest feed row or, if null there, from the latest sent message.
     """
-    sighting = F.struct("ts", *PROFILE)
-    in_feed, in_messages = (F.max(F.when(log, sighting)) for log in (from_feed(), from_messages()))
-    return seen.groupBy("user_id").agg(*(F.coalesce(in_feed[name], in_messages[name]).alias(name) for name in PROFILE))
+    in_feed, in_messages = (f"max(if({ts} IS NULL, NULL, struct({ts}, {', '.join(PROFILE)})))" for ts in _LAST_SEEN)
+    attributes = (F.expr(f"coalesce({in_feed}.{name}, {in_messages}.{name}) AS {name}") for name in PROFILE)
+    return shown.groupBy("user_id").agg(*attributes, *extras)
+
+
+def current_profiles(events: DataFrame) -> DataFrame:
+    """The profile of every user who has a row of their own."""
+    return resolve_profiles(shown_profiles(events))
 
 
 def user_directory(events: DataFrame) -> DataFrame:
-    """Everyone who acted or was written to, with a profile and the number of profiles they have shown."""
-    seen = log_profiles(events)
-    shown = seen.select("user_id", *PROFILE).distinct().select("user_id", F.lit(1).alias("variants"))
-    written_to = events.where("receiver_id IS NOT NULL").selectExpr("receiver_id AS user_id", "0 AS variants")
-    users = shown.unionByName(written_to).groupBy("user_id").agg(*totals("variants"))
-    return users.join(resolve_profiles(seen), "user_id", "left").select("user_id", *PROFILE, "variants")
+    """Everyone who acted or was written to, with a profile and the number of ``variants`` they have shown."""
+    written_to = events.where("receiver_id IS NOT NULL").selectExpr("receiver_id AS user_id").distinct()
+    everyone = shown_profiles(events).unionByName(written_to, allowMissingColumns=True)
+    return resolve_profiles(everyone, F.count(F.coalesce(*_LAST_SEEN)).alias("variants"))

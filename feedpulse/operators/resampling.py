@@ -6,7 +6,7 @@ A retried task therefore repeats its draws, and a seed gives the same result on
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from feedpulse.operators.joins import join_lookup
 from feedpulse.operators.ordering import top_per_group, with_running_total
 from feedpulse.operators.significance import moments, with_welch
-from feedpulse.operators.units import ARMS, arm_ctrs
+from feedpulse.operators.units import ARMS, CONTROL, arm_counts, arm_ctrs
 from feedpulse.scratch import materialize
 from feedpulse.sources.schemas import ddl
 
+_DRAWS_PER_BATCH = 2**20
+
 
 def sample_groups(units: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` units from each group without replacement, or half the group if that is less."""
@@ -32,17 +34,19 @@ def sample_groups(units: DataFrame, by: Sequence[str], size: int, seed: int) ->
 def subsample_tests(values: DataFrame, size: int, replicates: int, seed: int) -> DataFrame:
     """Welch's test on ``replicates`` independent pairs of samples from the arms of one comparison.
 
-    Each sample has ``k`` units, drawn without replacement from the whole arm: ``size``, or half the
+    Each sample has ``k`` of its arm's ``units_<arm>``, drawn without replacement: ``size``, or half the
     smaller arm if that is less. The units are numbered once and each replicate draws numbers, so the
     work is the units plus the draws, not the units times the replicates.
     """
-    values = materialize(values.where("value IS NOT NULL").select("arm", "user_id", "value"))
-    arm_sizes = dict.fromkeys(ARMS, 0) | dict(values.groupBy("arm").count().collect())
-    k = min(size, min(arm_sizes.values()) // 2)
-    numbered = with_running_total(values, [], ["arm", "user_id"], F.lit(1))
+    units = values.where("value IS NOT NULL").select("arm", "user_id", "value")
+    numbered = with_running_total(units, ["arm"], ["user_id"], F.lit(1))
+    arm_sizes = tuple(units.agg(*arm_counts()).first())
+    k = min(size, min(arm_sizes) // 2)
+    position = F.col("preceding") + F.when(F.col("arm") == CONTROL, 0).otherwise(arm_sizes[0])
     draws = _draw_positions(values.sparkSession, arm_sizes, k, replicates, seed)
-    sampled = join_lookup(draws, numbered.selectExpr("preceding AS position", "arm", "value"), ["position"], "left")
-    return with_welch(sampled.groupBy("replicate").agg(F.lit(k).alias("k"), *moments()))
+    sampled = join_lookup(draws, numbered.select(position.alias("position"), "arm", "value"), ["position"], "left")
+    settings = {"k": F.lit(k)} | {f"units_{arm}": F.lit(n).cast("long") for arm, n in zip(ARMS, arm_sizes)}
+    return with_welch(sampled.groupBy("replicate").agg(*moments())).withColumns(settings)
 
 
 def bootstrap_ctrs(units: DataFrame, by: Sequence[str], replicates: int, seed: int) -> DataFrame:
@@ -56,7 +60,7 @@ def bootstrap_ctrs(units: DataFrame, by: Sequence[str], replicates: int, seed: i
         units.groupBy(*keys, "likes", "views")
         .agg(F.count("*").alias("units"))
         .withColumn("seed", _seeded_hash(seed, *keys, "likes", "views"))
-        .repartition(units.sparkSession.sparkContext.defaultParallelism, "seed")
+        .repartitionByRange(units.sparkSession.sparkContext.defaultParallelism, *keys, "seed")
         .sortWithinPartitions(*keys)
     )
 
@@ -96,22 +100,21 @@ def _seeded_hash(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), *columns)
 
 
-def _draw_positions(spark: SparkSession, arm_sizes: Mapping[str, int], k: int, replicates: int, seed: int) -> DataFrame:
-    """For each replicate, ``k`` distinct positions within each arm, the arms being numbered one after the other."""
-    sizes = [arm_sizes[arm] for arm in sorted(arm_sizes)]
-    starts = [sum(sizes[:index]) for index in range(len(sizes))]
-    rows_per_batch = max(1, 2**20 // max(k, 1))
+def _draw_positions(spark: SparkSession, arm_sizes: tuple[int, int], k: int, replicates: int, seed: int) -> DataFrame:
+    """For each replicate, ``k`` distinct positions in each arm; the treatment's follow the control's."""
+    controls, treated = arm_sizes
+    rows_per_batch = max(1, _DRAWS_PER_BATCH // max(2 * k, 1))
+
+    def draw_one(replicate: int) -> np.ndarray:
+        choose = np.random.default_rng([seed % 2**64, replicate]).choice
+        return np.concatenate([choose(controls, k, replace=False), controls + choose(treated, k, replace=False)])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, len(batch), rows_per_batch):
-                numbers = batch.column("replicate").slice(offset, rows_per_batch)
-                generators = (np.random.default_rng([seed % 2**64, number]) for number in numbers.to_pylist())
-                samples = [
-                    np.concatenate([start + generator.choice(size, k, replace=False) for start, size in zip(starts, sizes)])
-                    for generator in generators
-                ]
-                yield pa.record_batch([numbers, pa.array(samples, pa.list_(pa.int64()))], ["replicate", "positions"])
+                part = batch.slice(offset, rows_per_batch)
+                samples = [draw_one(replicate) for replicate in part["replicate"].to_pylist()]
+                yield part.append_column("positions", pa.array(samples, pa.list_(pa.int64())))
 
     numbers = spark.range(replicates).selectExpr("int(id) AS replicate")
     drawn = numbers.mapInArrow(draw, "replicate int, positions array<bigint>")

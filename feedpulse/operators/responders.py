@@ -33,7 +33,9 @@ def ctr_shifts(rows: DataFrame, before: DateRange, during: DateRange) -> DataFra
         for name, action in (("views", VIEW), ("likes", LIKE))
     ]
     # Comparing cross products instead of quotients keeps the direction exact.
-    sign = F.expr("CAST(likes_during AS decimal(18, 0)) * views_before - CAST(likes_before AS decimal(18, 0)) * views_during")
+    sign = F.expr(
+        "CAST(likes_during AS decimal(18, 0)) * views_before - CAST(likes_before AS decimal(18, 0)) * views_during"
+    )
     return (
         rows.where(F.col("exp_group").isNotNull() & (before.covers() | during.covers()))
         .groupBy("exp_group", "user_id")
@@ -85,7 +87,8 @@ def attribute_influence(scored: DataFrame) -> DataFrame:
 def score_errors(scored: DataFrame, label: str) -> DataFrame:
     """Mean squared error of the score and of its baseline, on training and on held-out users."""
     errors = [
-        F.avg(F.pow(F.col(label).cast("double") - F.col(name), 2)).alias(f"{name}_mse") for name in ("score", "baseline")
+        F.avg(F.pow(F.col(label).cast("double") - F.col(name), 2)).alias(f"{name}_mse")
+        for name in ("score", "baseline")
     ]
     return scored.groupBy("held_out").agg(F.count("*").alias("users"), *errors)
 
@@ -101,7 +104,9 @@ def discover_segments(
     """
     conditions = {name: f"concat('{name}=', {label_sql(name)})" for name in attributes}
     rules = ", ".join(
-        f"array({', '.join(chosen)})" for length in range(depth + 1) for chosen in combinations(conditions.values(), length)
+        f"array({', '.join(chosen)})"
+        for length in range(depth + 1)
+        for chosen in combinations(conditions.values(), length)
     )
     members = values.selectExpr(
         f"explode(array({rules})) AS rule", f"pmod(xxhash64({seed:d}, user_id), 2) = 1 AS is_check", "arm", "value"

@@ -46,7 +46,10 @@ def _by_sorting_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
     counts = totals("row_count", "views", "likes")
     readings = materialize(
         rows.groupBy("user_id", slot_start("ts", gap).alias("span"), "post_id").agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("row_count"), *action_counts()
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("row_count"),
+            *action_counts(),
         )
     )
     spans = _with_session_start(readings.groupBy("user_id", "span").agg(*extent), "first_ts", "last_ts", gap)

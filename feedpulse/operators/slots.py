@@ -86,7 +86,9 @@ def user_arrivals(events: DataFrame) -> DataFrame:
     return user_activity(events.withColumn("arrival", arrival), "event_date", period(), "arrival")
 
 
-def as_seen_at_closes(arrivals: DataFrame, start: datetime | None, end: datetime, lookback: timedelta = DAY) -> DataFrame:
+def as_seen_at_closes(
+    arrivals: DataFrame, start: datetime | None, end: datetime, lookback: timedelta = DAY
+) -> DataFrame:
     """For each ``judged`` slot from ``start`` up to ``end``, the counts of its lookback as they stood at its close.
 
     The :func:`user_arrivals` are first reduced to the steps by which each slot's counts grew. Only

@@ -32,7 +32,8 @@ _TRAILING = ", ".join(
 
 ROLLING_ACTIVE_USERS = f"""
 WITH {FEED}, visits AS (SELECT DISTINCT user_id, event_date FROM feed)
-SELECT *, dau / mau AS stickiness FROM (SELECT event_date, {_TRAILING} FROM (SELECT DISTINCT event_date FROM visits) d)"""
+SELECT *, dau / mau AS stickiness
+FROM (SELECT event_date, {_TRAILING} FROM (SELECT DISTINCT event_date FROM visits) d)"""
 
 AUDIENCE_DROP = f"""
 WITH {FEED},

@@ -23,7 +23,8 @@ def half_even(numerator: str, denominator: str, digits: int) -> str:
     """A ratio of counts rounded half to even, in integer arithmetic."""
     scaled, divisor = f"({10**digits} * {numerator})", f"nullif({denominator}, 0)"
     whole, twice_rest = f"({scaled} // {divisor})", f"(2 * ({scaled} % {divisor}))"
-    return f"({whole} + ({twice_rest} > {divisor} OR ({twice_rest} = {divisor} AND {whole} % 2 = 1))::INT) / {10**digits}"
+    goes_up = f"{twice_rest} > {divisor} OR ({twice_rest} = {divisor} AND {whole} % 2 = 1)"
+    return f"({whole} + ({goes_up})::INT) / {10**digits}"
 
 
 def segments(table: str, attributes: tuple[str, ...], missing: str = "'unknown'") -> str:

@@ -36,6 +36,7 @@ BOOTSTRAP_REPLICATES = 1000
 SIGNIFICANCE_LEVEL = 0.05
 UNIT_BINS = 50
 BUCKET_BINS = 20
+P_VALUE_BINS = 20
 PREVIEW_ROWS = 5
 
 
@@ -89,21 +90,14 @@ def aa_split_check(
 
     def resample() -> DataFrame:
         tests = materialize(resampling.subsample_tests(ctrs, size, replicates, seed))
-        write_table(histogram(to_series(tests, [], ["p"]), ["metric"]), f"{output}/p_histogram")
+        write_table(histogram(to_series(tests, [], ["p"]), ["metric"], bins=P_VALUE_BINS), f"{output}/p_histogram")
         return tests
 
-    tests, (users_a, users_b), _ = run_together(
-        spark,
-        resample,
-        ctrs.agg(*units.arm_counts()).first,
-        lambda: write_table(histogram(ctrs, PAIR, ["arm"]), f"{output}/ctr_histogram"),
-    )
-    return tests.agg(
-        F.lit(users_a).cast("long").alias("users_a"),
-        F.lit(users_b).cast("long").alias("users_b"),
-        F.max("k").alias("k"),
-        *significance.rejections(SIGNIFICANCE_LEVEL),
+    tests, _ = run_together(
+        spark, resample, lambda: write_table(histogram(ctrs, PAIR, ["arm"]), f"{output}/ctr_histogram")
     )
+    settings = [F.col("units_control").alias("users_a"), F.col("units_treatment").alias("users_b"), "k"]
+    return tests.groupBy(*settings).agg(*significance.rejections(SIGNIFICANCE_LEVEL))
 
 
 def poisson_bootstrap(
@@ -155,10 +149,9 @@ def linearized_experiment_report(
     output: str | None = None,
 ) -> DataFrame:
     """Test pairs of groups on raw CTR and on linearized likes, and write both metrics' ``histograms``."""
-    keys = [*PAIR, "metric"]
+    output, keys = output or scratch_folder(spark, "linearized"), [*PAIR, "metric"]
     measured = materialize(units.pair_units(read_feed(spark, data_dir), dates, pairs))
     values = ratios.ctr_and_linearized(measured, PAIR)
-    output = output or scratch_folder(spark, "linearized")
     write_table(histogram(values, keys, ["arm"], UNIT_BINS), f"{output}/histograms")
     every_test = for_each(units.pair_table(spark, pairs), "metric", ["ctr", "linearized_likes"])
     tests = complete(significance.welch(values, [*keys, "control_ctr"]), every_test, ARM_SIZES)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions.periods import DateRange, on_dates
 from feedpulse.operators import cube
-from feedpulse.operators.profiles import log_profiles, resolve_profiles
+from feedpulse.operators.profiles import current_profiles
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources import schemas
@@ -69,10 +69,10 @@ def cube_backfill(
     events = combine_logs(feed, messages)
     missing = sorted(dates_in(events.where(dates.covers()) if dates else events) - stored.dates())
     if missing:
-        profiles = materialize(resolve_profiles(log_profiles(events)))
+        profiles = materialize(current_profiles(events))
         for start in range(0, len(missing), days_per_commit):
             wanted = on_dates(missing[start : start + days_per_commit])
-            stored.replace(cube.activity_cube(cube.user_days_with(profiles, feed, messages, wanted)))
+            stored.replace(cube.activity_cube(cube.user_days(feed, messages, wanted, profiles)))
     return stored.read()
 
 

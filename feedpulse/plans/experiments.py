@@ -81,7 +81,8 @@ def smoothed_ctr(spark: SparkSession, data_dir: str, alpha: float = ratios.SMOOT
 def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn CTR into an additive metric: each user's likes beyond what the control arm's CTR predicts."""
     pooled = ratios.with_pooled_ctrs(materialize(experiment_units(spark, data_dir)), EXPERIMENT)
-    return pooled.select(*ARM, "user_id", "likes", "views", "control_ctr", ratios.linearized().alias("linearized_likes"))
+    linearized = ratios.linearized().alias("linearized_likes")
+    return pooled.select(*ARM, "user_id", "likes", "views", "control_ctr", linearized)
 
 
 def bucket_ctr(spark: SparkSession, data_dir: str, buckets: int = ratios.BUCKETS) -> DataFrame:
@@ -113,7 +114,9 @@ def experiment_histograms(spark: SparkSession, data_dir: str, bins: int = 50) ->
     return histogram(values, [*EXPERIMENT, "metric"], ["arm"], bins)
 
 
-def approx_ctr_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def approx_ctr_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Percentiles of per-user CTR in each arm, from a mergeable summary with a rank error of 0.1%."""
     estimates = F.percentile_approx("ctr", [percent / 100 for percent in percents], accuracy=1000)
     return (

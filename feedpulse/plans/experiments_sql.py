@@ -103,4 +103,5 @@ totals AS (SELECT experiment_id, event_date, {ARM_TOTALS} FROM so_far GROUP BY 1
 linearized AS (
     SELECT experiment_id, event_date, arm, likes - ctr_control * views AS value
     FROM so_far JOIN totals USING (experiment_id, event_date))
-SELECT totals.*, t, p FROM totals JOIN {welch("linearized", "experiment_id, event_date")} USING (experiment_id, event_date)"""
+SELECT totals.*, t, p
+FROM totals JOIN {welch("linearized", "experiment_id, event_date")} USING (experiment_id, event_date)"""

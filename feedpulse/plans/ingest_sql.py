@@ -8,7 +8,8 @@ def parsed_export(table: str, schema: Schema) -> str:
     texts = {name: rf"nullif(fields[{position}], '\N')" for position, name in enumerate(schema, 1)}
     typed, faults = dict(texts), ["fields[2] = '\\N'"]
     moment = "try_strptime(fields[1], '%Y-%m-%d %H:%M:%S')"
-    typed["ts"] = f"CASE WHEN strftime({moment}, '%Y-%m-%d %H:%M:%S') = fields[1] AND year({moment}) > 0 THEN {moment} END"
+    is_real = f"strftime({moment}, '%Y-%m-%d %H:%M:%S') = fields[1] AND year({moment}) > 0"
+    typed["ts"] = f"CASE WHEN {is_real} THEN {moment} END"
     for name, kind in schema.items():
         if kind in ("int", "bigint"):
             text = texts[name]

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.concurrency import run_together
 from feedpulse.functions.periods import DAY, time_literal
 from feedpulse.operators import slots
 from feedpulse.operators.bands import IQR, SIGMA, Iqr, Sigma, alert_records, judge, with_bands
@@ -48,10 +49,13 @@ def anomaly_alert_run(
     last_slot, last_alert = judged.selectExpr("max(period)", "max(if(is_alert, period, NULL))").first()
     verdicts = judged.where(F.col("period") == time_literal(last_slot)) if last_slot else judged
     if last_slot and last_alert == last_slot:
-        charts = _chart_bands(judged.select("metric", "period", "value"))
-        slot = f"slot={last_slot:%Y%m%dT%H%M}"
-        write_table(charts.join(verdicts.where("is_alert").select("metric"), METRIC), f"{output}/charts/{slot}")
-        write_table(alert_records(verdicts), f"{output}/alerts/{slot}")
+        alerts, slot = alert_records(verdicts), f"slot={last_slot:%Y%m%dT%H%M}"
+        charts = _chart_bands(judged.select("metric", "period", "value").join(alerts, METRIC, "left_semi"))
+        run_together(
+            spark,
+            lambda: write_table(alerts, f"{output}/alerts/{slot}"),
+            lambda: write_table(charts, f"{output}/charts/{slot}"),
+        )
     bands = ["sigma_low", "sigma_up", "iqr_low", "iqr_up"]
     return verdicts.select("metric", "period", "value", *bands, "deviation_pct", "is_alert")
 

@@ -69,7 +69,8 @@ SELECT metric, period, value, mean AS rolling_mean, std AS rolling_std, sigma_lo
 FROM judged"""
 
 IQR_BAND = f"""
-WITH {HISTORY} SELECT metric, period, value, q25, q75, iqr_low AS low, iqr_up AS up, iqr_fires AS is_anomaly FROM judged"""
+WITH {HISTORY}
+SELECT metric, period, value, q25, q75, iqr_low AS low, iqr_up AS up, iqr_fires AS is_anomaly FROM judged"""
 
 ALERT_BACKTEST = f"""
 WITH {slot_tables()},

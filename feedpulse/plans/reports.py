@@ -52,11 +52,12 @@ def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, ou
 
     Writes ``app_digest``, a week of ``app_series`` and yesterday's ``top_posts``.
     """
-    folder, yesterday = _run_folder(spark, output, run_date), DateRange.before(run_date).covers()
+    folder = _run_folder(spark, output, run_date)
+    yesterday, week = DateRange.before(run_date).covers(), DateRange.before(run_date, APP_REPORT_DAYS)
     top_posts = posts.most_viewed(posts.post_days(read_feed(spark, data_dir).where(yesterday)))
     days, _ = run_together(
         spark,
-        lambda: materialize(digests.app_days(read_events(spark, data_dir), DateRange.before(run_date, APP_REPORT_DAYS))),
+        lambda: materialize(digests.app_days(read_events(spark, data_dir), week)),
         lambda: write_csv(top_posts, f"{folder}/top_posts", ["place"], posts.TOP_POST_COLUMNS),
     )
     changes = materialize(digests.app_changes(days).where(yesterday))
@@ -71,7 +72,8 @@ def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, ou
 def report_series(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The points of both reports' charts in one long table, with a row for every day."""
     feed_dates, app_dates = (DateRange.before(run_date, days) for days in (FEED_REPORT_DAYS, APP_REPORT_DAYS))
-    feed = on_every_day(digests.feed_days(read_feed(spark, data_dir), feed_dates), feed_dates, ["dau", "views", "likes"])
+    feed_days = digests.feed_days(read_feed(spark, data_dir), feed_dates)
+    feed = on_every_day(feed_days, feed_dates, ["dau", "views", "likes"])
     app = digests.app_days(read_events(spark, data_dir), app_dates).withColumnRenamed("retention", "retention_pct")
     panels = to_series(feed, ["event_date"], digests.FEED_METRICS).withColumn("report", F.lit("feed"))
     app_metrics = ["dau", "new_users", "retention_pct", "views", "likes", "messages"]

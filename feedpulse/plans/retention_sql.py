@@ -6,7 +6,8 @@ from feedpulse.plans.monitoring_sql import judged
 DAY1_RETENTION = f"""
 WITH {LOGS}, {ACTIVE_DAYS}, {NEW_USERS},
 members AS (
-    SELECT 'per_log' AS basis, * FROM starts UNION ALL SELECT 'global', user_id, min(event_date) FROM active GROUP BY ALL),
+    SELECT 'per_log' AS basis, * FROM starts
+    UNION ALL SELECT 'global', user_id, min(event_date) FROM active GROUP BY ALL),
 days AS (SELECT basis, start_date AS event_date FROM members UNION SELECT basis, start_date + 1 FROM members),
 counts AS (
     SELECT basis, event_date,
@@ -21,7 +22,8 @@ RETENTION_BY_SOURCE = f"""
 WITH {FEED},
 first_rows AS (SELECT * FROM feed QUALIFY ts = min(ts) OVER (PARTITION BY user_id)),
 starts AS (
-    SELECT user_id, coalesce(min(source), 'unknown') AS source, min(event_date) AS start_date FROM first_rows GROUP BY 1),
+    SELECT user_id, coalesce(min(source), 'unknown') AS source, min(event_date) AS start_date
+    FROM first_rows GROUP BY user_id),
 members AS (SELECT *, count(*) OVER (PARTITION BY source, start_date) AS cohort_size FROM starts)
 SELECT members.source, start_date, (event_date - start_date)::INT AS day_n, cohort_size,
        count(DISTINCT user_id) AS users, users / cohort_size AS rate

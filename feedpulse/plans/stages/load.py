@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import totals
 from feedpulse.functions.periods import DAY, DateRange
 from feedpulse.operators import cube
-from feedpulse.operators.profiles import log_profiles, resolve_profiles
+from feedpulse.operators.profiles import current_profiles
 from feedpulse.plans.cube import cube_table, daily_cube_load
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.plans.users import message_user_daily, user_day_facts
@@ -61,13 +61,13 @@ def profile_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's message participants with the profile that the whole history gives them, if any."""
-    profiles = resolve_profiles(log_profiles(read_events(spark, data_dir)))
+    profiles = current_profiles(read_events(spark, data_dir))
     return message_participants(spark, data_dir).join(profiles, "user_id", "left")
 
 
 def filled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed user-day's profile once the history has filled its gaps; ``was_filled`` if that changed it."""
-    usual = resolve_profiles(log_profiles(read_events(spark, data_dir))).alias("usual")
+    usual = current_profiles(read_events(spark, data_dir)).alias("usual")
     days = feed_user_daily(spark, data_dir).alias("own").join(usual, "user_id", "left")
     was_filled = " OR ".join(f"own.{name} IS NULL AND usual.{name} IS NOT NULL" for name in PROFILE)
     filled = (f"coalesce(own.{name}, usual.{name}) AS {name}" for name in PROFILE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import action_counts, ctr, percent, rounded_ratio
-from feedpulse.functions.periods import DateRange, date_literal, day_label, period_start
+from feedpulse.functions.periods import DateRange, date_literal, period_start
 from feedpulse.operators import cohorts, digests, posts
 from feedpulse.operators.activity import feed_activity, feed_kpis, user_activity
 from feedpulse.operators.ordering import top_per_group

@@ -35,7 +35,7 @@ def welch(values: str, keys: str) -> str:
     SELECT *, {student_p("t", "dof")} AS p
     FROM (SELECT *, mean_treatment - mean_control AS effect, nullif(s_control + s_treatment, 0) AS s,
                  effect / sqrt(s) AS t,
-                 s * s / (s_control * s_control / (n_control - 1) + s_treatment * s_treatment / (n_treatment - 1)) AS dof
+                 s * s / (s_control ** 2 / (n_control - 1) + s_treatment ** 2 / (n_treatment - 1)) AS dof
           FROM (SELECT {keys}, {moments} FROM {values} GROUP BY {keys})))"""
 
 
@@ -57,7 +57,8 @@ def mann_whitney(values: str, keys: str, ranked: str = "value") -> str:
 def binned(values: str, keys: str) -> str:
     """Bin counts per key of a table with ``value`` and its axis: ``low_end``, ``span`` and ``bins``."""
     return f"""
-    SELECT {keys}, CASE WHEN span = 0 THEN 0 ELSE least(floor(bins * (value - low_end) / span + 1e-9), bins - 1) END::INT
+    SELECT {keys},
+           CASE WHEN span = 0 THEN 0 ELSE least(floor(bins * (value - low_end) / span + 1e-9), bins - 1) END::INT
                AS bin,
            low_end + bin * span / bins AS lo, low_end + (bin + 1) * span / bins AS hi, count(*) AS n
     FROM {values} WHERE value IS NOT NULL GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +47,20 @@ def user_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each user's first and last active dates in ``target``, applying the logs a week of arrivals at a time.
 
-    A run takes up the rows loaded since the last applied week began. That week may have grown in
-    the meantime, so it is applied again, which is harmless.
+    Each commit records the week at which a later run resumes: the next one, or the same one again
+    if it is the newest and may still grow. Applying rows twice is harmless.
     """
     stored = SnapshotTable(spark, target or scratch_folder(spark, "first-seen"), cohorts.FIRST_SEEN)
     events, loaded = read_events(spark, data_dir), F.to_date("loaded_at")
-    if applied := stored.last_batch():
-        events = events.where(loaded >= date_literal(date.fromisoformat(applied)))
+    if resume_at := stored.last_batch():
+        events = events.where(loaded >= date_literal(date.fromisoformat(resume_at)))
     # One pass over the logs prepares all the batches, each in a folder of its own.
     batches = DatedTable(spark, scratch_folder(spark, "weeks"), cohorts.FIRST_SEEN)
     weeks = cohorts.first_seen(events, period_start("week", loaded).alias("monday"))
     batches.replace(weeks.withColumnRenamed("monday", "event_date"))
-    for monday in sorted(batches.dates()):
-        stored.commit(cohorts.merge_first_seen(stored.read(), batches.read([monday])), monday.isoformat())
+    mondays = sorted(batches.dates())
+    for monday, following in pairwise(mondays + mondays[-1:]):
+        stored.commit(cohorts.merge_first_seen(stored.read(), batches.read([monday])), following.isoformat())
     return stored.read()
 
 

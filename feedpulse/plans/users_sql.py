@@ -58,7 +58,7 @@ days AS (
     SELECT event_date, user_id, os, gender, country, source,
            {VIEWS} OVER user_day AS views, {LIKES} OVER user_day AS likes
     FROM feed WINDOW user_day AS (PARTITION BY event_date, user_id)
-    QUALIFY row_number() OVER (PARTITION BY event_date, user_id {latest_first("os", "gender", "country", "source")}) = 1)
+    QUALIFY row_number() OVER (user_day {latest_first("os", "gender", "country", "source")}) = 1)
 SELECT *, (SELECT count(*) FROM sent s WHERE s.user_id = d.user_id AND s.event_date = d.event_date) AS messages
 FROM days d"""
 

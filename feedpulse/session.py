@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Aggregated rows compress well, so a partition of a few bytes can still hold a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Keeps the generated code of a whole job, so that each batch of a stream reuses it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than small jobs take to run.

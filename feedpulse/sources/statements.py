@@ -25,7 +25,8 @@ def publish_logs(spark: SparkSession, data_dir: str, database: str) -> None:
         table = log_table(spark, data_dir, log)
         columns = "*" if table.dates() else "*, to_date(ts) AS event_date"
         path = table.path.replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(database)}.{log.table} AS SELECT {columns} FROM parquet.`{path}`")
+        view = f"{_identifier(database)}.{log.table}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def run_statement(spark: SparkSession, statement: str, database: str, parameters: Mapping[str, object]) -> DataFrame:

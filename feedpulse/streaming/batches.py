@@ -37,7 +37,8 @@ class Tally:
     def __init__(self, stream: DataFrame, count: Step, folder: str) -> None:
         spark = stream.sparkSession
         self._count = count
-        self._table = BatchedTable(spark, f"{folder}/tally", dict(count(empty_frame(spark, dict(stream.dtypes))).dtypes))
+        no_counts = count(empty_frame(spark, dict(stream.dtypes)))
+        self._table = BatchedTable(spark, f"{folder}/tally", dict(no_counts.dtypes))
 
     def add(self, rows: DataFrame, batch: str) -> set[date]:
         """Store a batch's counts, in place of any from an earlier attempt, and return the dates it touches."""

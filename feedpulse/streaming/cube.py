@@ -12,20 +12,14 @@ from feedpulse.functions.measures import action_counts
 from feedpulse.operators import cube
 from feedpulse.operators.activity import add_up, from_feed, from_messages
 from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.profiles import latest, resolve_profiles, sightings
+from feedpulse.operators.profiles import latest, merge_shown_profiles, resolve_profiles, shown_profiles, sightings
 from feedpulse.plans.cube import cube_table
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import stream_events
-from feedpulse.sources.schemas import ATTRIBUTE_TYPES, PROFILE
+from feedpulse.sources.schemas import PROFILE
 from feedpulse.sources.tables import SnapshotTable, dates_in
 from feedpulse.streaming.batches import Tally, for_each_batch
 
-LATEST_PROFILES = {
-    "user_id": "bigint",
-    "log_name": "string",
-    "ts": "timestamp_ntz",
-    **{name: ATTRIBUTE_TYPES[name] for name in PROFILE},
-}
 _TALLY_KEYS = ["event_date", "log_name", "user_id", "receiver_id"]
 
 
@@ -45,7 +39,7 @@ def stream_daily_cube(
     folder = folder or scratch_folder(spark, "cube")
     events = stream_events(spark, data_dir, files_per_batch).select(*_TALLY_KEYS, *PROFILE, "ts", "action")
     tally = Tally(events, _count, folder)
-    known = SnapshotTable(spark, f"{folder}/profiles", LATEST_PROFILES)
+    known = SnapshotTable(spark, f"{folder}/profiles", dict(shown_profiles(events).dtypes))
     stored = cube_table(spark, f"{folder}/table", table)
 
     def apply(rows: DataFrame, batch: str) -> None:
@@ -53,9 +47,8 @@ def stream_daily_cube(
             return
         dates = tally.add(rows, batch)
         before = known.read()
-        seen = before.union(tally.read_batch(batch).select(*LATEST_PROFILES))
-        after = materialize(latest(seen, ["user_id", "log_name"], PROFILE))
-        profiles = resolve_profiles(after)
+        after = materialize(merge_shown_profiles(before, shown_profiles(tally.read_batch(batch))))
+        profiles = materialize(resolve_profiles(after))
         if other_dates := tally.dates() - dates:
             dates |= _dates_relying_on(profiles.subtract(resolve_profiles(before)), tally.read(other_dates))
         stored.replace(_cube(tally.read(dates), profiles))

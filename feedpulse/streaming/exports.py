@@ -29,5 +29,6 @@ def stream_exports(
     """
     folder = folder or scratch_folder(spark, "logs")
     lines = stream_lines(spark, inbox, files_per_batch, line_end)
-    for_each_batch(lines, lambda rows, batch: merge_lines(rows, log, folder, batch), f"{folder}/{log.name}-stream", every)
+    progress = f"{folder}/{log.name}-stream"
+    for_each_batch(lines, lambda rows, batch: merge_lines(rows, log, folder, batch), progress, every)
     return log_table(spark, folder, log).read().select(*log.event_schema)

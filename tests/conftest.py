@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from feedpulse.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
+from feedpulse.operators.joins import BROADCAST_SETTING
 from feedpulse.session import build_session
 from tests.builders import awkward_tables, write_tables
 
@@ -51,8 +51,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure):
     """Make small inputs take the paths meant for large ones: nothing is broadcast or packed into one task."""
-    configure(BROADCAST_BYTES[0], -1)
-    configure(ROWS_PER_SALT[0], 20)
+    configure(BROADCAST_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

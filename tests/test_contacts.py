@@ -24,7 +24,8 @@ def groups_by_search(nodes, neighbours) -> list[set]:
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_groups_match_a_graph_search(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sent = {tuple(row.values()) for row in run_sql("SELECT user_id, receiver_id FROM message_actions", data_dir).to_pylist()}
+    messages = run_sql("SELECT user_id, receiver_id FROM message_actions", data_dir)
+    sent = {tuple(row.values()) for row in messages.to_pylist()}
     neighbours = defaultdict(set)
     for sender, receiver in sent:
         if sender != receiver and (receiver, sender) in sent:

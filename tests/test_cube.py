@@ -23,7 +23,10 @@ def files_under(folder) -> set[Path]:
 def small_app(tmp_path):
     return write_tables(
         tmp_path / "data",
-        feed_actions=[feed_row(NOON, 1), feed_row(NOON, 1), feed_row(NOON, 1, "like"), feed_row("2022-06-25 23:59:59", 1)],
+        feed_actions=[
+            *(feed_row(NOON, 1, action) for action in ("view", "view", "like")),
+            feed_row("2022-06-25 23:59:59", 1),
+        ],
         message_actions=[
             *(message_row(NOON, 1, receiver) for receiver in (2, 2, 3)),
             message_row(NOON, 2, 1, os="Android"),

@@ -25,7 +25,8 @@ def assert_close_to_exact(estimates, sql, data_dir):
 def test_estimated_audiences_are_close(spark, request, data):
     data_dir = request.getfixturevalue(data)
     assert_close_to_exact(audience.approx_active_users(spark, data_dir), audience_sql.EXACT_ACTIVE_USERS, data_dir)
-    assert_close_to_exact(audience.approx_audience_rollup(spark, data_dir), audience_sql.EXACT_AUDIENCE_ROLLUP, data_dir)
+    rollup = audience.approx_audience_rollup(spark, data_dir)
+    assert_close_to_exact(rollup, audience_sql.EXACT_AUDIENCE_ROLLUP, data_dir)
 
 
 def test_rollup_answers_from_stored_summaries_alone(spark, awkward_dir, empty_dir, tmp_path):

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from feedpulse import cli
 from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import rounded_ratio
-from feedpulse.functions.periods import DateRange, as_instant, as_wall_time, runs_of_days, slot_of, slot_start, time_label
+from feedpulse.functions.periods import (
+    DateRange,
+    as_instant,
+    as_wall_time,
+    runs_of_days,
+    slot_of,
+    slot_start,
+    time_label,
+)
 from feedpulse.operators.units import Pair
 from feedpulse.scratch import scratch_folder, shared_folder
 from feedpulse.sources import files
@@ -82,7 +90,8 @@ def test_command_line_reads_each_kind_of_option():
     parse = cli.build_parser(datetime(2030, 1, 2, 3, 4)).parse_args
     assert parse(["daily_cube_load", "data"]).run_date == date(2030, 1, 2)
     assert parse(["daily_cube_load", "data", "--append"]).append
-    report = parse(["linearized_experiment_report", "data", "--dates", "2022-01-01..2022-01-02", "--pairs", "0:1", "2:3"])
+    options = ["--dates", "2022-01-01..2022-01-02", "--pairs", "0:1", "2:3"]
+    report = parse(["linearized_experiment_report", "data", *options])
     assert (len(report.dates.days()), report.pairs) == (2, [Pair(0, 1), Pair(2, 3)])
     stream = parse(["stream_exports", "inbox", "--log", "messages", "--every", "15"])
     assert (stream.log, stream.every) == (MESSAGES, timedelta(minutes=15))

@@ -98,7 +98,8 @@ def test_the_treated_group_needs_the_least_smoothing_and_has_the_widest_humps(sp
 def test_fall_scores_do_as_well_as_age_alone_on_held_out_users(spark, large_sample_dir, tmp_path):
     expected = run_sql(
         f"""SELECT user_id, direction = 'down' AS fell, user_id % 5 = 0 AS held_out, {", ".join(ATTRIBUTES)}
-            FROM ({USER_CTR_SHIFT}) JOIN feed_actions USING (exp_group, user_id) WHERE exp_group = 2 AND {UNTREATED_WEEK}
+            FROM ({USER_CTR_SHIFT}) JOIN feed_actions USING (exp_group, user_id)
+            WHERE exp_group = 2 AND {UNTREATED_WEEK}
             QUALIFY row_number() OVER (PARTITION BY user_id {latest_first(*ATTRIBUTES)}) = 1""",
         large_sample_dir,
     ).to_pandas()

@@ -80,14 +80,20 @@ def test_an_alert_is_recorded_once_with_its_message_and_chart(spark, tmp_path):
     for minute in (7, 7, 22):
         monitoring.anomaly_alert_run(spark, data_dir, datetime(2022, 6, 27, 19, minute), output)
     (alert,) = spark.read.parquet(f"{output}/alerts").collect()
-    assert alert.message == "Time: 27.06.2022 18:45\nMetric: views\nValue: 150\nDeviation from the previous slot: 51.52%"
+    assert alert.message.splitlines() == [
+        "Time: 27.06.2022 18:45",
+        "Metric: views",
+        "Value: 150",
+        "Deviation from the previous slot: 51.52%",
+    ]
     chart = rows_of(spark.read.parquet(f"{output}/charts").select("metric", "period", "value", "low", "up"))
     assert [row[2] for row in chart] == [*CALM, 150]
     assert chart[-1][3:] == (92.875, 106.875)
 
 
 def test_the_open_slot_is_not_judged(spark, tmp_path):
-    verdicts = monitoring.anomaly_alert_run(spark, logs_with_views(tmp_path, [*CALM, 150]), datetime(2022, 6, 27, 18, 59))
+    data_dir = logs_with_views(tmp_path, [*CALM, 150])
+    verdicts = monitoring.anomaly_alert_run(spark, data_dir, datetime(2022, 6, 27, 18, 59))
     assert set(rows_of(verdicts.select("period", "is_alert"))) == {(datetime(2022, 6, 27, 18, 30), False)}
 
 

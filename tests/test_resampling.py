@@ -81,7 +81,7 @@ def test_resampled_tests_have_the_distribution_of_direct_draws(spark, sample_dir
     assert rates == [((ours["p"] <= level).sum(), level) for level in (0.01, 0.05, 0.1)]
 
 
-def test_split_check_counts_significant_tests_and_writes_both_histograms(spark, sample_dir, ideal_split_check, tmp_path):
+def test_split_check_counts_significant_tests_and_writes_histograms(spark, sample_dir, ideal_split_check, tmp_path):
     ideal, sizes = ideal_split_check
     check = comparisons.aa_split_check(spark, sample_dir, output=str(tmp_path)).first()
     assert check[:4] == (*sizes, 10_000)
@@ -107,7 +107,8 @@ def test_groups_too_small_to_test_still_give_every_replicate(spark, tmp_path, us
     feed = [row for user in range(users) for group in (2, 3) for row in unit_rows("2022-06-06", user, group, user, 3)]
     data_dir = write_tables(tmp_path, feed_actions=feed)
     assert rows_of(comparisons.aa_split_check(spark, data_dir, replicates=50)) == [(users, users, k, 50, 0, 0.0)]
-    assert rows_of(comparisons.poisson_bootstrap(spark, data_dir, replicates=2)) == [(n, None, None, None) for n in (0, 1)]
+    replicates = comparisons.poisson_bootstrap(spark, data_dir, replicates=2)
+    assert rows_of(replicates) == [(0, None, None, None), (1, None, None, None)]
 
 
 def test_samples_have_the_exact_size_and_favour_nobody(spark, large_sample_dir):

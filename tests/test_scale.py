@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import BROADCAST_BYTES, join_lookup
+from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup
 from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
 from feedpulse.plans import experiments, monitoring, reports, users_sql
@@ -49,7 +49,7 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, as_if_huge):
 
 def test_broadcasting_goes_by_measured_bytes(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(BROADCAST_BYTES[0], 10_000)
+    configure(BROADCAST_SETTING, 10_000)
     rows = spark.range(100)
     short, long = (spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text") for length in (10, 2000))
     assert "SortMergeJoin" not in plan_of(join_lookup(rows, short, ["id"]))
@@ -70,7 +70,8 @@ def test_running_totals_carry_across_ranges(spark, as_if_huge):
 def test_exact_quantiles_equal_numpy(spark, as_if_huge):
     rng = random.Random(1)
     groups = {size: [rng.choice([0.0, rng.random()]) for _ in range(size)] for size in (1, 2, 5, 334)}
-    values = spark.createDataFrame([(size, value) for size in groups for value in [*groups[size], None]], ["size", "value"])
+    rows = [(size, value) for size in groups for value in [*groups[size], None]]
+    values = spark.createDataFrame(rows, "size int, value double")
     levels = {"least": 0.0, "q25": 0.25, "q90": 0.9, "greatest": 1.0}
     for size, n, *quantiles in exact_quantiles(values, ["size"], levels).collect():
         assert (n, *quantiles) == pytest.approx((size, *np.quantile(groups[size], list(levels.values()))))

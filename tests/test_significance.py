@@ -78,7 +78,11 @@ def test_a_small_experiment_worked_by_hand(spark):
 
 def test_degenerate_arms_give_null_instead_of_noise(spark, as_if_huge):
     values = values_of(
-        spark, constant=([0.1] * 77, [0.7] * 53), lone=([1], [2, 3]), one_sided=([], [1, 2]), tied=([0.3] * 9, [0.3, None])
+        spark,
+        constant=([0.1] * 77, [0.7] * 53),
+        lone=([1], [2, 3]),
+        one_sided=([], [1, 2]),
+        tied=([0.3] * 9, [0.3, None]),
     ).repartition(7)
     tests = {row.name: row for row in significance.both_tests(values, ["name"]).collect()}
     assert all(row.welch_p is None for row in tests.values())
