@@ -1,4 +1,4 @@
-"""Finding users whom the split moved between experiment groups."""
+"""Leaks between experiment groups: users whom the split moved, and messages from one arm to the other."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import slot_start
 from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.units import CONTROL, EXPERIMENT, TREATMENT, while_running
+from feedpulse.scratch import materialize
 
 
 def group_switches(feed: DataFrame) -> DataFrame:
@@ -40,6 +42,27 @@ def group_switches(feed: DataFrame) -> DataFrame:
     )
 
 
+def contacts_across_arms(units: DataFrame, messages: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Per experiment and arm, its ``units`` and those ``contacted`` by someone of the other arm while it ran."""
+    units = materialize(units.select(*EXPERIMENT, "arm", "user_id"))
+    senders = join_lookup(units, experiments.select(*EXPERIMENT, "start_date", "end_date"), EXPERIMENT)
+    to_others = messages.where("user_id != receiver_id")
+    sent = materialize(to_others.select("event_date", "user_id", "receiver_id").distinct())
+    other_arm = F.when(F.col("arm") == CONTROL, TREATMENT).otherwise(CONTROL)
+    reached = (
+        join_lookup(sent, senders, ["user_id"])
+        .where(while_running())
+        .select(*EXPERIMENT, other_arm.alias("arm"), F.col("receiver_id").alias("user_id"))
+        .distinct()
+    )
+    return (
+        units.join(reached.withColumn("is_reached", F.lit(True)), units.columns, "left")
+        .groupBy(*EXPERIMENT, "arm")
+        .agg(F.count("*").alias("units"), F.count("is_reached").alias("contacted"))
+        .withColumn("contacted_share", F.col("contacted") / F.col("units"))
+    )
+
+
 def _chain(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's consecutive stretches of rows into one, counting the switches at the seams."""
     previous_group = F.lag("tail.exp_group").over(Window.partitionBy(*keys).orderBy("head.ts", "head.exp_group"))

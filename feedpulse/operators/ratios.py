@@ -37,6 +37,19 @@ def linearized() -> Column:
     return F.col("likes") - F.col("control_ctr") * F.col("views")
 
 
+def with_prior_adjustment(values: DataFrame, by: Sequence[str], covariate: str) -> DataFrame:
+    """Add ``adjusted``: ``value`` less the part that a ``covariate`` from before the experiment predicts.
+
+    The treatment cannot have changed the covariate, so the effect keeps its meaning while its
+    variance falls (Deng et al., WSDM 2013). ``values`` is read twice.
+    """
+    fits = values.groupBy(*by).agg(
+        F.coalesce(F.regr_slope("value", covariate), F.lit(0.0)).alias("_slope"), F.avg(covariate).alias("_centre")
+    )
+    adjusted = F.col("value") - F.col("_slope") * (F.col(covariate) - F.col("_centre"))
+    return join_lookup(values, fits, by).select(*values.columns, adjusted.alias("adjusted"))
+
+
 def bucketed(units: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """Pool the units of each key into hash buckets. A user falls into the same bucket everywhere."""
     groups = units.groupBy(*keys, hash_bucket("user_id", buckets).alias("bucket"))

@@ -113,7 +113,7 @@ def discover_segments(
     )
     tested = materialize(welch(members, ["rule", "is_check"]).withColumn("key", F.to_json("rule")))
     found = tested.where(~F.col("is_check") & (F.least(*ARM_SIZES) >= min_units) & (F.col("t") != 0)).selectExpr(
-        "rule", "key", *ARM_SIZES, "effect", "effect / t AS standard_error", "if(t > 0, 'up', 'down') AS direction"
+        "rule", "key", *ARM_SIZES, "effect", "standard_error", "if(t > 0, 'up', 'down') AS direction"
     )
     assured_effect = F.round(F.abs("effect") - _STANDARD_ERRORS * F.col("standard_error"), 9)
     checks = tested.where("is_check").selectExpr(

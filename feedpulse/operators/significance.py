@@ -7,6 +7,7 @@ Effects and signs are always treatment minus control, and p-values are two-sided
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import totals
 from feedpulse.functions.tails import chi_square_tail, student_two_sided, twice_normal_tail
 from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.units import ARMS, arm_counts, in_arm
+from feedpulse.operators.units import ARMS, arm_counts, arm_ctrs, in_arm
 from feedpulse.scratch import materialize
 
 ARM_SIZES = ("n_control", "n_treatment")
 
+# A difference of two sums of squares is taken for rounding error if it is below this share of their size.
+_NOISE = 1e-15
+
 
 def moments(value: str = "value") -> list[Column]:
     """The aggregates ``n_<arm>``, ``mean_<arm>`` and ``var_<arm>`` (sample variance) of both arms."""
@@ -36,7 +40,7 @@ def moments(value: str = "value") -> list[Column]:
 
 
 def with_welch(summary: DataFrame) -> DataFrame:
-    """Add ``effect``, ``t``, ``dof`` and ``p`` to rows of :func:`moments`.
+    """Add ``effect``, its ``standard_error``, ``t``, ``dof`` and ``p`` to rows of :func:`moments`.
 
     The last three are null if an arm has fewer than two values or neither arm varies.
     """
@@ -44,6 +48,7 @@ def with_welch(summary: DataFrame) -> DataFrame:
     return summary.selectExpr(
         "*",
         "mean_treatment - mean_control AS effect",
+        f"sqrt({control} + {treatment}) AS standard_error",
         f"try_divide(mean_treatment - mean_control, sqrt({control} + {treatment})) AS t",
         f"""try_divide(
                 pow({control} + {treatment}, 2),
@@ -97,6 +102,36 @@ def both_tests(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return by_means.join(mann_whitney(ranked, by).select(*by, F.col("p").alias("mann_whitney_p")), list(by), "left")
 
 
+def pooled_ctr_test(units: DataFrame, by: Sequence[str], level: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Test the difference in pooled CTR by the delta method (Deng, Knoblich and Lu, KDD 2018).
+
+    It gives the interval that a bootstrap would, from one aggregation. ``detectable_effect`` is the
+    smallest true difference that arms like these would find significant with the given ``power``.
+    """
+    variances = []
+    for arm in ARMS:
+        likes, views = in_arm(arm, "likes"), in_arm(arm, "views")
+        ctr = F.try_divide(F.sum(likes), F.sum(views))
+        squares = F.var_samp(likes) + ctr * ctr * F.var_samp(views)
+        scatter = squares - 2 * ctr * F.covar_samp(likes, views)
+        denoised = F.when(scatter <= _NOISE * squares, 0).otherwise(scatter)
+        variances.append(F.try_divide(denoised * F.count(views), F.pow(F.sum(views), 2)))
+    critical, error, effect = NormalDist().inv_cdf(1 - level / 2), F.col("standard_error"), F.col("effect")
+    return (
+        units.groupBy(*by)
+        .agg(*arm_ctrs(), F.sqrt(variances[0] + variances[1]).alias("standard_error"))
+        .selectExpr(*by, "ctr_treatment - ctr_control AS effect", "standard_error")
+        .withColumns(
+            {
+                "ci_low": effect - critical * error,
+                "ci_high": effect + critical * error,
+                "p": twice_normal_tail(F.try_divide(F.abs(effect), error)),
+                "detectable_effect": (critical + NormalDist().inv_cdf(power)) * error,
+            }
+        )
+    )
+
+
 def rejections(level: float | Column) -> list[Column]:
     """Aggregates over repeated tests: their number, and how many and what percentage have ``p <= level``."""
     significant = F.count_if(F.col("p") <= level)
@@ -169,7 +204,7 @@ def _linearized_moments(arm: str) -> list[str]:
     scatter = f"({squares} - 2 * ctr_control * {spread('l', 'v')})"
     return [
         f"try_divide(l_{arm} - ctr_control * v_{arm}, n_{arm}) AS mean_{arm}",
-        f"try_divide(if({scatter} > 1e-15 * {squares}, {scatter}, 0), n_{arm} * (n_{arm} - 1D)) AS var_{arm}",
+        f"try_divide(if({scatter} > {_NOISE} * {squares}, {scatter}, 0), n_{arm} * (n_{arm} - 1D)) AS var_{arm}",
     ]
 
 

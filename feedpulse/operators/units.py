@@ -97,11 +97,15 @@ def within_registry(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     return exposed(feed, DateRange(first, max(last, date.max - DAY) if is_running else last))
 
 
+def while_running() -> Column:
+    """Whether a row's ``event_date`` lies within its experiment's dates."""
+    return F.expr("event_date >= start_date AND (end_date IS NULL OR event_date <= end_date)")
+
+
 def enrol(days: DataFrame, experiments: DataFrame) -> DataFrame:
     """Repeat each row, which has an ``exp_group`` and an ``event_date``, for every experiment arm it fits."""
     candidates = join_lookup(days, registered_arms(experiments), ["exp_group"])
-    fitting = candidates.where("event_date >= start_date AND (end_date IS NULL OR event_date <= end_date)")
-    return fitting.drop("exp_group", "start_date", "end_date")
+    return candidates.where(while_running()).drop("exp_group", "start_date", "end_date")
 
 
 def group_days(feed: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.concurrency import run_together
+from feedpulse.functions.measures import pooled_ctr
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators import ratios, resampling, significance, units
+from feedpulse.operators.activity import feed_activity
 from feedpulse.operators.histograms import histogram
 from feedpulse.operators.joins import complete, for_each
 from feedpulse.operators.series import to_series
@@ -158,6 +160,31 @@ def linearized_experiment_report(
     return tests.select(*keys, "control_ctr", *ARM_SIZES, "effect", "t", "dof", "p")
 
 
+def history_adjusted_tests(
+    spark: SparkSession,
+    data_dir: str,
+    before: DateRange = UNTREATED_WEEK,
+    during: DateRange = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = EXPERIMENT_PAIRS,
+) -> DataFrame:
+    """Welch's test on linearized likes, ``plain`` and ``adjusted`` for how much each user liked beforehand.
+
+    Users' habits explain part of the spread, so the adjusted effect has a smaller standard error.
+    """
+    feed = read_feed(spark, data_dir)
+    habits = materialize(feed_activity(feed.where(before.covers())))
+    excess = F.col("likes") - habits.select(pooled_ctr()).scalar() * F.col("views")
+    values = (
+        ratios.with_pooled_ctrs(materialize(units.pair_units(feed, during, pairs)), PAIR)
+        .select(*PAIR, "arm", "user_id", ratios.linearized().alias("value"))
+        .join(habits.select("user_id", excess.alias("habit")), "user_id", "left")
+        .fillna(0, "habit")
+    )
+    adjusted = ratios.with_prior_adjustment(materialize(values), PAIR, "habit").withColumnRenamed("value", "plain")
+    tests = significance.welch(to_series(adjusted, [*PAIR, "arm"], ["plain", "adjusted"], "method"), [*PAIR, "method"])
+    return tests.select(*PAIR, "method", *ARM_SIZES, "effect", "standard_error", "p")
+
+
 def _score_transforms(measured: DataFrame, pair: DataFrame, output: str) -> DataFrame:
     transforms, keys = ["raw", "smoothed", "bucket"], [*PAIR, "transform"]
     values = materialize(ratios.transformed_values(measured, PAIR, transforms))

@@ -32,6 +32,20 @@ SELECT {_PAIR}, metric, control_ctr, {ARM_SIZES}, effect, t, dof, p
 FROM (SELECT *, unnest(['ctr', 'linearized_likes']) AS metric FROM pairs)
 LEFT JOIN {welch("metrics", f"{_PAIR}, metric")} USING ({_PAIR}, metric)"""
 
+HISTORY_ADJUSTED_TESTS = f"""
+WITH {LINEARIZED_PAIRS},
+habits AS (
+    SELECT user_id, likes - views * sum(likes) OVER () / nullif(sum(views) OVER (), 0) AS excess
+    FROM (SELECT user_id, {LIKES} AS likes, {VIEWS} AS views FROM feed_actions WHERE {UNTREATED_WEEK} GROUP BY 1)),
+fitted AS (
+    SELECT {_PAIR}, arm, linearized_likes AS plain, coalesce(excess, 0) AS habit,
+           plain - (habit - avg(habit) OVER pair)
+               * coalesce(covar_pop(plain, habit) OVER pair / nullif(var_pop(habit) OVER pair, 0), 0) AS adjusted
+    FROM paired LEFT JOIN habits USING (user_id) WINDOW pair AS (PARTITION BY {_PAIR})),
+metrics AS ({long_form("fitted", f"{_PAIR}, arm", ("plain", "adjusted"))})
+SELECT {_PAIR}, metric AS method, n_control, n_treatment, effect, sqrt(s_control + s_treatment) AS standard_error, p
+FROM {welch("metrics", f"{_PAIR}, metric")}"""
+
 AUTO_BINNED_CTR = f"""
 WITH {group_units(f"exp_group IN (2, 3) AND {UNTREATED_WEEK}")},
 axis AS (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.labels import each_segment
 from feedpulse.functions.measures import round_half_even
 from feedpulse.operators import ratios, significance, units
-from feedpulse.operators.crossover import group_switches
+from feedpulse.operators.crossover import contacts_across_arms, group_switches
 from feedpulse.operators.histograms import histogram
 from feedpulse.operators.joins import complete, for_each
 from feedpulse.operators.profiles import latest, sightings
@@ -24,7 +24,7 @@ from feedpulse.operators.significance import ARM_SIZES
 from feedpulse.operators.units import EXPERIMENT
 from feedpulse.plans.defaults import SEED
 from feedpulse.scratch import materialize
-from feedpulse.sources.logs import read_experiments, read_feed
+from feedpulse.sources.logs import read_experiments, read_feed, read_messages
 from feedpulse.sources.schemas import ATTRIBUTES
 
 ARM = [*EXPERIMENT, "arm"]
@@ -57,6 +57,12 @@ def arm_crossover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_switches(read_feed(spark, data_dir))
 
 
+def arm_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each arm that got a message from the other arm, through which a treatment could leak."""
+    messages, experiments = read_messages(spark, data_dir), read_experiments(spark, data_dir)
+    return contacts_across_arms(experiment_units(spark, data_dir), messages, experiments)
+
+
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test of per-user views, likes and CTR between the arms."""
     values = to_series(experiment_units(spark, data_dir), ARM, UNIT_METRICS)
@@ -108,6 +114,12 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str, replicates: int = 20
     return complete(effects.join(intervals.drop("mean_diff"), EXPERIMENT), _experiment_ids(spark, data_dir))
 
 
+def ctr_delta_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The difference in pooled CTR with a 95% interval in closed form, and the least effect the arms could detect."""
+    tests = significance.pooled_ctr_test(experiment_units(spark, data_dir), EXPERIMENT)
+    return complete(tests, _experiment_ids(spark, data_dir))
+
+
 def experiment_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distributions of per-user CTR and linearized likes, with both arms on the same bins."""
     values = ratios.ctr_and_linearized(materialize(experiment_units(spark, data_dir)), EXPERIMENT)

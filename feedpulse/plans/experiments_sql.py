@@ -75,6 +75,34 @@ SELECT user_id, count(DISTINCT exp_group) AS group_count, arg_min(exp_group, n)
        min(ts) FILTER (switched) AS first_switch_ts
 FROM ordered GROUP BY user_id HAVING group_count > 1"""
 
+ARM_SPILLOVER = f"""
+WITH {UNITS},
+marked AS (
+    SELECT *, EXISTS (
+        SELECT * FROM message_actions m JOIN units sender USING (user_id)
+        WHERE m.receiver_id = u.user_id AND m.user_id != u.user_id
+          AND sender.experiment_id = u.experiment_id AND sender.arm != u.arm
+          AND m.ts::DATE BETWEEN start_date AND coalesce(end_date, DATE 'infinity')) AS is_reached
+    FROM units u JOIN experiments USING (experiment_id))
+SELECT experiment_id, arm, count(*) AS units, count(*) FILTER (is_reached) AS contacted,
+       contacted / count(*) AS contacted_share
+FROM marked GROUP BY 1, 2"""
+
+CTR_DELTA_INTERVALS = f"""
+WITH {UNITS},
+errors AS (
+    SELECT experiment_id, arm, arm_ctr,
+           round(var_samp(likes - arm_ctr * views), 24) / count(*) / avg(views) ** 2 AS variance
+    FROM pooled GROUP BY ALL),
+effects AS (
+    SELECT experiment_id, t.arm_ctr - c.arm_ctr AS effect, sqrt(t.variance + c.variance) AS standard_error
+    FROM errors t JOIN errors c USING (experiment_id) WHERE t.arm = 'treatment' AND c.arm = 'control')
+SELECT experiment_id, effect, standard_error,
+       effect - 1.959963984540054 * standard_error AS ci_low, effect + 1.959963984540054 * standard_error AS ci_high,
+       {chi_square_p("(effect / nullif(standard_error, 0)) ** 2", "1")} AS p,
+       2.801585218112968 * standard_error AS detectable_effect
+FROM experiments LEFT JOIN effects USING (experiment_id)"""
+
 WELCH_TESTS = f"""
 WITH {_METRICS}
 SELECT experiment_id, metric, {ARM_SIZES}, mean_control, mean_treatment, t, dof, p

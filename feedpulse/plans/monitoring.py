@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedpulse.concurrency import run_together
 from feedpulse.functions.periods import DAY, time_literal
 from feedpulse.operators import slots
+from feedpulse.operators.attribution import leading_segments
 from feedpulse.operators.bands import IQR, SIGMA, Iqr, Sigma, alert_records, judge, with_bands
 from feedpulse.operators.joins import complete, for_each
 from feedpulse.operators.series import to_series
@@ -22,6 +23,7 @@ from feedpulse.plans.defaults import RUN_TIME
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import read_events, read_feed
 from feedpulse.sources.outputs import write_table
+from feedpulse.sources.schemas import ATTRIBUTES
 
 METRIC = ["metric"]
 
@@ -100,6 +102,12 @@ def alert_backtest(spark: SparkSession, data_dir: str, output: str | None = None
     return alerts.drop("message")
 
 
+def alert_attribution(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """For every alert on views, likes or messages, name the value of each attribute that drove the change."""
+    events = read_events(spark, data_dir)
+    return leading_segments(events, judge(metric_series(events), METRIC), attributes)
+
+
 def gap_filled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alerts when empty slots count as zero, so that a total outage raises one."""
     series = to_series(slots.gap_filled_slots(read_events(spark, data_dir)), ["period"], slots.METRICS)

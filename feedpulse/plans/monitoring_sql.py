@@ -1,7 +1,8 @@
 """The monitoring jobs in DuckDB SQL."""
 
-from feedpulse.plans.common_sql import LIKES, SLOT, VIEWS, half_even
+from feedpulse.plans.common_sql import LIKES, SLOT, VIEWS, half_even, segments
 from feedpulse.plans.reports_sql import long_form
+from feedpulse.sources.schemas import ATTRIBUTES
 
 METRICS = ("users_feed", "views", "likes", "ctr", "users_messages", "messages")
 SLOT_CTR = half_even("likes", "views", 3)
@@ -80,6 +81,24 @@ runs AS (
 {judged("runs", "run, metric")}
 SELECT metric, period, value, iqr_low AS low, iqr_up AS up, deviation_pct FROM judged WHERE period = run AND is_alert"""
 
+ALERT_ATTRIBUTION = f"""
+WITH {HISTORY},
+alerts AS (
+    SELECT *, lag(period) OVER (PARTITION BY metric ORDER BY period) AS earlier FROM judged
+    QUALIFY is_alert AND value != previous),
+counted AS (
+    SELECT *, {SLOT} AS slot, action || 's' AS metric FROM feed_actions WHERE action IN ('view', 'like')
+    UNION ALL BY NAME SELECT *, {SLOT} AS slot, 'messages' AS metric FROM message_actions),
+changes AS (
+    SELECT metric, period, dimension, dimension_value,
+           count(*) FILTER (slot = period) - count(*) FILTER (slot = earlier) AS change,
+           change / any_value(value - previous) AS share
+    FROM (SELECT *, unnest([period, earlier]) AS slot FROM alerts)
+    JOIN ({segments("counted", ATTRIBUTES)}) USING (metric, slot)
+    GROUP BY 1, 2, 3, 4)
+SELECT * FROM changes
+QUALIFY row_number() OVER (PARTITION BY metric, period, dimension ORDER BY share DESC, dimension_value) = 1"""
+
 GAP_FILLED_ALERTS = f"""
 WITH {slot_tables()},
 calendar AS (

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with an odd offset and daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",

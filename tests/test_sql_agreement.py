@@ -58,6 +58,7 @@ JOBS = {
     monitoring.sigma_band: monitoring_sql.SIGMA_BAND,
     monitoring.iqr_band: monitoring_sql.IQR_BAND,
     monitoring.alert_backtest: monitoring_sql.ALERT_BACKTEST,
+    monitoring.alert_attribution: monitoring_sql.ALERT_ATTRIBUTION,
     monitoring.gap_filled_alerts: monitoring_sql.GAP_FILLED_ALERTS,
     monitoring.segment_alerts: monitoring_sql.SEGMENT_ALERTS,
     monitoring.alert_threshold_sweep: monitoring_sql.THRESHOLD_SWEEP,
@@ -77,13 +78,16 @@ JOBS = {
     experiments.arm_balance: experiments_sql.ARM_BALANCE,
     experiments.arm_attribute_balance: experiments_sql.ARM_ATTRIBUTE_BALANCE,
     experiments.arm_crossover_audit: experiments_sql.GROUP_CROSSOVERS,
+    experiments.arm_spillover: experiments_sql.ARM_SPILLOVER,
     experiments.welch_t_test: experiments_sql.WELCH_TESTS,
     experiments.mann_whitney_u: experiments_sql.MANN_WHITNEY_TESTS,
     experiments.smoothed_ctr: experiments_sql.SMOOTHED_CTR,
     experiments.linearized_likes: experiments_sql.LINEARIZED_LIKES,
+    experiments.ctr_delta_intervals: experiments_sql.CTR_DELTA_INTERVALS,
     experiments.experiment_histograms: experiments_sql.EXPERIMENT_HISTOGRAMS,
     experiments.experiment_daily_monitor: experiments_sql.DAILY_EXPERIMENT_TESTS,
     comparisons.ctr_histogram_auto: comparisons_sql.AUTO_BINNED_CTR,
+    comparisons.history_adjusted_tests: comparisons_sql.HISTORY_ADJUSTED_TESTS,
     comparisons.linearized_experiment_report: comparisons_sql.LINEARIZED_REPORT,
     responders.experiment_segment_effects: responders_sql.SEGMENT_EFFECTS,
     responders.user_ctr_shift: responders_sql.USER_CTR_SHIFT,
@@ -162,6 +166,7 @@ SIZE_DEPENDENT = (
     audience.audience_drop,
     experiments.arm_attribute_balance,
     experiments.arm_crossover_audit,
+    experiments.arm_spillover,
     experiments.mann_whitney_u,
     experiments.experiment_histograms,
     comparisons.ctr_histogram_auto,
