@@ -48,7 +48,7 @@ class DateRange:
         return [self.first + offset * DAY for offset in range((self.last - self.first).days + 1)]
 
     def covers(self, column: str = "event_date") -> Column:
-        """A filter for the range. On a log it prunes partitions or reaches the scan as a range of ``ts``."""
+        """A filter for the range. On a log partitioned by date, the other dates are not read."""
         return F.col(column).between(date_literal(self.first), date_literal(self.last))
 
 
@@ -63,6 +63,11 @@ def runs_of_days(days: Iterable[date], longest: int | None = None) -> list[DateR
     return runs
 
 
+def since(day: date, column: str | Column = "event_date") -> Column:
+    """A filter for ``day`` and all later dates."""
+    return F.to_date(column) >= date_literal(day)
+
+
 def on_dates(days: Iterable[date]) -> Column:
     """A filter for any set of event dates. Their overall range reaches the scan."""
     days = sorted(days)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import UNKNOWN
-from feedpulse.functions.periods import date_literal, period_start
+from feedpulse.functions.periods import date_literal, period_start, since
 from feedpulse.operators.activity import from_feed, from_messages
 from feedpulse.operators.joins import for_each
 from feedpulse.scratch import materialize
+from feedpulse.sources.logs import FEED, MESSAGES
 
 # Ways to decide that a user is new: on the first use of each product, or only on the first use of the app.
 PER_LOG = "per_log"
@@ -48,6 +49,13 @@ def merge_first_seen(known: DataFrame, batch: DataFrame) -> DataFrame:
     return known.unionByName(batch).groupBy("user_id").agg(*earliest, F.max("last_date").alias("last_date"))
 
 
+def with_history_from(seen: DataFrame, events: DataFrame, first_day: date) -> DataFrame:
+    """The ``events`` from ``first_day`` on, preceded by just each user's first in each log, taken from ``seen``."""
+    firsts = [F.col("first_feed_date").alias(FEED.name), F.col("first_message_date").alias(MESSAGES.name)]
+    history = seen.unpivot("user_id", firsts, "log_name", "event_date").where(~since(first_day))
+    return events.where(since(first_day)).unionByName(history, allowMissingColumns=True)
+
+
 def cohort_members(seen: DataFrame) -> DataFrame:
     """Users with each date on which they were new to a product, from :func:`first_seen`."""
     starts = F.array_distinct(F.array_compact(F.array("first_feed_date", "first_message_date")))

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import action_counts, totals
 from feedpulse.operators.activity import from_feed, from_messages
-from feedpulse.sources.schemas import PROFILE
+from feedpulse.sources.schemas import ATTRIBUTE_TYPES, PROFILE
 
 _LAST_SEEN = ("feed_ts", "message_ts")
+SHOWN_PROFILES = {
+    "user_id": "bigint",
+    **{name: ATTRIBUTE_TYPES[name] for name in PROFILE},
+    **dict.fromkeys(_LAST_SEEN, "timestamp_ntz"),
+}
 
 
 def sightings(events: DataFrame, keys: Sequence[str], attributes: Sequence[str], *counters: Column) -> DataFrame:

@@ -10,14 +10,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.functions.periods import DateRange, on_dates
+from feedpulse.functions.periods import DAY, DateRange, on_dates, since
 from feedpulse.operators import cube
-from feedpulse.operators.profiles import current_profiles
+from feedpulse.operators.profiles import (
+    SHOWN_PROFILES,
+    current_profiles,
+    merge_shown_profiles,
+    resolve_profiles,
+    shown_profiles,
+)
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources import schemas
-from feedpulse.sources.logs import combine_logs, read_cube_history, read_feed, read_messages
-from feedpulse.sources.tables import SummaryTable, dates_in
+from feedpulse.sources.logs import UNSETTLED_DAYS, combine_logs, read_cube_history, read_feed, read_messages
+from feedpulse.sources.tables import SnapshotTable, SummaryTable, dates_in
 
 # The nightly load of a date runs at 22:00 on the following day.
 LOAD_DELAY = timedelta(days=1, hours=22)
@@ -37,14 +43,19 @@ def daily_cube_load(
     target: str | None = None,
     table: str | None = None,
     append: bool = False,
+    profile_store: str | None = None,
 ) -> DataFrame:
     """Store the cube rows of the day before ``run_date``, and return that day's stored rows.
 
-    The day replaces what an earlier attempt left, unless ``append`` asks for plain appending.
+    The day replaces what an earlier attempt left, unless ``append`` asks for plain appending. Profiles
+    come from the whole history; with a ``profile_store`` folder to keep them in, later runs read only
+    the last few days.
     """
     day = DateRange.before(run_date)
     stored = cube_table(spark, target, table)
-    rows = cube.activity_cube(cube.user_days(read_feed(spark, data_dir), read_messages(spark, data_dir), day.covers()))
+    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    profiles = _kept_profiles(combine_logs(feed, messages), profile_store, run_date) if profile_store else None
+    rows = cube.activity_cube(cube.user_days(feed, messages, day.covers(), profiles))
     if append:
         stored.append(rows)
     else:
@@ -106,3 +117,12 @@ def cube_history_repair(
 def cube_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each date of ``cube_history`` against its invariants and the feed, to find loads worth repeating."""
     return cube.reconcile(read_cube_history(spark, data_dir), read_feed(spark, data_dir))
+
+
+def _kept_profiles(events: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Bring the profiles in ``folder`` up to date from the dates that may have changed since its last run."""
+    store = SnapshotTable(events.sparkSession, folder, SHOWN_PROFILES)
+    if last_run := store.last_batch():
+        events = events.where(since(date.fromisoformat(last_run) - UNSETTLED_DAYS * DAY))
+    store.commit(merge_shown_profiles(store.read(), shown_profiles(events)), run_date.isoformat())
+    return resolve_profiles(store.read())

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import percent
-from feedpulse.functions.periods import DateRange, day_label
+from feedpulse.functions.periods import DAY, DateRange, day_label
 from feedpulse.operators import digests, posts
 from feedpulse.operators.activity import app_kpis, feed_activity, feed_kpis, user_activity
+from feedpulse.operators.cohorts import with_history_from
 from feedpulse.operators.series import day_over_day, on_every_day, to_series
 from feedpulse.plans.defaults import RUN_DATE
+from feedpulse.plans.users import first_seen_table
 from feedpulse.scratch import materialize, scratch_folder
-from feedpulse.sources.logs import read_events, read_feed
+from feedpulse.sources.logs import UNSETTLED_DAYS, read_events, read_feed
 from feedpulse.sources.outputs import write_csv, write_csv_per_date, write_message
 
 FEED_REPORT_DAYS = 8
@@ -47,17 +49,27 @@ def feed_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, o
     return report
 
 
-def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None) -> DataFrame:
+def app_report(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    output: str | None = None,
+    first_seen: str | None = None,
+) -> DataFrame:
     """Report yesterday's audience and events, each against the day before.
 
-    Writes ``app_digest``, a week of ``app_series`` and yesterday's ``top_posts``.
+    Writes ``app_digest``, a week of ``app_series`` and yesterday's ``top_posts``. Telling who is new takes
+    the whole history, unless ``first_seen`` names the table that ``first_seen_upsert`` maintains.
     """
     folder = _run_folder(spark, output, run_date)
     yesterday, week = DateRange.before(run_date).covers(), DateRange.before(run_date, APP_REPORT_DAYS)
+    events = read_events(spark, data_dir)
+    if first_seen:
+        events = _without_old_events(events, first_seen, week.first - DAY)
     top_posts = posts.most_viewed(posts.post_days(read_feed(spark, data_dir).where(yesterday)))
     days, _ = run_together(
         spark,
-        lambda: materialize(digests.app_days(read_events(spark, data_dir), week)),
+        lambda: materialize(digests.app_days(events, week)),
         lambda: write_csv(top_posts, f"{folder}/top_posts", ["place"], posts.TOP_POST_COLUMNS),
     )
     changes = materialize(digests.app_changes(days).where(yesterday))
@@ -107,5 +119,14 @@ def daily_top_posts(
     return ranking
 
 
+def _without_old_events(events: DataFrame, first_seen: str, needed_from: date) -> DataFrame:
+    """Let the first-seen table stand in for the dates that it has caught up with and the report does not need."""
+    table = first_seen_table(events.sparkSession, first_seen)
+    if not (resumes_at := table.last_batch()):
+        return events
+    unsettled_from = date.fromisoformat(resumes_at) - UNSETTLED_DAYS * DAY
+    return with_history_from(table.read(), events, min(needed_from, unsettled_from))
+
+
 def _run_folder(spark: SparkSession, output: str | None, run_date: date) -> str:
     return f"{output or scratch_folder(spark, 'reports')}/run_date={run_date}"

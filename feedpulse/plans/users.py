@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.periods import date_literal, period_start
+from feedpulse.functions.periods import DAY, period_start, since
 from feedpulse.operators import cohorts, cube
 from feedpulse.operators.contacts import contact_circles
 from feedpulse.operators.profiles import profiled_activity, user_directory
@@ -44,16 +44,26 @@ def user_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("event_date", "user_id", *SEGMENT_ATTRIBUTES, "views", "likes", "messages")
 
 
-def first_seen_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def first_seen_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    return SnapshotTable(spark, folder, cohorts.FIRST_SEEN)
+
+
+def first_seen_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_late_days: int | None = None
+) -> DataFrame:
     """Keep each user's first and last active dates in ``target``, applying the logs a week of arrivals at a time.
 
     Each commit records the week at which a later run resumes: the next one, or the same one again
-    if it is the newest and may still grow. Applying rows twice is harmless.
+    if it is the newest and may still grow. Applying rows twice is harmless. If no row can be more
+    than ``max_late_days`` late, a resumed run does not even scan the older dates.
     """
-    stored = SnapshotTable(spark, target or scratch_folder(spark, "first-seen"), cohorts.FIRST_SEEN)
+    stored = first_seen_table(spark, target or scratch_folder(spark, "first-seen"))
     events, loaded = read_events(spark, data_dir), F.to_date("loaded_at")
-    if resume_at := stored.last_batch():
-        events = events.where(loaded >= date_literal(date.fromisoformat(resume_at)))
+    if last_batch := stored.last_batch():
+        resume_at = date.fromisoformat(last_batch)
+        events = events.where(since(resume_at, loaded))
+        if max_late_days is not None:
+            events = events.where(since(resume_at - max_late_days * DAY))
     # One pass over the logs prepares all the batches, each in a folder of its own.
     batches = DatedTable(spark, scratch_folder(spark, "weeks"), cohorts.FIRST_SEEN)
     weeks = cohorts.first_seen(events, period_start("week", loaded).alias("monday"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.sources import files, schemas
 from feedpulse.sources.schemas import Schema
-from feedpulse.sources.tables import BatchedTable
+from feedpulse.sources.tables import EventTable
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,17 @@ FEED = Log("feed", "feed_actions", schemas.FEED_EVENT)
 MESSAGES = Log("messages", "message_actions", schemas.MESSAGE_EVENT)
 LOGS = (FEED, MESSAGES)
 
+# Events can be some three days late, so jobs that work incrementally read this many past days again.
+UNSETTLED_DAYS = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def log_table(spark: SparkSession, data_dir: str, log: Log) -> BatchedTable:
+def log_table(spark: SparkSession, data_dir: str, log: Log) -> EventTable:
     """A log as a table to write to, organised by date. Every job can read it from ``data_dir``."""
-    return BatchedTable(spark, table_path(data_dir, log.table), {**log.schema, "event_date": "date"})
+    return EventTable(spark, table_path(data_dir, log.table), {**log.schema, "event_date": "date"})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: Schema) -> DataFrame:
@@ -68,10 +71,12 @@ def read_log(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed log: a row per view, like or other action on a post."""
     return read_log(spark, data_dir, FEED)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log: a row per message, with its sender's attributes."""
     return read_log(spark, data_dir, MESSAGES)
 
 

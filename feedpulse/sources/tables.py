@@ -122,6 +122,13 @@ class BatchedTable(DatedTable):
         return self._scan(None).where(F.col("batch") != batch).select(*self.schema)
 
 
+class EventTable(BatchedTable):
+    """A batched table of raw events. They come roughly in order of time, so they are written without a shuffle."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table whose next content is computed from its current one.

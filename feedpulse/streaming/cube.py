@@ -12,7 +12,14 @@ from feedpulse.functions.measures import action_counts
 from feedpulse.operators import cube
 from feedpulse.operators.activity import add_up, from_feed, from_messages
 from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.profiles import latest, merge_shown_profiles, resolve_profiles, shown_profiles, sightings
+from feedpulse.operators.profiles import (
+    SHOWN_PROFILES,
+    latest,
+    merge_shown_profiles,
+    resolve_profiles,
+    shown_profiles,
+    sightings,
+)
 from feedpulse.plans.cube import cube_table
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import stream_events
@@ -39,7 +46,7 @@ def stream_daily_cube(
     folder = folder or scratch_folder(spark, "cube")
     events = stream_events(spark, data_dir, files_per_batch).select(*_TALLY_KEYS, *PROFILE, "ts", "action")
     tally = Tally(events, _count, folder)
-    known = SnapshotTable(spark, f"{folder}/profiles", dict(shown_profiles(events).dtypes))
+    known = SnapshotTable(spark, f"{folder}/profiles", SHOWN_PROFILES)
     stored = cube_table(spark, f"{folder}/table", table)
 
     def apply(rows: DataFrame, batch: str) -> None:

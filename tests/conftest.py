@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def recent_dir(tmp_path_factory) -> str:
+    """The awkward logs without what precedes 13 June, to show that a job does not need it."""
+    logs = {
+        name: [row for row in rows if row["ts"] >= datetime(2022, 6, 13)]
+        for name, rows in awkward_tables().items()
+        if name.endswith("_actions")
+    }
+    return write_tables(tmp_path_factory.mktemp("recent"), **logs)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

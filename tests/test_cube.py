@@ -54,6 +54,19 @@ def test_reload_replaces_its_day_and_append_repeats_it(spark, small_app, tmp_pat
     assert rows_of(cube.daily_cube_load(spark, small_app, target=target, append=True)) == sorted(first * 2)
 
 
+def test_a_profile_store_stands_in_for_the_older_history(spark, awkward_dir, recent_dir, tmp_path):
+    cube.daily_cube_load(spark, awkward_dir, date(2022, 6, 24), profile_store=str(tmp_path))
+    loaded = cube.daily_cube_load(spark, recent_dir, profile_store=str(tmp_path))
+    assert_matches_sql(loaded, cube_sql.YESTERDAYS_CUBE, awkward_dir)
+
+
+def test_a_profile_store_remembers_users_who_have_gone_quiet(spark, small_app, tmp_path):
+    long_ago = write_tables(tmp_path / "old", feed_actions=[feed_row("2021-01-01", 3, os="Pager")])
+    cube.daily_cube_load(spark, long_ago, date(2021, 1, 2), profile_store=str(tmp_path / "profiles"))
+    loaded = cube.daily_cube_load(spark, small_app, profile_store=str(tmp_path / "profiles"))
+    assert (DAY, "os", "Pager", 0, 0, 1, 0, 1, 0) in rows_of(loaded)
+
+
 def test_backfill_resumes_without_rewriting_finished_dates(spark, awkward_dir, tmp_path):
     target = str(tmp_path)
     with stopping(SummaryTable, "replace", on_call=2):
@@ -117,7 +130,7 @@ def test_reconciliation_names_the_first_fault_of_each_date(spark, tmp_path):
 def test_first_seen_resumes_after_a_stop(spark, awkward_dir, tmp_path):
     with stopping(SnapshotTable, "commit", on_call=3):
         users.first_seen_upsert(spark, awkward_dir, str(tmp_path))
-    resumed = users.first_seen_upsert(spark, awkward_dir, str(tmp_path))
+    resumed = users.first_seen_upsert(spark, awkward_dir, str(tmp_path), max_late_days=3)
     assert_matches_sql(resumed, users_sql.FIRST_AND_LAST_DATES, awkward_dir)
 
 

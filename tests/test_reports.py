@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from feedpulse.plans import reports, retention
+from feedpulse.plans import reports, retention, users
 from tests.builders import feed_row, message_row, write_tables
 from tests.compare import rows_of
 
@@ -64,6 +64,14 @@ def test_app_report_writes_a_digest_a_week_and_the_top_posts(spark, two_days, tm
     assert len(only_file(folder / "app_series")) == 1 + 7
 
 
+def test_the_first_seen_table_stands_in_for_the_older_history(spark, awkward_dir, recent_dir, tmp_path):
+    def report(data_dir, **options):
+        return rows_of(reports.app_report(spark, data_dir, date(2022, 6, 21), **options))
+
+    users.first_seen_upsert(spark, awkward_dir, str(tmp_path))
+    assert report(recent_dir, first_seen=str(tmp_path)) == report(awkward_dir) != report(recent_dir)
+
+
 def test_retention_is_zero_when_nobody_at_all_came_yesterday(spark, tmp_path):
     report = reports.app_report(spark, write_tables(tmp_path, feed_actions=[feed_row("2022-06-25", 1)]))
     assert report.where("metric = 'retention'").first().value == 0
