@@ -68,13 +68,10 @@ def since(day: date, column: str | Column = "event_date") -> Column:
     return F.to_date(column) >= date_literal(day)
 
 
-def on_dates(days: Iterable[date]) -> Column:
-    """A filter for any set of event dates. Their overall range reaches the scan."""
-    days = sorted(days)
-    if not days:
-        return F.lit(False)
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return DateRange(days[0], days[-1]).covers() & F.expr(f"event_date IN ({listed})")
+def on_dates(days: Iterable[date], column: str = "event_date") -> Column:
+    """A filter for any set of dates."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def utc_now() -> Column:

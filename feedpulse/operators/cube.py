@@ -49,19 +49,17 @@ def message_user_days(pairs: DataFrame) -> DataFrame:
     )
 
 
-def join_user_days(feed_days: DataFrame, message_days: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The user-day facts. An attribute that the day's feed rows lack is taken from ``profiles``."""
+def merge_user_days(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:
+    """All six counters per user and date, with whatever attributes that day's feed rows gave."""
+    counters = (f"coalesce({name}, 0) AS {name}" for name in COUNTERS)
+    return feed_days.join(message_days, USER_DAY, "full").selectExpr("event_date", "user_id", *PROFILE, *counters)
+
+
+def fill_profiles(days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Take each attribute that a user-day lacks from the user's row in ``profiles``."""
     usual = profiles.withColumnsRenamed({name: f"usual_{name}" for name in PROFILE})
-    return (
-        feed_days.join(message_days, USER_DAY, "full")
-        .join(usual, "user_id", "left")
-        .selectExpr(
-            "event_date",
-            "user_id",
-            *(f"coalesce({name}, usual_{name}) AS {name}" for name in PROFILE),
-            *(f"coalesce({name}, 0) AS {name}" for name in COUNTERS),
-        )
-    )
+    columns = (f"coalesce({name}, usual_{name}) AS {name}" if name in PROFILE else name for name in days.columns)
+    return days.join(usual, "user_id", "left").selectExpr(*columns)
 
 
 def user_days(
@@ -75,7 +73,7 @@ def user_days(
         profiles = current_profiles(combine_logs(feed, messages))
     if wanted is not None:
         feed, messages = feed.where(wanted), messages.where(wanted)
-    return join_user_days(feed_user_days(feed), message_user_days(conversations(messages)), profiles)
+    return fill_profiles(merge_user_days(feed_user_days(feed), message_user_days(conversations(messages))), profiles)
 
 
 def activity_cube(facts: DataFrame, dimensions: Sequence[str] = PROFILE) -> DataFrame:

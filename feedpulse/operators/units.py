@@ -7,14 +7,13 @@ so one plan analyses any number of comparisons. A user seen in both groups is a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import ctr, totals
-from feedpulse.functions.periods import DAY, DateRange
+from feedpulse.functions.periods import DateRange
 from feedpulse.operators.activity import feed_activity
 from feedpulse.operators.joins import join_lookup
 
@@ -87,14 +86,17 @@ def registered_arms(experiments: DataFrame) -> DataFrame:
     return experiments.selectExpr("experiment_id", arms, "start_date", "end_date")
 
 
+def registry_span(experiments: DataFrame) -> DateRange | None:
+    """The dates from the first start through the last end of the experiments; none if there are no experiments."""
+    last_day = "greatest(start_date, coalesce(end_date, DATE '9999-12-31'))"
+    first, last = experiments.selectExpr("min(start_date)", f"max({last_day})").first()
+    return DateRange(first, last) if first else None
+
+
 def within_registry(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Restrict the scan to the span of dates that the registered experiments cover."""
-    first, last, is_running = experiments.selectExpr(
-        "min(start_date)", "max(greatest(start_date, end_date))", "bool_or(end_date IS NULL)"
-    ).first()
-    if first is None:
-        return feed.limit(0)
-    return exposed(feed, DateRange(first, max(last, date.max - DAY) if is_running else last))
+    """Restrict the scan to the span of dates that the experiments cover."""
+    span = registry_span(experiments)
+    return exposed(feed, span) if span else feed.limit(0)
 
 
 def while_running() -> Column:

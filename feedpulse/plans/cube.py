@@ -1,7 +1,7 @@
 """Loading and maintaining the activity cube: daily counters by OS, gender and age.
 
-``target`` is the cube table's folder, a new one in the shared scratch folder if it is not given.
-``table`` also lists the cube in the catalog under that name.
+The cube table is named by its folder, ``target``, or by its name in the catalog, ``table``, or by both.
+Given neither, a job makes a new one in the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ LOAD_DELAY = timedelta(days=1, hours=22)
 
 def cube_table(spark: SparkSession, target: str | None = None, table: str | None = None) -> SummaryTable:
     """The nine-column cube table, created if it is absent."""
-    stored = SummaryTable(spark, target or scratch_folder(spark, "cube"), schemas.CUBE, table)
-    stored.create()
-    return stored
+    folder = target or (None if table else scratch_folder(spark, "cube"))
+    return SummaryTable.open(spark, schemas.CUBE, folder, table)
 
 
 def daily_cube_load(

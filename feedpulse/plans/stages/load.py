@@ -15,7 +15,7 @@ from feedpulse.operators.profiles import current_profiles
 from feedpulse.plans.cube import cube_table, daily_cube_load
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.plans.users import message_user_daily, user_day_facts
-from feedpulse.scratch import materialize
+from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import read_events, read_feed, read_messages
 from feedpulse.sources.schemas import COUNTERS, CUBE, PROFILE
 
@@ -67,11 +67,9 @@ def participant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed user-day's profile once the history has filled its gaps; ``was_filled`` if that changed it."""
-    usual = current_profiles(read_events(spark, data_dir)).alias("usual")
-    days = feed_user_daily(spark, data_dir).alias("own").join(usual, "user_id", "left")
-    was_filled = " OR ".join(f"own.{name} IS NULL AND usual.{name} IS NOT NULL" for name in PROFILE)
-    filled = (f"coalesce(own.{name}, usual.{name}) AS {name}" for name in PROFILE)
-    return days.selectExpr("event_date", "user_id", *filled, f"{was_filled} AS was_filled")
+    days = feed_user_daily(spark, data_dir).withColumn("own", F.struct(*PROFILE))
+    filled = cube.fill_profiles(days, current_profiles(read_events(spark, data_dir)))
+    return filled.select("event_date", "user_id", *PROFILE, (F.struct(*PROFILE) != F.col("own")).alias("was_filled"))
 
 
 def yesterdays_facts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -104,7 +102,7 @@ def trial_catalog_load(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """Load a day into a new catalog table and read it back by name, to check a cluster's catalog."""
     table = f"trial_cube_{uuid.uuid4().hex}"
     try:
-        daily_cube_load(spark, data_dir, run_date, table=table)
+        daily_cube_load(spark, data_dir, run_date, scratch_folder(spark, "cube"), table)
         return materialize(spark.table(table).select(*CUBE))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -13,6 +13,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path in full, with its scheme, so that two spellings of it can be compared."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.isFile(path)

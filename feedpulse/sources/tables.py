@@ -5,10 +5,12 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +36,24 @@ class DatedTable:
 
     partitions = {"event_date": "date"}
 
-    def create(self) -> None:
-        """Create the table's folder and its catalog entry where they are absent."""
-        files.make_folder(self.spark, self.path)
-        if self.name:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self._stored_schema)}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partitions)}) LOCATION {sql_string(self.path)}",
-                {"name": self.name},
-            )
-        self._update_catalog()
+    @classmethod
+    def open(cls, spark: SparkSession, schema: Schema, path: str | None = None, name: str | None = None) -> Self:
+        """The table in the folder ``path``, or under the catalog's ``name``, or both; it is created if absent."""
+        if path:
+            files.make_folder(spark, path)
+        if not name:
+            return cls(spark, path, schema)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl({**schema, **cls.partitions})}) USING parquet "
+            f"PARTITIONED BY ({', '.join(cls.partitions)}) {f'LOCATION {sql_string(path)}' if path else ''}",
+            {"name": name},
+        )
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
+        table = cls(spark, files.qualified(spark, json.loads(described)["location"]), schema, name)
+        if path and files.qualified(spark, path) != table.path:
+            raise ValueError(f"the table {name} is in {table.path}, not in {path}")
+        table._update_catalog()
+        return table
 
     def dates(self) -> set[date]:
         return self._dates_matching(f"{_DATE_PREFIX}*")
@@ -117,10 +127,6 @@ class BatchedTable(DatedTable):
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan(self.dates_of(batch)).where(F.col("batch") == batch).select(*self.schema)
 
-    def read_without(self, batch: str) -> DataFrame:
-        """The stored rows, but for those that an earlier attempt at ``batch`` left."""
-        return self._scan(None).where(F.col("batch") != batch).select(*self.schema)
-
 
 class EventTable(BatchedTable):
     """A batched table of raw events. They come roughly in order of time, so they are written without a shuffle."""

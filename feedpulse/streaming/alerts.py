@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,44 +43,60 @@ def stream_anomaly_alerts(
 
     Each log must arrive in the order of ``loaded_at``. A slot is judged as soon as both logs have
     moved past its end; late rows change later baselines but never a verdict. If ``input_ends``, the
-    slots still waiting when the stream stops are judged too; turn it off when more will come.
+    slots still waiting once the input is consumed are judged too; turn it off when more will come.
     """
     folder = folder or scratch_folder(spark, "alerts")
     events = stream_events(spark, data_dir, files_per_batch)
     events = events.select("event_date", "ts", "loaded_at", "user_id", "action", "log_name")
-    tally = Tally(events, slots.user_arrivals, folder)
-    progress = SnapshotTable(spark, f"{folder}/progress", PROGRESS)
-    files.make_folder(spark, f"{folder}/alerts")
-
-    def judge_until(end: datetime | None, state: DataFrame, batch: str) -> None:
-        start = state.first().next_slot
-        if end is not None and (start is None or start < end):
-            dates = {day for day in tally.dates() if day <= end.date() and (not start or day >= start.date() - DAY)}
-            # Filed under the first slot judged, so that any second attempt from there replaces the first.
-            since = f"{start:%Y%m%dT%H%M}" if start else "start"
-            write_table(_alerts(tally.read(dates), start, end), f"{folder}/alerts/since={since}")
-            state = state.withColumn("next_slot", time_literal(end))
-        progress.commit(state, batch)
-
-    def apply(rows: DataFrame, batch: str) -> None:
-        if batch != progress.last_batch():
-            tally.add(rows, batch)
-            state = _advance(progress.read(), tally.read_batch(batch))
-            arrivals = state.select("feed_arrival", "message_arrival").first()
-            judge_until(None if None in list(arrivals) else min(arrivals), state, batch)
-
-    for_each_batch(events, apply, folder, every)
-    waiting = progress.read().where("next_slot IS NULL OR next_slot <= last_slot").first()
-    if input_ends and waiting and waiting.last_slot:
-        judge_until(waiting.last_slot + SLOT, progress.read(), "end-of-input")
-    return spark.read.schema(ddl(ALERTS)).parquet(f"{folder}/alerts").select("metric", "period", "value", "low", "up")
-
-
-def _advance(state: DataFrame, arrivals: DataFrame) -> DataFrame:
-    seen = arrivals.selectExpr(
-        "if(feed_rows > 0, arrival, NULL)", "if(messages > 0, arrival, NULL)", "period", "CAST(NULL AS timestamp_ntz)"
-    )
-    return materialize(state.union(seen).agg(*(F.max(name).alias(name) for name in PROGRESS)))
+    monitor = _Monitor(events, folder)
+    for_each_batch(events, monitor.apply, folder, every)
+    if input_ends and not every:
+        monitor.finish()
+    return spark.read.schema(ddl(ALERTS)).parquet(monitor.alerts).select("metric", "period", "value", "low", "up")
+
+
+class _Monitor:
+    """Remembers what has arrived and how far the slots have been judged."""
+
+    def __init__(self, events: DataFrame, folder: str) -> None:
+        self.tally = Tally(events, slots.user_arrivals, folder)
+        self.progress = SnapshotTable(events.sparkSession, f"{folder}/progress", PROGRESS)
+        self.alerts = f"{folder}/alerts"
+        files.make_folder(events.sparkSession, self.alerts)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Take in a batch, and judge the slots that both logs have now moved past."""
+        if batch == self.progress.last_batch():
+            return
+        self.tally.add(rows, batch)
+        arrived = self.tally.read_batch(batch).selectExpr(
+            "if(feed_rows > 0, arrival, NULL) AS feed_arrival",
+            "if(messages > 0, arrival, NULL) AS message_arrival",
+            "period AS last_slot",
+        )
+        so_far = self.progress.read().unionByName(arrived, allowMissingColumns=True)
+        progress = materialize(so_far.agg(*(F.max(name).alias(name) for name in PROGRESS)))
+        feed_arrival, message_arrival, _, next_slot = progress.first()
+        if feed_arrival and message_arrival:
+            progress = self._judge(progress, next_slot, min(feed_arrival, message_arrival))
+        self.progress.commit(progress, batch)
+
+    def finish(self) -> None:
+        """Judge the slots that no later row will close."""
+        progress = self.progress.read()
+        if waiting := progress.where("last_slot >= coalesce(next_slot, last_slot)").first():
+            self.progress.commit(self._judge(progress, waiting.next_slot, waiting.last_slot + SLOT), "end-of-input")
+
+    def _judge(self, progress: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
+        """Record the alerts of the slots from ``start`` up to ``end``, and return the progress after that."""
+        if start and start >= end:
+            return progress
+        first_date = start.date() - DAY if start else date.min
+        arrivals = self.tally.read({day for day in self.tally.dates() if first_date <= day <= end.date()})
+        # Filed under the first slot judged, so that any second attempt from there replaces the first.
+        since = f"{start:%Y%m%dT%H%M}" if start else "start"
+        write_table(_alerts(arrivals, start, end), f"{self.alerts}/since={since}")
+        return progress.withColumn("next_slot", time_literal(end))
 
 
 def _alerts(arrivals: DataFrame, start: datetime | None, end: datetime) -> DataFrame:

@@ -48,7 +48,7 @@ class Tally:
     def dates(self) -> set[date]:
         return self._table.dates()
 
-    def read(self, dates: set[date] | None = None) -> DataFrame:
+    def read(self, dates: set[date]) -> DataFrame:
         return self._table.read(dates)
 
     def read_batch(self, batch: str) -> DataFrame:

@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import any_null
 from feedpulse.functions.measures import action_counts
-from feedpulse.operators import cube
+from feedpulse.functions.periods import on_dates
+from feedpulse.operators import cube, profiles
 from feedpulse.operators.activity import add_up, from_feed, from_messages
 from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.profiles import (
-    SHOWN_PROFILES,
-    latest,
-    merge_shown_profiles,
-    resolve_profiles,
-    shown_profiles,
-    sightings,
-)
+from feedpulse.operators.segments import per_segment
 from feedpulse.plans.cube import cube_table
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import stream_events
-from feedpulse.sources.schemas import PROFILE
-from feedpulse.sources.tables import SnapshotTable, dates_in
+from feedpulse.sources.schemas import COUNTERS, CUBE, CUBE_KEY, PROFILE
+from feedpulse.sources.tables import DatedTable, SnapshotTable, dates_in
 from feedpulse.streaming.batches import Tally, for_each_batch
 
 _TALLY_KEYS = ["event_date", "log_name", "user_id", "receiver_id"]
@@ -40,47 +34,63 @@ def stream_daily_cube(
 ) -> DataFrame:
     """Keep the cube in ``<folder>/table`` current, and return it.
 
-    A batch restates the dates of its rows, and also the earlier dates on which a user whose profile
-    it changes was counted under that profile.
+    A batch recounts the dates of its rows. If it changes the profile under which a user was counted
+    on other dates, just that user's counts there move to the new profile.
     """
     folder = folder or scratch_folder(spark, "cube")
     events = stream_events(spark, data_dir, files_per_batch).select(*_TALLY_KEYS, *PROFILE, "ts", "action")
-    tally = Tally(events, _count, folder)
-    known = SnapshotTable(spark, f"{folder}/profiles", SHOWN_PROFILES)
-    stored = cube_table(spark, f"{folder}/table", table)
+    live = _LiveCube(events, folder, cube_table(spark, f"{folder}/table", table))
+    for_each_batch(events, live.apply, folder, every)
+    return live.published.read()
 
-    def apply(rows: DataFrame, batch: str) -> None:
-        if batch == known.last_batch():
+
+class _LiveCube:
+    """The working tables behind the published cube."""
+
+    def __init__(self, events: DataFrame, folder: str, published: DatedTable) -> None:
+        spark = events.sparkSession
+        self.published = published
+        self.tally = Tally(events, _count, folder)
+        self.user_days = DatedTable(spark, f"{folder}/user-days", dict(_user_days(self.tally.read(set())).dtypes))
+        self.shown = SnapshotTable(spark, f"{folder}/profiles", profiles.SHOWN_PROFILES)
+        # The cube with the number of user-days behind each row, which tells when a key no longer occurs.
+        self.totals = SnapshotTable(spark, f"{folder}/totals", {**CUBE, "user_days": "bigint"})
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        if batch == self.shown.last_batch():
             return
-        dates = tally.add(rows, batch)
-        before = known.read()
-        after = materialize(merge_shown_profiles(before, shown_profiles(tally.read_batch(batch))))
-        profiles = materialize(resolve_profiles(after))
-        if other_dates := tally.dates() - dates:
-            dates |= _dates_relying_on(profiles.subtract(resolve_profiles(before)), tally.read(other_dates))
-        stored.replace(_cube(tally.read(dates), profiles))
+        dates = self.tally.add(rows, batch)
+        self.user_days.replace(_user_days(self.tally.read(dates)))
+        offered = profiles.shown_profiles(self.tally.read_batch(batch))
+        shown = materialize(profiles.merge_shown_profiles(self.shown.read(), offered))
+        current = materialize(profiles.resolve_profiles(shown))
+        totals = self.totals.read().where(~on_dates(dates)).union(_sum(self.user_days.read(dates), current))
+        if other_dates := self.user_days.dates() - dates:
+            outdated = materialize(profiles.resolve_profiles(self.shown.read()))
+            borrowing = self.user_days.read(other_dates).where(any_null(PROFILE))
+            changed = current.subtract(outdated).select("user_id")
+            moving = materialize(join_lookup(borrowing, changed, ["user_id"], "left_semi"))
+            totals = add_up(totals.union(_sum(moving, current)).union(_sum(moving, outdated, sign=-1)), *CUBE_KEY)
+            dates |= dates_in(moving)
+        if batch != self.totals.last_batch():
+            self.totals.commit(totals.where("user_days > 0"), batch)
+        self.published.replace(self.totals.read().where(on_dates(dates)))
         # Committed last: until then, a repeat of this batch still sees which profiles it changes.
-        known.commit(after, batch)
-
-    for_each_batch(events, apply, folder, every)
-    return stored.read()
+        self.shown.commit(shown, batch)
 
 
 def _count(events: DataFrame) -> DataFrame:
-    return sightings(events, _TALLY_KEYS, PROFILE, *action_counts(), F.count("receiver_id").alias("messages"))
+    return profiles.sightings(events, _TALLY_KEYS, PROFILE, *action_counts(), F.count("receiver_id").alias("messages"))
 
 
-def _cube(counts: DataFrame, profiles: DataFrame) -> DataFrame:
+def _user_days(counts: DataFrame) -> DataFrame:
     feed = counts.where(from_feed()).select(*cube.USER_DAY, *PROFILE, "ts", "views", "likes")
     pair = ["event_date", "user_id", "receiver_id"]
     pairs = add_up(counts.where(from_messages()).select(*pair, "messages"), *pair)
-    facts = cube.join_user_days(latest(feed, cube.USER_DAY, PROFILE), cube.message_user_days(pairs), profiles)
-    return cube.activity_cube(facts)
+    return cube.merge_user_days(profiles.latest(feed, cube.USER_DAY, PROFILE), cube.message_user_days(pairs))
 
 
-def _dates_relying_on(profiles: DataFrame, counts: DataFrame) -> set[date]:
-    """The dates on which one of these users took part in a message or had a feed row with a gap in its profile."""
-    participants = counts.where(from_messages() | any_null(PROFILE)).selectExpr(
-        "event_date", "explode(array(user_id, receiver_id)) AS user_id"
-    )
-    return dates_in(join_lookup(participants, profiles.select("user_id"), ["user_id"], "left_semi"))
+def _sum(user_days: DataFrame, usual: DataFrame, sign: int = 1) -> DataFrame:
+    sums = [F.expr(f"{sign} * sum({name}) AS {name}") for name in COUNTERS]
+    facts = cube.fill_profiles(user_days, usual)
+    return per_segment(facts, ["event_date"], PROFILE, [*sums, F.expr(f"{sign} * count(*) AS user_days")])

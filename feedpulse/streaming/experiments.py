@@ -46,7 +46,9 @@ def stream_experiment_monitor(
         registry = read_experiments(spark, data_dir).withColumn("definition", definition)
         kept = results.read().join(_outside(registry, dates), [*EXPERIMENT, "definition"], "left_semi")
         stale = materialize(registry.join(kept, EXPERIMENT, "left_anti"))
-        results.commit(kept.unionByName(_test(tally.read(), stale)), batch)
+        span = units.registry_span(stale)
+        days = tally.read({day for day in tally.dates() if span and day in span})
+        results.commit(kept.unionByName(_test(days, stale)), batch)
 
     for_each_batch(feed, lambda rows, batch: refresh(tally.add(rows, batch), batch), folder, every)
     if not results.last_batch():
@@ -63,6 +65,6 @@ def _outside(experiments: DataFrame, dates: set[date]) -> DataFrame:
 
 
 def _test(days: DataFrame, experiments: DataFrame) -> DataFrame:
-    measured = units.sum_days(units.enrol(units.within_registry(days, experiments), experiments))
+    measured = units.sum_days(units.enrol(days, experiments))
     tests = with_welch(measured.groupBy(*EXPERIMENT).agg(*moments("ctr"), *units.arm_ctrs()))
     return experiments.join(tests, EXPERIMENT, "left").fillna(0, list(ARM_SIZES)).select(*RESULTS)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import DAY, on_dates
+from feedpulse.operators.cohorts import FIRST_SEEN, cohort_members, first_seen, merge_first_seen
+from feedpulse.operators.joins import join_lookup
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import stream_events
-from feedpulse.sources.tables import BatchedTable, SnapshotTable
+from feedpulse.sources.tables import SnapshotTable, dates_in
 from feedpulse.streaming.batches import Tally, for_each_batch
 
-# A user joins (+1) or leaves (-1) the cohort of ``event_date`` on account of one log.
-MOVES = {"event_date": "date", "user_id": "bigint", "log_name": "string", "change": "int"}
-COHORTS = {"event_date": "date", "new_users": "bigint", "returned": "bigint", "rate": "double"}
+COHORTS = {"start_date": "date", "new_users": "bigint", "returned": "bigint", "rate": "double"}
 
 
 def stream_new_user_retention(
@@ -27,50 +27,45 @@ def stream_new_user_retention(
 ) -> DataFrame:
     """Keep each daily cohort's size and next-day return current, and return the stored table.
 
-    A user joins a cohort with their first row in each log, and a late, earlier row moves them. A
-    batch records only such moves, then recounts the cohorts that it moved or whose next day it touched.
+    A user joins a cohort with their first row in each log, and a late, earlier row moves them. A batch
+    recounts only the cohorts that it may have joined or left, and those whose next day it touches.
     """
     folder = folder or scratch_folder(spark, "retention")
     events = stream_events(spark, data_dir, files_per_batch).select("event_date", "user_id", "log_name")
     active = Tally(events, lambda rows: rows.distinct(), folder)
-    moves = BatchedTable(spark, f"{folder}/moves", MOVES)
+    seen = SnapshotTable(spark, f"{folder}/first-seen", FIRST_SEEN)
     cohorts = SnapshotTable(spark, f"{folder}/table", COHORTS)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        active_dates = active.add(rows, batch)
-        moves.write_batch(_moves(active.read_batch(batch), moves.read_without(batch)), batch)
-        stale = moves.dates_of(batch) | {day - DAY for day in active_dates}
-        recounted = _count_cohorts(moves.read(stale), active.read({day + DAY for day in stale}))
-        cohorts.commit(cohorts.read().where(~on_dates(stale)).unionByName(recounted), batch)
+        dates = active.add(rows, batch)
+        offered = first_seen(active.read_batch(batch))
+        stale = dates | {day - DAY for day in dates}
+        if seen.last_batch():
+            stale |= _cohorts_left(seen.read(), offered)
+        merged = materialize(merge_first_seen(seen.read(), offered))
+        is_stale = on_dates(stale, "start_date")
+        recounted = _count(cohort_members(merged).where(is_stale), active.read({day + DAY for day in stale}))
+        cohorts.commit(cohorts.read().where(~is_stale).union(recounted), batch)
+        # Committed last: until then, a repeat of this batch still sees which cohorts it takes users from.
+        seen.commit(merged, batch)
 
     for_each_batch(events, apply, folder, every)
-    return cohorts.read().withColumnRenamed("event_date", "start_date")
+    return cohorts.read()
 
 
-def _moves(active: DataFrame, earlier_moves: DataFrame) -> DataFrame:
-    """Starts only ever move back, so a user's current one is the least date recorded for them."""
-    keys = ["user_id", "log_name"]
-    dates = active.selectExpr(*keys, "event_date AS offered", "NULL AS known").union(
-        earlier_moves.selectExpr(*keys, "NULL", "event_date")
-    )
-    return materialize(
-        dates.groupBy(*keys)
-        .agg(F.min("offered").alias("offered"), F.min("known").alias("known"))
-        .where("known IS NULL OR offered < known")
-        .selectExpr(*keys, "stack(2, offered, 1, known, -1) AS (event_date, change)")
-        .where("event_date IS NOT NULL")
-    )
+def _cohorts_left(known: DataFrame, offered: DataFrame) -> set[date]:
+    earlier = offered.selectExpr("user_id", "first_feed_date AS in_feed", "first_message_date AS in_messages")
+    outdated = """explode(array_compact(array(
+        if(in_feed < first_feed_date, first_feed_date, NULL),
+        if(in_messages < first_message_date, first_message_date, NULL)))) AS start_date"""
+    return dates_in(join_lookup(known, earlier, ["user_id"]).selectExpr(outdated), "start_date")
 
 
-def _count_cohorts(moves: DataFrame, next_days: DataFrame) -> DataFrame:
-    returns = next_days.selectExpr("date_sub(event_date, 1)", "user_id", "0", "true")
+def _count(members: DataFrame, next_days: DataFrame) -> DataFrame:
+    returns = next_days.selectExpr("user_id", "date_sub(event_date, 1) AS start_date", "true AS came_back").distinct()
     return (
-        moves.selectExpr("event_date", "user_id", "change", "false AS returned")
-        .union(returns)
-        .groupBy("event_date", "user_id")
-        .agg(F.sum("change").alias("memberships"), F.bool_or("returned").alias("returned"))
-        .where("memberships > 0")
-        .groupBy("event_date")
-        .agg(F.count("*").alias("new_users"), F.count_if("returned").alias("returned"))
+        members.join(returns, ["user_id", "start_date"], "left")
+        .groupBy("start_date")
+        .agg(F.count("*").alias("new_users"), F.count("came_back").alias("returned"))
         .withColumn("rate", F.col("returned") / F.col("new_users"))
     )

@@ -6,6 +6,7 @@ import pytest
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators.cube import repair
 from feedpulse.plans import cube, cube_sql, users, users_sql
+from feedpulse.sources.schemas import CUBE
 from feedpulse.sources.tables import SnapshotTable, SummaryTable
 from tests.builders import cube_row, feed_row, message_row, write_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -54,6 +55,14 @@ def test_reload_replaces_its_day_and_append_repeats_it(spark, small_app, tmp_pat
     assert rows_of(cube.daily_cube_load(spark, small_app, target=target, append=True)) == sorted(first * 2)
 
 
+def test_a_table_name_alone_finds_the_table_again(spark, small_app, tmp_path):
+    for run_date in (DAY, date(2022, 6, 27), DAY):
+        cube.daily_cube_load(spark, small_app, run_date, table="named_cube")
+    assert_matches_sql(spark.table("named_cube").select(*CUBE), cube_sql.WHOLE_CUBE, small_app)
+    with pytest.raises(ValueError, match="not in"):
+        cube.daily_cube_load(spark, small_app, target=str(tmp_path / "elsewhere"), table="named_cube")
+
+
 def test_a_profile_store_stands_in_for_the_older_history(spark, awkward_dir, recent_dir, tmp_path):
     cube.daily_cube_load(spark, awkward_dir, date(2022, 6, 24), profile_store=str(tmp_path))
     loaded = cube.daily_cube_load(spark, recent_dir, profile_store=str(tmp_path))

@@ -28,14 +28,14 @@ from tests.failures import stopping
 
 LOG_TABLES = ("feed_actions", "message_actions")
 
-# Each stream with its SQL, and the write that completes one of its batches.
+# Each stream with its SQL, and the write that completes its second batch.
 ANY_ORDER = {
-    dashboards.stream_feed_kpis: (reports_sql.FEED_DAILY_KPIS, SummaryTable, "replace"),
-    dashboards.stream_top_posts: (reports_sql.DAILY_TOP_POSTS, SummaryTable, "replace"),
-    dashboards.stream_slot_metrics: (monitoring_sql.SLOT_METRICS, SummaryTable, "replace"),
-    cube.stream_daily_cube: (cube_sql.WHOLE_CUBE, SnapshotTable, "commit"),
-    retention.stream_new_user_retention: (retention_sql.COHORT_RETURNS, SnapshotTable, "commit"),
-    experiments.stream_experiment_monitor: (experiments_sql.EXPERIMENT_RESULTS, SnapshotTable, "commit"),
+    dashboards.stream_feed_kpis: (reports_sql.FEED_DAILY_KPIS, SummaryTable, "replace", 2),
+    dashboards.stream_top_posts: (reports_sql.DAILY_TOP_POSTS, SummaryTable, "replace", 2),
+    dashboards.stream_slot_metrics: (monitoring_sql.SLOT_METRICS, SummaryTable, "replace", 2),
+    cube.stream_daily_cube: (cube_sql.WHOLE_CUBE, SnapshotTable, "commit", 4),
+    retention.stream_new_user_retention: (retention_sql.COHORT_RETURNS, SnapshotTable, "commit", 4),
+    experiments.stream_experiment_monitor: (experiments_sql.EXPERIMENT_RESULTS, SnapshotTable, "commit", 2),
 }
 STREAMS = {
     **{stream: sql for stream, (sql, *_) in ANY_ORDER.items()},
@@ -62,7 +62,7 @@ def test_stream_matches_sql(spark, request, stream, data):
 
 @pytest.mark.parametrize("stream", ANY_ORDER, ids=name_of)
 def test_late_rows_and_a_replayed_batch_leave_no_trace(spark, tmp_path, stream):
-    sql, table, write = ANY_ORDER[stream]
+    sql, *stop = ANY_ORDER[stream]
     tables, rng, data = awkward_tables(), random.Random(1), tmp_path / "data"
     deliver(data, "experiments", tables["experiments"])
     for name in LOG_TABLES:
@@ -72,20 +72,24 @@ def test_late_rows_and_a_replayed_batch_leave_no_trace(spark, tmp_path, stream):
             parts[rng.randrange(3) if rng.random() < 0.002 else 3 * index // len(tables[name]) - 1].append(row)
         for part in parts:
             deliver(data, name, part)
-    with stopping(table, write, on_call=2):
+    with stopping(*stop):
         stream(spark, str(data), str(tmp_path / "stream"), files_per_batch=1)
     assert_matches_sql(stream(spark, str(data), str(tmp_path / "stream"), files_per_batch=1), sql, str(data))
 
 
-def test_a_new_profile_restates_an_earlier_date(spark, tmp_path):
+@pytest.mark.parametrize("stop", [(SummaryTable, "replace", 1), (SnapshotTable, "commit", 2)], ids=["early", "late"])
+def test_a_new_profile_moves_a_user_on_an_earlier_date_exactly_once(spark, tmp_path, stop):
     def first_day_by_os():
         stored = cube.stream_daily_cube(spark, str(tmp_path / "data"), str(tmp_path / "stream"))
-        return rows_of(stored.where("event_date = '2022-06-01' AND dimension = 'os'").select("dimension_value"))
+        first_day = stored.where("event_date = '2022-06-01' AND dimension = 'os'")
+        return rows_of(first_day.select("dimension_value", "messages_received"))
 
     deliver_logs(tmp_path / "data", messages=[message_row("2022-06-01", 1, 2)])
-    assert first_day_by_os() == [("iOS",), ("unknown",)]
+    assert first_day_by_os() == [("iOS", 0), ("unknown", 1)]
     deliver_logs(tmp_path / "data", feed=[feed_row("2022-06-09", 2, os="Android")])
-    assert first_day_by_os() == [("Android",), ("iOS",)]
+    with stopping(*stop):
+        first_day_by_os()
+    assert first_day_by_os() == [("Android", 1), ("iOS", 0)]
 
 
 def test_an_emptied_cohort_disappears(spark, tmp_path):
