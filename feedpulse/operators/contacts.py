@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.joins import Lookup, join_lookup
-from feedpulse.scratch import materialize
+from feedpulse.scratch import materialize, write_and_read
 
 # Once contraction has left no more links than this, one task finishes them.
 FEW_LINKS = 20_000
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFr
         merged = Lookup(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS component")))
         merges.append(merged.table)
         links = _relabel(_relabel(links.select("a", "b"), "a", merged), "b", merged).where("a != b")
-        links = materialize(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        links = write_and_read(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
         if links.count() <= few_links:
             break
     components = _finish_in_one_task(links)

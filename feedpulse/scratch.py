@@ -36,3 +36,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return it with its lineage cut."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_and_read(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but through a Parquet table, for a loop that feeds its result to a join.
+
+    A checkpoint keeps Spark's estimate of its size. Each join multiplies such estimates, and within some
+    fifteen passes the number has so many digits that planning never ends. A table has its real size.
+    """
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

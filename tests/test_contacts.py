@@ -51,5 +51,11 @@ def test_contraction_alone_resolves_a_long_chain_and_scattered_links(spark):
     assert_components_match(spark, [*pairwise(range(500)), *scattered], few_links=0)
 
 
+def test_planning_stays_fast_over_many_passes(spark):
+    chain = spark.range(200_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain, few_links=0).groupBy("component").count()
+    assert [size for _, size in sizes.collect()] == [200_001]
+
+
 def test_a_hub_is_handled_by_salted_joins(spark, as_if_huge):
     assert_components_match(spark, [*((-1, leaf) for leaf in range(150)), *pairwise(range(200, 260))], few_links=60)
