@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from feedpulse.operators.joins import join_lookup
 from feedpulse.operators.ordering import top_per_group, with_running_total
 from feedpulse.operators.significance import moments, with_welch
-from feedpulse.operators.units import ARMS, CONTROL, arm_counts, arm_ctrs
+from feedpulse.operators.units import ARMS, CONTROL, arm_ctrs, in_arm
 from feedpulse.scratch import materialize
 from feedpulse.sources.schemas import ddl
 
 _DRAWS_PER_BATCH = 2**20
+_FEWEST_BLOCKS = 10_000
 
 
 def sample_groups(units: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -35,17 +36,25 @@ def subsample_tests(values: DataFrame, size: int, replicates: int, seed: int) ->
     """Welch's test on ``replicates`` independent pairs of samples from the arms of one comparison.
 
     Each sample has ``k`` of its arm's ``units_<arm>``, drawn without replacement: ``size``, or half the
-    smaller arm if that is less. The units are numbered once and each replicate draws numbers, so the
-    work is the units plus the draws, not the units times the replicates.
+    smaller arm if that is less. Units are lined up by value and each replicate draws positions in that
+    line, so the work is the distinct values plus the draws, not the units times the replicates.
     """
-    units = values.where("value IS NOT NULL").select("arm", "user_id", "value")
-    numbered = with_running_total(units, ["arm"], ["user_id"], F.lit(1))
-    arm_sizes = tuple(units.agg(*arm_counts()).first())
-    k = min(size, min(arm_sizes) // 2)
-    position = F.col("preceding") + F.when(F.col("arm") == CONTROL, 0).otherwise(arm_sizes[0])
-    draws = _draw_positions(values.sparkSession, arm_sizes, k, replicates, seed)
-    sampled = join_lookup(draws, numbered.select(position.alias("position"), "arm", "value"), ["position"], "left")
-    settings = {"k": F.lit(k)} | {f"units_{arm}": F.lit(n).cast("long") for arm, n in zip(ARMS, arm_sizes)}
+    counts = materialize(values.where("value IS NOT NULL").groupBy("arm", "value").agg(F.count("*").alias("copies")))
+    sizes = (F.coalesce(F.sum(in_arm(arm, "copies")), F.lit(0)) for arm in ARMS)
+    controls, treated, distinct_values = counts.agg(*sizes, F.count("*")).first()
+    k = min(size, controls // 2, treated // 2)
+    # A value holds a run of positions. Runs and draws meet in blocks about as long as the average run.
+    block = 1 + (controls + treated) // max(distinct_values, _FEWEST_BLOCKS)
+    runs = (
+        with_running_total(counts, ["arm"], ["value"], F.col("copies"))
+        .withColumn("first", F.col("preceding") + F.when(F.col("arm") == CONTROL, 0).otherwise(controls))
+        .selectExpr("arm", "value", "first", "first + copies - 1 AS last")
+        .selectExpr("*", f"explode(sequence(first DIV {block}, last DIV {block})) AS block")
+    )
+    draws = _draw_positions(values.sparkSession, (controls, treated), k, replicates, seed)
+    candidates = join_lookup(draws.selectExpr("*", f"position DIV {block} AS block"), runs, ["block"], "left")
+    sampled = candidates.where("position IS NULL OR (position >= first AND position <= last)")
+    settings = {"k": F.lit(k), "units_control": F.expr(f"{controls}L"), "units_treatment": F.expr(f"{treated}L")}
     return with_welch(sampled.groupBy("replicate").agg(*moments())).withColumns(settings)
 
 
@@ -101,7 +110,10 @@ def _seeded_hash(seed: int, *columns: str) -> Column:
 
 
 def _draw_positions(spark: SparkSession, arm_sizes: tuple[int, int], k: int, replicates: int, seed: int) -> DataFrame:
-    """For each replicate, ``k`` distinct positions in each arm; the treatment's follow the control's."""
+    """For each replicate, ``k`` distinct positions in each arm; the treatment's follow the control's.
+
+    With nothing to draw, a replicate keeps one row with a null position.
+    """
     controls, treated = arm_sizes
     rows_per_batch = max(1, _DRAWS_PER_BATCH // max(2 * k, 1))
 

@@ -102,6 +102,18 @@ def test_samples_never_hold_a_unit_twice(spark, as_if_huge):
     assert len(set(samples)) == math.comb(9, 4)
 
 
+def test_samples_from_large_arms_weigh_values_by_their_units(spark):
+    # A third of the units share the value 0, and the rest are spread over many values just above 1.
+    values = spark.range(600_000).selectExpr(
+        "if(id < 200000, 'control', 'treatment') AS arm", "if(id % 3 = 0, 0D, 1 + id % 5000 / 1e12) AS value"
+    )
+    tests = resampling.subsample_tests(values, size=300, replicates=2000, seed=1).toPandas()
+    for arm in units.ARMS:
+        assert set(tests[f"n_{arm}"]) == {300}
+        assert tests[f"mean_{arm}"].mean() == pytest.approx(2 / 3, abs=0.003)
+        assert tests[f"mean_{arm}"].std() == pytest.approx(math.sqrt(2 / 9 / 300), rel=0.06)
+
+
 @pytest.mark.parametrize("users, k", [(0, 0), (3, 1)])
 def test_groups_too_small_to_test_still_give_every_replicate(spark, tmp_path, users, k):
     feed = [row for user in range(users) for group in (2, 3) for row in unit_rows("2022-06-06", user, group, user, 3)]
