@@ -1,7 +1,9 @@
-"""Hash buckets that other systems can reproduce."""
+"""Hash buckets that other systems can reproduce, and salts that a retried task can."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,11 @@ def hash_bucket(column: str, buckets: int) -> Column:
     signed = F.xxhash64(F.lit(_HASHES_TO_ZERO), F.col(column).cast("long"))
     lost_to_sign = F.when(signed < 0, 2**64 % buckets).otherwise(0)
     return ((F.pmod(signed, F.lit(buckets)) + lost_to_sign) % buckets).cast("int")
+
+
+def row_salt(columns: Sequence[str]) -> Column:
+    """A number for scattering rows, which also parts identical rows that lie in different partitions.
+
+    Unlike a random number, it is the same when a lost task runs again, so no row is dropped or doubled.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)

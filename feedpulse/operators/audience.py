@@ -12,6 +12,7 @@ from feedpulse.functions.measures import ctr, sum_if, totals
 from feedpulse.functions.periods import DAY, DateRange, date_literal, each_grain, period_start
 from feedpulse.operators.activity import add_up, feed_activity
 from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.ordering import clustered
 from feedpulse.operators.segments import SEGMENT, per_segment
 from feedpulse.scratch import materialize
 
@@ -25,10 +26,13 @@ def dashboard(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     keys = ["grain", "period_start", *SEGMENT]
     user_days = materialize(feed_activity(feed, "event_date", *attributes))
     days = per_segment(user_days, ["event_date"], attributes, totals("views", "likes"), overall=True)
+    # A user's rows arrive together, but a post's are scattered and would hardly shrink before a shuffle.
+    # Moving each row once, next to its post's others, beats shuffling it once per attribute.
+    readings = clustered(feed.where("post_id IS NOT NULL").select("event_date", "post_id", *attributes), "post_id")
     return (
         add_up(days.select(each_grain(*GRAINS), *SEGMENT, "views", "likes"), *keys)
         .join(distinct_per_period(user_days, "user_id", attributes, "users"), keys)
-        .join(distinct_per_period(feed, "post_id", attributes, "posts"), keys, "left")
+        .join(distinct_per_period(readings, "post_id", attributes, "posts"), keys, "left")
         .fillna(0, "posts")
         .select(*keys, "users", "posts", "views", "likes", ctr().alias("ctr"))
     )

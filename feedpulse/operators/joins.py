@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.hashing import row_salt
 from feedpulse.scratch import materialize
 
 # The session setting for the largest lookup table that is broadcast, and its default.
@@ -45,8 +46,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each heavy key of ``rows`` over as many tasks as it needs.
 
-    A first pass over the keys finds the heavy ones, and only their lookup rows are repeated. A salt
-    is a hash of the row and its partition, not a random number, so a retried task gives the same ones.
+    A first pass over the keys finds the heavy ones, and only their lookup rows are repeated.
     """
     on = list(on)
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,7 +56,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     heavy = F.broadcast(materialize(counts.select(*on, needed.alias("_salts")).where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = (
-        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        rows.withColumn("_salt", row_salt(rows.columns))
         .join(heavy, on, "left")
         .withColumn("_salt", F.pmod("_salt", salts))
     )

@@ -13,13 +13,8 @@ from feedpulse.functions.measures import LIKE, VIEW
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators.joins import join_lookup
 from feedpulse.operators.ordering import top_per_group
-from feedpulse.operators.series import to_series
 from feedpulse.operators.significance import ARM_SIZES, welch
 from feedpulse.scratch import materialize
-from feedpulse.sources.schemas import ATTRIBUTES
-
-# An attribute value's effect is estimated as if this many more users had shown no effect.
-PRIOR_USERS = 100
 
 # How much of a segment's effect is put down to chance.
 _STANDARD_ERRORS = 2
@@ -46,53 +41,6 @@ def ctr_shifts(rows: DataFrame, before: DateRange, during: DateRange) -> DataFra
     )
 
 
-def score_by_attributes(users: DataFrame, label: str, prior_users: int = PRIOR_USERS) -> DataFrame:
-    """Add ``score``, the probability of the boolean ``label``, learned from the rows not ``held_out``.
-
-    The model is additive. It starts from the ``baseline``, the rate in the user's decade of age. Each
-    attribute in turn then adds ``<attribute>_effect``: what remains unexplained among the users who
-    share its value, shrunk toward 0. No step can raise the training error.
-    """
-    outcome, training = F.col(label).cast("double"), ~F.col("held_out")
-    users = materialize(users.withColumn("_level", F.to_json(F.array(F.floor(F.col("age") / 10)))))
-    overall = users.where(training).select(F.coalesce(F.avg(outcome), F.lit(0.5))).first()[0]
-    decades = users.where(training).groupBy("_level").agg(F.avg(outcome).alias("baseline"))
-    scored = join_lookup(users, decades, ["_level"], "left").fillna(overall, "baseline")
-    scored = scored.withColumn("score", F.col("baseline"))
-    for attribute in ATTRIBUTES:
-        effect = f"{attribute}_effect"
-        scored = scored.withColumn("_level", F.to_json(F.array(attribute)))
-        shrunk = F.sum(outcome - F.col("score")) / (F.count("*") + prior_users)
-        effects = scored.where(training).groupBy("_level").agg(shrunk.alias(effect))
-        scored = join_lookup(scored, effects, ["_level"], "left").fillna(0.0, effect)
-        scored = materialize(scored.withColumn("score", F.col("score") + F.col(effect)))
-    return scored.drop("_level").withColumns(
-        {
-            "score": F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)),
-            "age_effect": F.col("age_effect") + F.col("baseline") - overall,
-        }
-    )
-
-
-def attribute_influence(scored: DataFrame) -> DataFrame:
-    """How far each attribute moves the score: the standard deviation and the extremes of its effect."""
-    effects = scored.select(*(F.col(f"{name}_effect").alias(name) for name in ATTRIBUTES))
-    return (
-        to_series(effects, [], ATTRIBUTES, "attribute")
-        .groupBy("attribute")
-        .agg(F.stddev_pop("value").alias("influence"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    )
-
-
-def score_errors(scored: DataFrame, label: str) -> DataFrame:
-    """Mean squared error of the score and of its baseline, on training and on held-out users."""
-    errors = [
-        F.avg(F.pow(F.col(label).cast("double") - F.col(name), 2)).alias(f"{name}_mse")
-        for name in ("score", "baseline")
-    ]
-    return scored.groupBy("held_out").agg(F.count("*").alias("users"), *errors)
-
-
 def discover_segments(
     values: DataFrame, attributes: Sequence[str], depth: int, min_units: int, top: int, seed: int
 ) -> DataFrame:

@@ -12,16 +12,14 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.measures import totals
-from feedpulse.functions.tails import chi_square_tail, student_two_sided, twice_normal_tail
-from feedpulse.operators.joins import join_lookup
+from feedpulse.functions.measures import round_half_even, totals
+from feedpulse.functions.tails import student_two_sided, twice_normal_tail
 from feedpulse.operators.units import ARMS, arm_counts, arm_ctrs, in_arm
-from feedpulse.scratch import materialize
 
 ARM_SIZES = ("n_control", "n_treatment")
 
 # A difference of two sums of squares is taken for rounding error if it is below this share of their size.
-_NOISE = 1e-15
+ROUNDING_NOISE = 1e-15
 
 
 def moments(value: str = "value") -> list[Column]:
@@ -92,12 +90,12 @@ def mann_whitney(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def both_tests(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The arm sizes, the difference of means, ``welch_p`` and ``mann_whitney_p``.
+def both_tests(values: DataFrame, by: Sequence[str], tie_digits: int | None = None) -> DataFrame:
+    """The arm sizes, the difference of means, ``welch_p`` and ``mann_whitney_p``. ``values`` is read twice.
 
-    If ``values`` has a ``ranked`` column, the rank test uses that. ``values`` is read twice.
+    With ``tie_digits``, values that agree to so many decimals tie in the rank test.
     """
-    ranked = values.withColumn("value", F.col("ranked")) if "ranked" in values.columns else values
+    ranked = values if tie_digits is None else values.withColumn("value", round_half_even(F.col("value"), tie_digits))
     by_means = welch(values, by).select(*by, *ARM_SIZES, "effect", F.col("p").alias("welch_p"))
     return by_means.join(mann_whitney(ranked, by).select(*by, F.col("p").alias("mann_whitney_p")), list(by), "left")
 
@@ -114,7 +112,7 @@ def pooled_ctr_test(units: DataFrame, by: Sequence[str], level: float = 0.05, po
         ctr = F.try_divide(F.sum(likes), F.sum(views))
         squares = F.var_samp(likes) + ctr * ctr * F.var_samp(views)
         scatter = squares - 2 * ctr * F.covar_samp(likes, views)
-        denoised = F.when(scatter <= _NOISE * squares, 0).otherwise(scatter)
+        denoised = F.when(scatter <= ROUNDING_NOISE * squares, 0).otherwise(scatter)
         variances.append(F.try_divide(denoised * F.count(views), F.pow(F.sum(views), 2)))
     critical, error, effect = NormalDist().inv_cdf(1 - level / 2), F.col("standard_error"), F.col("effect")
     return (
@@ -142,72 +140,6 @@ def rejections(level: float | Column) -> list[Column]:
     ]
 
 
-def with_even_split_test(sizes: DataFrame) -> DataFrame:
-    """Add ``chi2`` and ``p`` for the hypothesis that users are split evenly between the arms."""
-    tested = sizes.selectExpr("*", "try_divide(pow(n_treatment - n_control, 2), n_treatment + n_control) AS chi2")
-    return tested.withColumn("p", chi_square_tail(F.col("chi2"), F.lit(1)))
-
-
-def same_mix_test(units: DataFrame, by: Sequence[str], level: str) -> DataFrame:
-    """Pearson's test that both arms have the same mix of ``level``, for comparisons with units in both."""
-    table = materialize(units.groupBy(*by, level).agg(*arm_counts()))
-    sizes = table.groupBy(*by).agg(*(F.sum(f"n_{arm}").cast("double").alias(arm) for arm in ARMS))
-    term = "pow(n_control * treatment - n_treatment * control, 2) / (control * treatment * (n_control + n_treatment))"
-    return (
-        join_lookup(table, sizes.where("control > 0 AND treatment > 0"), by)
-        .groupBy(*by)
-        .agg(F.count("*").alias("levels"), F.sum(F.expr(term)).alias("chi2"))
-        .withColumn("p", chi_square_tail(F.col("chi2"), F.col("levels") - 1))
-    )
-
-
-def cumulative_linearized_welch(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For every active date, Welch's test on the units' linearized likes up to that date.
-
-    The test needs only sums of the units' cumulative likes and views and of their products. Each
-    unit-day contributes its change to those sums, so no unit is repeated for the days it was away.
-    The sums are exact decimals, as the variance is a small difference between large ones.
-    """
-    unit = Window.partitionBy(*by, "arm", "user_id").orderBy("event_date")
-    changes = {
-        "n": "int(is_first)",
-        "l": "likes",
-        "v": "views",
-        "ll": "l * l - (l - likes) * (l - likes)",
-        "lv": "l * v - (l - likes) * (v - views)",
-        "vv": "v * v - (v - views) * (v - views)",
-    }
-    sums = {f"{name}_{arm}": f"sum(if(arm = '{arm}', {change}, 0))" for name, change in changes.items() for arm in ARMS}
-    so_far = Window.partitionBy(*by).orderBy("event_date")
-    running = (
-        days.select(
-            "*",
-            (F.row_number().over(unit) == 1).alias("is_first"),
-            F.sum("likes").over(unit).cast("decimal(13, 0)").alias("l"),
-            F.sum("views").over(unit).cast("decimal(13, 0)").alias("v"),
-        )
-        .groupBy(*by, "event_date")
-        .agg(*(F.expr(total).alias(name) for name, total in sums.items()))
-        .select(*by, "event_date", *(F.sum(name).over(so_far).alias(name) for name in sums))
-        .selectExpr("*", *(f"try_divide(l_{arm}, v_{arm}) AS ctr_{arm}" for arm in ARMS))
-    )
-    return with_welch(running.selectExpr("*", *(moment for arm in ARMS for moment in _linearized_moments(arm))))
-
-
-def _linearized_moments(arm: str) -> list[str]:
-    """SQL for the mean and the variance of ``likes - ctr_control * views`` from an arm's sums."""
-
-    def spread(x: str, y: str) -> str:
-        return f"double(n_{arm} * {x}{y}_{arm} - CAST({x}_{arm} AS decimal(18, 0)) * {y}_{arm})"
-
-    squares = f"({spread('l', 'l')} + ctr_control * ctr_control * {spread('v', 'v')})"
-    scatter = f"({squares} - 2 * ctr_control * {spread('l', 'v')})"
-    return [
-        f"try_divide(l_{arm} - ctr_control * v_{arm}, n_{arm}) AS mean_{arm}",
-        f"try_divide(if({scatter} > {_NOISE} * {squares}, {scatter}, 0), n_{arm} * (n_{arm} - 1D)) AS var_{arm}",
-    ]
-
-
 def _count_pairs(blocks: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge sorted blocks of values, adding to ``u`` the pairs whose control lies in an earlier block."""
     up_to = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

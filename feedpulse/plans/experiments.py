@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import each_segment
-from feedpulse.functions.measures import round_half_even
-from feedpulse.operators import ratios, significance, units
+from feedpulse.operators import balance, ratios, significance, units
 from feedpulse.operators.crossover import contacts_across_arms, group_switches
+from feedpulse.operators.cumulative import linearized_welch_by_date
 from feedpulse.operators.histograms import histogram
 from feedpulse.operators.joins import complete, for_each
 from feedpulse.operators.profiles import latest, sightings
@@ -39,7 +39,7 @@ def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm sizes and pooled CTRs, with a chi-square test of whether users are split evenly."""
     summary = units.arm_summary(experiment_units(spark, data_dir), EXPERIMENT)
-    return significance.with_even_split_test(complete(summary, _experiment_ids(spark, data_dir), ARM_SIZES))
+    return balance.with_even_split_test(complete(summary, _experiment_ids(spark, data_dir), ARM_SIZES))
 
 
 def arm_attribute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def arm_attribute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = units.enrol(sightings(rows, ["exp_group", "event_date", "user_id"], ATTRIBUTES), experiments)
     members = latest(seen.drop("event_date"), ["user_id", *ARM], ATTRIBUTES)
     segments = members.select(*ARM, each_segment(ATTRIBUTES, keep_null=True))
-    return significance.same_mix_test(segments, [*EXPERIMENT, "dimension"], "dimension_value")
+    return balance.same_mix_test(segments, [*EXPERIMENT, "dimension"], "dimension_value")
 
 
 def arm_crossover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +101,7 @@ def transformed_ctr_tests(
 ) -> DataFrame:
     """Welch and Mann-Whitney tests on transformed CTR. Values that agree to nine decimals tie in rank."""
     values = ratios.transformed_values(materialize(experiment_units(spark, data_dir)), EXPERIMENT, transforms)
-    ranked = values.withColumn("ranked", round_half_even(F.col("value"), 9))
-    tests = significance.both_tests(ranked, [*EXPERIMENT, "transform"])
+    tests = significance.both_tests(values, [*EXPERIMENT, "transform"], tie_digits=9)
     return complete(tests, for_each(_experiment_ids(spark, data_dir), "transform", transforms), ARM_SIZES)
 
 
@@ -144,7 +143,7 @@ def approx_ctr_quantiles(
 def experiment_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each experiment day by day: arm sizes, pooled CTRs and a test on linearized likes so far."""
     days = units.registered_days(read_feed(spark, data_dir), read_experiments(spark, data_dir))
-    tests = significance.cumulative_linearized_welch(days, EXPERIMENT)
+    tests = linearized_welch_by_date(days, EXPERIMENT)
     return tests.select(*EXPERIMENT, "event_date", *ARM_SIZES, "ctr_control", "ctr_treatment", "t", "p")
 
 

@@ -10,7 +10,7 @@ from feedpulse.functions.periods import DAY
 from feedpulse.operators.quality import audit
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.sources.logs import read_events
-from feedpulse.sources.statements import publish_logs, run_statement
+from feedpulse.sources.statements import query_logs
 
 DATABASE = "feedpulse_logs"
 
@@ -47,8 +47,7 @@ def log_sql_query(
 
     The default statement gives a week's activity per country.
     """
-    publish_logs(spark, data_dir, database)
-    return run_statement(spark, statement, database, parameters)
+    return query_logs(spark, data_dir, statement, database, parameters)
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.labels import each_segment
 from feedpulse.functions.measures import ctr
 from feedpulse.functions.periods import DateRange
-from feedpulse.operators import fitting, responders, significance, units
+from feedpulse.operators import fitting, responders, scoring, significance, units
 from feedpulse.operators.profiles import profiled_activity
 from feedpulse.operators.segments import SEGMENT
 from feedpulse.operators.units import Pair
@@ -77,9 +77,9 @@ def ctr_fall_model(
         "user_id", "direction = 'down' AS fell", f"user_id % {HOLD_OUT_EVERY} = 0 AS held_out"
     )
     attributes = profiled_activity(feed.where(before.covers()), ["user_id"], ATTRIBUTES).drop("views", "likes")
-    scored = materialize(responders.score_by_attributes(outcomes.join(attributes, "user_id"), "fell"))
-    write_csv(responders.attribute_influence(scored), f"{output}/influence", ["attribute"])
-    write_csv(responders.score_errors(scored, "fell"), f"{output}/errors", ["held_out"])
+    scored = materialize(scoring.score_by_attributes(outcomes.join(attributes, "user_id"), "fell"))
+    write_csv(scoring.attribute_influence(scored), f"{output}/influence", ["attribute"])
+    write_csv(scoring.score_errors(scored, "fell"), f"{output}/errors", ["held_out"])
     return scored.select("user_id", "fell", "held_out", "score")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from feedpulse.sources.tables import sql_string
 
 DATABASE_PLACEHOLDER = "{db}"
 
+# Keeps another thread from pointing the views at other logs before a statement has been resolved.
+_PUBLISHING = threading.Lock()
+
 
 def publish_logs(spark: SparkSession, data_dir: str, database: str) -> None:
     """Make both logs, each with an ``event_date``, available as views in ``database``.
@@ -29,12 +33,16 @@ def publish_logs(spark: SparkSession, data_dir: str, database: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
 
 
-def run_statement(spark: SparkSession, statement: str, database: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Run a statement in which ``{db}`` stands for ``database`` and ``:name`` for a parameter.
+def query_logs(
+    spark: SparkSession, data_dir: str, statement: str, database: str, parameters: Mapping[str, object]
+) -> DataFrame:
+    """Publish the logs and run a statement in which ``{db}`` stands for ``database`` and ``:name`` for a parameter.
 
     Spark binds the parameters as values, so they cannot change what the statement does.
     """
-    return spark.sql(statement.replace(DATABASE_PLACEHOLDER, _identifier(database)), dict(parameters))
+    with _PUBLISHING:
+        publish_logs(spark, data_dir, database)
+        return spark.sql(statement.replace(DATABASE_PLACEHOLDER, _identifier(database)), dict(parameters))
 
 
 def _identifier(database: str) -> str:

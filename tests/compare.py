@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from feedpulse.concurrency import run_together
 
 TABLES = ("feed_actions", "message_actions", "feed_export", "message_export", "cube_history", "experiments")
 
@@ -27,6 +31,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable[..., DataFrame], sql: str, *data_dirs: str) -> None:
+    """Check a job on several data folders, all at once since small jobs mostly wait."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema

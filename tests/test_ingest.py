@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -125,7 +126,9 @@ def test_extract_copies_every_row_and_resumes(spark, source_database, tmp_path):
     for log in LOGS:
         expected = rows_of(read_log(spark, data_dir, log))
         assert rows_of(read_log(spark, str(tmp_path), log)) == expected
-        assert sum(row.row_count for row in summary.collect() if row.log_name == log.name) == len(expected)
+        fetched = {row.event_date: row.row_count for row in summary.collect() if row.log_name == log.name}
+        assert fetched == Counter(day for *_, day in expected if day >= min(fetched))
+        assert min(fetched).month == (6 if log is FEED else 5)
 
 
 def test_the_database_applies_the_bounds_of_each_slice(spark, source_database, capsys):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup
-from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
+from feedpulse.operators.ordering import clustered, exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
 from feedpulse.plans import experiments, monitoring, reports, users_sql
 from feedpulse.plans.stages import experiment, load, report
@@ -56,6 +56,13 @@ def test_broadcasting_goes_by_measured_bytes(spark, configure, plan_of):
     assert "SortMergeJoin" in plan_of(join_lookup(rows, long, ["id"]))
 
 
+def test_clustering_splits_a_heavy_key_and_keeps_the_others_together(spark, as_if_huge):
+    rows = clustered(spark.range(9000).selectExpr("if(id % 3 = 0, 500, id % 1000) AS key"), "key")
+    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed["task"].value_counts().max() < 2000
+    assert (placed.groupby("key")["task"].nunique() > 1).sum() < 8
+
+
 def test_running_totals_carry_across_ranges(spark, as_if_huge):
     rows = spark.range(500).selectExpr("int(id >= 450) AS part", "id", "id % 7 AS weight")
     weights = np.arange(500) % 7

@@ -28,7 +28,7 @@ from feedpulse.plans import (
 )
 from feedpulse.plans.stages import experiment, experiment_sql, load, load_sql, monitor, monitor_sql, report, report_sql
 from feedpulse.sources import logs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_job_matches_sql, assert_matches_sql
 
 JOBS = {
     cube.daily_cube_load: cube_sql.YESTERDAYS_CUBE,
@@ -177,11 +177,9 @@ def name_of(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", JOBS, ids=name_of)
-def test_job_matches_sql(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+def test_job_matches_sql(spark, sample_dir, awkward_dir, empty_dir, job):
+    assert_job_matches_sql(spark, job, JOBS[job], sample_dir, awkward_dir, empty_dir)
 
 
 @pytest.mark.parametrize("stage", STAGES, ids=name_of)

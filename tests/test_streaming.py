@@ -53,11 +53,10 @@ def deliver_logs(folder, feed=(), messages=()):
     deliver(folder, "message_actions", messages)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
 @pytest.mark.parametrize("stream", STREAMS, ids=name_of)
-def test_stream_matches_sql(spark, request, stream, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(stream(spark, data_dir), STREAMS[stream], data_dir)
+def test_stream_matches_sql(spark, sample_dir, empty_dir, stream):
+    for data_dir in (sample_dir, empty_dir):
+        assert_matches_sql(stream(spark, data_dir), STREAMS[stream], data_dir)
 
 
 @pytest.mark.parametrize("stream", ANY_ORDER, ids=name_of)
