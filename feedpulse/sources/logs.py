@@ -95,7 +95,8 @@ def read_cube_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, data_dir: str, log: Log, files_per_batch: int | None = None) -> DataFrame:
     """A log as a stream of its files, oldest first, with the columns of :func:`read_log`."""
-    reader = spark.readStream.schema(schemas.ddl(log.file_schema))
+    # Folder names are ignored. Otherwise the columns would change when an empty log got its first date.
+    reader = spark.readStream.schema(schemas.ddl(log.file_schema)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, log.table)

@@ -136,6 +136,11 @@ def test_transformed_tests_match_brute_force(spark, request, data):
 
 def test_bucket_tests_match_brute_force(spark, sample_dir):
     groups = brute_force.units_by_group(sample_dir, EXPERIMENT_WEEK)
+    assert rows_of(stages.group_buckets(spark, sample_dir).select("exp_group", "bucket", "bucket_ctr")) == sorted(
+        (group, bucket, brute_force.pooled(units))
+        for group, members in groups.items()
+        for bucket, units in brute_force.in_buckets(members).items()
+    )
     results = rows_of(stages.bucket_tests(spark, sample_dir))
     assert [row[:2] for row in results] == [(0, 3), (1, 2)]
     for row in results:

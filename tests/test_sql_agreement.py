@@ -1,5 +1,8 @@
 """Every batch job whose result SQL can state gives that result."""
 
+import random
+from datetime import datetime, timedelta
+
 import pytest
 
 from feedpulse.plans import (
@@ -28,6 +31,7 @@ from feedpulse.plans import (
 )
 from feedpulse.plans.stages import experiment, experiment_sql, load, load_sql, monitor, monitor_sql, report, report_sql
 from feedpulse.sources import logs
+from tests.builders import feed_row, message_row, write_tables
 from tests.compare import assert_job_matches_sql, assert_matches_sql
 
 JOBS = {
@@ -171,6 +175,17 @@ SIZE_DEPENDENT = (
     experiments.experiment_histograms,
     comparisons.ctr_histogram_auto,
 )
+# The jobs that count in weeks, months or trailing days.
+CALENDAR_DEPENDENT = (
+    audience.feed_dashboard_metrics,
+    audience.rolling_active_users,
+    audience.product_overlap,
+    retention.weekly_lifecycle,
+    retention.weekly_retention,
+    retention.new_user_anomaly,
+    reports.kpi_day_over_day,
+    monitoring.slot_late_revisions,
+)
 
 
 def name_of(job):
@@ -190,3 +205,16 @@ def test_stage_matches_sql(spark, awkward_dir, stage):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=name_of)
 def test_job_matches_sql_on_the_paths_for_large_inputs(spark, awkward_dir, as_if_huge, job):
     assert_matches_sql(job(spark, awkward_dir), JOBS[job], awkward_dir)
+
+
+@pytest.mark.parametrize("job", CALENDAR_DEPENDENT, ids=name_of)
+def test_job_matches_sql_across_years_leap_days_and_the_epoch(spark, tmp_path, job):
+    rng = random.Random(1)
+    starts = (datetime(1969, 11, 1), datetime(2023, 7, 1))
+    times = [start + timedelta(minutes=rng.randrange(400_000)) for start in starts for _ in range(700)]
+    data_dir = write_tables(
+        tmp_path,
+        feed_actions=[feed_row(ts, rng.randrange(150), post_id=rng.randrange(20)) for ts in times],
+        message_actions=[message_row(ts, rng.randrange(150), 1) for ts in times[::3]],
+    )
+    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)

@@ -1,14 +1,17 @@
 """The streams end up equal to SQL over the complete logs, whatever the batches and wherever they stop."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.functions.periods import SLOT
 from feedpulse.plans import cube_sql, monitoring_sql, reports_sql
+from feedpulse.plans.ingest import ingest_export
 from feedpulse.sources import schemas
+from feedpulse.sources.logs import FEED, log_table, stream_log
 from feedpulse.sources.tables import DatedTable, SnapshotTable, SummaryTable
 from feedpulse.streaming import (
     alerts,
@@ -153,3 +156,21 @@ def test_exported_events_are_stored_once_however_late_they_repeat(spark, tmp_pat
     stored = exports.stream_exports(spark, str(inbox), folder=folder, files_per_batch=1)
     assert rows_of(stored.select("ts", "os")) == [(datetime(2022, 6, day), os) for day in (1, 9) for os in ("", None)]
     assert rows_of(spark.read.parquet(f"{folder}/quarantine/feed").select("status")) == [("bad_shape",), ("header",)]
+
+
+def test_a_running_stream_follows_a_log_that_ingest_fills_from_empty(spark, tmp_path):
+    log, seen = log_table(spark, str(tmp_path), FEED), []
+    Path(log.path).mkdir()
+    stream = stream_log(spark, str(tmp_path), FEED).select("event_date", "user_id")
+    writer = stream.writeStream.foreachBatch(lambda rows, _: seen.extend(rows_of(rows)))
+    query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
+    try:
+        for day in (1, 2):
+            export = tmp_path / f"{day}.tsv"
+            export.write_text(export_line(feed_row(f"2022-06-0{day}", day), schemas.FEED_EVENT))
+            ingest_export(spark, str(export), FEED, str(tmp_path))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen == [(date(2022, 6, 1), 1), (date(2022, 6, 2), 2)]
+    assert rows_of(dashboards.stream_feed_kpis(spark, str(tmp_path)).select("views")) == [(1,), (1,)]
