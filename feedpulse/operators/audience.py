@@ -52,9 +52,8 @@ def distinct_per_period(rows: DataFrame, counted: str, attributes: Sequence[str]
         .agg(F.expr(f"array({counts}) AS counts"))
         .select(*SEGMENT, "month", F.posexplode("counts").alias("bit", name))
         .where(F.col(name) > 0)
-        .selectExpr(
-            f"array{GRAINS}[int(bit / 31)] AS grain", "date_add(month, bit % 31) AS period_start", *SEGMENT, name
-        )
+        .withColumn("grain", F.lit(list(GRAINS))[F.expr("int(bit / 31)")])
+        .selectExpr("grain", "date_add(month, bit % 31) AS period_start", *SEGMENT, name)
     )
 
 

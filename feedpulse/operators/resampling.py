@@ -1,12 +1,14 @@
 """Sampling, repeated subsampling and the Poisson bootstrap.
 
 Every draw is a function of the seed and of what is drawn for, never of row order or partitioning.
-A retried task therefore repeats its draws, and a seed gives the same result on any cluster.
+A retried task therefore repeats its draws, and a seed gives the same result on any cluster that has
+the same version of NumPy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -74,19 +76,17 @@ def bootstrap_ctrs(units: DataFrame, by: Sequence[str], replicates: int, seed: i
     )
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each arm in a batch its weighted likes and views in every replicate."""
         for batch in batches:
-            sums, examples = {}, []
-            for index, kind in enumerate(batch.to_pylist()):
-                key = tuple(kind[name] for name in keys)
-                if key not in sums:
-                    sums[key] = np.zeros((2, replicates), dtype=np.int64)
-                    examples.append(index)
-                weights = np.random.default_rng(kind["seed"] % 2**64).poisson(kind["units"], replicates)
-                sums[key] += np.outer([kind["likes"], kind["views"]], weights)
-            likes, views = np.concatenate(list(sums.values()), axis=1)
-            numbers = np.tile(np.arange(replicates, dtype=np.int32), len(sums))
-            labels = batch.select(keys).take(np.repeat(examples, replicates))
-            yield pa.record_batch([*labels.columns, numbers, likes, views], [*keys, "replicate", "likes", "views"])
+            for _, rows in groupby(enumerate(batch.to_pylist()), lambda row: [row[1][name] for name in keys]):
+                indexes, arm_kinds = zip(*rows)
+                sums = np.zeros((2, replicates), dtype=np.int64)
+                for kind in arm_kinds:
+                    weights = np.random.default_rng(kind["seed"] % 2**64).poisson(kind["units"], replicates)
+                    sums += np.outer([kind["likes"], kind["views"]], weights)
+                labels = batch.select(keys).take(np.full(replicates, indexes[0]))
+                columns = [*labels.columns, np.arange(replicates, dtype=np.int32), *sums]
+                yield pa.record_batch(columns, [*keys, "replicate", "likes", "views"])
 
     schema = dict(units.select(keys).dtypes) | {"replicate": "int", "likes": "bigint", "views": "bigint"}
     ctrs = kinds.mapInArrow(weigh, ddl(schema)).groupBy(*by, "replicate").agg(*arm_ctrs())

@@ -25,6 +25,7 @@ from feedpulse.plans.defaults import (
     EXPERIMENT_PAIRS,
     EXPERIMENT_WEEK,
     SEED,
+    SIGNIFICANCE_LEVEL,
     UNTREATED_PAIR,
     UNTREATED_WEEK,
 )
@@ -35,7 +36,6 @@ from feedpulse.sources.outputs import write_csv, write_table
 SAMPLE_SIZE = 500
 SPLIT_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 1000
-SIGNIFICANCE_LEVEL = 0.05
 UNIT_BINS = 50
 BUCKET_BINS = 20
 P_VALUE_BINS = 20

@@ -21,8 +21,8 @@ from feedpulse.operators.profiles import (
 )
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.scratch import materialize, scratch_folder
-from feedpulse.sources import schemas
-from feedpulse.sources.logs import UNSETTLED_DAYS, combine_logs, read_cube_history, read_feed, read_messages
+from feedpulse.sources import files, schemas
+from feedpulse.sources.logs import UNSETTLED_DAYS, combine_logs, read_cube_history, read_feed, read_messages, table_path
 from feedpulse.sources.tables import SnapshotTable, SummaryTable, dates_in
 
 # The nightly load of a date runs at 22:00 on the following day.
@@ -108,6 +108,8 @@ def cube_history_repair(
 
     The repaired cube is a table of its own and the history is only read, so a stop loses nothing.
     """
+    if target and files.qualified(spark, target) == files.qualified(spark, table_path(data_dir, "cube_history")):
+        raise ValueError("the repaired cube needs a folder other than the history's")
     repaired = materialize(cube.repair(read_cube_history(spark, data_dir)))
     cube_table(spark, target, table).replace(repaired)
     return repaired

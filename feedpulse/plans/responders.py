@@ -12,7 +12,7 @@ from feedpulse.operators import fitting, responders, scoring, significance, unit
 from feedpulse.operators.profiles import profiled_activity
 from feedpulse.operators.segments import SEGMENT
 from feedpulse.operators.units import Pair
-from feedpulse.plans.defaults import EXPERIMENT_PAIR, EXPERIMENT_WEEK, SEED, UNTREATED_WEEK
+from feedpulse.plans.defaults import EXPERIMENT_PAIR, EXPERIMENT_WEEK, SEED, SIGNIFICANCE_LEVEL, UNTREATED_WEEK
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import read_feed
 from feedpulse.sources.outputs import write_csv
@@ -48,7 +48,7 @@ def responder_segment_discovery(
     decade = F.floor(F.col("age") / 10) * 10
     values = _profiled_ctrs(spark, data_dir, dates, groups).withColumn("age", F.concat(decade, F.lit(".."), decade + 9))
     segments = responders.discover_segments(values, ATTRIBUTES, depth, min_units, top, seed)
-    confirmed = (F.col("check_effect") * F.col("effect") > 0) & (F.col("check_p") <= 0.05 / (2 * top))
+    confirmed = (F.col("check_effect") * F.col("effect") > 0) & (F.col("check_p") <= SIGNIFICANCE_LEVEL / (2 * top))
     return segments.withColumn("confirmed", confirmed.eqNullSafe(True))
 
 

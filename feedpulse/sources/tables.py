@@ -19,6 +19,7 @@ from feedpulse.sources import files
 from feedpulse.sources.schemas import Schema, ddl
 
 _DATE_PREFIX = "event_date="
+_MOST_DATE_WRITERS = 64
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,22 @@ class DatedTable:
     @classmethod
     def open(cls, spark: SparkSession, schema: Schema, path: str | None = None, name: str | None = None) -> Self:
         """The table in the folder ``path``, or under the catalog's ``name``, or both; it is created if absent."""
+        if not (path or name):
+            raise ValueError("a table needs a folder or a name")
         if path:
+            path = files.qualified(spark, path)
             files.make_folder(spark, path)
         if not name:
             return cls(spark, path, schema)
+        location = f"LOCATION {sql_string(path)}" if path else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl({**schema, **cls.partitions})}) USING parquet "
-            f"PARTITIONED BY ({', '.join(cls.partitions)}) {f'LOCATION {sql_string(path)}' if path else ''}",
+            f"PARTITIONED BY ({', '.join(cls.partitions)}) {location}",
             {"name": name},
         )
         described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
         table = cls(spark, files.qualified(spark, json.loads(described)["location"]), schema, name)
-        if path and files.qualified(spark, path) != table.path:
+        if path and path != table.path:
             raise ValueError(f"the table {name} is in {table.path}, not in {path}")
         table._update_catalog()
         return table
@@ -174,7 +179,7 @@ class SnapshotTable:
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together while keeping the dates spread out, so that their files open in parallel."""
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 64), "event_date")
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_DATE_WRITERS), "event_date")
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:

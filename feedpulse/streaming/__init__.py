@@ -6,7 +6,8 @@ interval at which to keep going. ``files_per_batch`` bounds the size of a batch.
 
 Most of these jobs must accept rows however late they are, which in Spark's state store would mean
 state that never expires. They keep each batch's partial counts in a table organised by date instead,
-and recompute only the dates that a batch touches, so old dates cost nothing.
+and recount only the dates that a batch touches. The cube and the cohorts also rewrite a table with a
+row per user, so give them an interval of minutes, not seconds.
 
 A module ``x_sql`` beside a module ``x`` states the final results in DuckDB SQL, for the tests.
 """

@@ -1,3 +1,5 @@
+"""Contact groups against a plain graph search."""
+
 import random
 from collections import defaultdict
 from itertools import pairwise

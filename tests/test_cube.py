@@ -1,3 +1,5 @@
+"""Loading and maintaining the cube and the first-seen table."""
+
 from datetime import date, datetime
 from pathlib import Path
 
@@ -125,6 +127,11 @@ def test_repair_keeps_the_fullest_whole_row_and_is_stable(spark, tmp_path):
     assert rows_of(repair(cube.cube_table(spark, target).read()).drop("copies")) == rows_of(repaired.drop("copies"))
 
 
+def test_repair_refuses_to_write_over_the_history(spark, tmp_path):
+    with pytest.raises(ValueError, match="other than the history"):
+        cube.cube_history_repair(spark, write_tables(tmp_path), f"file://{tmp_path}/cube_history.parquet/")
+
+
 def test_reconciliation_names_the_first_fault_of_each_date(spark, tmp_path):
     def load(day, *counters):
         return [cube_row(f"2022-06-0{day}", dimension, "1", *counters) for dimension in ("os", "gender", "age")]

@@ -1,3 +1,5 @@
+"""Exports, merges, the database extract and ad-hoc SQL. All lines here are made up, some broken on purpose."""
+
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""The detectors and the quarter-hourly run."""
+
 import random
 from datetime import datetime, timedelta
 

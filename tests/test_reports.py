@@ -1,3 +1,5 @@
+"""What the reports write, on logs small enough to check by hand."""
+
 from datetime import date
 from pathlib import Path
 

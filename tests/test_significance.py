@@ -1,3 +1,5 @@
+"""The statistical tests against worked examples and brute force."""
+
 import math
 import random
 from collections import defaultdict

@@ -152,6 +152,7 @@ def test_exported_events_are_stored_once_however_late_they_repeat(spark, tmp_pat
     # This fails after the batch's events are in the log, but before Spark knows that.
     with stopping(DatedTable, "_update_catalog", on_call=1):
         exports.stream_exports(spark, str(inbox), folder=folder)
+    # The last line is made up to be invalid.
     (inbox / "2.tsv").write_text("\n".join([*lines, "cut short"]))
     stored = exports.stream_exports(spark, str(inbox), folder=folder, files_per_batch=1)
     assert rows_of(stored.select("ts", "os")) == [(datetime(2022, 6, day), os) for day in (1, 9) for os in ("", None)]
