@@ -26,6 +26,12 @@ def chi_square_tail(statistic: Column, dof: Column) -> Column:
     return F.when(dof > 0, _special("Gamma", "regularizedGammaQ", dof / 2, statistic / 2))
 
 
+def binomial_at_most(successes: Column, trials: Column, rate: Column) -> Column:
+    """Exact probability of at most ``successes`` in ``trials`` that each succeed at ``rate``."""
+    tail = _special("Beta", "regularizedBeta", 1 - rate, trials - successes, successes + 1)
+    return F.when(successes >= trials, 1.0).otherwise(tail)
+
+
 def _special(holder: str, method: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
     result = F.reflect(F.lit(f"org.apache.commons.math3.special.{holder}"), F.lit(method), *doubles)

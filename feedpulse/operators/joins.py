@@ -22,13 +22,14 @@ class Lookup:
     """A table with few rows per key, computed once and measured, for joining to much larger ones.
 
     It is broadcast if it is small. Otherwise both sides are shuffled, with the heavy keys salted.
-    Its columns must be numbers, dates, times or text.
+    Its columns must be numbers, dates, times, text, bytes or arrays of numbers.
     """
 
     def __init__(self, table: DataFrame) -> None:
         self.table = materialize(table)
-        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+        sizes = [f"octet_length(`{name}`)" for name, kind in table.dtypes if kind in ("string", "binary")]
+        sizes += [f"8L * array_size(`{name}`)" for name, kind in table.dtypes if kind.startswith("array")]
+        row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *(f"coalesce({size}, 0)" for size in sizes)])
         self.bytes = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

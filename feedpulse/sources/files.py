@@ -35,6 +35,17 @@ def put_marker(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def put_bytes(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a small new file and return its path in full."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    return system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
