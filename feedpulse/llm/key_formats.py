@@ -11,6 +11,9 @@ _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
 _DEEPEST_NESTING = 16
 
+# A sequence and its length, and then a version number or an algorithm identifier.
+_DER_KEY_HEAD = re.compile(rb"\x30(?:[\0-\x7f]|\x81.|\x82..)(?:\x02\x01[\0\x01]|\x30\x81?.\x06)", re.DOTALL)
+
 # The object identifiers of password-based encryption begin with the arcs of PKCS #5 or of PKCS #12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
@@ -35,6 +38,11 @@ def decode_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
 
 
+def starts_like_key(head: bytes) -> bool:
+    """A quick test of the first bytes, which saves decoding the rest of nearly every other blob."""
+    return head.startswith(_OPENSSH_MAGIC) or _DER_KEY_HEAD.match(head) is not None
+
+
 def private_key_length(data: bytes) -> int:
     """The length of the private key that ``data`` begins with, or 0. Certificates and public keys give 0."""
     try:

@@ -22,13 +22,15 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    numbered: bool = False,
 ) -> DataFrame:
     """Repeat or leave out documents so that each ``source`` gets its target share, and shuffle them all.
 
     A document appears a Poisson number of times, with its source's :func:`repetition_rates` as the mean. The
-    result has the columns of ``docs``, a ``copy_number`` from 0 and the ``shuffle_key`` that it is sorted by;
-    columns of these two names are replaced. Counts and order depend only on ``seed``, ``doc_id``, ``source`` and
-    ``text``, not on partitioning or retries. Any of them may be null, and repeated rows get equal counts.
+    result has the columns of ``docs``. If ``numbered``, it adds or replaces a ``copy_number`` that tells a
+    document's copies apart and the ``shuffle_key`` that it is sorted by. Counts and order depend only on ``seed``,
+    ``doc_id``, ``source`` and ``text``, not on partitioning or retries. Any of them may be null, repeated rows get
+    equal counts, and the mix is empty if no source present has a weight.
     """
     rates = Lookup(repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size))
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
@@ -47,9 +49,12 @@ def mix_sources(
         lots.select("*", F.posexplode(F.array_repeat("lot", poisson_quantile(uniform, F.col("rate")))))
         .selectExpr("row", "identity", "pos * lots + lot AS copy_number")
         .withColumn("shuffle_key", F.xxhash64("identity", "copy_number", F.lit("order")))
-        .withColumn("row", F.col("row").dropFields("copy_number", "shuffle_key"))
+        .orderBy("shuffle_key")
     )
-    return copies.select("row.*", "copy_number", "shuffle_key").orderBy("shuffle_key")
+    if not numbered:
+        return copies.select("row.*")
+    added = ["copy_number", "shuffle_key"]
+    return copies.withColumn("row", F.col("row").dropFields(*added)).select("row.*", *added)
 
 
 def repetition_rates(

@@ -7,18 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.jaccard import jaccard_join
 from feedpulse.llm.mixing import mix_sources
 from feedpulse.llm.pieces import PieceTokenizer
 from feedpulse.llm.quality_classifier import quality_scores
 from feedpulse.llm.quality_rules import quality_verdicts
+from feedpulse.llm.search import top_k_search
 from feedpulse.llm.secret_scan import BASE_KINDS, find_secrets
-from feedpulse.llm.tables import read_documents, read_labels, tokenizer_file
+from feedpulse.llm.shingles import Likeness
+from feedpulse.llm.tables import (
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    tokenizer_file,
+)
 from feedpulse.llm.token_files import TextEncoder, read_token_files, write_token_files
+from feedpulse.llm.toxicity import toxicity_scores
 from feedpulse.scratch import scratch_folder
 
-PIECE_MODEL = "piece_bpe_32k.model"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
 # A classifier's score counts as label 1 from here on.
 DECISION_SCORE = 0.7
 
@@ -30,6 +38,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *statistics, "base_failed", "kept", "broken_rules")
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a similarity of 0.85 or more on four-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir), Likeness(width=4, percent=85))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, end id included, with digests of them and of their decoding."""
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -47,6 +60,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(spark, data_dir, quality_scores, "quality", _in_fold(2, folds=4))
 
 
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that saw no label of the third that is ``held_out``."""
+    return _classified(spark, data_dir, toxicity_scores, "toxic", _in_fold(1, folds=3))
+
+
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, and report from them each document's place, length and checksum."""
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1, by_word=True)
@@ -58,7 +76,13 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the corpus, in which a source's share follows the square root of its size."""
-    return mix_sources(read_documents(spark, data_dir))
+    return mix_sources(read_documents(spark, data_dir), numbered=True)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other embeddings with the highest inner product."""
+    vectors = read_embeddings(spark, data_dir)
+    return top_k_search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.key_formats import decode_base64, is_basic_login, is_signed_token, private_key_length
+from feedpulse.llm.key_formats import (
+    decode_base64,
+    is_basic_login,
+    is_signed_token,
+    private_key_length,
+    starts_like_key,
+)
 from feedpulse.llm.workers import apply_sliced, valid_text
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -94,7 +100,7 @@ def _base64_keys(text: str) -> Iterator[Span]:
     end = 0
     for candidate in re.finditer(_KEY_START, text, re.ASCII):
         start = candidate.start()
-        if start >= end and (digits_end := _key_end(text, start)):
+        if start >= end and starts_like_key(decode_base64(candidate[0])) and (digits_end := _key_end(text, start)):
             armor = _ARMOR_BEFORE.search(text, max(end, start - _ARMOR_CHARS), start)
             end = _ARMOR_AFTER.match(text, digits_end).end()
             yield Span("private_key", armor.start() if armor else start, end)

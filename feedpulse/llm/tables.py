@@ -8,6 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The tokenizer files that the queries and the pipeline use.
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
