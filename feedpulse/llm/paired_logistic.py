@@ -11,10 +11,11 @@ import numpy as np
 
 # Each round visits every feature once and then those in use this many times.
 _ROUNDS, _SWEEPS_PER_ROUND = 8, 12
+_LONGEST_STEP = 0.5
 
 
 class Example(NamedTuple):
-    """So many ``texts`` with exactly these ``features`` have this ``label``."""
+    """So many ``texts`` with exactly these ``features``, each listed once per use, have this ``label``."""
 
     features: Sequence[int]
     label: int
@@ -48,31 +49,32 @@ def fit_weights(
     """The intercept and the non-negative weights, by coordinate descent with bounded Newton steps."""
     labels, texts = np.array([row.label for row in examples]), np.array([row.texts for row in examples], float)
     pair_costs = 2 * penalties.counterfactual * np.array([change.weight for change in changes])
-    holders = _rows_by_feature([row.features for row in examples], features)
+    uses = _rows_by_feature([row.features for row in examples], features)
+    holders = [np.unique_counts(rows) for rows in uses]
     losers = _rows_by_feature([change.lost for change in changes], features)
     gainers = _rows_by_feature([change.gained for change in changes], features)
     intercept, weights, logits, gaps = 0.0, np.zeros(features), np.zeros(len(examples)), np.zeros(len(changes))
 
-    def newton_step(rows: np.ndarray | slice, slope: float, curvature: float) -> float:
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray | int, slope: float, curvature: float) -> float:
         scores = logistic(logits[rows])
-        slope += texts[rows] @ (scores - labels[rows])
-        curvature += texts[rows] @ (scores * (1 - scores))
-        return min(1.0, max(-1.0, -slope / max(curvature, 1e-9)))
+        slope += texts[rows] @ (values * (scores - labels[rows]))
+        curvature += texts[rows] @ (values * values * scores * (1 - scores))
+        return min(_LONGEST_STEP, max(-_LONGEST_STEP, -slope / max(curvature, 1e-9)))
 
     def update(feature: int) -> None:
-        lost, gained = losers[feature], gainers[feature]
+        (rows, values), lost, gained = holders[feature], losers[feature], gainers[feature]
         slope, curvature = penalties.lasso + 2 * penalties.ridge * weights[feature], 2 * penalties.ridge
         if len(lost) or len(gained):
             slope += pair_costs[gained] @ gaps[gained] - pair_costs[lost] @ gaps[lost]
             curvature += pair_costs[gained].sum() + pair_costs[lost].sum()
-        if step := max(newton_step(holders[feature], slope, curvature), -weights[feature]):
+        if step := max(newton_step(rows, values, slope, curvature), -weights[feature]):
             weights[feature] += step
-            logits[holders[feature]] += step
+            logits[rows] += step * values
             gaps[gained] += step
             gaps[lost] -= step
 
     for sweep in range(_ROUNDS * _SWEEPS_PER_ROUND):
-        shift = newton_step(slice(None), 2 * penalties.ridge * intercept, 2 * penalties.ridge)
+        shift = newton_step(slice(None), 1, 2 * penalties.ridge * intercept, 2 * penalties.ridge)
         intercept += shift
         logits += shift
         for feature in np.flatnonzero(weights) if sweep % _SWEEPS_PER_ROUND else range(features):

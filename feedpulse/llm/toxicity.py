@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.arrays import as_lists, distinct, offsets_of, spans
+from feedpulse.llm.arrays import as_lists, offsets_of, spans
 from feedpulse.llm.identities import IdentitySwaps
 from feedpulse.llm.paired_logistic import Change, Example, Penalties, fit_weights, logistic
 from feedpulse.llm.tables import agreed_labels
@@ -25,8 +25,11 @@ from feedpulse.llm.words import Words
 from feedpulse.llm.workers import SLICE_BYTES, apply_sliced, ship_package, slice_bounds, valid_text
 from feedpulse.scratch import write_and_read
 
-# A word's first so many letters are features too, which covers inflections and compounds not seen in training.
-_STEM_LENGTHS = (4, 5, 6)
+# A longer word's first so many letters are features too, which covers inflections not seen in training.
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+
+# A feature counts up to this many times in one text: a second use is telling, a hundredth only shows length.
+_MOST_USES = 3
 
 _CHANGES = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32()), "variants": pa.int32()})
 
@@ -96,7 +99,7 @@ def _telling_features(sample: DataFrame, limit: int) -> list[str]:
     """The features at least twice as frequent in toxic texts as in others, the strongest evidence first."""
 
     def count(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-        owners, features, names = _present(texts)
+        owners, features, names = _present(texts, uses=1)
         toxic, clean = (np.bincount(features[labels[owners] == label], minlength=len(names)) for label in (1, 0))
         yield pa.record_batch({"name": names, "toxic": toxic, "clean": clean})
 
@@ -146,8 +149,10 @@ def _feature_lists(texts: pa.Array, known: pa.Array) -> pa.ListArray:
     return as_lists(features.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
-def _present(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each text's distinct features as pairs of numbers, and the features' names: ``known``, or all that occur."""
+def _present(
+    texts: pa.Array, known: pa.Array | None = None, uses: int = _MOST_USES
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Pairs of text and feature numbers, each up to ``uses`` times, and the names: ``known``, or all that occur."""
     words = Words.of(texts)
     entries, names = _features_of(words.vocabulary)
     known = pc.unique(names) if known is None else known
@@ -158,7 +163,8 @@ def _present(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray
     telling = counts[words.codes] > 0
     codes, offsets = words.codes[telling], offsets_of(counts)
     owners = np.repeat(words.owners[telling], counts[codes])
-    pairs = distinct(owners << 32 | numbers[spans(offsets[codes], offsets[codes + 1])])
+    pairs = np.sort(owners << 32 | numbers[spans(offsets[codes], offsets[codes + 1])])
+    pairs = np.concatenate([pairs[:uses], pairs[uses:][pairs[uses:] != pairs[:-uses]]])
     return pairs >> 32, pairs & 0xFFFFFFFF, known
 
 
@@ -169,7 +175,7 @@ def _features_of(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     lengths = pc.utf8_length(terms).to_numpy()
     entries, names = [parents[lengths > 0]], [terms.filter(lengths > 0)]
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(terms.filter(lengths >= length), 0, length)
-        entries.append(parents[lengths >= length])
+        stems = pc.utf8_slice_codeunits(terms.filter(lengths > length), 0, length)
+        entries.append(parents[lengths > length])
         names.append(pc.binary_join_element_wise(stems, "", "-"))
     return np.concatenate(entries), pa.concat_arrays(names)
