@@ -33,8 +33,9 @@ RULES = {
 }
 NO_LIMIT = 100
 
-# The rungs of the ladder: how many bad documents a cutoff must catch for each good one that it rejects.
-_PRICES = (1024, 256, 64, 16, 4, 1)
+# The rungs of the ladder, loosest first. On rung n a cutoff must catch 4**n bad documents for each good one that
+# it rejects, and a good one within 2**n - 1 percentage points of it counts as rejected.
+_CAUTIONS = (5, 4, 3, 2, 1, 0)
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, guarantee: Guarant
     trials = join_lookup(labelled.where(~proposes), _ladder(labelled.where(proposes)), ["stratum"])
 
     good, rejected = F.col("label") == 1, F.size(_broken_rules({rule: F.col(rule) for rule in RULES})) > 0
-    outcomes = trials.groupBy("stratum", "price", *(f"max_{rule}" for rule in RULES)).agg(
+    outcomes = trials.groupBy("stratum", "caution", *(f"max_{rule}" for rule in RULES)).agg(
         F.count_if(good).alias("good"),
         F.count_if(good & rejected).alias("good_rejected"),
         F.count_if(~good & ~rejected).alias("bad_kept"),
@@ -108,28 +109,30 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, guarantee: Guarant
     return (
         # Testing goes from the loosest rung to the strictest and ends at the first failure.
         outcomes.withColumn("p_value", p_value)
-        .withColumn("p_value", F.max("p_value").over(rungs.orderBy(F.desc("price"))))
+        .withColumn("p_value", F.max("p_value").over(rungs.orderBy(F.desc("caution"))))
         .where(F.col("p_value") <= level)
-        .withColumn("place", F.row_number().over(rungs.orderBy(F.expr("good_rejected + bad_kept"), F.desc("price"))))
+        .withColumn("place", F.row_number().over(rungs.orderBy(F.expr("good_rejected + bad_kept"), F.desc("caution"))))
         .where("place = 1")
-        .drop("place", "price")
+        .drop("place", "caution")
     )
 
 
 def _ladder(labelled: DataFrame) -> DataFrame:
-    """Per stratum and price, the cutoff of each rule that gains most. It lies midway between observed values."""
+    """Per stratum and rung, the cutoff of each rule that gains most. It lies midway between observed values."""
+    shares = labelled.unpivot(["stratum", "label"], list(RULES), "rule", "share")
+    with_margin = F.expr(f"least(share + label * (shiftleft(1, caution) - 1), {NO_LIMIT}) AS share")
     histogram = (
-        labelled.unpivot(["stratum", "label"], list(RULES), "rule", "share")
-        .groupBy("stratum", "rule", "share")
-        .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
+        for_each(shares.groupBy(*shares.columns).count(), "caution", _CAUTIONS)
+        .groupBy("stratum", "rule", "caution", with_margin)
+        .agg(F.sum(F.expr("count * if(label = 1, -pow(4, caution), 1)")).alias("worth"))
     )
-    in_order = Window.partitionBy("stratum", "rule", "price").orderBy("share")
-    gain = F.sum(F.expr("bad - price * good")).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    in_order = Window.partitionBy("stratum", "rule", "caution").orderBy("share")
+    gain = F.sum("worth").over(in_order.rowsBetween(1, Window.unboundedFollowing))
     midway = F.floor((F.col("share") + F.lead("share").over(in_order)) / 2)
-    options = for_each(histogram, "price", _PRICES).withColumn(
+    options = histogram.withColumn(
         "option", F.struct(F.coalesce(gain, F.lit(0)), F.coalesce(midway, F.lit(NO_LIMIT)).alias("cutoff"))
     )
-    return options.groupBy("stratum", "price").agg(
+    return options.groupBy("stratum", "caution").agg(
         *(F.max(F.when(F.col("rule") == rule, F.col("option")))["cutoff"].alias(f"max_{rule}") for rule in RULES)
     )
 
