@@ -66,13 +66,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Turns words into token ids through ``encode``, remembering the ids of a bounded number of short words."""
+    """Turns words into token ids through ``encode``, remembering the ids of about ``capacity`` short words."""
 
-    CAPACITY = 500_000
     LONGEST_KEPT = 48
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 500_000) -> None:
+        self._encode, self._capacity = encode, capacity
         self._known: dict[str, bytes] = {}
 
     def __call__(self, words: Words) -> pa.ListArray:
@@ -84,9 +83,9 @@ class WordEncoder:
         return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets])
 
     def _packed_ids(self, entries: list[str]) -> list[bytes]:
-        if len(self._known) > self.CAPACITY:
+        if len(self._known) > self._capacity:
             # Frequent words are met early, so the older half is the better one to keep.
-            self._known = dict(islice(self._known.items(), self.CAPACITY // 2))
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         packed = list(map(self._known.get, entries))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(missing, self._encode([entries[place] for place in missing]), strict=True):
