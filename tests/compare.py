@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.concurrency import run_together
 
-TABLES = ("feed_actions", "message_actions", "feed_export", "message_export", "cube_history", "experiments")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = f"{path}/**/*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
         return connection.sql(sql).to_arrow_table()
 
 
