@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import UNKNOWN
-from feedpulse.functions.periods import date_literal, period_start, since
+from feedpulse.functions.periods import date_literal, period_start
 from feedpulse.operators.activity import from_feed, from_messages
 from feedpulse.operators.joins import for_each
 from feedpulse.scratch import materialize
@@ -49,11 +49,10 @@ def merge_first_seen(known: DataFrame, batch: DataFrame) -> DataFrame:
     return known.unionByName(batch).groupBy("user_id").agg(*earliest, F.max("last_date").alias("last_date"))
 
 
-def with_history_from(seen: DataFrame, events: DataFrame, first_day: date) -> DataFrame:
-    """The ``events`` from ``first_day`` on, preceded by just each user's first in each log, taken from ``seen``."""
+def first_events(seen: DataFrame) -> DataFrame:
+    """A :func:`first_seen` table as events: just each user's first in each log."""
     firsts = [F.col("first_feed_date").alias(FEED.name), F.col("first_message_date").alias(MESSAGES.name)]
-    history = seen.unpivot("user_id", firsts, "log_name", "event_date").where(~since(first_day))
-    return events.where(since(first_day)).unionByName(history, allowMissingColumns=True)
+    return seen.unpivot("user_id", firsts, "log_name", "event_date").where("event_date IS NOT NULL")
 
 
 def cohort_members(seen: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import decimal_text, number_text
-from feedpulse.functions.measures import percent
+from feedpulse.functions.measures import action_counts, ctr, percent
 from feedpulse.functions.periods import DAY, DateRange, date_literal, day_label
 from feedpulse.operators.activity import app_kpis, feed_activity, feed_kpis, user_activity
 from feedpulse.operators.cohorts import daily_newcomers, next_day_retention
 from feedpulse.operators.series import day_over_day, on_every_day, to_series
+from feedpulse.operators.sketches import approximate_users
 from feedpulse.scratch import materialize
 
 FEED_METRICS = ("dau", "views", "likes", "ctr_pct")
@@ -23,9 +24,14 @@ APP_SECTIONS = {
 APP_CAPTIONS = {metric: caption for section in APP_SECTIONS.values() for metric, caption in section.items()}
 
 
-def feed_days(feed: DataFrame, dates: DateRange) -> DataFrame:
+def feed_days(feed: DataFrame, dates: DateRange, approximate: bool = False) -> DataFrame:
     """The feed KPIs of each date with rows, with CTR also as a percentage to two decimals."""
-    kpis = feed_kpis(feed_activity(feed.where(dates.covers()), "event_date"))
+    rows = feed.where(dates.covers())
+    if approximate:
+        counts = rows.groupBy("event_date").agg(approximate_users().alias("dau"), *action_counts())
+        kpis = counts.withColumn("ctr", ctr())
+    else:
+        kpis = feed_kpis(feed_activity(rows, "event_date"))
     return kpis.withColumn("ctr_pct", percent("likes", "views", digits=2))
 
 

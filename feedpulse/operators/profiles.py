@@ -50,10 +50,10 @@ def shown_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_shown_profiles(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two :func:`shown_profiles` tables."""
+def merge_shown_profiles(parts: DataFrame) -> DataFrame:
+    """Combine the rows of several :func:`shown_profiles` tables. Neither order nor repetition matters."""
     last_times = (F.max(name).alias(name) for name in _LAST_SEEN)
-    return known.unionByName(batch).groupBy("user_id", *PROFILE).agg(*last_times)
+    return parts.groupBy("user_id", *PROFILE).agg(*last_times)
 
 
 def resolve_profiles(shown: DataFrame, *extras: Column) -> DataFrame:

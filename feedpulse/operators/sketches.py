@@ -22,6 +22,12 @@ def estimated_users() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
 
 
+def approximate_users(counted: Column | None = None) -> Column:
+    """An aggregate: an estimate of the distinct users of a group's rows, or of those that are ``counted``."""
+    user = F.col("user_id") if counted is None else F.when(counted, F.col("user_id"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(user, PRECISION))
+
+
 def active_user_estimates(events: DataFrame, precision: int = PRECISION) -> DataFrame:
     """Rows and estimated users per log, for each ``slot`` and ``day``. A day merges its slots' sketches."""
     both_grains = """inline(array(

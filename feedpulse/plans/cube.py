@@ -6,11 +6,12 @@ Given neither, a job makes a new one in the shared scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.functions.periods import DAY, DateRange, on_dates, since
+from feedpulse.functions.periods import DateRange, on_dates
 from feedpulse.operators import cube
 from feedpulse.operators.profiles import (
     SHOWN_PROFILES,
@@ -22,7 +23,9 @@ from feedpulse.operators.profiles import (
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources import files, schemas
-from feedpulse.sources.logs import UNSETTLED_DAYS, combine_logs, read_cube_history, read_feed, read_messages, table_path
+from feedpulse.sources.database import Database
+from feedpulse.sources.ledger import Ledger, LogState
+from feedpulse.sources.logs import combine_logs, read_cube_history, read_events, read_feed, read_messages, table_path
 from feedpulse.sources.tables import SnapshotTable, SummaryTable, dates_in
 
 # The nightly load of a date runs at 22:00 on the following day.
@@ -43,23 +46,30 @@ def daily_cube_load(
     table: str | None = None,
     append: bool = False,
     profile_store: str | None = None,
+    database_url: str | None = None,
+    database_table: str = "activity_cube",
+    database_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store the cube rows of the day before ``run_date``, and return that day's stored rows.
 
     The day replaces what an earlier attempt left, unless ``append`` asks for plain appending. Profiles
     come from the whole history; with a ``profile_store`` folder to keep them in, later runs read only
-    the last few days.
+    the dates that have received rows since, however old those are. With a JDBC ``database_url``, the day
+    is also added to ``database_table`` there, unless that has it already.
     """
     day = DateRange.before(run_date)
     stored = cube_table(spark, target, table)
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
-    profiles = _kept_profiles(combine_logs(feed, messages), profile_store, run_date) if profile_store else None
+    profiles = _kept_profiles(spark, data_dir, profile_store) if profile_store else None
     rows = cube.activity_cube(cube.user_days(feed, messages, day.covers(), profiles))
     if append:
         stored.append(rows)
     else:
         stored.replace(rows)
-    return stored.read(day.days())
+    loaded = stored.read(day.days())
+    if database_url:
+        Database(spark, database_url, database_options or {}).add_missing_dates(loaded, database_table, day)
+    return loaded
 
 
 def cube_backfill(
@@ -120,10 +130,11 @@ def cube_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.reconcile(read_cube_history(spark, data_dir), read_feed(spark, data_dir))
 
 
-def _kept_profiles(events: DataFrame, folder: str, run_date: date) -> DataFrame:
-    """Bring the profiles in ``folder`` up to date from the dates that may have changed since its last run."""
-    store = SnapshotTable(events.sparkSession, folder, SHOWN_PROFILES)
-    if last_run := store.last_batch():
-        events = events.where(since(date.fromisoformat(last_run) - UNSETTLED_DAYS * DAY))
-    store.commit(merge_shown_profiles(store.read(), shown_profiles(events)), run_date.isoformat())
+def _kept_profiles(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Bring the profiles in ``folder`` up to date from the dates that have changed since its last run."""
+    store, ledger = SnapshotTable(spark, folder, SHOWN_PROFILES), Ledger(spark, folder)
+    state = LogState.of(spark, data_dir)
+    unseen = shown_profiles(read_events(spark, data_dir).where(ledger.unseen(state)))
+    store.commit(merge_shown_profiles(store.read().unionByName(unseen)), state.name)
+    ledger.record(state)
     return resolve_profiles(store.read())

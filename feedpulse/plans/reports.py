@@ -13,28 +13,32 @@ from pyspark.sql import functions as F
 
 from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import percent
-from feedpulse.functions.periods import DAY, DateRange, day_label
+from feedpulse.functions.periods import DAY, DateRange, day_label, since
 from feedpulse.operators import digests, posts
 from feedpulse.operators.activity import app_kpis, feed_activity, feed_kpis, user_activity
-from feedpulse.operators.cohorts import with_history_from
+from feedpulse.operators.cohorts import first_events
 from feedpulse.operators.series import day_over_day, on_every_day, to_series
 from feedpulse.plans.defaults import RUN_DATE
 from feedpulse.plans.users import first_seen_table
 from feedpulse.scratch import materialize, scratch_folder
-from feedpulse.sources.logs import UNSETTLED_DAYS, read_events, read_feed
+from feedpulse.sources.ledger import Ledger, LogState
+from feedpulse.sources.logs import read_events, read_feed
 from feedpulse.sources.outputs import write_csv, write_csv_per_date, write_message
 
 FEED_REPORT_DAYS = 8
 APP_REPORT_DAYS = 7
 
 
-def feed_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None) -> DataFrame:
+def feed_report(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None, approximate: bool = False
+) -> DataFrame:
     """Report yesterday's feed audience, views, likes and CTR, with the last eight days behind them.
 
     Writes ``feed_digest`` and ``feed_series``. In the returned days, only yesterday has a ``digest``.
+    With ``approximate``, the audience is estimated to about 1% and no user is shuffled.
     """
     folder = _run_folder(spark, output, run_date)
-    days = digests.feed_days(read_feed(spark, data_dir), DateRange.before(run_date, FEED_REPORT_DAYS))
+    days = digests.feed_days(read_feed(spark, data_dir), DateRange.before(run_date, FEED_REPORT_DAYS), approximate)
     digest = F.when(DateRange.before(run_date).covers(), digests.feed_message()).alias("digest")
     report = materialize(
         days.select("event_date", day_label().alias("label"), "dau", "views", "likes", "ctr", "ctr_pct", digest)
@@ -63,9 +67,10 @@ def app_report(
     """
     folder = _run_folder(spark, output, run_date)
     yesterday, week = DateRange.before(run_date).covers(), DateRange.before(run_date, APP_REPORT_DAYS)
-    events = read_events(spark, data_dir)
     if first_seen:
-        events = _without_old_events(events, first_seen, week.first - DAY)
+        events = _recent_events(spark, data_dir, first_seen, week.first - DAY)
+    else:
+        events = read_events(spark, data_dir)
     top_posts = posts.most_viewed(posts.post_days(read_feed(spark, data_dir).where(yesterday)))
     days, _ = run_together(
         spark,
@@ -119,13 +124,11 @@ def daily_top_posts(
     return ranking
 
 
-def _without_old_events(events: DataFrame, first_seen: str, needed_from: date) -> DataFrame:
+def _recent_events(spark: SparkSession, data_dir: str, first_seen: str, needed_from: date) -> DataFrame:
     """Let the first-seen table stand in for the dates that it has caught up with and the report does not need."""
-    table = first_seen_table(events.sparkSession, first_seen)
-    if not (resumes_at := table.last_batch()):
-        return events
-    unsettled_from = date.fromisoformat(resumes_at) - UNSETTLED_DAYS * DAY
-    return with_history_from(table.read(), events, min(needed_from, unsettled_from))
+    unseen = Ledger(spark, first_seen).unseen(LogState.of(spark, data_dir))
+    history = first_events(first_seen_table(spark, first_seen).read()).where(~since(needed_from))
+    return read_events(spark, data_dir).where(since(needed_from) | unseen).unionByName(history, True)
 
 
 def _run_folder(spark: SparkSession, output: str | None, run_date: date) -> str:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.periods import DAY, period_start, since
+from feedpulse.functions.periods import date_literal, period_start
 from feedpulse.operators import cohorts, cube
 from feedpulse.operators.contacts import contact_circles
 from feedpulse.operators.profiles import profiled_activity, user_directory
 from feedpulse.operators.sessions import SESSION_GAP, sessionize
 from feedpulse.scratch import scratch_folder
+from feedpulse.sources.ledger import Ledger, LogState
 from feedpulse.sources.logs import read_events, read_feed, read_messages
 from feedpulse.sources.tables import DatedTable, SnapshotTable
 
@@ -48,29 +48,25 @@ def first_seen_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, folder, cohorts.FIRST_SEEN)
 
 
-def first_seen_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_late_days: int | None = None
-) -> DataFrame:
+def first_seen_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each user's first and last active dates in ``target``, applying the logs a week of arrivals at a time.
 
-    Each commit records the week at which a later run resumes: the next one, or the same one again
-    if it is the newest and may still grow. Applying rows twice is harmless. If no row can be more
-    than ``max_late_days`` late, a resumed run does not even scan the older dates.
+    A later run reads only the dates that have received rows since, however old those are. After a stop, it
+    also skips the weeks already applied, unless the logs have changed. Applying rows twice is harmless.
     """
-    stored = first_seen_table(spark, target or scratch_folder(spark, "first-seen"))
-    events, loaded = read_events(spark, data_dir), F.to_date("loaded_at")
-    if last_batch := stored.last_batch():
-        resume_at = date.fromisoformat(last_batch)
-        events = events.where(since(resume_at, loaded))
-        if max_late_days is not None:
-            events = events.where(since(resume_at - max_late_days * DAY))
+    target = target or scratch_folder(spark, "first-seen")
+    stored, ledger, state = first_seen_table(spark, target), Ledger(spark, target), LogState.of(spark, data_dir)
+    events = read_events(spark, data_dir).where(ledger.unseen(state))
+    week = period_start("week", F.to_date("loaded_at"))
+    applied_to, _, applied_week = (stored.last_batch() or "").partition("-")
+    if applied_to == state.name:
+        events = events.where(week > date_literal(date.fromisoformat(applied_week)))
     # One pass over the logs prepares all the batches, each in a folder of its own.
     batches = DatedTable(spark, scratch_folder(spark, "weeks"), cohorts.FIRST_SEEN)
-    weeks = cohorts.first_seen(events, period_start("week", loaded).alias("monday"))
-    batches.replace(weeks.withColumnRenamed("monday", "event_date"))
-    mondays = sorted(batches.dates())
-    for monday, following in pairwise(mondays + mondays[-1:]):
-        stored.commit(cohorts.merge_first_seen(stored.read(), batches.read([monday])), following.isoformat())
+    batches.replace(cohorts.first_seen(events, week.alias("monday")).withColumnRenamed("monday", "event_date"))
+    for monday in sorted(batches.dates()):
+        stored.commit(cohorts.merge_first_seen(stored.read(), batches.read([monday])), f"{state.name}-{monday}")
+    ledger.record(state)
     return stored.read()
 
 

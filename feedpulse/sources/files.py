@@ -24,6 +24,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The column names in a Parquet file's footer. Unlike Spark's schema inference, this starts no job."""
+    system, path = _resolve(spark, location)
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(system.getConf(), path)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)

@@ -2,7 +2,7 @@
 
 A table ``name`` is the Parquet file or folder ``name.parquet``. A large log should be partitioned by
 ``event_date``, as the ingest jobs leave it, so that a job reads only its dates. Otherwise that column is
-derived from ``ts``.
+derived from ``ts``. Files may use the source system's column names, also side by side with the declared ones.
 """
 
 from __future__ import annotations
@@ -37,20 +37,11 @@ class Log:
         """The event's own fields, and the time at which the store received it."""
         return {**self.event_schema, "loaded_at": "timestamp_ntz"}
 
-    @property
-    def file_schema(self) -> Schema:
-        """What is asked of a file: the schema, and the receiver under its other spelling too."""
-        misspelled = {schemas.MISSPELLED_RECEIVER: "bigint"} if "receiver_id" in self.event_schema else {}
-        return {**self.schema, **misspelled}
-
 
 FEED = Log("feed", "feed_actions", schemas.FEED_EVENT)
 MESSAGES = Log("messages", "message_actions", schemas.MESSAGE_EVENT)
 LOGS = (FEED, MESSAGES)
 
-# Events can be some three days late, so jobs that work incrementally read this many past days again.
-UNSETTLED_DAYS = 4
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -67,7 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: Schema) ->
 
 def read_log(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     """A log's declared columns and ``event_date``."""
-    return _conform(read_table(spark, data_dir, log.table, log.file_schema), log)
+    return _conform(read_table(spark, data_dir, log.table, _file_schema(spark, data_dir, log)), log)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +87,14 @@ def read_cube_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_log(spark: SparkSession, data_dir: str, log: Log, files_per_batch: int | None = None) -> DataFrame:
     """A log as a stream of its files, oldest first, with the columns of :func:`read_log`."""
     # Folder names are ignored. Otherwise the columns would change when an empty log got its first date.
-    reader = spark.readStream.schema(schemas.ddl(log.file_schema)).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, log.table)
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, so a lone file is named by a pattern matching only it.
         path = table_path(data_dir, f"{{{log.table}}}")
-    return _conform(reader.parquet(path), log)
+    return _conform(reader.schema(schemas.ddl(_file_schema(spark, data_dir, log))).parquet(path), log)
 
 
 def stream_events(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -124,7 +115,24 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events if "event_date" in events.columns else events.withColumn("event_date", F.to_date("ts"))
 
 
+def _file_schema(spark: SparkSession, data_dir: str, log: Log) -> Schema:
+    """What is asked of a log's files: its schema, and each column under any other name that they may use."""
+    others = {other: log.schema[name] for other, name in schemas.SPELLINGS.items() if name in log.schema}
+    path = table_path(data_dir, log.table)
+    if files.is_file(spark, path):
+        # A filter reaches the scan only if its column has a single name, which is cheap to learn of a lone file.
+        present = {name.lower() for name in files.parquet_columns(spark, path)}
+        if present.isdisjoint({"ts", "time"}):
+            raise ValueError(f"{path} has no event time: it needs a column ts or time")
+        others = {other: kind for other, kind in others.items() if other in present}
+    return {**log.schema, **others}
+
+
 def _conform(events: DataFrame, log: Log) -> DataFrame:
+    columns = {name: name for name in log.schema}
     if schemas.MISSPELLED_RECEIVER in events.columns:
-        events = events.withColumn("receiver_id", F.coalesce("receiver_id", schemas.MISSPELLED_RECEIVER))
-    return with_event_date(events).select(*log.schema, "event_date")
+        columns["receiver_id"] = f"coalesce(receiver_id, {schemas.MISSPELLED_RECEIVER})"
+    if "time" in events.columns:
+        columns["ts"] = f"coalesce(ts, `time`, raise_error('a row of {log.table} has no event time in ts or time'))"
+    columns["event_date"] = "event_date" if "event_date" in events.columns else f"to_date({columns['ts']})"
+    return events.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()))

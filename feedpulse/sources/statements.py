@@ -8,44 +8,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.scratch import scratch_folder
-from feedpulse.sources.logs import LOGS, log_table
-from feedpulse.sources.tables import sql_string
+from feedpulse.sources.logs import LOGS, read_log
 
 DATABASE_PLACEHOLDER = "{db}"
 
+_BEFORE_A_LOG = re.compile(
+    rf"{re.escape(DATABASE_PLACEHOLDER)}\s*\.\s*(?=`?(?:{'|'.join(log.table for log in LOGS)})\b)", re.IGNORECASE
+)
+
 # Keeps another thread from pointing the views at other logs before a statement has been resolved.
 _PUBLISHING = threading.Lock()
 
 
-def publish_logs(spark: SparkSession, data_dir: str, database: str) -> None:
-    """Make both logs, each with an ``event_date``, available as views in ``database``.
-
-    The database is created if it is absent. A table with a log's name is never replaced: Spark raises instead.
-    """
-    location = sql_string(scratch_folder(spark, "database"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
-    for log in LOGS:
-        table = log_table(spark, data_dir, log)
-        columns = "*" if table.dates() else "*, to_date(ts) AS event_date"
-        path = table.path.replace("`", "``")
-        view = f"{_identifier(database)}.{log.table}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
-
-
 def query_logs(
     spark: SparkSession, data_dir: str, statement: str, database: str, parameters: Mapping[str, object]
 ) -> DataFrame:
-    """Publish the logs and run a statement in which ``{db}`` stands for ``database`` and ``:name`` for a parameter.
+    """Run a statement over ``{db}.feed_actions`` and ``{db}.message_actions``, with ``:name`` for a parameter.
 
-    Spark binds the parameters as values, so they cannot change what the statement does.
+    The logs have their declared columns and ``event_date``. They become views of this session alone, replacing
+    any of their names. Before any other table, ``{db}`` stands for ``database``. Spark binds the parameters as
+    values, so they cannot change what the statement does.
     """
-    with _PUBLISHING:
-        publish_logs(spark, data_dir, database)
-        return spark.sql(statement.replace(DATABASE_PLACEHOLDER, _identifier(database)), dict(parameters))
-
-
-def _identifier(database: str) -> str:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name")
-    return f"`{database}`"
+    resolved = _BEFORE_A_LOG.sub("", statement).replace(DATABASE_PLACEHOLDER, f"`{database}`")
+    with _PUBLISHING:
+        for log in LOGS:
+            read_log(spark, data_dir, log).createOrReplaceTempView(log.table)
+        return spark.sql(resolved, dict(parameters))

@@ -63,6 +63,10 @@ class DatedTable:
     def dates(self) -> set[date]:
         return self._dates_matching(f"{_DATE_PREFIX}*")
 
+    def files_of(self, day: date) -> list[str]:
+        """The names in a date's folder. Every write gives its files new ones."""
+        return files.matching(self.spark, self._folder(day), "*")
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows. With ``dates``, no other folder is even listed."""
         return self._scan(dates).select(*self.schema)
@@ -129,9 +133,6 @@ class BatchedTable(DatedTable):
         """The dates in which a batch has rows."""
         return self._dates_matching(f"{_DATE_PREFIX}*/batch={batch}")
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._scan(self.dates_of(batch)).where(F.col("batch") == batch).select(*self.schema)
-
 
 class EventTable(BatchedTable):
     """A batched table of raw events. They come roughly in order of time, so they are written without a shuffle."""

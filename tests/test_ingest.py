@@ -4,16 +4,18 @@ from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.functions.periods import DateRange
 from feedpulse.plans import ingest, inspection
+from feedpulse.plans.cube import daily_cube_load
 from feedpulse.plans.ingest_sql import parsed_export
 from feedpulse.sources import exports, schemas
 from feedpulse.sources.database import Database
-from feedpulse.sources.logs import FEED, LOGS, MESSAGES, read_feed, read_log, read_messages, read_table
+from feedpulse.sources.logs import FEED, LOGS, MESSAGES, log_table, read_feed, read_log, read_messages, read_table
 from feedpulse.sources.tables import BatchedTable
-from tests.builders import awkward_tables, export_line, feed_row, message_row, write_tables
+from tests.builders import arrow_table, awkward_tables, export_line, feed_row, message_row, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stopping
 
@@ -122,15 +124,15 @@ def test_extract_copies_every_row_and_resumes(spark, source_database, tmp_path):
     url, data_dir = source_database
     with stopping(BatchedTable, "write_batch", on_call=2):
         ingest.extract_logs(spark, url, str(tmp_path), days_per_range=20, connections=7)
-    settled = set(tmp_path.glob("*/event_date=2022-05-*/*/*.parquet"))
+    settled = set(tmp_path.rglob("part-*.parquet"))
+    stored = {log.name: log_table(spark, str(tmp_path), log).dates() for log in LOGS}
     summary = ingest.extract_logs(spark, url, str(tmp_path), days_per_range=20, connections=7)
-    assert set(tmp_path.glob("feed*/event_date=2022-05-*/*/*.parquet")) == settled != set()
+    assert set() < settled < set(tmp_path.rglob("part-*.parquet"))
     for log in LOGS:
         expected = rows_of(read_log(spark, data_dir, log))
         assert rows_of(read_log(spark, str(tmp_path), log)) == expected
         fetched = {row.event_date: row.row_count for row in summary.collect() if row.log_name == log.name}
-        assert fetched == Counter(day for *_, day in expected if day >= min(fetched))
-        assert min(fetched).month == (6 if log is FEED else 5)
+        assert fetched == Counter(day for *_, day in expected if day not in stored[log.name])
 
 
 def test_the_database_applies_the_bounds_of_each_slice(spark, source_database, capsys):
@@ -151,6 +153,46 @@ def test_parameters_cannot_alter_a_statement(spark, awkward_dir):
 def test_publishing_never_replaces_a_real_table(spark, awkward_dir):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable("occupied.feed_actions")
-    with pytest.raises(Exception, match="feed_actions"):
-        inspection.log_sql_query(spark, awkward_dir, database="occupied")
+    spark.range(1, 2).write.saveAsTable("occupied.watched")
+    statement = "SELECT DISTINCT user_id FROM {db}.feed_actions JOIN {db}.watched ON user_id = id"
+    assert rows_of(inspection.log_sql_query(spark, awkward_dir, statement, "occupied")) == [(1,)]
     assert spark.table("occupied.feed_actions").count() == 3
+    assert not spark.newSession().catalog.tableExists("message_actions")
+
+
+def test_logs_with_the_source_systems_column_names_give_the_same_answers(spark, awkward_dir, tmp_path):
+    feed, messages = (pq.read_table(f"{awkward_dir}/{log.table}.parquet") for log in LOGS)
+    pq.write_table(feed.rename_columns({"ts": "time"}), tmp_path / "feed_actions.parquet")
+    (mixed := tmp_path / "message_actions.parquet").mkdir()
+    pq.write_table(messages[:-200], mixed / "declared.parquet")
+    respelled = messages[-200:].rename_columns({"ts": "time", "receiver_id": "reciever_id"})
+    pq.write_table(respelled, mixed / "other.parquet")
+    for log in LOGS:
+        found = inspection.log_sql_query(spark, str(tmp_path), f"SELECT {log.table}.* FROM {{db}}.{log.table}")
+        assert rows_of(found) == rows_of(read_log(spark, awkward_dir, log))
+
+    pq.write_table(messages.drop_columns("ts"), mixed / "timeless.parquet")
+    with pytest.raises(Exception, match="has no event time"):
+        read_messages(spark, str(tmp_path)).collect()
+
+
+def test_extract_finds_a_row_a_month_late_and_fetches_only_its_date(spark, tmp_path):
+    def insert(log, *rows):
+        table = spark.createDataFrame(arrow_table(log.table, rows), schemas.ddl(log.schema))
+        table.coalesce(1).write.jdbc(url, log.table, "append")
+
+    url = "jdbc:derby:memory:late_rows;create=true"
+    insert(FEED, feed_row("2022-05-27", 1), feed_row("2022-06-26", 1))
+    insert(MESSAGES, message_row("2022-06-26", 1, 2))
+    ingest.extract_logs(spark, url, str(tmp_path), connections=1)
+    insert(FEED, feed_row("2022-05-27", 2, loaded_at=datetime(2022, 6, 27)))
+    fetched = ingest.extract_logs(spark, url, str(tmp_path), connections=1)
+    assert rows_of(fetched.selectExpr("log_name", "string(event_date)", "row_count")) == [("feed", "2022-05-27", 2)]
+    assert read_feed(spark, str(tmp_path)).count() == 3
+
+
+def test_a_retried_load_adds_its_day_to_a_database_once(spark, awkward_dir):
+    url = "jdbc:derby:memory:cube;create=true"
+    for _ in range(2):
+        loaded = daily_cube_load(spark, awkward_dir, database_url=url)
+    assert rows_of(spark.read.jdbc(url, "activity_cube")) == rows_of(loaded) != []
