@@ -79,16 +79,6 @@ def utc_now() -> Column:
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
 
 
-def as_instant(column: str) -> Column:
-    """An event time as a zoned timestamp, which is the only kind that watermarks accept."""
-    return F.expr(f"timestamp_seconds(CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)))")
-
-
-def as_wall_time(column: str) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL '0.000001' SECOND")
-
-
 def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
@@ -109,7 +99,7 @@ def slot_start(column: str | Column = "ts", length: timedelta = SLOT) -> Column:
 
 
 def interval_text(length: timedelta) -> str:
-    """A duration in the form that Spark's windows, watermarks and triggers take."""
+    """A duration in the form that Spark's windows and triggers take."""
     return f"{int(length.total_seconds())} seconds"
 
 

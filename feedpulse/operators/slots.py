@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import segment_label
-from feedpulse.functions.measures import rounded_ratio, totals
+from feedpulse.functions.measures import action_counts, rounded_ratio, totals
 from feedpulse.functions.periods import DAY, SLOT, slot_of, slot_start, time_literal
 from feedpulse.operators.activity import add_up, feed_activity, from_feed, from_messages, user_activity
 from feedpulse.operators.joins import complete
+from feedpulse.operators.sketches import approximate_users
 from feedpulse.scratch import materialize
 
 COUNTS = ("users_feed", "views", "likes", "users_messages", "messages")
@@ -42,9 +43,16 @@ def slot_counts(user_slots: DataFrame) -> DataFrame:
     )
 
 
-def occupied_slots(events: DataFrame) -> DataFrame:
-    """The counts of every slot with a row in either log."""
-    return slot_counts(user_activity(events, period()))
+def occupied_slots(events: DataFrame, approximate: bool = False) -> DataFrame:
+    """The counts of every slot with a row in either log. With ``approximate`` audiences, no user is shuffled."""
+    if not approximate:
+        return slot_counts(user_activity(events, period()))
+    return events.groupBy(period()).agg(
+        approximate_users(from_feed()).alias("users_feed"),
+        *action_counts(),
+        approximate_users(from_messages()).alias("users_messages"),
+        F.count_if(from_messages()).alias("messages"),
+    )
 
 
 def in_both_logs(counts: DataFrame) -> DataFrame:
@@ -57,9 +65,9 @@ def with_slot_ctr(counts: DataFrame) -> DataFrame:
     return counts.withColumn("ctr", rounded_ratio(F.col("likes"), F.col("views"), 3)).select(*keys, *METRICS)
 
 
-def monitored_slots(events: DataFrame) -> DataFrame:
+def monitored_slots(events: DataFrame, approximate: bool = False) -> DataFrame:
     """The six metrics of every slot with rows in both logs."""
-    return with_slot_ctr(in_both_logs(occupied_slots(events)))
+    return with_slot_ctr(in_both_logs(occupied_slots(events, approximate)))
 
 
 def gap_filled_slots(events: DataFrame) -> DataFrame:
@@ -86,25 +94,27 @@ def user_arrivals(events: DataFrame) -> DataFrame:
     return user_activity(events.withColumn("arrival", arrival), "event_date", period(), "arrival")
 
 
-def as_seen_at_closes(
-    arrivals: DataFrame, start: datetime | None, end: datetime, lookback: timedelta = DAY
-) -> DataFrame:
-    """For each ``judged`` slot from ``start`` up to ``end``, the counts of its lookback as they stood at its close.
-
-    The :func:`user_arrivals` are first reduced to the steps by which each slot's counts grew. Only
-    those are repeated for the closes that saw them, at most once per slot of the lookback.
-    """
+def growth_steps(arrivals: DataFrame) -> DataFrame:
+    """Reduce :func:`user_arrivals` to the steps by which each slot's counts grew, one per ``arrival``."""
     seen = arrivals.withColumn("arrival", F.greatest("arrival", "period"))
     new_users = (
         seen.groupBy("period", "user_id")
         .agg(*(F.min(F.when(F.col(rows) > 0, F.col("arrival"))).alias(rows) for rows in ("feed_rows", "messages")))
         .selectExpr("period", "stack(2, feed_rows, 1L, 0L, messages, 0L, 1L) AS (arrival, users_feed, users_messages)")
+        .where("arrival IS NOT NULL")
     )
     new_rows = seen.select("period", "arrival", "views", "likes", "messages")
+    return add_up(new_users.unionByName(new_rows, allowMissingColumns=True).fillna(0), "period", "arrival")
+
+
+def as_seen_at_closes(steps: DataFrame, start: datetime | None, end: datetime, lookback: timedelta = DAY) -> DataFrame:
+    """For each ``judged`` slot from ``start`` up to ``end``, the counts of its lookback as they stood at its close.
+
+    Each of the :func:`growth_steps` is repeated for the closes that saw it, at most once per slot of the lookback.
+    """
     expiry = F.least(F.col("period") + F.lit(lookback), time_literal(end))
-    steps = add_up(new_users.unionByName(new_rows, allowMissingColumns=True).fillna(0), "period", "arrival")
     growth = Window.partitionBy("period").orderBy("arrival")
-    versions = steps.where("arrival IS NOT NULL").select(
+    versions = steps.select(
         "period",
         *(F.sum(name).over(growth).alias(name) for name in COUNTS),
         (F.greatest("arrival", time_literal(start)) if start else F.col("arrival")).alias("since"),

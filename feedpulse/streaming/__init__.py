@@ -4,10 +4,10 @@ Each job keeps its checkpoint, working tables and result under ``folder``; start
 same folder resumes it. It stops once it has consumed what is there, unless ``every`` gives it an
 interval at which to keep going. ``files_per_batch`` bounds the size of a batch.
 
-Most of these jobs must accept rows however late they are, which in Spark's state store would mean
-state that never expires. They keep each batch's partial counts in a table organised by date instead,
-and recount only the dates that a batch touches. The cube and the cohorts also rewrite a table with a
-row per user, so give them an interval of minutes, not seconds.
+These jobs accept rows however late they are, which in Spark's state store would mean state that never
+expires. They keep partial aggregates in :mod:`~feedpulse.streaming.tally` tables instead. A batch looks up
+only its own users or posts there, and changes the totals by the difference that it makes to those. Stored rows
+are scanned but not shuffled for that, as long as a batch's keys fit ``spark.feedpulse.broadcastBytes``.
 
 A module ``x_sql`` beside a module ``x`` states the final results in DuckDB SQL, for the tests.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import DAY, SLOT, time_literal
 from feedpulse.operators import slots
+from feedpulse.operators.activity import add_up
 from feedpulse.operators.bands import DETECTORS, alert_records, judge
 from feedpulse.operators.ordering import top_per_group
 from feedpulse.operators.series import to_series
@@ -18,7 +19,8 @@ from feedpulse.sources.logs import stream_events
 from feedpulse.sources.outputs import write_table
 from feedpulse.sources.schemas import ddl
 from feedpulse.sources.tables import SnapshotTable
-from feedpulse.streaming.batches import Tally, for_each_batch
+from feedpulse.streaming.batches import for_each_batch, no_rows
+from feedpulse.streaming.tally import Tally, difference
 
 ALERTS = {
     "metric": "string",
@@ -30,6 +32,8 @@ ALERTS = {
 # One row: the slot in which each log's newest row arrived, the latest slot with events, and the next to judge.
 PROGRESS = dict.fromkeys(["feed_arrival", "message_arrival", "last_slot", "next_slot"], "timestamp_ntz")
 
+_STEP = ["event_date", "period", "arrival"]
+
 
 def stream_anomaly_alerts(
     spark: SparkSession,
@@ -37,18 +41,20 @@ def stream_anomaly_alerts(
     folder: str | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
-    input_ends: bool = True,
+    input_ends: bool | None = None,
 ) -> DataFrame:
     """Record alerts, with their messages, in ``<folder>/alerts`` and return them.
 
     Each log must arrive in the order of ``loaded_at``. A slot is judged as soon as both logs have
     moved past its end; late rows change later baselines but never a verdict. If ``input_ends``, the
-    slots still waiting once the input is consumed are judged too; turn it off when more will come.
+    slots still waiting once the input is consumed are judged too, and judged afresh should more come
+    after all. That is the default only without a ``folder``: a run that can be resumed leaves them open.
     """
+    input_ends = folder is None if input_ends is None else input_ends
     folder = folder or scratch_folder(spark, "alerts")
     events = stream_events(spark, data_dir, files_per_batch)
     events = events.select("event_date", "ts", "loaded_at", "user_id", "action", "log_name")
-    monitor = _Monitor(events, folder)
+    monitor = _Monitor(no_rows(events), folder)
     for_each_batch(events, monitor.apply, folder, every)
     if input_ends and not every:
         monitor.finish()
@@ -58,18 +64,22 @@ def stream_anomaly_alerts(
 class _Monitor:
     """Remembers what has arrived and how far the slots have been judged."""
 
-    def __init__(self, events: DataFrame, folder: str) -> None:
-        self.tally = Tally(events, slots.user_arrivals, folder)
-        self.progress = SnapshotTable(events.sparkSession, f"{folder}/progress", PROGRESS)
+    def __init__(self, sample: DataFrame, folder: str) -> None:
+        arrivals = slots.user_arrivals(sample)
+        self.users = Tally(arrivals, lambda parts: add_up(parts, *_STEP, "user_id"), f"{folder}/users")
+        self.steps = Tally(_steps(arrivals), lambda parts: add_up(parts, *_STEP), f"{folder}/steps")
+        self.progress = SnapshotTable(sample.sparkSession, f"{folder}/progress", PROGRESS)
         self.alerts = f"{folder}/alerts"
-        files.make_folder(events.sparkSession, self.alerts)
+        files.make_folder(sample.sparkSession, self.alerts)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in a batch, and judge the slots that both logs have now moved past."""
-        if batch == self.progress.last_batch():
+        if str(batch) == self.progress.last_batch():
             return
-        self.tally.add(rows, batch)
-        arrived = self.tally.read_batch(batch).selectExpr(
+        self.users.add(slots.user_arrivals(rows), batch)
+        old, new = self.users.revision(batch, ["period", "user_id"])
+        self.steps.add(difference(_steps(new), _steps(old), *_STEP), batch)
+        arrived = self.users.added(batch).selectExpr(
             "if(feed_rows > 0, arrival, NULL) AS feed_arrival",
             "if(messages > 0, arrival, NULL) AS message_arrival",
             "period AS last_slot",
@@ -79,29 +89,33 @@ class _Monitor:
         feed_arrival, message_arrival, _, next_slot = progress.first()
         if feed_arrival and message_arrival:
             progress = self._judge(progress, next_slot, min(feed_arrival, message_arrival))
-        self.progress.commit(progress, batch)
+        self.progress.commit(progress, str(batch))
 
     def finish(self) -> None:
-        """Judge the slots that no later row will close."""
+        """Judge the slots that no row has closed. The progress stays, so a later run can replace these verdicts."""
         progress = self.progress.read()
         if waiting := progress.where("last_slot >= coalesce(next_slot, last_slot)").first():
-            self.progress.commit(self._judge(progress, waiting.next_slot, waiting.last_slot + SLOT), "end-of-input")
+            self._judge(progress, waiting.next_slot, waiting.last_slot + SLOT)
 
     def _judge(self, progress: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
         """Record the alerts of the slots from ``start`` up to ``end``, and return the progress after that."""
         if start and start >= end:
             return progress
         first_date = start.date() - DAY if start else date.min
-        arrivals = self.tally.read({day for day in self.tally.dates() if first_date <= day <= end.date()})
+        steps = self.steps.merged({day for day in self.steps.dates() if first_date <= day <= end.date()})
         # Filed under the first slot judged, so that any second attempt from there replaces the first.
         since = f"{start:%Y%m%dT%H%M}" if start else "start"
-        write_table(_alerts(arrivals, start, end), f"{self.alerts}/since={since}")
+        write_table(_alerts(steps, start, end), f"{self.alerts}/since={since}")
         return progress.withColumn("next_slot", time_literal(end))
 
 
-def _alerts(arrivals: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
+def _steps(arrivals: DataFrame) -> DataFrame:
+    return slots.growth_steps(arrivals).withColumn("event_date", F.to_date("period"))
+
+
+def _alerts(steps: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
     """Judge the slots from ``start`` up to ``end``, each as the last row of the series that it saw."""
-    views = slots.in_both_logs(slots.as_seen_at_closes(arrivals, start, end))
+    views = slots.in_both_logs(slots.as_seen_at_closes(steps, start, end))
     needed = top_per_group(views, ["judged"], [F.desc("period")], 1 + max(detector.reach for detector in DETECTORS))
     series = to_series(slots.with_slot_ctr(needed.drop("place")), ["judged", "period"], slots.METRICS)
     return alert_records(judge(series, ["judged", "metric"]).where("period = judged"))

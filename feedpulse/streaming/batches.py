@@ -3,67 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedpulse.functions.periods import interval_text
-from feedpulse.sources.tables import BatchedTable, SummaryTable, empty_frame
+from feedpulse.sources.tables import empty_frame
 
-Step = Callable[[DataFrame], DataFrame]
 
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: timedelta | None
+) -> None:
+    """Call ``apply`` with each batch and its number, until the input is consumed or, given an interval, for ever.
 
-def run_stream(writer: DataStreamWriter, folder: str, every: timedelta | None) -> None:
-    """Run a stream until its input is consumed or, given an interval, until it is stopped."""
+    After a failure, the same batch comes again under the same number.
+    """
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, every: timedelta | None
-) -> None:
-    """Call ``apply`` with each batch and its name. After a failure, the same batch comes again under that name."""
-    run_stream(stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"stream-{number}")), folder, every)
-
-
-class Tally:
-    """The partial counts that ``count`` makes of each batch of a stream, stored by date and batch."""
-
-    def __init__(self, stream: DataFrame, count: Step, folder: str) -> None:
-        spark = stream.sparkSession
-        self._count = count
-        no_counts = count(empty_frame(spark, dict(stream.dtypes)))
-        self._table = BatchedTable(spark, f"{folder}/tally", dict(no_counts.dtypes))
-
-    def add(self, rows: DataFrame, batch: str) -> set[date]:
-        """Store a batch's counts, in place of any from an earlier attempt, and return the dates it touches."""
-        self._table.write_batch(self._count(rows), batch)
-        return self._table.dates_of(batch)
-
-    def dates(self) -> set[date]:
-        return self._table.dates()
-
-    def read(self, dates: set[date]) -> DataFrame:
-        return self._table.read(dates)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._table.read_batch(batch)
-
-
-def keep_dates_current(
-    stream: DataFrame, count: Step, summarise: Step, folder: str, every: timedelta | None
-) -> DataFrame:
-    """Maintain ``<folder>/table``, whose rows for a date are ``summarise`` of all that date's partial counts."""
-    tally = Tally(stream, count, folder)
-    table = SummaryTable(stream.sparkSession, f"{folder}/table", dict(summarise(tally.read(set())).dtypes))
-
-    def apply(rows: DataFrame, batch: str) -> None:
-        table.replace(summarise(tally.read(tally.add(rows, batch))))
-
-    for_each_batch(stream, apply, folder, every)
-    return table.read()
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of a stream, from which the columns of its working tables can be derived."""
+    return empty_frame(stream.sparkSession, dict(stream.dtypes))

@@ -7,21 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.concurrency import run_together
 from feedpulse.functions.labels import any_null
-from feedpulse.functions.measures import action_counts
-from feedpulse.functions.periods import on_dates
+from feedpulse.functions.measures import action_counts, totals
 from feedpulse.operators import cube, profiles
 from feedpulse.operators.activity import add_up, from_feed, from_messages
-from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.cube import USER_DAY
 from feedpulse.operators.segments import per_segment
 from feedpulse.plans.cube import cube_table
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import stream_events
-from feedpulse.sources.schemas import COUNTERS, CUBE, CUBE_KEY, PROFILE
-from feedpulse.sources.tables import DatedTable, SnapshotTable, dates_in
-from feedpulse.streaming.batches import Tally, for_each_batch
+from feedpulse.sources.schemas import COUNTERS, CUBE_KEY, PROFILE
+from feedpulse.sources.tables import DatedTable
+from feedpulse.streaming.batches import for_each_batch, no_rows
+from feedpulse.streaming.tally import Tally, difference
 
-_TALLY_KEYS = ["event_date", "log_name", "user_id", "receiver_id"]
+_PAIR = ["event_date", "user_id", "receiver_id"]
+
+# The counters with the number of user-days behind them, which tells when a key no longer occurs.
+_AMOUNTS = [*COUNTERS, "user_days"]
 
 
 def stream_daily_cube(
@@ -34,12 +38,12 @@ def stream_daily_cube(
 ) -> DataFrame:
     """Keep the cube in ``<folder>/table`` current, and return it.
 
-    A batch recounts the dates of its rows. If it changes the profile under which a user was counted
-    on other dates, just that user's counts there move to the new profile.
+    A batch changes the cube by the difference that it makes to its own users' days. If it changes the profile
+    under which a user was counted on other dates, just that user's counts there move to the new profile.
     """
     folder = folder or scratch_folder(spark, "cube")
-    events = stream_events(spark, data_dir, files_per_batch).select(*_TALLY_KEYS, *PROFILE, "ts", "action")
-    live = _LiveCube(events, folder, cube_table(spark, f"{folder}/table", table))
+    events = stream_events(spark, data_dir, files_per_batch).select("log_name", *_PAIR, *PROFILE, "ts", "action")
+    live = _LiveCube(no_rows(events), folder, cube_table(spark, f"{folder}/table", table))
     for_each_batch(events, live.apply, folder, every)
     return live.published.read()
 
@@ -47,50 +51,67 @@ def stream_daily_cube(
 class _LiveCube:
     """The working tables behind the published cube."""
 
-    def __init__(self, events: DataFrame, folder: str, published: DatedTable) -> None:
-        spark = events.sparkSession
+    def __init__(self, sample: DataFrame, folder: str, published: DatedTable) -> None:
+        counts = _count(sample)
+        shown, days = profiles.shown_profiles(counts), _day_changes(counts, _pairs(counts), _pairs(counts))
         self.published = published
-        self.tally = Tally(events, _count, folder)
-        self.user_days = DatedTable(spark, f"{folder}/user-days", dict(_user_days(self.tally.read(set())).dtypes))
-        self.shown = SnapshotTable(spark, f"{folder}/profiles", profiles.SHOWN_PROFILES)
-        # The cube with the number of user-days behind each row, which tells when a key no longer occurs.
-        self.totals = SnapshotTable(spark, f"{folder}/totals", {**CUBE, "user_days": "bigint"})
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        if batch == self.shown.last_batch():
-            return
-        dates = self.tally.add(rows, batch)
-        self.user_days.replace(_user_days(self.tally.read(dates)))
-        offered = profiles.shown_profiles(self.tally.read_batch(batch))
-        shown = materialize(profiles.merge_shown_profiles(self.shown.read(), offered))
-        current = materialize(profiles.resolve_profiles(shown))
-        totals = self.totals.read().where(~on_dates(dates)).union(_sum(self.user_days.read(dates), current))
-        if other_dates := self.user_days.dates() - dates:
-            outdated = materialize(profiles.resolve_profiles(self.shown.read()))
-            borrowing = self.user_days.read(other_dates).where(any_null(PROFILE))
-            changed = current.subtract(outdated).select("user_id")
-            moving = materialize(join_lookup(borrowing, changed, ["user_id"], "left_semi"))
-            totals = add_up(totals.union(_sum(moving, current)).union(_sum(moving, outdated, sign=-1)), *CUBE_KEY)
-            dates |= dates_in(moving)
-        if batch != self.totals.last_batch():
-            self.totals.commit(totals.where("user_days > 0"), batch)
-        self.published.replace(self.totals.read().where(on_dates(dates)))
-        # Committed last: until then, a repeat of this batch still sees which profiles it changes.
-        self.shown.commit(shown, batch)
+        self.pairs = Tally(_pairs(counts), lambda parts: add_up(parts, *_PAIR), f"{folder}/pairs")
+        self.days = Tally(days, lambda parts: profiles.latest(parts, USER_DAY, PROFILE), f"{folder}/user-days")
+        self.shown = Tally(shown, profiles.merge_shown_profiles, f"{folder}/profiles")
+        # The user-days that take an attribute from the profile. They are looked up by user, so they are not dated.
+        self.borrowing = Tally(
+            _borrowing(_facts(days)), lambda parts: _net(parts, "user_id", "day", *PROFILE), f"{folder}/borrowing"
+        )
+        summed = _sum(_facts(days), profiles.resolve_profiles(shown))
+        self.totals = Tally(summed, lambda parts: _net(parts, *CUBE_KEY), f"{folder}/totals")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        spark, counts = self.published.spark, materialize(_count(rows))
+        run_together(
+            spark,
+            lambda: self.pairs.add(_pairs(counts), batch),
+            lambda: self.shown.add(profiles.shown_profiles(counts), batch),
+        )
+        self.days.add(_day_changes(counts, *self.pairs.revision(batch, _PAIR)), batch)
+        old_days, new_days = self.days.revision(batch, USER_DAY)
+        changes = materialize(difference(_facts(new_days), _facts(old_days), *USER_DAY, *PROFILE))
+        outdated, current = map(profiles.resolve_profiles, self.shown.revision(batch, changes.select("user_id")))
+        moving = self.borrowing.earlier(batch, current.subtract(outdated).select("user_id"))
+        moving = (materialize(moving) if batch else moving).withColumnRenamed("day", "event_date")
+        effect = difference(_sum(changes.unionByName(moving), current), _sum(moving, outdated), *CUBE_KEY)
+        run_together(
+            spark, lambda: self.borrowing.add(_borrowing(changes), batch), lambda: self.totals.add(effect, batch)
+        )
+        self.published.replace(self.totals.merged(self.totals.dates_of(batch)))
 
 
 def _count(events: DataFrame) -> DataFrame:
-    return profiles.sightings(events, _TALLY_KEYS, PROFILE, *action_counts(), F.count("receiver_id").alias("messages"))
+    messages = F.count("receiver_id").alias("messages")
+    return profiles.sightings(events, ["log_name", *_PAIR], PROFILE, *action_counts(), messages)
+
+
+def _pairs(counts: DataFrame) -> DataFrame:
+    return add_up(counts.where(from_messages()).select(*_PAIR, "messages"), *_PAIR)
+
+
+def _day_changes(counts: DataFrame, old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """What a batch adds to each user-day's counters, with its latest feed row there."""
+    feed = counts.where(from_feed()).select(*USER_DAY, *PROFILE, "ts", "views", "likes")
+    messages = difference(cube.message_user_days(new_pairs), cube.message_user_days(old_pairs), *USER_DAY)
+    return profiles.latest(feed.unionByName(messages, True).fillna(0, list(COUNTERS)), USER_DAY, PROFILE)
+
+
+def _facts(days: DataFrame) -> DataFrame:
+    return days.selectExpr(*USER_DAY, *PROFILE, *COUNTERS, "1L AS user_days")
+
+
+def _borrowing(facts: DataFrame) -> DataFrame:
+    return facts.where(any_null(PROFILE)).withColumnRenamed("event_date", "day")
 
 
-def _user_days(counts: DataFrame) -> DataFrame:
-    feed = counts.where(from_feed()).select(*cube.USER_DAY, *PROFILE, "ts", "views", "likes")
-    pair = ["event_date", "user_id", "receiver_id"]
-    pairs = add_up(counts.where(from_messages()).select(*pair, "messages"), *pair)
-    return cube.merge_user_days(profiles.latest(feed, cube.USER_DAY, PROFILE), cube.message_user_days(pairs))
+def _sum(facts: DataFrame, usual: DataFrame) -> DataFrame:
+    return per_segment(cube.fill_profiles(facts, usual), ["event_date"], PROFILE, totals(*_AMOUNTS))
 
 
-def _sum(user_days: DataFrame, usual: DataFrame, sign: int = 1) -> DataFrame:
-    sums = [F.expr(f"{sign} * sum({name}) AS {name}") for name in COUNTERS]
-    facts = cube.fill_profiles(user_days, usual)
-    return per_segment(facts, ["event_date"], PROFILE, [*sums, F.expr(f"{sign} * count(*) AS user_days")])
+def _net(parts: DataFrame, *keys: str) -> DataFrame:
+    return add_up(parts, *keys).where("user_days != 0")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.periods import SLOT, as_instant, as_wall_time, interval_text
+from feedpulse.functions.measures import ctr
 from feedpulse.operators import posts, slots
 from feedpulse.operators.activity import add_up, feed_activity, feed_kpis, user_activity
 from feedpulse.scratch import scratch_folder
 from feedpulse.sources.logs import FEED, stream_events, stream_log
-from feedpulse.streaming.batches import keep_dates_current, run_stream
+from feedpulse.sources.tables import SummaryTable
+from feedpulse.streaming.batches import for_each_batch, no_rows
+from feedpulse.streaming.tally import Step, Tally, difference
 
 
 def stream_feed_kpis(
@@ -24,13 +28,13 @@ def stream_feed_kpis(
 ) -> DataFrame:
     """Keep each day's exact active users, views, likes and CTR current, and return the stored table."""
     feed = stream_log(spark, data_dir, FEED, files_per_batch).select("event_date", "user_id", "action")
-    return keep_dates_current(
-        feed,
+    return _LiveTable(
+        keys=("event_date", "user_id"),
         count=lambda rows: feed_activity(rows, "event_date"),
-        summarise=lambda counts: feed_kpis(add_up(counts, "event_date", "user_id")),
-        folder=folder or scratch_folder(spark, "feed-kpis"),
-        every=every,
-    )
+        effect=lambda old, new: difference(feed_kpis(new), feed_kpis(old), "event_date").drop("ctr"),
+        combine=lambda effects: add_up(effects, "event_date"),
+        present=lambda days: days.withColumn("ctr", ctr()),
+    ).follow(feed, folder or scratch_folder(spark, "feed-kpis"), every)
 
 
 def stream_top_posts(
@@ -41,15 +45,20 @@ def stream_top_posts(
     every: timedelta | None = None,
     size: int = posts.TOP_POSTS,
 ) -> DataFrame:
-    """Keep each day's most viewed posts current. All posts are counted, so one can enter the list late."""
+    """Keep each day's most viewed posts current. All posts are counted, so one can enter the list late.
+
+    Counts only grow, so a day's list is always among its last one and the best of the posts just read. For the
+    same reason a longer list needs a new ``folder``.
+    """
+
+    def leaders(days: DataFrame) -> DataFrame:
+        latest = days.groupBy("event_date", "post_id").agg(*(F.max(name).alias(name) for name in ("views", "likes")))
+        return posts.most_viewed(latest, size)
+
     feed = stream_log(spark, data_dir, FEED, files_per_batch).select("event_date", "post_id", "action")
-    return keep_dates_current(
-        feed,
-        count=posts.post_days,
-        summarise=lambda counts: posts.most_viewed(add_up(counts, "event_date", "post_id"), size),
-        folder=folder or scratch_folder(spark, "top-posts"),
-        every=every,
-    )
+    return _LiveTable(
+        keys=("event_date", "post_id"), count=posts.post_days, effect=lambda _, new: leaders(new), combine=leaders
+    ).follow(feed, folder or scratch_folder(spark, "top-posts"), every)
 
 
 def stream_slot_metrics(
@@ -61,38 +70,46 @@ def stream_slot_metrics(
 ) -> DataFrame:
     """Keep the six metrics of every quarter-hour current. A late row corrects its own slot, however late."""
 
-    def summarise(counts: DataFrame) -> DataFrame:
-        per_slot = slots.slot_counts(add_up(counts.drop("event_date"), "period", "user_id"))
-        return slots.with_slot_ctr(slots.in_both_logs(per_slot)).withColumn("event_date", F.to_date("period"))
+    def effect(old: DataFrame, new: DataFrame) -> DataFrame:
+        changes = difference(slots.slot_counts(new), slots.slot_counts(old), "period")
+        return changes.withColumn("event_date", F.to_date("period"))
 
     events = stream_events(spark, data_dir, files_per_batch).select("event_date", "ts", "user_id", "action", "log_name")
-    stored = keep_dates_current(
-        events,
+    stored = _LiveTable(
+        keys=("event_date", "period", "user_id"),
         count=lambda rows: user_activity(rows, "event_date", slots.period()),
-        summarise=summarise,
-        folder=folder or scratch_folder(spark, "slot-metrics"),
-        every=every,
-    )
+        effect=effect,
+        combine=lambda effects: add_up(effects, "event_date", "period"),
+        present=lambda counts: slots.with_slot_ctr(slots.in_both_logs(counts)),
+    ).follow(events, folder or scratch_folder(spark, "slot-metrics"), every)
     return stored.drop("event_date")
 
 
-def stream_closed_slots(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    files_per_batch: int | None = None,
-    every: timedelta | None = None,
-    patience: timedelta = SLOT,
-) -> DataFrame:
-    """Append each quarter-hour's six metrics once, when the stream has moved ``patience`` past its end.
+@dataclass(frozen=True)
+class _LiveTable:
+    """A summary by date of details that are too many to sum again for every batch.
 
-    This is the cheap counterpart of :func:`stream_slot_metrics`: its state holds only the open
-    slots' users, and in return a row that arrives after its slot was written is not counted.
+    ``count`` reduces a batch to additive details per ``keys``. From those keys' details before and after it,
+    ``effect`` tells what the batch does to the summary. ``combine`` merges effects, and ``present`` finishes them.
     """
-    folder = folder or scratch_folder(spark, "closed-slots")
-    events = stream_events(spark, data_dir, files_per_batch).withColumn("instant", as_instant("ts"))
-    watched = events.withWatermark("instant", interval_text(patience))
-    counts = slots.slot_counts(user_activity(watched, F.window("instant", interval_text(SLOT)).alias("period")))
-    metrics = slots.with_slot_ctr(slots.in_both_logs(counts).withColumn("period", as_wall_time("period.start")))
-    run_stream(metrics.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
-    return spark.read.schema(metrics.schema).parquet(f"{folder}/table")
+
+    keys: tuple[str, ...]
+    count: Step
+    effect: Callable[[DataFrame, DataFrame], DataFrame]
+    combine: Step
+    present: Step = lambda rows: rows
+
+    def follow(self, stream: DataFrame, folder: str, every: timedelta | None) -> DataFrame:
+        """Maintain ``<folder>/table`` and return it."""
+        sample = self.count(no_rows(stream))
+        details = Tally(sample, lambda parts: add_up(parts, *self.keys), f"{folder}/details")
+        effects = Tally(self.effect(sample, sample), self.combine, f"{folder}/effects")
+        table = SummaryTable(stream.sparkSession, f"{folder}/table", dict(self.present(effects.merged(())).dtypes))
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            details.add(self.count(rows), batch)
+            effects.add(self.effect(*details.revision(batch, self.keys)), batch)
+            table.replace(self.present(effects.merged(effects.dates_of(batch))))
+
+        for_each_batch(stream, apply, folder, every)
+        return table.read()

@@ -7,22 +7,31 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.measures import totals
 from feedpulse.functions.periods import date_literal
 from feedpulse.operators import units
-from feedpulse.operators.significance import ARM_SIZES, moments, with_welch
-from feedpulse.operators.units import EXPERIMENT
+from feedpulse.operators.activity import add_up
+from feedpulse.operators.significance import ARM_SIZES, ROUNDING_NOISE, with_welch
+from feedpulse.operators.units import ARMS, EXPERIMENT, in_arm
 from feedpulse.scratch import materialize, scratch_folder
 from feedpulse.sources.logs import FEED, read_experiments, stream_log
 from feedpulse.sources.tables import SnapshotTable
-from feedpulse.streaming.batches import Tally, for_each_batch
+from feedpulse.streaming.batches import for_each_batch, no_rows
+from feedpulse.streaming.tally import Tally, difference
 
 RESULTS = {
     "experiment_id": "bigint",
     **dict.fromkeys(ARM_SIZES, "bigint"),
     **dict.fromkeys(["ctr_control", "ctr_treatment", "t", "p"], "double"),
-    "definition": "string",
 }
 
+_ARM = [*EXPERIMENT, "arm"]
+
+# Sums of decimals do not drift when a user's old CTR is taken out again.
+_DECIMALS = 18
+_EXACT = f"decimal(38, {_DECIMALS})"
+_SUMS = {**dict.fromkeys(["likes", "views", "n"], "bigint"), **dict.fromkeys(["ctrs", "squares"], _EXACT)}
+
 
 def stream_experiment_monitor(
     spark: SparkSession,
@@ -33,38 +42,88 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep every experiment's arm sizes, pooled CTRs and Welch test on per-user CTR current, and return them.
 
-    A batch recomputes the experiments whose dates it overlaps. The registry is read again each time,
-    so an experiment that is added or edited is computed from all the rows streamed so far.
+    A batch changes each arm's sums by what it changes for its own users. The registry is read again with each
+    batch and at the end of a run, and an experiment that was added or edited is computed from all rows so far.
     """
     folder = folder or scratch_folder(spark, "experiments")
     feed = stream_log(spark, data_dir, FEED, files_per_batch).select("event_date", "exp_group", "user_id", "action")
-    tally = Tally(feed, units.group_days, folder)
-    results = SnapshotTable(spark, f"{folder}/table", RESULTS)
+    monitor = _Monitor(no_rows(feed), data_dir, folder)
+    for_each_batch(feed, monitor.apply, folder, every)
+    monitor.follow_registry()
+    return monitor.results.read()
+
+
+class _Monitor:
+    """Each user's days, the sums per arm for the definition of an experiment that they belong to, and the results."""
+
+    def __init__(self, sample: DataFrame, data_dir: str, folder: str) -> None:
+        self.spark, self.data_dir = sample.sparkSession, data_dir
+        keys = ["exp_group", "event_date", "user_id"]
+        self.days = Tally(units.group_days(sample), lambda parts: add_up(parts, *keys), f"{folder}/days")
+        sums = {"experiment_id": "bigint", "definition": "string", "arm": "string", **_SUMS}
+        self.sums = SnapshotTable(self.spark, f"{folder}/sums", sums)
+        self.results = SnapshotTable(self.spark, f"{folder}/table", RESULTS)
+        self.is_published = False
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if str(batch) != self.sums.last_batch():
+            self.days.add(units.group_days(rows), batch)
+            self._update(batch)
+        self._publish()
+
+    def follow_registry(self) -> None:
+        """Catch up with experiments that were added, edited or removed while no rows came."""
+        listed, summed = (table.select(*EXPERIMENT, "definition") for table in (self._registry(), self.sums.read()))
+        if not (self.is_published and listed.subtract(summed).union(summed.subtract(listed)).isEmpty()):
+            self._update(None)
+            self._publish()
 
-    def refresh(dates: set[date], batch: str) -> None:
+    def _update(self, batch: int | None) -> None:
+        registry, stored = self._registry(), self.sums.read()
+        summed = stored.select(*EXPERIMENT, "definition", F.lit(True).alias("is_known")).distinct()
+        registry = materialize(registry.join(summed, [*EXPERIMENT, "definition"], "left"))
+        known, unknown = registry.where("is_known"), registry.where("is_known IS NULL")
+        parts = stored.join(known, EXPERIMENT, "left_semi").select(*_ARM, *_SUMS)
+        if dates := self._dates_within(unknown):
+            parts = parts.union(_sum_units(units.sum_days(units.enrol(self.days.parts(dates), unknown))))
+        if batch is not None and self.sums.last_batch() and (touched := self.days.dates_of(batch)):
+            last_day = F.coalesce("end_date", date_literal(date.max))
+            overlaps = (F.col("start_date") <= date_literal(max(touched))) & (last_day >= date_literal(min(touched)))
+            parts = parts.union(self._changes(batch, known.where(overlaps)))
+        sums = registry.join(add_up(parts.where("arm IS NOT NULL"), *_ARM), EXPERIMENT, "left")
+        self.sums.commit(sums, "registry" if batch is None else str(batch))
+
+    def _changes(self, batch: int, experiments: DataFrame) -> DataFrame:
+        added = self.days.added(batch)
+        earlier = self.days.earlier(batch, added.select("exp_group", "user_id"), self._dates_within(experiments))
+        days = earlier.selectExpr("*", "likes AS old_likes", "views AS old_views").unionByName(added, True).fillna(0)
+        new = materialize(add_up(units.enrol(days, experiments).drop("event_date"), *_ARM, "user_id"))
+        old = new.selectExpr(*_ARM, "old_likes AS likes", "old_views AS views")
+        return difference(_sum_units(new), _sum_units(old), *_ARM)
+
+    def _publish(self) -> None:
+        scatter = "double(squares) - pow(ctrs, 2) / nullif(n, 0)"
+        noise = f"{ROUNDING_NOISE} * double(squares) + 4e-{_DECIMALS} * n"
+        moments = {
+            "n": "n",
+            "mean": "double(ctrs) / nullif(n, 0)",
+            "var": f"try_divide(if({scatter} <= {noise}, 0, {scatter}), n - 1)",
+        }
+        columns = (F.max(in_arm(arm, F.expr(moments[name]))).alias(f"{name}_{arm}") for arm in ARMS for name in moments)
+        tests = with_welch(self.sums.read().groupBy(*EXPERIMENT).agg(*columns, *units.arm_ctrs()))
+        self.results.commit(tests.fillna(0, list(ARM_SIZES)), "results")
+        self.is_published = True
+
+    def _registry(self) -> DataFrame:
         definition = F.to_json(F.struct("start_date", "end_date", *units.PAIR))
-        registry = read_experiments(spark, data_dir).withColumn("definition", definition)
-        kept = results.read().join(_outside(registry, dates), [*EXPERIMENT, "definition"], "left_semi")
-        stale = materialize(registry.join(kept, EXPERIMENT, "left_anti"))
-        span = units.registry_span(stale)
-        days = tally.read({day for day in tally.dates() if span and day in span})
-        results.commit(kept.unionByName(_test(days, stale)), batch)
-
-    for_each_batch(feed, lambda rows, batch: refresh(tally.add(rows, batch), batch), folder, every)
-    if not results.last_batch():
-        refresh(set(), "no-input")
-    return results.read().drop("definition")
-
-
-def _outside(experiments: DataFrame, dates: set[date]) -> DataFrame:
-    """The experiments that ended before these dates or start after them."""
-    if not dates:
-        return experiments
-    first, last = date_literal(min(dates)), date_literal(max(dates))
-    return experiments.where((F.col("end_date") < first) | (F.col("start_date") > last))
-
-
-def _test(days: DataFrame, experiments: DataFrame) -> DataFrame:
-    measured = units.sum_days(units.enrol(days, experiments))
-    tests = with_welch(measured.groupBy(*EXPERIMENT).agg(*moments("ctr"), *units.arm_ctrs()))
-    return experiments.join(tests, EXPERIMENT, "left").fillna(0, list(ARM_SIZES)).select(*RESULTS)
+        return read_experiments(self.spark, self.data_dir).withColumn("definition", definition)
+
+    def _dates_within(self, experiments: DataFrame) -> set[date]:
+        span = units.registry_span(experiments)
+        return {day for day in self.days.dates() if span and day in span}
+
+
+def _sum_units(measured: DataFrame) -> DataFrame:
+    ctr = F.try_divide("likes", "views")
+    powers = (F.sum(F.coalesce(value, F.lit(0)).cast(_EXACT)) for value in (ctr, ctr * ctr))
+    return measured.groupBy(*_ARM).agg(*totals("likes", "views"), F.count(ctr), *powers).toDF(*_ARM, *_SUMS)

@@ -30,5 +30,5 @@ def stream_exports(
     folder = folder or scratch_folder(spark, "logs")
     lines = stream_lines(spark, inbox, files_per_batch, line_end)
     progress = f"{folder}/{log.name}-stream"
-    for_each_batch(lines, lambda rows, batch: merge_lines(rows, log, folder, batch), progress, every)
+    for_each_batch(lines, lambda rows, batch: merge_lines(rows, log, folder, f"stream-{batch}"), progress, every)
     return log_table(spark, folder, log).read().select(*log.event_schema)

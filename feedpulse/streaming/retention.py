@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.periods import DAY, on_dates
-from feedpulse.operators.cohorts import FIRST_SEEN, cohort_members, first_seen, merge_first_seen
-from feedpulse.operators.joins import join_lookup
-from feedpulse.scratch import materialize, scratch_folder
+from feedpulse.operators.activity import add_up, from_feed, from_messages
+from feedpulse.scratch import scratch_folder
 from feedpulse.sources.logs import stream_events
-from feedpulse.sources.tables import SnapshotTable, dates_in
-from feedpulse.streaming.batches import Tally, for_each_batch
+from feedpulse.sources.tables import SnapshotTable
+from feedpulse.streaming.batches import for_each_batch, no_rows
+from feedpulse.streaming.tally import Tally, difference
 
 COHORTS = {"start_date": "date", "new_users": "bigint", "returned": "bigint", "rate": "double"}
 
+_FIRST_DATES = ("first_feed_date", "first_message_date")
+
 
 def stream_new_user_retention(
     spark: SparkSession,
@@ -28,44 +29,40 @@ def stream_new_user_retention(
     """Keep each daily cohort's size and next-day return current, and return the stored table.
 
     A user joins a cohort with their first row in each log, and a late, earlier row moves them. A batch
-    recounts only the cohorts that it may have joined or left, and those whose next day it touches.
+    takes its own users out of their cohorts and puts them back in as they now stand.
     """
     folder = folder or scratch_folder(spark, "retention")
     events = stream_events(spark, data_dir, files_per_batch).select("event_date", "user_id", "log_name")
-    active = Tally(events, lambda rows: rows.distinct(), folder)
-    seen = SnapshotTable(spark, f"{folder}/first-seen", FIRST_SEEN)
+    users = Tally(_calendars(no_rows(events)), _merge_calendars, f"{folder}/users")
     cohorts = SnapshotTable(spark, f"{folder}/table", COHORTS)
 
-    def apply(rows: DataFrame, batch: str) -> None:
-        dates = active.add(rows, batch)
-        offered = first_seen(active.read_batch(batch))
-        stale = dates | {day - DAY for day in dates}
-        if seen.last_batch():
-            stale |= _cohorts_left(seen.read(), offered)
-        merged = materialize(merge_first_seen(seen.read(), offered))
-        is_stale = on_dates(stale, "start_date")
-        recounted = _count(cohort_members(merged).where(is_stale), active.read({day + DAY for day in stale}))
-        cohorts.commit(cohorts.read().where(~is_stale).union(recounted), batch)
-        # Committed last: until then, a repeat of this batch still sees which cohorts it takes users from.
-        seen.commit(merged, batch)
+    def apply(rows: DataFrame, batch: int) -> None:
+        if str(batch) == cohorts.last_batch():
+            return
+        users.add(_calendars(rows), batch)
+        old, new = users.revision(batch, ["user_id"])
+        changes = difference(_count(new), _count(old), "start_date")
+        counts = add_up(cohorts.read().drop("rate").unionByName(changes), "start_date").where("new_users > 0")
+        cohorts.commit(counts.withColumn("rate", F.try_divide("returned", "new_users")), str(batch))
 
     for_each_batch(events, apply, folder, every)
     return cohorts.read()
 
 
-def _cohorts_left(known: DataFrame, offered: DataFrame) -> set[date]:
-    earlier = offered.selectExpr("user_id", "first_feed_date AS in_feed", "first_message_date AS in_messages")
-    outdated = """explode(array_compact(array(
-        if(in_feed < first_feed_date, first_feed_date, NULL),
-        if(in_messages < first_message_date, first_message_date, NULL)))) AS start_date"""
-    return dates_in(join_lookup(known, earlier, ["user_id"]).selectExpr(outdated), "start_date")
+def _calendars(events: DataFrame) -> DataFrame:
+    """Each user's first date in either log, and all the ``dates`` on which they were active."""
+    day = F.col("event_date")
+    firsts = (F.when(in_log, day).alias(name) for in_log, name in zip((from_feed(), from_messages()), _FIRST_DATES))
+    return _merge_calendars(events.distinct().select("user_id", *firsts, F.array(day).alias("dates")))
+
+
+def _merge_calendars(parts: DataFrame) -> DataFrame:
+    dates = F.array_distinct(F.flatten(F.collect_list("dates")))
+    return parts.groupBy("user_id").agg(*(F.min(name).alias(name) for name in _FIRST_DATES), dates.alias("dates"))
 
 
-def _count(members: DataFrame, next_days: DataFrame) -> DataFrame:
-    returns = next_days.selectExpr("user_id", "date_sub(event_date, 1) AS start_date", "true AS came_back").distinct()
-    return (
-        members.join(returns, ["user_id", "start_date"], "left")
-        .groupBy("start_date")
-        .agg(F.count("*").alias("new_users"), F.count("came_back").alias("returned"))
-        .withColumn("rate", F.col("returned") / F.col("new_users"))
-    )
+def _count(calendars: DataFrame) -> DataFrame:
+    starts = F.explode(F.array_distinct(F.array_compact(F.array(*_FIRST_DATES))))
+    came_back = F.array_contains("dates", F.date_add("start_date", 1))
+    members = calendars.select(starts.alias("start_date"), "dates")
+    return members.groupBy("start_date").agg(F.count("*").alias("new_users"), F.count_if(came_back).alias("returned"))

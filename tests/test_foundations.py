@@ -12,8 +12,6 @@ from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import rounded_ratio
 from feedpulse.functions.periods import (
     DateRange,
-    as_instant,
-    as_wall_time,
     runs_of_days,
     slot_of,
     slot_start,
@@ -51,10 +49,9 @@ def test_a_zoned_run_time_is_taken_in_utc():
 
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark, configure):
     configure("spark.sql.session.timeZone", "Europe/Berlin")
-    moment = spark.sql("SELECT TIMESTAMP_NTZ '2022-03-27 02:29:59.5' AS ts").withColumn("instant", as_instant("ts"))
-    assert rows_of(moment.select(slot_start(), time_label("ts"), as_wall_time("instant"))) == [
-        (datetime(2022, 3, 27, 2, 15), "27.03.2022 02:29", datetime(2022, 3, 27, 2, 29, 59, 500_000))
-    ]
+    moment = spark.sql("SELECT TIMESTAMP_NTZ '2022-03-27 02:29:59.5' AS ts")
+    labelled = moment.select(slot_start(), time_label("ts"))
+    assert rows_of(labelled) == [(datetime(2022, 3, 27, 2, 15), "27.03.2022 02:29")]
 
 
 def test_an_unfinished_commit_leaves_a_snapshot_as_it_was(spark, tmp_path):

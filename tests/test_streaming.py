@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.functions.periods import SLOT
+from feedpulse.operators.activity import add_up
 from feedpulse.plans import cube_sql, monitoring_sql, reports_sql
 from feedpulse.plans.ingest import ingest_export
 from feedpulse.sources import schemas
@@ -18,16 +19,17 @@ from feedpulse.streaming import (
     alerts_sql,
     cube,
     dashboards,
-    dashboards_sql,
     experiments,
     experiments_sql,
     exports,
     retention,
     retention_sql,
+    tally,
 )
 from tests.builders import arrow_table, awkward_tables, deliver, experiment_row, export_line, feed_row, message_row
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stopping
+from tests.work import measured_work
 
 LOG_TABLES = ("feed_actions", "message_actions")
 
@@ -36,14 +38,13 @@ ANY_ORDER = {
     dashboards.stream_feed_kpis: (reports_sql.FEED_DAILY_KPIS, SummaryTable, "replace", 2),
     dashboards.stream_top_posts: (reports_sql.DAILY_TOP_POSTS, SummaryTable, "replace", 2),
     dashboards.stream_slot_metrics: (monitoring_sql.SLOT_METRICS, SummaryTable, "replace", 2),
-    cube.stream_daily_cube: (cube_sql.WHOLE_CUBE, SnapshotTable, "commit", 4),
-    retention.stream_new_user_retention: (retention_sql.COHORT_RETURNS, SnapshotTable, "commit", 4),
-    experiments.stream_experiment_monitor: (experiments_sql.EXPERIMENT_RESULTS, SnapshotTable, "commit", 2),
+    cube.stream_daily_cube: (cube_sql.WHOLE_CUBE, SummaryTable, "replace", 2),
+    retention.stream_new_user_retention: (retention_sql.COHORT_RETURNS, SnapshotTable, "commit", 2),
+    experiments.stream_experiment_monitor: (experiments_sql.EXPERIMENT_RESULTS, SnapshotTable, "commit", 4),
 }
 STREAMS = {
     **{stream: sql for stream, (sql, *_) in ANY_ORDER.items()},
     alerts.stream_anomaly_alerts: alerts_sql.ALERTS_AT_CLOSE,
-    dashboards.stream_closed_slots: dashboards_sql.CLOSED_SLOTS,
 }
 
 
@@ -63,7 +64,8 @@ def test_stream_matches_sql(spark, sample_dir, empty_dir, stream):
 
 
 @pytest.mark.parametrize("stream", ANY_ORDER, ids=name_of)
-def test_late_rows_and_a_replayed_batch_leave_no_trace(spark, tmp_path, stream):
+def test_late_rows_and_a_replayed_batch_leave_no_trace(spark, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(tally, "RECENT_BATCHES", 2)
     sql, *stop = ANY_ORDER[stream]
     tables, rng, data = awkward_tables(), random.Random(1), tmp_path / "data"
     deliver(data, "experiments", tables["experiments"])
@@ -79,7 +81,7 @@ def test_late_rows_and_a_replayed_batch_leave_no_trace(spark, tmp_path, stream):
     assert_matches_sql(stream(spark, str(data), str(tmp_path / "stream"), files_per_batch=1), sql, str(data))
 
 
-@pytest.mark.parametrize("stop", [(SummaryTable, "replace", 1), (SnapshotTable, "commit", 2)], ids=["early", "late"])
+@pytest.mark.parametrize("stop", [(tally.Tally, "add", 4), (SummaryTable, "replace", 1)], ids=["early", "late"])
 def test_a_new_profile_moves_a_user_on_an_earlier_date_exactly_once(spark, tmp_path, stop):
     def first_day_by_os():
         stored = cube.stream_daily_cube(spark, str(tmp_path / "data"), str(tmp_path / "stream"))
@@ -108,7 +110,6 @@ def test_an_experiment_registered_late_covers_the_rows_already_streamed(spark, t
     experiments.stream_experiment_monitor(spark, str(data), folder)
     edited = [experiment_row(1, "2022-06-06", "2022-06-12", 0, 1), experiment_row(9, "2022-06-01", "2022-06-20", 2, 3)]
     pq.write_table(arrow_table("experiments", edited), data / "experiments.parquet")
-    deliver(data, "feed_actions", [feed_row("2022-08-01", 1)])
     results = experiments.stream_experiment_monitor(spark, str(data), folder)
     assert_matches_sql(results, experiments_sql.EXPERIMENT_RESULTS, str(data))
 
@@ -126,21 +127,69 @@ def test_alerts_survive_restarts_and_logs_that_advance_unevenly(spark, tmp_path)
     feed += [feed_row(period, 1) for period in last_slots + last_slots[-1:] * 20]
     messages += [message_row(period, 1, 2) for period in last_slots]
     deliver_logs(data, feed[3700:], messages[1400:])
-    with stopping(SnapshotTable, "commit", on_call=2):
-        alerts.stream_anomaly_alerts(spark, str(data), folder)
-    final = alerts.stream_anomaly_alerts(spark, str(data), folder)
+    with stopping(alerts, "write_table", on_call=2):
+        alerts.stream_anomaly_alerts(spark, str(data), folder, input_ends=True)
+    final = alerts.stream_anomaly_alerts(spark, str(data), folder, input_ends=True)
     assert_matches_sql(final, alerts_sql.ALERTS_AT_CLOSE, str(data))
     assert ("views", last_slots[-1], 21, 1, 1) in rows_of(final)
     assert set() < set(early) < set(rows_of(final))
     assert all(row.metric in row.message for row in spark.read.parquet(f"{folder}/alerts").collect())
 
 
-def test_a_closed_slot_is_written_once_and_not_revised(spark, tmp_path):
-    for times in (["10:00", "10:14:59", "10:20"], ["10:05", "10:31"], ["11:30"], ["10:06"]):
-        rows = [(f"2022-06-01 {time}", int(time[3:5])) for time in times]
-        deliver_logs(tmp_path, [feed_row(*row) for row in rows], [message_row(*row, 1) for row in rows])
-    slots = dashboards.stream_closed_slots(spark, str(tmp_path), files_per_batch=1)
-    assert rows_of(slots.selectExpr("minute(period)", "users_feed")) == [(0, 3), (15, 1), (30, 1)]
+@pytest.mark.parametrize("input_ends", [None, True])
+def test_neither_a_future_time_nor_a_run_that_ends_within_a_slot_misleads_later_runs(spark, tmp_path, input_ends):
+    def run(feed, periods):
+        deliver_logs(tmp_path / "data", feed, [message_row(period, 1, 2) for period in periods])
+        found = alerts.stream_anomaly_alerts(spark, f"{tmp_path}/data", f"{tmp_path}/stream", input_ends=input_ends)
+        return rows_of(found.select("metric", "period", "value"))
+
+    times = [datetime(2022, 6, 1, 0, 5) + number * SLOT for number in range(24)]
+    views = [feed_row(time, 1) for time in times for _ in range(4)]
+    from_the_future = feed_row("2023-01-01", 1, loaded_at=times[0])
+    # The first run has seen only one of the four views of its last slot.
+    assert bool(run([from_the_future, *views[:45]], times[:12])) == bool(input_ends)
+    spike = [feed_row(times[22], 1)] * 20
+    assert run([*views[45:], *spike], times[12:]) == [("views", datetime(2022, 6, 1, 5, 30), 24)]
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=name_of)
+def test_a_batch_shuffles_its_own_users_and_not_those_already_stored(spark, tmp_path, stream):
+    def run(users, time):
+        feed = [feed_row(time, user, post_id=user, exp_group=user % 2, age=None) for user in users]
+        deliver_logs(tmp_path / "data", feed, [message_row(time, user, user + 1) for user in users])
+        return stream(spark, f"{tmp_path}/data", f"{tmp_path}/stream")
+
+    deliver(tmp_path / "data", "experiments", [experiment_row(1, "2022-06-01", None, 0, 1)])
+    run(range(5000), "2022-06-01 10:05")
+    with measured_work(spark) as work:
+        result = run(range(4998, 5002), "2022-06-01 10:20")
+    assert work["shuffled"] < 500
+    assert_matches_sql(result, STREAMS[stream], f"{tmp_path}/data")
+
+
+def test_a_tally_levels_off_and_survives_a_stop_while_it_merges(spark, tmp_path, monkeypatch):
+    def rows(batch):
+        """The same keys of one date every time, and one of another date that cancels out after three batches."""
+        usual = spark.range(10, numPartitions=1).selectExpr("DATE '2022-06-02' AS event_date", "id", "1L AS n")
+        passing = {0: 1, 3: -1}.get(batch)
+        return usual.union(spark.sql(f"SELECT DATE '2022-06-01', 0L, {passing}L")) if passing else usual
+
+    def opened():
+        return tally.Tally(rows(0), lambda parts: add_up(parts, "event_date", "id").where("n != 0"), str(tmp_path))
+
+    monkeypatch.setattr(tally, "RECENT_BATCHES", 3)
+    kept, files = opened(), []
+    for batch in range(21):
+        if batch == 9:
+            with stopping(SnapshotTable, "commit", on_call=1):
+                kept.add(rows(batch), batch)
+            opened().add(rows(batch), batch)
+            kept = opened()
+        kept.add(rows(batch), batch)
+        files.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert rows_of(kept.merged()) == [(date(2022, 6, 2), key, 21) for key in range(10)]
+    assert kept.parts().count() == 10 * (1 + 3)
+    assert max(files[8:]) <= max(files[:8])
 
 
 def test_exported_events_are_stored_once_however_late_they_repeat(spark, tmp_path):
@@ -166,7 +215,8 @@ def test_a_running_stream_follows_a_log_that_ingest_fills_from_empty(spark, tmp_
     writer = stream.writeStream.foreachBatch(lambda rows, _: seen.extend(rows_of(rows)))
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
     try:
-        for day in (1, 2):
+        # The last ingest is a retry of the first.
+        for day in (1, 2, 1):
             export = tmp_path / f"{day}.tsv"
             export.write_text(export_line(feed_row(f"2022-06-0{day}", day), schemas.FEED_EVENT))
             ingest_export(spark, str(export), FEED, str(tmp_path))
