@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import totals
 from feedpulse.operators.joins import join_lookup
-from feedpulse.scratch import materialize
+from feedpulse.scratch import materialize, write_and_read
 
 # Send this module's functions along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,8 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRIOR_CTR_RANGE = (1e-6, 1 - 1e-6)
 ALPHA_RANGE = (0.01, 10_000.0)
 
-# The mixture is fitted on cells of units whose counts agree to within 1/64; smaller counts stay exact.
-_CELLS_PER_E_FOLD = 64
+# The search for a mixture's starting point merges units whose trials agree to about 1/32, and whose rates to
+# about an eighth of a standard error.
+_CELLS_PER_E_FOLD = 32
+_CELLS_PER_ERROR = 8
+# Refining ends when no group's mean log likelihood gains this much in a step, and warns if that takes too many.
+_LEAST_GAIN = 1e-6
+_MOST_REFINEMENTS = 100
+_MIXTURE = ("low_ctr", "high_ctr", "high_share")
 # Mixture parameters stay this far inside 0 and 1, so that their logarithms exist.
 _EDGE = 1e-15
 
@@ -56,20 +63,71 @@ def fit_beta_binomial(counts: DataFrame) -> DataFrame:
 
 
 def fit_two_populations(counts: DataFrame) -> DataFrame:
-    """Fit each group with a low-CTR and a high-CTR binomial population, and give each unit's ``p_high``."""
+    """Fit each group with a low-CTR and a high-CTR binomial population, and give each unit's ``p_high``.
+
+    A task picks the best of many starts on a coarse table. Spark then takes expectation-maximisation steps
+    over the exact counts until they stop helping.
+    """
     counts = materialize(counts)
-    outcomes = counts.withColumn("failures", F.col("trials") - F.col("successes"))
-    cell = [F.floor(F.log1p(name) * _CELLS_PER_E_FOLD).alias(f"{name}_cell") for name in ("successes", "failures")]
-    cells = outcomes.groupBy("exp_group", *cell).agg(F.count("*").alias("units"), *totals("successes", "failures"))
-    schema = "exp_group int, low_ctr double, high_ctr double, high_share double"
-    mixtures = cells.groupBy("exp_group").applyInPandas(_best_mixture, schema)
-    return join_lookup(counts, mixtures, ["exp_group"]).withColumn("p_high", _posterior_high())
+    kinds = materialize(counts.groupBy("exp_group", "trials", "successes").agg(F.count("*").alias("units")))
+    mixtures, previous_fit = _starting_mixtures(kinds), None
+    for _ in range(_MOST_REFINEMENTS):
+        mixtures = write_and_read(_refined(join_lookup(kinds, mixtures.drop("fit"), ["exp_group"])), "mixtures")
+        # No step lowers a group's likelihood, so the sum of the gains bounds each of them.
+        fit = mixtures.selectExpr("coalesce(sum(fit), 0)").first()[0]
+        if previous_fit is not None and fit - previous_fit < _LEAST_GAIN:
+            break
+        previous_fit = fit
+    else:
+        warnings.warn(f"the mixture still improved after {_MOST_REFINEMENTS} steps", RuntimeWarning, stacklevel=2)
+    low, high = _log_joints()
+    return join_lookup(counts, mixtures.drop("fit"), ["exp_group"]).withColumn("p_high", 1 / (1 + F.exp(low - high)))
+
+
+def _starting_mixtures(kinds: DataFrame) -> DataFrame:
+    size_cell = F.floor(F.log("trials") * _CELLS_PER_E_FOLD)
+    # Twice the arcsine of a rate's root has a standard error of one over the root of the trials.
+    errors = 2 * F.asin(F.sqrt(F.col("successes") / F.col("trials"))) * F.exp(size_cell / _CELLS_PER_E_FOLD / 2)
+    cells = (
+        kinds.select(
+            "exp_group",
+            size_cell.alias("size_cell"),
+            F.floor(errors * _CELLS_PER_ERROR).alias("rate_cell"),
+            "units",
+            F.expr("units * (trials - successes) AS failures"),
+            F.expr("units * successes AS successes"),
+        )
+        .groupBy("exp_group", "size_cell", "rate_cell")
+        .agg(*totals("units", "successes", "failures"))
+    )
+    schema = ", ".join(["exp_group int", *(f"{name} double" for name in _MIXTURE)])
+    return cells.groupBy("exp_group").applyInPandas(_best_mixture, schema)
+
+
+def _refined(kinds: DataFrame) -> DataFrame:
+    """One step from the mixture on each row: the next parameters, and the mean log likelihood ``fit`` of these."""
+    low, high = _log_joints()
+    units = F.col("units")
+    in_low, in_high = units / (1 + F.exp(high - low)), units / (1 + F.exp(low - high))
+    marginal = F.greatest(low, high) + F.log1p(F.exp(-F.abs(high - low)))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.least(F.greatest(F.try_divide(F.sum(part), F.sum(whole)), F.lit(_EDGE)), F.lit(1 - _EDGE))
+
+    first, second = (share(members * F.col("successes"), members * F.col("trials")) for members in (in_low, in_high))
+    return kinds.groupBy("exp_group").agg(
+        F.least(first, second).alias("low_ctr"),
+        F.greatest(first, second).alias("high_ctr"),
+        F.when(first <= second, share(in_high, units)).otherwise(share(in_low, units)).alias("high_share"),
+        (F.sum(units * marginal) / F.sum(units)).alias("fit"),
+    )
 
 
-def _posterior_high() -> Column:
-    log_odds = """ln(high_share) - log1p(-high_share) + successes * (ln(high_ctr) - ln(low_ctr))
-        + (trials - successes) * (log1p(-high_ctr) - log1p(-low_ctr))"""
-    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+def _log_joints() -> tuple[Column, Column]:
+    """The log probability of a row's counts and of its being in the low population, and the same for the high one."""
+    evidence = "successes * ln({0}) + (trials - successes) * log1p(-{0})"
+    low, high = F.expr(evidence.format("low_ctr")), F.expr(evidence.format("high_ctr"))
+    return low + F.log1p(-F.col("high_share")), high + F.log("high_share")
 
 
 def _best_prior(tallies: pd.DataFrame) -> pd.DataFrame:
@@ -118,7 +176,7 @@ def _peak(function: Callable[[float], float], low: float, high: float, steps: in
 
 def _best_mixture(cells: pd.DataFrame) -> pd.DataFrame:
     """Expectation-maximisation from many starts at once; a start splits the cells at some CTR."""
-    cells = cells.sort_values(["successes_cell", "failures_cell"])
+    cells = cells.sort_values(["size_cell", "rate_cell"])
     units, successes, failures = (cells[name].to_numpy(float) for name in ("units", "successes", "failures"))
     trials = successes + failures
     rates = successes / trials

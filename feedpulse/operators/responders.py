@@ -47,8 +47,9 @@ def discover_segments(
     """The ``top`` combinations of up to ``depth`` attributes in which the treatment raises, and lowers, ``value``.
 
     Searching many segments finds striking ones by chance, so users are split in two by a hash. One
-    half ranks the segments, by the size of the effect less two standard errors. The other half, which
-    had no say in that, gives ``check_effect`` and ``check_p``.
+    half ranks the segments, by the size of the effect less two standard errors, and only those with
+    something left are listed. The other half, which had no say in that, gives ``check_effect`` and
+    ``check_p``. A treatment that acts on everyone alike gives an empty list.
     """
     conditions = {name: f"concat('{name}=', {label_sql(name)})" for name in attributes}
     rules = ", ".join(
@@ -67,13 +68,14 @@ def discover_segments(
     checks = tested.where("is_check").selectExpr(
         "key", "n_control + n_treatment AS check_units", "effect AS check_effect", "p AS check_p"
     )
+    findings = _without_needless_conditions(found).where((F.size("rule") > 0) & (assured_effect > 0))
     return (
-        top_per_group(_without_needless_conditions(found), ["direction"], [assured_effect.desc(), "key"], top)
+        top_per_group(findings, ["direction"], [assured_effect.desc(), "key"], top)
         .join(checks, "key", "left")
         .selectExpr(
             "direction",
             "place",
-            "if(size(rule) = 0, 'everyone', array_join(rule, ' and ')) AS segment",
+            "array_join(rule, ' and ') AS segment",
             "size(rule) AS conditions",
             *ARM_SIZES,
             "effect",

@@ -152,3 +152,18 @@ def test_discovery_finds_and_confirms_only_planted_segments(spark, tmp_path):
 )
 def test_models_of_nothing_are_empty(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_mixture_tells_close_rates_apart_when_units_have_very_many_views(spark):
+    trials, rates = 300_000, np.array([0.200, 0.202])
+    successes = np.random.default_rng(5).binomial(trials, rates.repeat(200))
+
+    def log_likelihood(low, high, share):
+        parts = ((1 - share, low), (share, high))
+        joints = (np.log(weight) + successes * np.log(p) + (trials - successes) * np.log1p(-p) for weight, p in parts)
+        return np.logaddexp(*joints).mean()
+
+    rows = [(1, user, trials, int(count)) for user, count in enumerate(successes)]
+    counts = spark.createDataFrame(rows, "exp_group int, user_id long, trials long, successes long")
+    fit = fitting.fit_two_populations(counts).first()
+    assert log_likelihood(fit.low_ctr, fit.high_ctr, fit.high_share) >= log_likelihood(*rates, 0.5)
