@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 VIEW = "view"
 LIKE = "like"
 
+# Two computed values that agree to this share of their size are taken to be equal.
+_ROUNDING_ERROR = 1e-12
+
 
 def action_counts() -> list[Column]:
     """The aggregates ``views`` and ``likes`` over feed rows."""
@@ -51,6 +54,12 @@ def percent(part: str, whole: str, digits: int | None = None) -> Column:
     return rounded_ratio(F.col(part) * 100.0, F.col(whole), digits)
 
 
+def real_difference(minuend: Column, subtrahend: Column) -> Column:
+    """One value less another, and exactly 0 where only floating-point error tells them apart."""
+    difference = minuend - subtrahend
+    return F.when(F.abs(difference) <= _ROUNDING_ERROR * F.abs(minuend), 0.0).otherwise(difference)
+
+
 def round_half_even(value: Column, digits: int) -> Column:
     scale = 10.0**digits
     return F.rint(value * scale) / scale

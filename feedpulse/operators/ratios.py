@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import hash_bucket
-from feedpulse.functions.measures import ctr, totals
+from feedpulse.functions.measures import ctr, real_difference, totals
 from feedpulse.operators.joins import join_lookup
 from feedpulse.operators.series import to_series
 from feedpulse.operators.units import CONTROL, arm_ctrs
@@ -34,7 +34,7 @@ def smoothed(alpha: float = SMOOTHING_VIEWS) -> Column:
 
 def linearized() -> Column:
     """A unit's likes beyond what the control CTR predicts (Budylin et al., WSDM 2018)."""
-    return F.col("likes") - F.col("control_ctr") * F.col("views")
+    return real_difference(F.col("likes"), F.col("control_ctr") * F.col("views"))
 
 
 def with_prior_adjustment(values: DataFrame, by: Sequence[str], covariate: str) -> DataFrame:
@@ -46,7 +46,8 @@ def with_prior_adjustment(values: DataFrame, by: Sequence[str], covariate: str)
     fits = values.groupBy(*by).agg(
         F.coalesce(F.regr_slope("value", covariate), F.lit(0.0)).alias("_slope"), F.avg(covariate).alias("_centre")
     )
-    adjusted = F.col("value") - F.col("_slope") * (F.col(covariate) - F.col("_centre"))
+    predicted = F.col("_slope") * real_difference(F.col(covariate), F.col("_centre"))
+    adjusted = real_difference(F.col("value"), predicted)
     return join_lookup(values, fits, by).select(*values.columns, adjusted.alias("adjusted"))
 
 

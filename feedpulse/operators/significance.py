@@ -12,7 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.measures import round_half_even, totals
+from feedpulse.functions.measures import real_difference, round_half_even, totals
 from feedpulse.functions.tails import student_two_sided, twice_normal_tail
 from feedpulse.operators.units import ARMS, arm_counts, arm_ctrs, in_arm
 
@@ -27,8 +27,8 @@ def moments(value: str = "value") -> list[Column]:
     columns = []
     for arm in ARMS:
         own = in_arm(arm, value)
-        # Merging partial variances can leave a speck of noise where all values are equal.
-        varies = (F.min(own) < F.max(own)).cast("int")
+        # Values that differ only by rounding error have no variance, and so no test is run on that error.
+        varies = (real_difference(F.max(own), F.min(own)) > 0).cast("int")
         columns += [
             F.count(own).alias(f"n_{arm}"),
             F.avg(own).alias(f"mean_{arm}"),

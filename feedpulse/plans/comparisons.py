@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.concurrency import run_together
-from feedpulse.functions.measures import pooled_ctr
+from feedpulse.functions.measures import pooled_ctr, real_difference
 from feedpulse.functions.periods import DateRange
 from feedpulse.operators import ratios, resampling, significance, units
 from feedpulse.operators.activity import feed_activity
@@ -38,7 +38,6 @@ SPLIT_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 1000
 UNIT_BINS = 50
 BUCKET_BINS = 20
-P_VALUE_BINS = 20
 PREVIEW_ROWS = 5
 
 
@@ -82,17 +81,19 @@ def aa_split_check(
     replicates: int = SPLIT_REPLICATES,
     seed: int = SEED,
     output: str | None = None,
+    p_bins: int | None = None,
 ) -> DataFrame:
     """Test many pairs of samples from two untreated groups. With a sound split, about 5% are significant.
 
-    Writes ``ctr_histogram`` and ``p_histogram``; the latter should be flat.
+    Writes ``ctr_histogram`` and ``p_histogram``; the latter should be flat, and has ``p_bins`` bins or as
+    many as its values call for.
     """
     output = output or scratch_folder(spark, "split-check")
     ctrs = materialize(_user_ctrs(spark, data_dir, dates, groups))
 
     def resample() -> DataFrame:
         tests = materialize(resampling.subsample_tests(ctrs, size, replicates, seed))
-        write_table(histogram(to_series(tests, [], ["p"]), ["metric"], bins=P_VALUE_BINS), f"{output}/p_histogram")
+        write_table(histogram(to_series(tests, [], ["p"]), ["metric"], bins=p_bins), f"{output}/p_histogram")
         return tests
 
     tests, _ = run_together(
@@ -126,7 +127,8 @@ def experiment_scorecard(
 ) -> DataFrame:
     """Judge one A/B test by every method: raw, smoothed and bucketed CTR under two tests, and a bootstrap.
 
-    Writes ``arm_sizes``, ``units_preview``, the transforms' ``histograms`` and the ``bootstrap`` replicates.
+    Writes ``arm_sizes``, ``units_preview``, the transforms' ``histograms``, the ``bootstrap`` replicates, and
+    ``bootstrap_histograms`` of both arms' CTR, on shared bins, and of their difference.
     """
     output = output or scratch_folder(spark, "scorecard")
     pair = units.pair_table(spark, [groups])
@@ -173,7 +175,8 @@ def history_adjusted_tests(
     """
     feed = read_feed(spark, data_dir)
     habits = materialize(feed_activity(feed.where(before.covers())))
-    excess = F.col("likes") - habits.select(pooled_ctr()).scalar() * F.col("views")
+    habits = habits.withColumn("usual_ctr", habits.select(pooled_ctr()).scalar())
+    excess = real_difference(F.col("likes"), F.col("usual_ctr") * F.col("views"))
     values = (
         ratios.with_pooled_ctrs(materialize(units.pair_units(feed, during, pairs)), PAIR)
         .select(*PAIR, "arm", "user_id", ratios.linearized().alias("value"))
@@ -201,8 +204,14 @@ def _score_transforms(measured: DataFrame, pair: DataFrame, output: str) -> Data
 def _score_bootstrap(measured: DataFrame, pair: DataFrame, seed: int, output: str) -> DataFrame:
     arms = materialize(complete(units.arm_summary(measured, PAIR), pair, ARM_SIZES))
     replicates = materialize(resampling.bootstrap_ctrs(measured, PAIR, BOOTSTRAP_REPLICATES, seed))
-    write_csv(arms, f"{output}/arm_sizes", PAIR)
-    write_table(replicates, f"{output}/bootstrap")
+    series = to_series(replicates, [], ["ctr_control", "ctr_treatment", "diff"], "series")
+    charted = series.withColumn("chart", F.substring_index("series", "_", 1))
+    run_together(
+        measured.sparkSession,
+        lambda: write_csv(arms, f"{output}/arm_sizes", PAIR),
+        lambda: write_table(replicates, f"{output}/bootstrap"),
+        lambda: write_table(histogram(charted, ["chart"], ["series"], UNIT_BINS), f"{output}/bootstrap_histograms"),
+    )
     return arms.join(resampling.percentile_interval(replicates, PAIR), PAIR, "left").selectExpr(
         "*", "'bootstrap' AS transform", "'interval' AS test", "ctr_treatment - ctr_control AS effect"
     )

@@ -28,9 +28,14 @@ from feedpulse.sources.schemas import ATTRIBUTES
 METRIC = ["metric"]
 
 
-def metric_series(events: DataFrame) -> DataFrame:
+def metric_series(events: DataFrame, approximate: bool = False) -> DataFrame:
     """The monitored series: a row per metric and slot with rows in both logs."""
-    return to_series(slots.monitored_slots(events), ["period"], slots.METRICS)
+    return to_series(slots.monitored_slots(events, approximate), ["period"], slots.METRICS)
+
+
+def monitor_verdicts(events: DataFrame) -> DataFrame:
+    """Every slot as the monitor judges it, which is against the 24 hours before and nothing older."""
+    return judge(metric_series(events), METRIC, lookback=DAY)
 
 
 def slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +44,21 @@ def slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_alert_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    output: str | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Judge the latest slot that had closed at ``run_time`` against the 24 hours before, and return the verdicts.
 
     Alerts go to ``alerts`` and the alerting metrics' series to ``charts``. Both are filed under the
-    judged slot, so neither a retry nor a later run that finds the same slot records it twice.
+    judged slot, so neither a retry nor a later run that finds the same slot records it twice. With
+    ``approximate``, the two audiences are estimated to about 1%.
     """
     output = output or scratch_folder(spark, "monitor")
-    judged = materialize(judge(metric_series(slots.before_open_slot(read_events(spark, data_dir), run_time)), METRIC))
+    recent = slots.before_open_slot(read_events(spark, data_dir), run_time)
+    judged = materialize(judge(metric_series(recent, approximate), METRIC))
     last_slot, last_alert = judged.selectExpr("max(period)", "max(if(is_alert, period, NULL))").first()
     verdicts = judged.where(F.col("period") == time_literal(last_slot)) if last_slot else judged
     if last_slot and last_alert == last_slot:
@@ -97,7 +108,7 @@ def iqr_band(spark: SparkSession, data_dir: str, length: int = IQR.length, width
 
 def alert_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every alert that the monitor would have raised on the complete logs, and write them to ``backtest``."""
-    alerts = materialize(alert_records(judge(metric_series(read_events(spark, data_dir)), METRIC, lookback=DAY)))
+    alerts = materialize(alert_records(monitor_verdicts(read_events(spark, data_dir))))
     write_table(alerts, f"{output or scratch_folder(spark, 'monitor')}/backtest")
     return alerts.drop("message")
 
@@ -105,7 +116,7 @@ def alert_backtest(spark: SparkSession, data_dir: str, output: str | None = None
 def alert_attribution(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """For every alert on views, likes or messages, name the value of each attribute that drove the change."""
     events = read_events(spark, data_dir)
-    return leading_segments(events, judge(metric_series(events), METRIC), attributes)
+    return leading_segments(events, monitor_verdicts(events), attributes)
 
 
 def gap_filled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,18 +73,23 @@ IQR_BAND = f"""
 WITH {HISTORY}
 SELECT metric, period, value, q25, q75, iqr_low AS low, iqr_up AS up, iqr_fires AS is_anomaly FROM judged"""
 
-ALERT_BACKTEST = f"""
-WITH {slot_tables()},
+# ``verdicts``: every slot as the last row of a run that sees only the 24 hours before it.
+MONITOR_RUNS = f"""
+{slot_tables()},
 runs AS (
     SELECT slots.period AS run, series.* FROM slots
     JOIN series ON series.period <= slots.period AND series.period > slots.period - INTERVAL 24 HOUR),
-{judged("runs", "run, metric")}
-SELECT metric, period, value, iqr_low AS low, iqr_up AS up, deviation_pct FROM judged WHERE period = run AND is_alert"""
+{judged("runs", "run, metric")},
+verdicts AS (SELECT * FROM judged WHERE period = run)"""
+
+ALERT_BACKTEST = f"""
+WITH {MONITOR_RUNS}
+SELECT metric, period, value, iqr_low AS low, iqr_up AS up, deviation_pct FROM verdicts WHERE is_alert"""
 
 ALERT_ATTRIBUTION = f"""
-WITH {HISTORY},
+WITH {MONITOR_RUNS},
 alerts AS (
-    SELECT *, lag(period) OVER (PARTITION BY metric ORDER BY period) AS earlier FROM judged
+    SELECT *, lag(period) OVER (PARTITION BY metric ORDER BY period) AS earlier FROM verdicts
     QUALIFY is_alert AND value != previous),
 counted AS (
     SELECT *, {SLOT} AS slot, action || 's' AS metric FROM feed_actions WHERE action IN ('view', 'like')

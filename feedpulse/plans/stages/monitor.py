@@ -12,7 +12,7 @@ from feedpulse.operators import slots
 from feedpulse.operators.activity import from_feed, from_messages
 from feedpulse.operators.bands import IQR, SIGMA, alert_records, judge, with_bands
 from feedpulse.plans.defaults import RUN_TIME
-from feedpulse.plans.monitoring import METRIC, metric_series, slot_metrics
+from feedpulse.plans.monitoring import METRIC, metric_series, monitor_verdicts, slot_metrics
 from feedpulse.sources.logs import read_events, read_feed
 
 POINT = ["metric", "period", "value"]
@@ -90,12 +90,12 @@ def relative_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each detector says about every slot, and whether they agree on an alert."""
     votes = [SIGMA.fires().alias("sigma_fires"), IQR.fires().alias("iqr_fires")]
-    return judge(_series(spark, data_dir), METRIC).select(*POINT, *votes, "is_alert")
+    return monitor_verdicts(read_events(spark, data_dir)).select(*POINT, *votes, "is_alert")
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert over the whole history, with the text that goes out."""
-    return alert_records(judge(_series(spark, data_dir), METRIC))
+    return alert_records(monitor_verdicts(read_events(spark, data_dir)))
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

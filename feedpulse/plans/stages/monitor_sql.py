@@ -1,7 +1,7 @@
 """The stages of the monitor in DuckDB SQL."""
 
 from feedpulse.plans.common_sql import FEED, SLOT
-from feedpulse.plans.monitoring_sql import HISTORY, LAST_DAY, SLOT_METRICS, slot_tables
+from feedpulse.plans.monitoring_sql import HISTORY, LAST_DAY, MONITOR_RUNS, SLOT_METRICS, slot_tables
 from feedpulse.plans.reports_sql import two_decimals
 
 _TIME_LABEL = "strftime(period, '%d.%m.%Y %H:%M')"
@@ -40,12 +40,12 @@ FROM series now ASOF LEFT JOIN series earlier ON now.metric = earlier.metric AND
 
 RELATIVE_DEVIATION = f"WITH {HISTORY} SELECT metric, period, value, deviation_pct FROM judged"
 
-DETECTOR_VOTES = f"WITH {HISTORY} SELECT metric, period, value, sigma_fires, iqr_fires, is_alert FROM judged"
+DETECTOR_VOTES = f"WITH {MONITOR_RUNS} SELECT metric, period, value, sigma_fires, iqr_fires, is_alert FROM verdicts"
 
 ALERT_MESSAGES = f"""
-WITH {HISTORY}
+WITH {MONITOR_RUNS}
 SELECT metric, period, value, iqr_low AS low, iqr_up AS up, deviation_pct,
        concat_ws(chr(10), 'Time: ' || {_TIME_LABEL}, 'Metric: ' || metric,
                  'Value: ' || printf(if(value = floor(value), '%.0f', '%.3f'), value),
                  'Deviation from the previous slot: ' || {two_decimals("deviation_pct")}) AS message
-FROM judged WHERE is_alert"""
+FROM verdicts WHERE is_alert"""
