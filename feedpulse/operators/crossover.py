@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import slot_start
 from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.units import CONTROL, EXPERIMENT, TREATMENT, while_running
+from feedpulse.operators.units import CONTROL, EXPERIMENT, TREATMENT, registry_span, while_running
 from feedpulse.scratch import materialize
 
 
@@ -46,7 +46,8 @@ def contacts_across_arms(units: DataFrame, messages: DataFrame, experiments: Dat
     """Per experiment and arm, its ``units`` and those ``contacted`` by someone of the other arm while it ran."""
     units = materialize(units.select(*EXPERIMENT, "arm", "user_id"))
     senders = join_lookup(units, experiments.select(*EXPERIMENT, "start_date", "end_date"), EXPERIMENT)
-    to_others = messages.where("user_id != receiver_id")
+    span = registry_span(experiments)
+    to_others = messages.where(span.covers() if span else F.lit(False)).where("user_id != receiver_id")
     sent = materialize(to_others.select("event_date", "user_id", "receiver_id").distinct())
     other_arm = F.when(F.col("arm") == CONTROL, TREATMENT).otherwise(CONTROL)
     reached = (

@@ -12,9 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.labels import any_null
 from feedpulse.functions.measures import VIEW, sum_if, totals
+from feedpulse.operators.joins import Lookup
 from feedpulse.operators.profiles import current_profiles, profiled_activity
 from feedpulse.operators.segments import per_segment
+from feedpulse.scratch import materialize
 from feedpulse.sources.logs import combine_logs
 from feedpulse.sources.schemas import COUNTERS, CUBE_KEY, PROFILE
 
@@ -69,11 +72,16 @@ def user_days(
 
     Profiles come from all dates of the logs; passing ready ``profiles`` spares reading the others.
     """
-    if profiles is None:
-        profiles = current_profiles(combine_logs(feed, messages))
+    events = combine_logs(feed, messages)
     if wanted is not None:
         feed, messages = feed.where(wanted), messages.where(wanted)
-    return fill_profiles(merge_user_days(feed_user_days(feed), message_user_days(conversations(messages))), profiles)
+    days = merge_user_days(feed_user_days(feed), message_user_days(conversations(messages)))
+    if profiles is None and wanted is not None:
+        # Of all history, only the rows of users who lack an attribute on the wanted dates matter.
+        days = materialize(days)
+        lacking = Lookup(days.where(any_null(PROFILE)).select("user_id").distinct())
+        events = lacking.join(events, ["user_id"], "left_semi") if lacking.is_small() else events
+    return fill_profiles(days, current_profiles(events) if profiles is None else profiles)
 
 
 def activity_cube(facts: DataFrame, dimensions: Sequence[str] = PROFILE) -> DataFrame:

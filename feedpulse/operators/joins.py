@@ -32,9 +32,13 @@ class Lookup:
         row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *(f"coalesce({size}, 0)" for size in sizes)])
         self.bytes = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
+    def is_small(self) -> bool:
+        """Whether it will be broadcast."""
+        return self.bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 

@@ -7,15 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.hashing import row_salt
 from feedpulse.scratch import materialize
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Bring rows with the same key together in partitions of equal size. A heavy key spans several of them."""
-    return rows.withColumn("_salt", row_salt(rows.columns)).repartitionByRange(key, "_salt").drop("_salt")
-
-
 def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``preceding``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 

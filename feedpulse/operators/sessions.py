@@ -10,61 +10,57 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import action_counts, totals
 from feedpulse.functions.periods import slot_start
 from feedpulse.operators.joins import Lookup, join_lookup
-from feedpulse.scratch import materialize
+from feedpulse.scratch import write_and_read
 
 SESSION_GAP = timedelta(minutes=30)
 
-# A user with more rows than this is not sorted in one task.
+# A user with more readings than this is not sorted in one task.
 BUSY_ROWS = 10_000
 
+_COUNTS = ("row_count", "views", "likes")
+
 
 def sessionize(feed: DataFrame, gap: timedelta = SESSION_GAP, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per session; a pause of more than ``gap`` starts a new one.
 
-    Ordinary users take a single shuffle. Busy accounts take a longer way to the same result, on
-    which their rows stay spread over many tasks.
+    Time is cut into spans as long as the gap, so that rows within a span share a session. The feed is read once
+    and reduced to readings: one per user, span and post. Ordinary users' readings then take a single shuffle. Busy
+    accounts take a longer way to the same result, on which theirs stay spread over many tasks.
     """
-    rows = feed.select("user_id", "ts", "post_id", "action")
-    busy = Lookup(rows.groupBy("user_id").count().where(F.col("count") > busy_rows).drop("count"))
-    ordinary_sessions = _by_sorting_rows(busy.join(rows, ["user_id"], "left_anti"), gap)
-    return ordinary_sessions.unionByName(_by_sorting_spans(busy.join(rows, ["user_id"], "left_semi"), gap))
-
-
-def _by_sorting_rows(rows: DataFrame, gap: timedelta) -> DataFrame:
-    sessions = _with_session_start(rows, "ts", "ts", gap).groupBy("user_id", "session_start")
-    return sessions.agg(
-        F.max("ts").alias("session_end"),
-        F.count("*").alias("row_count"),
-        *action_counts(),
-        F.count_distinct("post_id").alias("posts"),
-    )
-
-
-def _by_sorting_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
-    """Cut time into spans as long as the gap. Rows within a span share a session, so only spans need sorting."""
-    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    counts = totals("row_count", "views", "likes")
-    readings = materialize(
-        rows.groupBy("user_id", slot_start("ts", gap).alias("span"), "post_id").agg(
+    readings = write_and_read(
+        feed.groupBy("user_id", slot_start("ts", gap).alias("span"), "post_id").agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("row_count"),
             *action_counts(),
-        )
+        ),
+        "readings",
     )
-    spans = _with_session_start(readings.groupBy("user_id", "span").agg(*extent), "first_ts", "last_ts", gap)
-    return (
-        join_lookup(readings, spans.select("user_id", "span", "session_start"), ["user_id", "span"])
-        .groupBy("user_id", "session_start", "post_id")
-        .agg(*extent, *counts)
-        .groupBy("user_id", "session_start")
-        .agg(F.max("last_ts").alias("session_end"), *counts, F.count("post_id").alias("posts"))
+    busy = Lookup(readings.groupBy("user_id").count().where(F.col("count") > busy_rows).drop("count"))
+    ordinary_sessions = _sum_sessions(_with_session_start(busy.join(readings, ["user_id"], "left_anti"), gap))
+    if not busy.bytes:
+        return ordinary_sessions
+    return ordinary_sessions.unionByName(_by_sorting_spans(busy.join(readings, ["user_id"], "left_semi"), gap))
+
+
+def _by_sorting_spans(readings: DataFrame, gap: timedelta) -> DataFrame:
+    extents = readings.groupBy("user_id", "span").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+    spans = _with_session_start(extents, gap).select("user_id", "span", "session_start")
+    return _sum_sessions(join_lookup(readings, spans, ["user_id", "span"]))
+
+
+def _sum_sessions(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("user_id", "session_start").agg(
+        F.max("last_ts").alias("session_end"), *totals(*_COUNTS), F.count_distinct("post_id").alias("posts")
     )
 
 
-def _with_session_start(stretches: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
-    """Give each stretch of activity, from ``first`` to ``last``, the start of its session."""
-    history = Window.partitionBy("user_id").orderBy(first)
-    continues = F.col(first) <= F.lag(last).over(history) + F.lit(gap)
-    opened = stretches.withColumn("opening", F.when(continues, None).otherwise(F.col(first)))
-    return opened.withColumn("session_start", F.max("opening").over(history))
+def _with_session_start(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Give each stretch of activity, from ``first_ts`` to ``last_ts``, the start of its session. They may overlap."""
+    history = Window.partitionBy("user_id").orderBy("first_ts")
+    active_until = F.max("last_ts").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("first_ts") <= active_until + F.lit(gap), None).otherwise(F.col("first_ts"))
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    return stretches.withColumn("opening", opening).withColumn("session_start", F.max("opening").over(so_far))

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup
-from feedpulse.operators.ordering import clustered, exact_quantiles, top_per_group, with_running_total
+from feedpulse.operators.merging import match_events
+from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
-from feedpulse.plans import experiments, monitoring, reports, users_sql
+from feedpulse.plans import audience, cube, experiments, monitoring, reports, users, users_sql
 from feedpulse.plans.stages import experiment, load, report
 from feedpulse.sources.logs import LOGS, log_table, read_feed, read_log
-from tests.builders import feed_row, write_tables
+from tests.builders import experiment_row, feed_row, message_row, write_tables
 from tests.compare import assert_matches_sql, rows_of
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -56,13 +58,6 @@ def test_broadcasting_goes_by_measured_bytes(spark, configure, plan_of):
     assert "SortMergeJoin" in plan_of(join_lookup(rows, long, ["id"]))
 
 
-def test_clustering_splits_a_heavy_key_and_keeps_the_others_together(spark, as_if_huge):
-    rows = clustered(spark.range(9000).selectExpr("if(id % 3 = 0, 500, id % 1000) AS key"), "key")
-    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
-    assert placed["task"].value_counts().max() < 2000
-    assert (placed.groupby("key")["task"].nunique() > 1).sum() < 8
-
-
 def test_running_totals_carry_across_ranges(spark, as_if_huge):
     rows = spark.range(500).selectExpr("int(id >= 450) AS part", "id", "id % 7 AS weight")
     weights = np.arange(500) % 7
@@ -121,3 +116,27 @@ def test_scans_skip_unused_columns_and_nothing_runs_in_python(spark, sample_dir,
     plan = plan_of(job(spark, sample_dir))
     assert not re.search(r"ReadSchema: .*(country|post_id|loaded_at)", plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("job, scans", [(audience.feed_dashboard_metrics, 2), (users.feed_sessions, 1)])
+def test_the_feed_is_scanned_sparingly_and_reduced_before_any_shuffle(spark, tmp_path, job, scans):
+    feed = [feed_row(f"2022-06-01 10:{number % 20:02}", number % 3, post_id=number % 2) for number in range(10_000)]
+    with measured_work(spark) as work:
+        job(spark, write_tables(tmp_path, feed_actions=feed)).collect()
+    assert work["read"] // len(feed) == scans
+    assert work["shuffled"] < 500
+
+
+def offer_one_event(spark, data_dir):
+    stored = read_feed(spark, data_dir)
+    return match_events(stored, stored.where("user_id = 7"))
+
+
+@pytest.mark.parametrize("job", [cube.daily_cube_load, experiments.arm_spillover, offer_one_event])
+def test_history_that_cannot_matter_is_not_shuffled(spark, tmp_path, job):
+    feed = [feed_row("2022-01-01", user) for user in range(5000)] + [feed_row("2022-06-26", 1, os=None)]
+    messages = [message_row("2022-01-01", user, user + 1) for user in range(5000)]
+    registry = [experiment_row(1, "2022-06-20", None, 0, 1)]
+    with measured_work(spark) as work:
+        job(spark, write_tables(tmp_path, feed_actions=feed, message_actions=messages, experiments=registry)).collect()
+    assert work["shuffled"] < 500
