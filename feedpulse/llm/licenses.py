@@ -98,7 +98,8 @@ def _passages(files: DataFrame) -> DataFrame:
 
     headers = F.flatten(F.array_compact(F.transform("paragraphs", headers_from)))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    texts = F.array_distinct(F.array_compact(F.concat(sentences, headers, F.array(F.when(is_license_file, F.col("text"))))))
+    whole = F.array(F.when(is_license_file, F.col("text")))
+    texts = F.array_distinct(F.array_compact(F.concat(sentences, headers, whole)))
     return (
         files.where(is_license_file | F.col("text").rlike(_CUE))
         .withColumn("paragraphs", F.split("text", _PARAGRAPH_BREAK))

@@ -79,7 +79,7 @@ def repetition_rates(
     weighted = sizes.where("size > 0").withColumn("weight", weight)
     share = F.try_divide("weight", weighted.select(F.sum("weight")).scalar())
     rate = epochs * share * sizes.select(F.sum("size")).scalar() / F.col("size")
-    return weighted.select("source", _source_key().alias("source_key"), "size", share.alias("share"), rate.alias("rate"))
+    return weighted.withColumns({"share": share, "rate": rate, "source_key": _source_key()}).drop("weight")
 
 
 def poisson_quantile(level: Column, mean: Column) -> Column:

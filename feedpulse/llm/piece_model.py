@@ -71,7 +71,8 @@ class PieceModel:
         if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
             raise ValueError(f"{path} is not supported: it {' and '.join(found)}")
         # An id that is switched off is stored as -1, which reads as a very large number.
-        begin_id, end_id = (n if n < len(pieces) else None for n in (trainer.get(_BEGIN_ID, 1), trainer.get(_END_ID, 2)))
+        frame = trainer.get(_BEGIN_ID, 1), trainer.get(_END_ID, 2)
+        begin_id, end_id = (number if number < len(pieces) else None for number in frame)
         surface = trainer.get(_UNKNOWN_SURFACE, " \u2047 ".encode())
         return cls(pieces, bool(normalizer.get(_DUMMY_PREFIX, 1)), begin_id, end_id, surface)
 

@@ -53,7 +53,8 @@ def top_k_search(
     )
     width = max(width, asked_width, 1)
     busy = min(spark.sparkContext.defaultParallelism, rows // _SMALLEST_SHARD_ROWS)
-    shards, batches = max(math.ceil(rows * width / tile_values), busy, 1), max(math.ceil(asked * width / tile_values), 1)
+    shards = max(math.ceil(rows * width / tile_values), busy, 1)
+    batches = max(math.ceil(asked * width / tile_values), 1)
 
     def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).cast("int")
@@ -70,10 +71,8 @@ def top_k_search(
 
     # A tile is small in bytes but long in work, so the number of tasks is not left to its size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (
-        side.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
-        for side in (tiled(vectors, "shard", shards, "batch", batches), tiled(queries, "batch", batches, "shard", shards))
-    )
+    sides = tiled(vectors, "shard", shards, "batch", batches), tiled(queries, "batch", batches, "shard", shards)
+    left, right = (side.repartition(tasks, "shard", "batch").groupBy("shard", "batch") for side in sides)
     hits = left.cogroup(right).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
