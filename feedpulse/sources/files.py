@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -13,6 +13,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
 
+def listing(spark: SparkSession, *folders: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file below the folders. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders)).drop("content")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in full, with its scheme, so that two spellings of it can be compared."""
     system, path = _resolve(spark, location)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import on_dates
+from feedpulse.sources import files
 from feedpulse.sources.logs import LOGS, table_path
 from feedpulse.sources.tables import SnapshotTable, empty_frame
 
@@ -25,8 +26,7 @@ class LogState:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> LogState:
         """List both logs without opening a file. Do so before reading them, so that nothing slips in between."""
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listed = reader.load([table_path(data_dir, log.table) for log in LOGS])
+        listed = files.listing(spark, *(table_path(data_dir, log.table) for log in LOGS))
         day = F.regexp_extract("path", r"/event_date=([\d-]+)/", 1).try_cast("date")
         return cls(dict(listed.groupBy(day).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()))
 

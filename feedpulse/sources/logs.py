@@ -7,6 +7,8 @@ derived from ``ts``. Files may use the source system's column names, also side b
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,11 @@ class Log:
         """The event's own fields, and the time at which the store received it."""
         return {**self.event_schema, "loaded_at": "timestamp_ntz"}
 
+    @property
+    def other_spellings(self) -> Schema:
+        """Its columns under the other names that the source system uses."""
+        return {other: self.schema[name] for other, name in schemas.SPELLINGS.items() if name in self.schema}
+
 
 FEED = Log("feed", "feed_actions", schemas.FEED_EVENT)
 MESSAGES = Log("messages", "message_actions", schemas.MESSAGE_EVENT)
@@ -61,6 +68,12 @@ def read_log(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     return _conform(read_table(spark, data_dir, log.table, _file_schema(spark, data_dir, log)), log)
 
 
+def read_log_files(spark: SparkSession, paths: Sequence[str], log: Log) -> DataFrame:
+    """Like :func:`read_log`, for exactly these files."""
+    literal = (re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths)
+    return _conform(spark.read.schema(schemas.ddl({**log.schema, **log.other_spellings})).parquet(*literal), log)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log: a row per view, like or other action on a post."""
     return read_log(spark, data_dir, FEED)
@@ -117,8 +130,7 @@ def with_event_date(events: DataFrame) -> DataFrame:
 
 def _file_schema(spark: SparkSession, data_dir: str, log: Log) -> Schema:
     """What is asked of a log's files: its schema, and each column under any other name that they may use."""
-    others = {other: log.schema[name] for other, name in schemas.SPELLINGS.items() if name in log.schema}
-    path = table_path(data_dir, log.table)
+    others, path = log.other_spellings, table_path(data_dir, log.table)
     if files.is_file(spark, path):
         # A filter reaches the scan only if its column has a single name, which is cheap to learn of a lone file.
         present = {name.lower() for name in files.parquet_columns(spark, path)}

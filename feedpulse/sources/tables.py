@@ -133,6 +133,9 @@ class BatchedTable(DatedTable):
         """The dates in which a batch has rows."""
         return self._dates_matching(f"{_DATE_PREFIX}*/batch={batch}")
 
+    def read_batch(self, batch: str, dates: Iterable[date]) -> DataFrame:
+        return self._scan(dates).where(F.col("batch") == batch).select(*self.schema)
+
 
 class EventTable(BatchedTable):
     """A batched table of raw events. They come roughly in order of time, so they are written without a shuffle."""
