@@ -24,6 +24,7 @@ from feedpulse.plans import (
     reports,
     responders,
     retention,
+    sequences,
     users,
 )
 from feedpulse.plans.stages import experiment, load, monitor, report
@@ -35,7 +36,8 @@ from feedpulse.streaming import experiments as experiment_stream
 from feedpulse.streaming import retention as retention_stream
 
 _JOB_MODULES = (
-    *(ingest, inspection, cube, users, reports, monitoring, retention, audience, experiments, comparisons, responders),
+    *(ingest, inspection, cube, users, sequences, reports, monitoring, retention, audience),
+    *(experiments, comparisons, responders),
     *(exports, dashboards, alerts, cube_stream, retention_stream, experiment_stream),
     *(load, report, monitor, experiment),
 )

@@ -10,7 +10,7 @@ VIEW = "view"
 LIKE = "like"
 
 # Two computed values that agree to this share of their size are taken to be equal.
-_ROUNDING_ERROR = 1e-12
+ROUNDING_ERROR = 1e-12
 
 
 def action_counts() -> list[Column]:
@@ -57,7 +57,7 @@ def percent(part: str, whole: str, digits: int | None = None) -> Column:
 def real_difference(minuend: Column, subtrahend: Column) -> Column:
     """One value less another, and exactly 0 where only floating-point error tells them apart."""
     difference = minuend - subtrahend
-    return F.when(F.abs(difference) <= _ROUNDING_ERROR * F.abs(minuend), 0.0).otherwise(difference)
+    return F.when(F.abs(difference) <= ROUNDING_ERROR * F.abs(minuend), 0.0).otherwise(difference)
 
 
 def round_half_even(value: Column, digits: int) -> Column:

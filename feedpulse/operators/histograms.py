@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import join_lookup
+from feedpulse.operators.joins import complete, join_lookup
 from feedpulse.operators.ordering import exact_quantiles
 from feedpulse.scratch import materialize
 
@@ -16,13 +16,17 @@ _NUDGE = 1e-9
 
 
 def histogram(
-    values: DataFrame, by: Sequence[str], series: Sequence[str] = (), bins: int | Column | None = None
+    values: DataFrame,
+    by: Sequence[str],
+    series: Sequence[str] = (),
+    bins: int | Column | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Count ``value`` into ``bins`` equal bins, giving ``bin``, its edges ``lo`` and ``hi``, and ``n``.
 
     There is one chart per value of the ``by`` columns, and its ``series`` share the edges. The last
-    bin includes the maximum, a constant goes to bin 0, and empty bins have no row. Without ``bins``,
-    their number is chosen from the data.
+    bin includes the maximum, a constant goes to bin 0, and empty bins have a row only with
+    ``keep_empty``. Without ``bins``, their number is chosen from the data.
     """
     values = materialize(values.where("value IS NOT NULL").select(*by, *series, "value"))
     if bins is None:
@@ -31,13 +35,13 @@ def histogram(
         extent = values.groupBy(*by).agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
         axes = extent.select(*by, "least", F.expr("greatest - least AS span"), F.lit(bins).alias("bins"))
     index = F.expr(f"int(least(coalesce(floor(try_divide(bins * (value - least), span) + {_NUDGE}), 0), bins - 1))")
-    return (
-        join_lookup(values, axes, by)
-        .groupBy(*by, *series, "least", "span", "bins", index.alias("bin"))
-        .agg(F.count("*").alias("n"))
-        .withColumns({"lo": F.expr("least + bin * span / bins"), "hi": F.expr("least + (bin + 1) * span / bins")})
-        .select(*by, *series, "bin", "lo", "hi", "n")
-    )
+    keys = [*by, *series, "least", "span", "bins"]
+    counts = join_lookup(values, axes, by).groupBy(*keys, index.alias("bin")).agg(F.count("*").alias("n"))
+    if keep_empty:
+        every_bin = F.explode(F.sequence(F.lit(0), F.col("bins").cast("int") - 1))
+        counts = complete(counts, counts.select(keys).distinct().withColumn("bin", every_bin), ["n"])
+    edges = ["least + bin * span / bins AS lo", "least + (bin + 1) * span / bins AS hi"]
+    return counts.selectExpr(*by, *series, "bin", *edges, "n")
 
 
 def _automatic_axes(values: DataFrame, by: Sequence[str]) -> DataFrame:

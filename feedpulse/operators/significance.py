@@ -130,6 +130,15 @@ def pooled_ctr_test(units: DataFrame, by: Sequence[str], level: float = 0.05, po
     )
 
 
+def with_holm(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Add ``p_holm``: ``p`` adjusted by Holm's step-down method for the few defined tests of its family."""
+    together = Window.partitionBy(*family)
+    ascending = together.orderBy(F.asc_nulls_last("p"))
+    scaled = F.col("p") * (F.count("p").over(together) - F.rank().over(ascending) + 1)
+    adjusted = F.when(F.col("p").isNotNull(), F.least(F.max("p_holm").over(ascending), F.lit(1.0)))
+    return tests.withColumn("p_holm", scaled).withColumn("p_holm", adjusted)
+
+
 def rejections(level: float | Column) -> list[Column]:
     """Aggregates over repeated tests: their number, and how many and what percentage have ``p <= level``."""
     significant = F.count_if(F.col("p") <= level)

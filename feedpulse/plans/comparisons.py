@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedpulse.concurrency import run_together
 from feedpulse.functions.measures import pooled_ctr, real_difference
 from feedpulse.functions.periods import DateRange
-from feedpulse.operators import ratios, resampling, significance, units
+from feedpulse.operators import power, ratios, resampling, significance, units
 from feedpulse.operators.activity import feed_activity
 from feedpulse.operators.histograms import histogram
 from feedpulse.operators.joins import complete, for_each
@@ -36,10 +36,15 @@ from feedpulse.sources.outputs import write_csv, write_table
 SAMPLE_SIZE = 500
 SPLIT_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 1000
+POWER_SIZES = (100, 500, 2500)
+POWER_REPLICATES = 1000
 UNIT_BINS = 50
 BUCKET_BINS = 20
 PREVIEW_ROWS = 5
 
+# A group against itself shows how often a method raises a false alarm.
+POWER_PAIRS = (*EXPERIMENT_PAIRS, Pair(EXPERIMENT_PAIR.control, EXPERIMENT_PAIR.control))
+
 
 def sample_per_arm(
     spark: SparkSession, data_dir: str, dates: DateRange = UNTREATED_WEEK, size: int = SAMPLE_SIZE, seed: int = SEED
@@ -117,6 +122,50 @@ def poisson_bootstrap(
     return complete(ctrs, spark.range(replicates).selectExpr("int(id) AS replicate"))
 
 
+def resampling_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = EXPERIMENT_WEEK,
+    groups: Pair = EXPERIMENT_PAIR,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    untreated_dates: DateRange = UNTREATED_WEEK,
+    untreated_groups: Pair = UNTREATED_PAIR,
+    split_replicates: int = SPLIT_REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Chart both arms' bootstrapped CTR, its ``diff`` and the A/A check's p-values, each on its own automatic bins."""
+
+    def bootstrap() -> DataFrame:
+        ctrs = poisson_bootstrap(spark, data_dir, dates, groups, replicates, seed)
+        named = ctrs.selectExpr("ctr_control AS control", "ctr_treatment AS treatment", "diff")
+        return materialize(to_series(named, [], named.columns, "series"))
+
+    def split_check() -> DataFrame:
+        ctrs = _user_ctrs(spark, data_dir, untreated_dates, untreated_groups)
+        return resampling.subsample_tests(ctrs, SAMPLE_SIZE, split_replicates, seed).selectExpr("'aa_p'", "p")
+
+    bootstrapped, p_values = run_together(spark, bootstrap, split_check)
+    return histogram(bootstrapped.union(p_values), ["series"], keep_empty=True)
+
+
+def experiment_power_curves(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = POWER_PAIRS,
+    sizes: Sequence[int] = POWER_SIZES,
+    replicates: int = POWER_REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Size a follow-up experiment: how often each method finds each treatment in resampled arms of ``k`` users."""
+    groups = sorted({group for pair in pairs for group in pair})
+    measured = materialize(units.group_units(read_feed(spark, data_dir), dates, groups))
+    tests = power.resampled_tests(measured, pairs, sizes, replicates, seed)
+    listed = for_each(for_each(units.pair_table(spark, pairs), "k", sorted(set(sizes))), "method", power.METHODS)
+    found = tests.groupBy(listed.columns).agg(F.count_if(F.col("p") <= SIGNIFICANCE_LEVEL).alias("significant"))
+    return complete(found, listed, ["significant"]).withColumn("power", F.col("significant") / replicates)
+
+
 def experiment_scorecard(
     spark: SparkSession,
     data_dir: str,

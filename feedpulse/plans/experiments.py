@@ -15,6 +15,7 @@ from feedpulse.functions.labels import each_segment
 from feedpulse.operators import balance, ratios, significance, units
 from feedpulse.operators.crossover import contacts_across_arms, group_switches
 from feedpulse.operators.cumulative import linearized_welch_by_date
+from feedpulse.operators.guardrails import GUARDRAILS, guardrail_values
 from feedpulse.operators.histograms import histogram
 from feedpulse.operators.joins import complete, for_each
 from feedpulse.operators.profiles import latest, sightings
@@ -24,7 +25,7 @@ from feedpulse.operators.significance import ARM_SIZES
 from feedpulse.operators.units import EXPERIMENT
 from feedpulse.plans.defaults import SEED
 from feedpulse.scratch import materialize
-from feedpulse.sources.logs import read_experiments, read_feed, read_messages
+from feedpulse.sources.logs import read_events, read_experiments, read_feed, read_messages
 from feedpulse.sources.schemas import ATTRIBUTES
 
 ARM = [*EXPERIMENT, "arm"]
@@ -57,6 +58,15 @@ def arm_crossover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_switches(read_feed(spark, data_dir))
 
 
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether a treatment changes how often users come, how much they write, or their return afterwards."""
+    experiments, keys = read_experiments(spark, data_dir), [*EXPERIMENT, "metric"]
+    values = guardrail_values(experiment_units(spark, data_dir), read_events(spark, data_dir), experiments)
+    listed = for_each(experiments.select(*EXPERIMENT), "metric", GUARDRAILS)
+    tests = complete(significance.welch(values, keys), listed, ARM_SIZES)
+    return significance.with_holm(tests.select(*keys, *ARM_SIZES, "effect", "p"), EXPERIMENT)
+
+
 def arm_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each arm that got a message from the other arm, through which a treatment could leak."""
     messages, experiments = read_messages(spark, data_dir), read_experiments(spark, data_dir)

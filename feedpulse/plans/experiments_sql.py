@@ -133,3 +133,26 @@ linearized AS (
     FROM so_far JOIN totals USING (experiment_id, event_date))
 SELECT totals.*, t, p
 FROM totals JOIN {welch("linearized", "experiment_id, event_date")} USING (experiment_id, event_date)"""
+
+GUARDRAIL_TESTS = f"""
+WITH {UNITS},
+activity AS (
+    SELECT user_id, ts::DATE AS day, 0 AS sent FROM feed_actions
+    UNION ALL SELECT user_id, ts::DATE, 1 FROM message_actions),
+measured AS (
+    SELECT experiment_id, arm, count(DISTINCT day) FILTER (running) AS active_days,
+           sum(sent) FILTER (running) AS messages,
+           max((day - end_date BETWEEN 1 AND 7)::INT) FILTER (end_date + 7 <= last_day) AS returned
+    FROM (SELECT *, day BETWEEN start_date AND coalesce(end_date, day) AS running,
+                 (SELECT max(day) FROM activity) AS last_day
+          FROM units JOIN experiments USING (experiment_id) JOIN activity USING (user_id))
+    GROUP BY experiment_id, arm, user_id),
+metrics AS ({long_form("measured", "experiment_id, arm", ("active_days", "messages", "returned"))}),
+tests AS (
+    SELECT experiment_id, metric, {ARM_SIZES}, effect, p,
+           p * count(p) OVER (PARTITION BY experiment_id ORDER BY p DESC NULLS LAST) AS scaled
+    FROM (SELECT experiment_id, unnest(['active_days', 'messages', 'returned']) AS metric FROM experiments)
+    LEFT JOIN {welch("metrics", "experiment_id, metric")} USING (experiment_id, metric))
+SELECT * EXCLUDE (scaled),
+       CASE WHEN p IS NOT NULL THEN least(1, max(scaled) OVER (PARTITION BY experiment_id ORDER BY p)) END AS p_holm
+FROM tests"""

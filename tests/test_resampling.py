@@ -1,6 +1,7 @@
 """The random methods against a direct simulation with NumPy, and their repeatability."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -154,3 +155,37 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, sample_dir, reque
         assert_same_table(draw(rows, -2).toArrow(), first)
     request.getfixturevalue("as_if_huge")
     assert_same_table(draw(rows.repartition(5).sortWithinPartitions("views"), 1).toArrow(), first)
+
+
+def test_power_agrees_with_a_direct_simulation(spark, tmp_path):
+    rng = random.Random(3)
+    feed = []
+    for user in range(200):
+        views = rng.choice([1, 3, 30])
+        likes = sum(rng.random() < 0.2 + 0.15 * (user % 2) for _ in range(views))
+        feed += unit_rows("2022-06-13", user, user % 2, likes, views)
+    data_dir = write_tables(tmp_path, feed_actions=feed)
+    curves = comparisons.experiment_power_curves(spark, data_dir, pairs=[(0, 1), (0, 0), (0, 9)], sizes=[20, 600])
+    power = {(row.treatment_group, row.k, row.method): row.power for row in curves.collect()}
+
+    groups = brute_force.units_by_group(data_dir, "true")
+    samples = [[rng.choices(groups[group], k=20) for group in (0, 1)] for _ in range(500)]
+    for method in ("welch", "mann_whitney", "smoothed", "linearized"):
+        transform = "raw" if method in ("welch", "mann_whitney") else method
+        test = brute_force.mann_whitney_p if method == "mann_whitney" else brute_force.welch_p
+        found = [test(*(brute_force.transformed(transform, arm, arms[0]) for arm in arms)) <= 0.05 for arms in samples]
+        assert power[1, 20, method] == pytest.approx(sum(found) / len(found), abs=0.08)
+        assert (power[1, 600, method], power[9, 600, method]) == (1, 0)
+    assert power[0, 600, "welch"] == pytest.approx(0.05, abs=0.025)
+
+
+def test_resampling_histograms_bin_the_replicates_as_numpy_does(spark, sample_dir):
+    bins = comparisons.resampling_histograms(spark, sample_dir, split_replicates=500).orderBy("bin").toPandas()
+    ctrs = comparisons.poisson_bootstrap(spark, sample_dir).toPandas()
+    p_values = comparisons.aa_resample_pvalues(spark, sample_dir, replicates=500).toPandas()["p"]
+    bootstrapped = {"control": ctrs["ctr_control"], "treatment": ctrs["ctr_treatment"], "diff": ctrs["diff"]}
+    for name, values in {**bootstrapped, "aa_p": p_values}.items():
+        counts, edges = max((np.histogram(values, rule) for rule in ("sturges", "fd")), key=lambda found: len(found[0]))
+        own = bins[bins["series"] == name]
+        assert own["n"].tolist() == counts.tolist()
+        assert own["lo"].tolist() == pytest.approx(edges[:-1])

@@ -26,6 +26,8 @@ from feedpulse.plans import (
     responders_sql,
     retention,
     retention_sql,
+    sequences,
+    sequences_sql,
     users,
     users_sql,
 )
@@ -40,6 +42,10 @@ JOBS = {
     cube.cube_late_upsert: cube_sql.CUBE_AFTER_LATE_EVENTS,
     cube.cube_history_repair: cube_sql.REPAIRED_CUBE,
     cube.cube_reconciliation: cube_sql.CUBE_RECONCILIATION,
+    sequences.profile_history: sequences_sql.PROFILE_VERSIONS,
+    sequences.like_attribution: sequences_sql.ATTRIBUTED_LIKES,
+    sequences.message_reply_times: sequences_sql.DAILY_REPLY_TIMES,
+    experiments.experiment_guardrails: experiments_sql.GUARDRAIL_TESTS,
     users.user_profiles: users_sql.USER_PROFILES,
     users.message_user_daily: users_sql.MESSAGE_USER_DAILY,
     users.user_day_facts: users_sql.USER_DAY_FACTS,
