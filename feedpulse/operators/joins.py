@@ -60,8 +60,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     # A heavy key holds more than one piece's share of the rows, so there are fewer of them than pieces.
     heavy = F.broadcast(materialize(counts.select(*on, needed.alias("_salts")).where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     spread = (
-        rows.withColumn("_salt", row_salt(rows.columns))
+        rows.withColumn("_salt", row_salt(hashable))
         .join(heavy, on, "left")
         .withColumn("_salt", F.pmod("_salt", salts))
     )

@@ -121,10 +121,10 @@ def test_scans_skip_unused_columns_and_nothing_runs_in_python(spark, sample_dir,
 @pytest.mark.parametrize("job, scans", [(audience.feed_dashboard_metrics, 2), (users.feed_sessions, 1)])
 def test_the_feed_is_scanned_sparingly_and_reduced_before_any_shuffle(spark, tmp_path, job, scans):
     feed = [feed_row(f"2022-06-01 10:{number % 20:02}", number % 3, post_id=number % 2) for number in range(10_000)]
-    with measured_work(spark) as work:
+    with measured_work(spark, tmp_path) as work:
         job(spark, write_tables(tmp_path, feed_actions=feed)).collect()
     assert work["read"] // len(feed) == scans
-    assert work["shuffled"] < 500
+    assert 0 < work["shuffled"] < 500
 
 
 def offer_one_event(spark, data_dir):
@@ -137,6 +137,6 @@ def test_history_that_cannot_matter_is_not_shuffled(spark, tmp_path, job):
     feed = [feed_row("2022-01-01", user) for user in range(5000)] + [feed_row("2022-06-26", 1, os=None)]
     messages = [message_row("2022-01-01", user, user + 1) for user in range(5000)]
     registry = [experiment_row(1, "2022-06-20", None, 0, 1)]
-    with measured_work(spark) as work:
+    with measured_work(spark, tmp_path) as work:
         job(spark, write_tables(tmp_path, feed_actions=feed, message_actions=messages, experiments=registry)).collect()
-    assert work["shuffled"] < 500
+    assert 0 < work["shuffled"] < 500

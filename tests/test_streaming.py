@@ -161,9 +161,9 @@ def test_a_batch_shuffles_its_own_users_and_not_those_already_stored(spark, tmp_
 
     deliver(tmp_path / "data", "experiments", [experiment_row(1, "2022-06-01", None, 0, 1)])
     run(range(5000), "2022-06-01 10:05")
-    with measured_work(spark) as work:
+    with measured_work(spark, tmp_path) as work:
         result = run(range(4998, 5002), "2022-06-01 10:20")
-    assert work["shuffled"] < 500
+    assert 0 < work["shuffled"] < 500
     assert_matches_sql(result, STREAMS[stream], f"{tmp_path}/data")
 
 

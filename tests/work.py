@@ -1,22 +1,34 @@
-"""Measuring what Spark did for a piece of code."""
+"""Measuring what Spark did for a piece of code, from an event log that is kept only while it runs."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards the counter holds the rows that the enclosed stages have ``read`` from files and ``shuffled``."""
-    context = spark.sparkContext._jsc.sc()
-    first, work = context.dagScheduler().nextStageId(), Counter()
-    yield work
+def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Afterwards the counter holds the rows that the enclosed tasks have ``read`` from files and ``shuffled``."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
     context.listenerBus().waitUntilEmpty()
-    for stage in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(stage):
-            done = context.statusStore().lastStageAttempt(stage)
-            work.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords())
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    with (folder / "events").open() as events:
+        for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
