@@ -30,6 +30,10 @@ _SHARES = (
 # The shares, and how short the text is.
 DIMENSIONS = len(_SHARES) + 1
 
+# The counts of ten words of ordinary prose. They are added to those of any text with words, so that the shares
+# of a very short one are not extreme by chance.
+_PSEUDO_COUNTS = dict(n_words=10, word_chars=50, n_letter_words=10, n_short_words=4, n_sentences=0.8, n_lines=0.3)
+
 # Added to every variance, so that a feature that is constant in training cannot decide everything.
 _VARIANCE_FLOOR = 1e-4
 
@@ -38,7 +42,7 @@ _VARIANCE_FLOOR = 1e-4
 class Shrinkage:
     """How far each class's covariance is drawn towards the pooled one, and then towards a sphere."""
 
-    pooled: float = 0.05
+    pooled: float = 0.2
     spherical: float = 0.1
 
     def __post_init__(self) -> None:
@@ -128,7 +132,8 @@ def fit_discriminant(features: DataFrame, labels: DataFrame, shrinkage: Shrinkag
 
 
 def _features(texts: pa.Array) -> pa.ListArray:
-    counts = count_statistics(texts)
+    found = count_statistics(texts)
+    counts = {name: own + _PSEUDO_COUNTS.get(name, 0) * (found["n_words"] > 0) for name, own in found.items()}
     shares = [counts[part] / np.maximum(counts[whole], 1) for part, whole in _SHARES]
     points = np.arcsin(np.sqrt(np.column_stack([*shares, 1 / (counts["n_words"] + 1)])))
     return as_lists(points.ravel(), DIMENSIONS * np.arange(len(texts) + 1))
