@@ -49,15 +49,21 @@ class _Visit(NamedTuple):
     set: RankedSet
 
 
-def jaccard_join(docs: DataFrame, likeness: Likeness = Likeness(), sizes: TaskSizes = TaskSizes()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, likeness: Likeness = Likeness(), sizes: TaskSizes = TaskSizes(), *, count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows that it links with.
 
     ``component_id`` is the least ``doc_id`` that links lead to, the row's own included; null ids come last. A null
     or wordless text has an empty set and links with nothing. Repeated rows link with each other like any copies,
     a similarity equal to the threshold links, and other columns are ignored.
+
+    To count their links, loose near copies must all be compared, which takes quadratic time in a huge group of
+    them. Without ``count_links`` there is no ``n_links``, and everything linked to a pivot is in its core.
     """
-    grouped = _grouped_rows(docs, likeness, sizes, count_links=True)
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "first_id AS component_id", "links AS n_links")
+    grouped = _grouped_rows(docs, likeness, sizes, count_links=count_links)
+    joined = grouped.selectExpr("doc_id", "size AS n_shingles", "first_id AS component_id", "links AS n_links")
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(

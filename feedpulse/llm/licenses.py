@@ -72,7 +72,7 @@ def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
     passages = _passages(files).repartition("file")
     vectors = join_lookup(_term_frequencies(passages, keys), weights.select("term", "idf").distinct(), ["term"], "left")
     # A term that no template has is as rare as any can be.
-    weight = F.col("tf") * F.coalesce("idf", F.lit(_idf_of_rarest(templates)))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(math.log(len(templates))))
     vectors = vectors.select(*keys, "term", weight.alias("weight")).withColumn("norm", _norm("weight", keys))
     matches = (
         join_lookup(vectors, weights.where("unit > 0").select("term", "license", "template", "unit"), ["term"])
@@ -123,10 +123,6 @@ def _template_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]
     )
 
 
-def _idf_of_rarest(templates: Mapping[str, Sequence[str]]) -> float:
-    return math.log(len(templates))
-
-
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     terms = texts.select(*keys, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))

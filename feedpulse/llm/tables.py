@@ -8,6 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.sources.files import is_file
+
 # The tokenizer files that the queries and the pipeline use.
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -15,7 +17,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    path = f"{data_dir}/documents.parquet"
+    docs = spark.read.parquet(path)
+    # A corpus that fits one file often has one row group too, which would leave all the work to a single task.
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id") if is_file(spark, path) else docs
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
