@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedpulse.llm.arrays import distinct, locate, offsets_of, pack, repeated, run_starts, unpack
@@ -82,7 +82,10 @@ def ranked_sets(docs: DataFrame, likeness: Likeness, chunk_bytes: int = CHUNK_BY
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), valid_text("text").alias("text"))
     volume = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
     busy = min(2 * spark.sparkContext.defaultParallelism, volume // _SMALLEST_CHUNK_BYTES)
-    chunks = max(math.ceil(volume / chunk_bytes), busy)
+    needed = max(math.ceil(volume / chunk_bytes), busy)
+    # Chunks and buckets are few and large, so they are dealt out in turn, equally many to each task, not by a hash.
+    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chunks = tasks * math.ceil(needed / tasks)
     # A key is 32 bits below the number of its bucket, and there are about as many buckets as chunks.
     key_shift = np.uint64(32 - round(math.log2(chunks)))
 
@@ -92,13 +95,13 @@ def ranked_sets(docs: DataFrame, likeness: Likeness, chunk_bytes: int = CHUNK_BY
     def rank(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return _rank_chunk(chunk, answers, likeness, key_shift)
 
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(chunks))).groupBy("chunk")
-    answers = (
-        dealt.applyInArrow(ask, "bucket bigint, asker bigint, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answers, "asker bigint, bucket bigint, keys binary, classes binary")
-    )
-    return dealt.cogroup(answers.groupBy("asker")).applyInArrow(
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number).groupBy(number)
+
+    dealt = grouped(texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(chunks))), "chunk")
+    questions = dealt.applyInArrow(ask, "bucket bigint, asker int, keys binary, counts binary")
+    answers = grouped(questions, "bucket").applyInArrow(_answers, "asker int, bucket int, keys binary, classes binary")
+    return dealt.cogroup(grouped(answers, "asker")).applyInArrow(
         rank,
         "size bigint, digest binary, tokens array<bigint>, family bigint, typicality bigint, "
         "row bigint, doc_id bigint, text_hash bigint",
@@ -188,7 +191,7 @@ def _rank_chunk(chunk: pa.Table, answers: pa.Table, likeness: Likeness, key_shif
         }
 
     described = pa.Table.from_pylist(list(map(describe, shingle_sets(chunk["text"], likeness.width))), _RANKED)
-    numbers = chunk["chunk"].to_numpy() << 32 | np.arange(len(chunk))
+    numbers = chunk["chunk"].to_numpy().astype(np.int64) << 32 | np.arange(len(chunk))
     for name, column in {"row": pa.array(numbers), "doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"]}.items():
         described = described.append_column(name, column)
     return described
