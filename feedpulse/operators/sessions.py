@@ -14,7 +14,7 @@ from feedpulse.scratch import write_and_read
 
 SESSION_GAP = timedelta(minutes=30)
 
-# A user with more readings than this is not sorted in one task.
+# A user with more rows than this is not handled by one task.
 BUSY_ROWS = 10_000
 
 _COUNTS = ("row_count", "views", "likes")
@@ -23,44 +23,48 @@ _COUNTS = ("row_count", "views", "likes")
 def sessionize(feed: DataFrame, gap: timedelta = SESSION_GAP, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per session; a pause of more than ``gap`` starts a new one.
 
-    Time is cut into spans as long as the gap, so that rows within a span share a session. The feed is read once
-    and reduced to readings: one per user, span and post. Ordinary users' readings then take a single shuffle. Busy
-    accounts take a longer way to the same result, on which theirs stay spread over many tasks.
+    Time is cut into spans as long as the gap, so that rows within a span share a session, and the feed is reduced
+    to a row per user and span with its set of posts. A first look at just the user ids finds the busy accounts.
+    Their posts are dealt into lanes, in which they are counted separately.
     """
-    readings = write_and_read(
-        feed.groupBy("user_id", slot_start("ts", gap).alias("span"), "post_id").agg(
+    busy = Lookup(feed.groupBy("user_id").count().where(F.col("count") > busy_rows))
+    lanes = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("post_id"), F.lit(lanes)))
+    spans = write_and_read(
+        busy.join(feed.select("user_id", "ts", "post_id", "action"), ["user_id"], "left")
+        .groupBy("user_id", slot_start("ts", gap).alias("span"), lane.alias("lane"))
+        .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("row_count"),
             *action_counts(),
+            F.collect_set("post_id").alias("posts"),
         ),
-        "readings",
+        "spans",
     )
-    busy = Lookup(readings.groupBy("user_id").count().where(F.col("count") > busy_rows).drop("count"))
-    ordinary_sessions = _sum_sessions(_with_session_start(busy.join(readings, ["user_id"], "left_anti"), gap))
+    ordinary_sessions = _sum_sessions(_with_session_start(spans.where("lane IS NULL"), gap))
     if not busy.bytes:
         return ordinary_sessions
-    return ordinary_sessions.unionByName(_by_sorting_spans(busy.join(readings, ["user_id"], "left_semi"), gap))
-
-
-def _by_sorting_spans(readings: DataFrame, gap: timedelta) -> DataFrame:
-    extents = readings.groupBy("user_id", "span").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    )
-    spans = _with_session_start(extents, gap).select("user_id", "span", "session_start")
-    return _sum_sessions(join_lookup(readings, spans, ["user_id", "span"]))
-
-
-def _sum_sessions(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("user_id", "session_start").agg(
-        F.max("last_ts").alias("session_end"), *totals(*_COUNTS), F.count_distinct("post_id").alias("posts")
+    in_lanes = spans.where("lane IS NOT NULL")
+    extents = in_lanes.groupBy("user_id", "span").agg(F.min("first_ts"), F.max("last_ts"))
+    starts = _with_session_start(extents.toDF("user_id", "span", "first_ts", "last_ts"), gap)
+    placed = join_lookup(in_lanes, starts.drop("first_ts", "last_ts"), ["user_id", "span"])
+    return ordinary_sessions.unionByName(_sum_sessions(placed))
+
+
+def _sum_sessions(spans: DataFrame) -> DataFrame:
+    posts = F.size(F.array_distinct(F.flatten(F.collect_list("posts"))))
+    return (
+        spans.groupBy("user_id", "session_start", "lane")
+        .agg(F.max("last_ts").alias("last_ts"), *totals(*_COUNTS), posts.alias("posts"))
+        .groupBy("user_id", "session_start")
+        .agg(F.max("last_ts").alias("session_end"), *totals(*_COUNTS, "posts"))
     )
 
 
-def _with_session_start(stretches: DataFrame, gap: timedelta) -> DataFrame:
-    """Give each stretch of activity, from ``first_ts`` to ``last_ts``, the start of its session. They may overlap."""
+def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Give each span, active from ``first_ts`` to ``last_ts``, the start of its session."""
     history = Window.partitionBy("user_id").orderBy("first_ts")
-    active_until = F.max("last_ts").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("first_ts") <= active_until + F.lit(gap), None).otherwise(F.col("first_ts"))
-    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    return stretches.withColumn("opening", opening).withColumn("session_start", F.max("opening").over(so_far))
+    continues = F.col("first_ts") <= F.lag("last_ts").over(history) + F.lit(gap)
+    opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
+    return opened.withColumn("session_start", F.max("opening").over(history))
