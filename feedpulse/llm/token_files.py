@@ -9,6 +9,8 @@ Executors open the files with PyArrow, which reaches mounted folders, HDFS, S3 a
 from __future__ import annotations
 
 import os
+import re
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +39,11 @@ from feedpulse.sources.files import make_folder, matching, qualified
 # The library keeps some hundred bytes for each token of a call, so it gets this many characters at a time.
 _CALL_CHARS = 2**17
 
+_PLAIN_WORD = re.compile("[a-z]{1,26}")
+
+# Some 150 MB in each worker.
+_REMEMBERED_WORDS = 1_000_000
+
 # Positions find their segment through an equi-join on ranges of this many tokens.
 _RANGE_TOKENS = 2**20
 
@@ -68,7 +75,21 @@ class TextEncoder:
 
     @cached_property
     def _word_encoder(self) -> WordEncoder:
-        return WordEncoder(self._encode)
+        return WordEncoder(self._encode_words if self._passes_plain_words() else self._encode, _REMEMBERED_WORDS)
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Plain words go straight to the tokenizer's model, which takes a quarter of the time of all its steps."""
+        tokenize, is_plain = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
+        others = self._encode([word for word in words if not is_plain(word)])
+        return ([token.id for token in tokenize(word)] if is_plain(word) else next(others) for word in words)
+
+    def _passes_plain_words(self) -> bool:
+        """Whether the steps before the model leave a word of small ASCII letters as it is."""
+        tokenizer, word = self._tokenizer, string.ascii_lowercase
+        normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized) if tokenizer.pre_tokenizer else []
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return [part for part, _ in parts] == [word] and not any(map(str.isalpha, added))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -99,10 +120,10 @@ def write_token_files(docs: DataFrame, encoder: TextEncoder, folder: str, segmen
         return _write_file(folder, _segments(batches, shared.value, segment_bytes))
 
     # Texts are smaller than their ids, so they are sorted first and encoded where they are written.
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"), F.xxhash64("text").alias("tie"))
-    ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    segments = write_and_read(ordered.mapInArrow(write_part, _SEGMENTS), "token-segments")
-    placed = with_running_total(segments.withColumn("corpus", F.lit(0)), ["corpus"], ["part", "offset"], F.col("tokens"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), valid_text("text"))
+    ordered = texts.toDF("doc_id", "tie", "text").orderBy("doc_id", "tie")
+    segments = write_and_read(ordered.mapInArrow(write_part, _SEGMENTS), "token-segments").withColumn("all", F.lit(0))
+    placed = with_running_total(segments, ["all"], ["part", "offset"], F.col("tokens"))
     placed.selectExpr("file", "offset", "documents", "tokens", "preceding AS start").write.parquet(f"{folder}/manifest")
 
 
