@@ -5,51 +5,72 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from feedpulse.functions.labels import UNKNOWN, label_sql
 from feedpulse.functions.measures import ctr, sum_if, totals
 from feedpulse.functions.periods import DAY, DateRange, date_literal, each_grain, period_start
 from feedpulse.operators.activity import add_up, feed_activity
-from feedpulse.operators.joins import join_lookup
-from feedpulse.operators.segments import SEGMENT, per_segment
-from feedpulse.scratch import materialize
+from feedpulse.operators.joins import for_each, join_lookup
+from feedpulse.operators.ordering import top_per_group
+from feedpulse.operators.segments import EVERYONE, SEGMENT, per_segment
+from feedpulse.scratch import materialize, write_and_read
 
-# The periods that start in a month fit one 64-bit set: 31 bits for days, 31 for weeks, and one for the month itself.
 GRAINS = ("day", "week", "month")
-_PERIOD_BITS = 63
+
+# So many values of an attribute get a bit of their own in a 64-bit set. Bit 0 stands for any other value.
+COMMON_VALUES = 63
 
 
 def dashboard(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Distinct users and posts, views, likes and CTR per day, week and month, overall and per attribute value."""
     keys = ["grain", "period_start", *SEGMENT]
-    user_days = materialize(feed_activity(feed, "event_date", *attributes))
-    days = per_segment(user_days, ["event_date"], attributes, totals("views", "likes"), overall=True)
+    user_days = write_and_read(feed_activity(feed, "event_date", *attributes), "user-days")
+    days = materialize(per_segment(user_days, ["event_date"], attributes, totals("views", "likes"), overall=True))
+    common = _most_viewed_values(days, attributes)
     return (
         add_up(days.select(each_grain(*GRAINS), *SEGMENT, "views", "likes"), *keys)
-        .join(distinct_per_period(user_days, "user_id", attributes, "users"), keys)
-        .join(distinct_per_period(feed, "post_id", attributes, "posts"), keys, "left")
+        .join(distinct_per_period(user_days, "user_id", common, "users"), keys)
+        .join(distinct_per_period(feed, "post_id", common, "posts"), keys, "left")
         .fillna(0, "posts")
         .select(*keys, "users", "posts", "views", "likes", ctr().alias("ctr"))
     )
 
 
-def distinct_per_period(rows: DataFrame, counted: str, attributes: Sequence[str], name: str) -> DataFrame:
+def distinct_per_period(rows: DataFrame, counted: str, common: Mapping[str, Sequence[str]], name: str) -> DataFrame:
     """The exact number of distinct ids in the column ``counted``, per segment and per day, week and month.
 
-    The periods in which an id occurs are kept as bits, so the shuffle carries one row per id, segment
-    and month instead of one per id, segment and period.
+    ``common`` gives each attribute the labels of up to :data:`COMMON_VALUES` of its values. Those under which an id
+    occurs are kept as bits, so the shuffle carries one row per id and period instead of one per segment as well.
+    Any other value costs a row of its own, so the choice affects the speed and never the result.
     """
-    marked = _with_period_bits(rows.where(F.col(counted).isNotNull()))
-    counts = ", ".join(f"sum(getbit(bits, {bit}))" for bit in range(_PERIOD_BITS))
+    if any(len(labels) > COMMON_VALUES for labels in common.values()):
+        raise ValueError(f"an attribute has room for {COMMON_VALUES} common values")
+    sets = (
+        _with_segment_bits(rows.where(F.col(counted).isNotNull()), common)
+        .select("*", F.posexplode(F.array(*map(period_start, GRAINS))).alias("grain", "period_start"))
+        .groupBy(counted, "grain", "period_start", "place", "rare_value")
+        .agg(F.array(*(F.bit_or(f"bits_{place}") for place in range(len(common) + 1))).alias("bits"))
+    )
+    # A segment's number is 64 times its attribute's place plus its bit. Number 0 is the row's own segment.
+    labels = {0: EVERYONE}
+    for place, values in enumerate(common.values(), 1):
+        labels |= {64 * place + bit: label for bit, label in enumerate(values, 1)}
+    common_value = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[F.col("number")]
     return (
-        per_segment(marked, [counted, "month"], attributes, [F.bit_or("bits").alias("bits")], overall=True)
-        .groupBy(*SEGMENT, "month")
-        .agg(F.expr(f"array({counts}) AS counts"))
-        .select(*SEGMENT, "month", F.posexplode("counts").alias("bit", name))
-        .where(F.col(name) > 0)
-        .withColumn("grain", F.lit(list(GRAINS))[F.expr("int(bit / 31)")])
-        .selectExpr("grain", "date_add(month, bit % 31) AS period_start", *SEGMENT, name)
+        for_each(sets, "number", labels)
+        .where("getbit(bits[shiftright(number, 6)], number & 63) = 1")
+        .groupBy("grain", "period_start", "place", "rare_value", "number")
+        .agg(F.count("*").alias(name))
+        .select(
+            F.lit(list(GRAINS))[F.col("grain")].alias("grain"),
+            "period_start",
+            F.lit([EVERYONE, *common])[F.expr("place + shiftright(number, 6)")].alias("dimension"),
+            F.when(F.col("place") == 0, common_value).otherwise(F.col("rare_value")).alias("dimension_value"),
+            name,
+        )
     )
 
 
@@ -108,16 +129,37 @@ def segment_shortfall(feed: DataFrame, day: date, attributes: Sequence[str], bas
     )
 
 
-def _with_period_bits(rows: DataFrame) -> DataFrame:
-    """Mark a row's day, week and month as ``bits`` of the ``month`` in which they start.
+def _most_viewed_values(days: DataFrame, attributes: Sequence[str]) -> dict[str, list[str]]:
+    """Per attribute, the labels of the :data:`COMMON_VALUES` values with the most views, in that order."""
+    viewed = days.groupBy(*SEGMENT).agg(*totals("views"))
+    best = top_per_group(viewed, ["dimension"], [F.desc("views"), "dimension_value"], COMMON_VALUES)
+    ranking = sorted(best.select("place", *SEGMENT).collect())
+    return {name: [row.dimension_value for row in ranking if row.dimension == name] for name in attributes}
+
+
+def _with_segment_bits(rows: DataFrame, common: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Give each row ``place`` 0, and the bit of its nth attribute's value as ``bits_<n>``; ``bits_0`` is always 1.
 
-    A row whose week began in the previous month is repeated for that month.
+    For each value that is not common the row is repeated, with that attribute's ``place`` from 1, the value's
+    label as ``rare_value``, and no bits for the attributes.
     """
-    day_and_month = "shiftleft(1L, day(event_date) - 1) | shiftleft(1L, 62)"
-    week = "shiftleft(1L, 31 + day(monday) - 1)"
-    marks = f"""inline(if(
-        monday >= first_day,
-        array(struct(first_day AS month, {day_and_month} | {week} AS bits)),
-        array(struct(first_day AS month, {day_and_month} AS bits),
-              struct(trunc(monday, 'month') AS month, {week} AS bits))))"""
-    return rows.withColumns({"monday": period_start("week"), "first_day": period_start("month")}).selectExpr("*", marks)
+
+    def bit(attribute: str, labels: Sequence[str]) -> Column:
+        values = F.lit(list(labels)).try_cast(ArrayType(rows.schema[attribute].dataType))
+        of_null = F.lit(labels.index(UNKNOWN) + 1 if UNKNOWN in labels else 0)
+        return F.coalesce(F.array_position(values, F.col(attribute)).cast("int"), of_null)
+
+    places = dict(enumerate(common, 1))
+    marked = rows.withColumns({f"bit_{place}": bit(name, common[name]) for place, name in places.items()})
+    is_rare = [f"(place = {place} AND bit_{place} = 0)" for place in places]
+    rare_value = " ".join(f"WHEN {place} THEN {label_sql(name)}" for place, name in places.items())
+    return (
+        for_each(marked, "place", [0, *places])
+        .where(" OR ".join(["place = 0", *is_rare]))
+        .selectExpr(
+            "*",
+            f"CASE place WHEN 0 THEN '' {rare_value} END AS rare_value",
+            "1L AS bits_0",
+            *(f"if(place = 0, shiftleft(1L, bit_{place}), 0L) AS bits_{place}" for place in places),
+        )
+    )

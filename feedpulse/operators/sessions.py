@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.measures import action_counts, totals
+from feedpulse.functions.measures import LIKE, VIEW, sum_if, totals
 from feedpulse.functions.periods import slot_start
 from feedpulse.operators.joins import Lookup, join_lookup
 from feedpulse.scratch import write_and_read
@@ -17,54 +20,76 @@ SESSION_GAP = timedelta(minutes=30)
 # A user with more rows than this is not handled by one task.
 BUSY_ROWS = 10_000
 
+# So many Arrow batches are summarised at a time: half a million narrow rows at Spark's default batch size.
+_BATCHES_PER_CHUNK = 50
+
 _COUNTS = ("row_count", "views", "likes")
+_BURSTS = """user_id bigint, span timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz,
+    row_count bigint, views bigint, likes bigint, posts array<bigint>"""
 
 
 def sessionize(feed: DataFrame, gap: timedelta = SESSION_GAP, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per session; a pause of more than ``gap`` starts a new one.
 
-    Time is cut into spans as long as the gap, so that rows within a span share a session, and the feed is reduced
-    to a row per user and span with its set of posts. A first look at just the user ids finds the busy accounts.
-    Their posts are dealt into lanes, in which they are counted separately.
+    Time is cut into spans as long as the gap, so that rows within a span share a session. One scan reduces the
+    feed to bursts, each some of a user's rows in one span, and only those are shuffled. The bursts of a busy
+    account are never brought together: just the first and last time of each of its spans are.
     """
-    busy = Lookup(feed.groupBy("user_id").count().where(F.col("count") > busy_rows))
-    lanes = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("post_id"), F.lit(lanes)))
-    spans = write_and_read(
-        busy.join(feed.select("user_id", "ts", "post_id", "action"), ["user_id"], "left")
-        .groupBy("user_id", slot_start("ts", gap).alias("span"), lane.alias("lane"))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("row_count"),
-            *action_counts(),
-            F.collect_set("post_id").alias("posts"),
-        ),
-        "spans",
-    )
-    ordinary_sessions = _sum_sessions(_with_session_start(spans.where("lane IS NULL"), gap))
+    bursts = write_and_read(_bursts(feed, gap), "bursts")
+    sizes = bursts.groupBy("user_id").agg(*totals("row_count"))
+    busy = Lookup(sizes.where(F.col("row_count") > busy_rows).select("user_id"))
     if not busy.bytes:
-        return ordinary_sessions
-    in_lanes = spans.where("lane IS NOT NULL")
-    extents = in_lanes.groupBy("user_id", "span").agg(F.min("first_ts"), F.max("last_ts"))
-    starts = _with_session_start(extents.toDF("user_id", "span", "first_ts", "last_ts"), gap)
-    placed = join_lookup(in_lanes, starts.drop("first_ts", "last_ts"), ["user_id", "span"])
-    return ordinary_sessions.unionByName(_sum_sessions(placed))
+        return _ordinary_sessions(bursts, gap)
+    ordinary = _ordinary_sessions(busy.join(bursts, ["user_id"], "left_anti"), gap)
+    return ordinary.unionByName(_busy_sessions(busy.join(bursts, ["user_id"], "left_semi"), gap))
+
+
+def _bursts(feed: DataFrame, gap: timedelta) -> DataFrame:
+    """Summarise each chunk of a scan by user and span. Spark's ``collect_set`` would cost a sort and a shuffle."""
+    measures = [("ts", "min"), ("ts", "max"), ("ts", "count"), (VIEW, "sum"), (LIKE, "sum"), ("post", "distinct")]
+    names = ["user_id", "span", "first_ts", "last_ts", *_COUNTS, "posts"]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            groups = pa.Table.from_batches(chunk).group_by(["user_id", "span"], use_threads=False)
+            yield from groups.aggregate(measures).rename_columns(names).to_batches()
+
+    return feed.select(
+        "user_id",
+        slot_start("ts", gap).alias("span"),
+        "ts",
+        F.col("post_id").alias("post"),
+        *(F.col("action").eqNullSafe(action).cast("tinyint").alias(action) for action in (VIEW, LIKE)),
+    ).mapInArrow(summarise, _BURSTS)
+
+
+def _ordinary_sessions(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    posts = F.size(F.array_distinct(F.flatten(F.collect_list("posts")))).cast("bigint")
+    return (
+        _with_session_start(bursts, gap)
+        .groupBy("user_id", "session_start")
+        .agg(F.max("last_ts").alias("session_end"), *totals(*_COUNTS), posts.alias("posts"))
+    )
 
 
-def _sum_sessions(spans: DataFrame) -> DataFrame:
-    posts = F.size(F.array_distinct(F.flatten(F.collect_list("posts"))))
+def _busy_sessions(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """A shared account's session may never end, so its posts are counted as rows rather than gathered in a list."""
+    extent = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    spans = bursts.groupBy("user_id", "span").agg(*extent)
+    starts = _with_session_start(spans, gap).select("user_id", "span", "session_start")
+    once_per_burst = (sum_if(F.expr("nvl(place, 0) = 0"), name).alias(name) for name in _COUNTS)
     return (
-        spans.groupBy("user_id", "session_start", "lane")
-        .agg(F.max("last_ts").alias("last_ts"), *totals(*_COUNTS), posts.alias("posts"))
+        join_lookup(bursts, starts, ["user_id", "span"])
+        .select("*", F.posexplode_outer("posts").alias("place", "post"))
         .groupBy("user_id", "session_start")
-        .agg(F.max("last_ts").alias("session_end"), *totals(*_COUNTS, "posts"))
+        .agg(F.max("last_ts").alias("session_end"), *once_per_burst, F.count_distinct("post").alias("posts"))
     )
 
 
-def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Give each span, active from ``first_ts`` to ``last_ts``, the start of its session."""
+def _with_session_start(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Give each stretch of activity, from ``first_ts`` to ``last_ts``, the start of its session. They may overlap."""
     history = Window.partitionBy("user_id").orderBy("first_ts")
-    continues = F.col("first_ts") <= F.lag("last_ts").over(history) + F.lit(gap)
-    opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
+    last_seen = F.max("last_ts").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_ts") <= last_seen + F.lit(gap)
+    opened = stretches.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
     return opened.withColumn("session_start", F.max("opening").over(history))

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.operators.audience import COMMON_VALUES
 from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup
 from feedpulse.operators.merging import match_events
 from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
-from feedpulse.plans import audience, cube, experiments, monitoring, reports, users, users_sql
+from feedpulse.plans import audience, audience_sql, cube, experiments, monitoring, reports, users, users_sql
 from feedpulse.plans.stages import experiment, load, report
 from feedpulse.sources.logs import LOGS, log_table, read_feed, read_log
 from tests.builders import experiment_row, feed_row, message_row, write_tables
@@ -101,6 +102,29 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, tmp_path, busy_ro
     assert rows_of(sessions.select("row_count", "posts")) == [(1, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("busy_rows", [0, 100])
+def test_a_session_is_whole_when_several_tasks_read_overlapping_parts_of_it(spark, tmp_path, busy_rows):
+    parts = [{"10:00": 1, "10:29": 2}, {"10:00": 2, "10:05": None}, {"10:10": 3, "10:59": 1, "11:30": None}]
+    feeds = []
+    for number, part in enumerate(parts):
+        (folder := tmp_path / str(number)).mkdir()
+        rows = [feed_row(f"2022-06-01 {time}", 1, post_id=post) for time, post in part.items()]
+        feeds.append(read_feed(spark, write_tables(folder, feed_actions=rows)))
+    sessions = sessionize(feeds[0].union(feeds[1]).union(feeds[2]), busy_rows=busy_rows)
+    assert rows_of(sessions.select("row_count", "views", "posts")) == [(1, 1, 0), (6, 6, 3)]
+
+
+def test_the_dashboard_is_exact_for_more_values_than_have_bits(spark, tmp_path):
+    countries = [None, "unknown", "", "all", *(f"land {number}" for number in range(2 * COMMON_VALUES))]
+    feed = [
+        feed_row(f"{day} 10:00", number % 17, post_id=number % 5 or None, country=country, age=number or None)
+        for day in ("2022-05-31", "2022-06-01", "2022-06-06")
+        for number, country in enumerate(countries)
+    ]
+    data_dir = write_tables(tmp_path, feed_actions=feed)
+    assert_matches_sql(audience.feed_dashboard_metrics(spark, data_dir), audience_sql.FEED_DASHBOARD, data_dir)
+
+
 @pytest.mark.parametrize(
     "job", [report.top_posts, load.yesterdays_message_counts, monitoring.alert_chart_bands, experiment.user_ctrs]
 )
@@ -118,12 +142,12 @@ def test_scans_skip_unused_columns_and_nothing_runs_in_python(spark, sample_dir,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("job", [audience.feed_dashboard_metrics, users.feed_sessions])
-def test_the_feed_is_scanned_only_twice_and_reduced_before_any_shuffle(spark, tmp_path, job):
+@pytest.mark.parametrize("job, scans", [(audience.feed_dashboard_metrics, 2), (users.feed_sessions, 1)])
+def test_the_feed_is_scanned_at_most_twice_and_reduced_before_any_shuffle(spark, tmp_path, job, scans):
     feed = [feed_row(f"2022-06-01 10:{number % 20:02}", number % 3, post_id=number % 2) for number in range(10_000)]
     with measured_work(spark, tmp_path) as work:
         job(spark, write_tables(tmp_path, feed_actions=feed)).collect()
-    assert work["read"] // len(feed) == 2
+    assert work["read"] // len(feed) == scans
     assert 0 < work["shuffled"] < 500
 
 
