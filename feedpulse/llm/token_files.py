@@ -39,7 +39,10 @@ from feedpulse.sources.files import make_folder, matching, qualified
 # The library keeps some hundred bytes for each token of a call, so it gets this many characters at a time.
 _CALL_CHARS = 2**17
 
-_PLAIN_WORD = re.compile("[a-z]{1,26}")
+# A plain word has only letters of ASCII and Latin-1. In a text, one mark of punctuation often clings to it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]{{1,48}}")
 
 # Some 150 MB in each worker.
 _REMEMBERED_WORDS = 1_000_000
@@ -62,7 +65,10 @@ class TextEncoder:
         self._end_id, self._by_word = end_id, by_word
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._by_word:
+        if self._by_word and self._spelling:
+            words = Words.of(texts)
+            ids = words.concatenate(self._word_encoder(Words.of(_base_forms(words.vocabulary))))
+        elif self._by_word:
             ids = self._word_encoder(Words.of(texts))
         else:
             ids = pa.array([np.array(ids, np.int32) for ids in self._encode(texts.to_pylist())], pa.list_(pa.int32()))
@@ -75,21 +81,34 @@ class TextEncoder:
 
     @cached_property
     def _word_encoder(self) -> WordEncoder:
-        return WordEncoder(self._encode_words if self._passes_plain_words() else self._encode, _REMEMBERED_WORDS)
+        return WordEncoder(self._encode_words if self._spelling else self._encode, _REMEMBERED_WORDS)
 
     def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
         """Plain words go straight to the tokenizer's model, which takes a quarter of the time of all its steps."""
-        tokenize, is_plain = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
-        others = self._encode([word for word in words if not is_plain(word)])
-        return ([token.id for token in tokenize(word)] if is_plain(word) else next(others) for word in words)
-
-    def _passes_plain_words(self) -> bool:
-        """Whether the steps before the model leave a word of small ASCII letters as it is."""
-        tokenizer, word = self._tokenizer, string.ascii_lowercase
-        normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
-        parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized) if tokenizer.pre_tokenizer else []
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        return [part for part, _ in parts] == [word] and not any(map(str.isalpha, added))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = list(map(bool, map(_PLAIN_WORD.fullmatch, words)))
+        others = self._encode([word for word, is_plain in zip(words, plain) if not is_plain])
+        for word, is_plain in zip(words, plain):
+            yield [token.id for token in tokenize(word.translate(spelling))] if is_plain else next(others)
+
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """How the steps before the model write each letter of a plain word.
+
+        None unless they keep such a word whole, ignore its capitals and split a mark off its end.
+        """
+        tokenizer = self._tokenizer
+
+        def parts(text: str) -> list[str]:
+            normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+        added = tokenizer.get_added_tokens_decoder().values()
+        if not tokenizer.pre_tokenizer or any(set(token.content) <= set(_LETTERS + _MARKS) for token in added):
+            return None
+        spelling = {ord(letter): "".join(parts(letter.lower())) for letter in _LETTERS}
+        word = _LETTERS.translate(spelling)
+        return spelling if all(parts(_LETTERS + mark) == [word, *parts(mark)] for mark in ["", *_MARKS]) else None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -176,6 +195,14 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _base_forms(words: pa.Array) -> pa.Array:
+    """Write a plain ``Word,`` as ``word ,``, so that all its forms are encoded and remembered as one."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    marks = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1))
+    is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}[{_MARKS}]?$")
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " "), words)
+
+
 def _segments(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, limit: int) -> Iterator[tuple[bytes, int, int]]:
     """The bytes of each segment, and how many documents and tokens it has."""
     for batch in batches:

@@ -44,6 +44,11 @@ class Words:
         """Per text, the sum over its words of a number or flag given for each vocabulary entry."""
         return row_sums(measure.to_numpy(zero_copy_only=False)[self.codes], self.offsets)
 
+    def concatenate(self, lists: pa.ListArray) -> pa.ListArray:
+        """Per text, the lists given for each vocabulary entry, joined in the order of its words."""
+        by_word = lists.take(self.codes)
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[self.offsets])
+
     def distinct_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The text number and the code of each text's distinct words."""
         pairs = distinct(self.owners << 32 | self.codes)
@@ -79,8 +84,7 @@ class WordEncoder:
         entries = words.vocabulary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         packed = self._packed_ids(entries)
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_word = as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths)).take(words.codes)
-        return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets])
+        return words.concatenate(as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths)))
 
     def _packed_ids(self, entries: list[str]) -> list[bytes]:
         if len(self._known) > self._capacity:

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from feedpulse.llm import queries
 from feedpulse.llm.backtracking import Segmenter
@@ -108,6 +108,31 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
     assert WORD_ENCODER(pa.array(texts)).to_pylist() == list(map(word_ids, texts))
 
 
+def test_capitals_accents_and_marks_give_the_ids_of_the_whole_text():
+    stems = [f"{first}{chr(code)}" for code in range(0x21, 0x180) for first in ("", "a", "Zu")]
+    stems += ["J\u030c", "<|ENDOFTEXT|>", "<|endoftext|>", "It's", "A" * 48, "A" * 49]
+    texts = [" ".join(stem + marks for marks in ("", ".", ",", "?!", ".a", "'s")) for stem in stems]
+    assert WORD_ENCODER(pa.array(texts)).to_pylist() == list(map(word_ids, texts))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens(["etc."]),
+    ],
+    ids=["keeps capitals", "keeps marks attached", "has a word as an added token"],
+)
+def test_encoding_by_word_follows_a_tokenizer_that_tells_forms_of_a_word_apart(tmp_path, change):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+    change(tokenizer)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    text = "Café, café, CAFÉ etc. Done!"
+    ids = TextEncoder(tmp_path / "tokenizer.json", by_word=True)(pa.array([text]))
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path = tokenizer_file("byte_bpe_50k.json")
     expected = Tokenizer.from_file(str(path)).encode_batch(ODD_TEXTS[1:], add_special_tokens=False)
