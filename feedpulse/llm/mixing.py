@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.hashing import row_salt
 from feedpulse.operators.joins import Lookup
 
 # A sum of Poisson counts is Poisson, so a document with a higher rate is drawn in several lots of at most this.
@@ -43,13 +44,15 @@ def mix_sources(
     )
     if not rates.table.where(F.col("rate") > _LOT_RATE).isEmpty():
         # Otherwise the few tasks that read a tiny, heavily weighted source would make all its copies.
-        lots = lots.repartition("identity", "lot")
+        lots = lots.withColumn("salt", row_salt(["identity", "lot"])).repartition("salt")
     uniform = F.shiftrightunsigned(F.xxhash64("identity", "lot"), 11) / 2.0**53
     copies = (
         lots.select("*", F.posexplode(F.array_repeat("lot", poisson_quantile(uniform, F.col("rate")))))
         .selectExpr("row", "identity", "pos * lots + lot AS copy_number")
         .withColumn("shuffle_key", F.xxhash64("identity", "copy_number", F.lit("order")))
-        .orderBy("shuffle_key")
+        # Repeated rows have equal keys. A second key lets the sort cut a long run of them into several ranges.
+        .withColumn("salt", row_salt([]))
+        .orderBy("shuffle_key", "salt")
     )
     if not numbered:
         return copies.select("row.*")

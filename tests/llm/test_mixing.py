@@ -66,3 +66,11 @@ def test_the_query_draws_about_one_epoch_without_python(spark, sample_dir):
     mixed = queries.source_mix(spark, sample_dir)
     assert mixed.count() == pytest.approx(1000, rel=0.12)
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("epochs", [8, 40])
+def test_the_copies_of_a_much_repeated_row_are_shared_among_tasks(spark, configure, epochs):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(1200, numPartitions=24).selectExpr("if(id % 4 = 0, id, 1) AS doc_id", "'a' text", "'s' source")
+    tasks = mix_sources(docs, epochs=epochs).selectExpr("spark_partition_id() AS task").collect()
+    assert max(Counter(tasks).values()) < len(tasks) / 3
