@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.tails import binomial_at_most
 from feedpulse.llm.tables import agreed_labels
 from feedpulse.llm.text_statistics import STATISTICS, text_statistics
-from feedpulse.operators.joins import for_each, join_lookup
+from feedpulse.operators.joins import Lookup, for_each, join_lookup
 from feedpulse.scratch import write_and_read
 
 # What every stratum rejects, whatever the labels say: very short texts and those that mostly repeat themselves.
@@ -73,8 +73,11 @@ def keep_good_documents(
     """The rows that :func:`quality_verdicts` keeps, with all their columns.
 
     The texts are read once to calibrate and once to filter, which costs less than shuffling them to their verdicts.
+    If the labelled ids are few enough to broadcast, the first pass measures only their texts.
     """
-    cutoffs = certified_cutoffs(measure(docs, stratum), labels, guarantee)
+    labelled = Lookup(agreed_labels(labels).select("doc_id"))
+    needed = labelled.join(docs, ["doc_id"], "left_semi") if labelled.is_small() else docs
+    cutoffs = certified_cutoffs(measure(needed, stratum), labels, guarantee)
     return _judge(measure(docs, stratum, F.struct("*").alias("row")), cutoffs).where("kept").select("row.*")
 
 

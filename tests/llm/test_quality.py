@@ -15,6 +15,7 @@ from feedpulse.llm.quality_classifier import Shrinkage, document_features, fit_d
 from feedpulse.llm.quality_rules import Guarantee, certified_cutoffs, keep_good_documents, measure, quality_verdicts
 from feedpulse.llm.tables import read_documents, read_labels
 from feedpulse.llm.text_statistics import count_statistics
+from feedpulse.operators.joins import BROADCAST_BYTES, BROADCAST_SETTING
 from tests.llm.corpora import ODD_TEXTS, documents, junk, labels, odd_documents, odd_rows, prose, words_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -62,6 +63,17 @@ def test_cutoffs_catch_junk_and_keep_their_promise_on_unlabelled_documents(spark
     assert outcomes[0, True] <= 0.02 * outcomes[0, False]
 
 
+def test_the_filter_follows_the_verdicts_whether_or_not_the_labelled_ids_are_broadcast(spark, configure):
+    texts, marks = labelled_corpus(5, 600)
+    docs, marked = documents(spark, texts), labels(spark, marks[:300])
+    verdicts = quality_verdicts(docs, marked).collect()
+    assert any(row.broken_rules and not row.base_failed for row in verdicts if row.doc_id >= 300)
+    for limit in (BROADCAST_BYTES, -1):
+        configure(BROADCAST_SETTING, limit)
+        kept = keep_good_documents(docs, marked).collect()
+        assert sorted(row.doc_id for row in kept) == sorted(row.doc_id for row in verdicts if row.kept)
+
+
 def test_a_stratum_is_certified_by_the_exact_binomial_tail_at_the_corrected_level(spark):
     texts, marks = labelled_corpus(2, 330)
     measured, marked = measure(documents(spark, texts), "lang").checkpoint(), labels(spark, marks)
