@@ -2,14 +2,28 @@
 
 The method was made for non-negative term weights. Here each dimension gives two terms, one for either sign of
 the query's component, whose maxima in a block are the greatest value and the negated least value.
+
+Every query takes the blocks in its own order, by falling bound, and stops at its own kth score. Many queries advance
+in step, so that a block is scored for all those that want it in one matrix product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BLOCK_ROWS = 16
 
+# Each step takes a query this many times further down its blocks. Only between steps need its kth score rise.
+_STEP_GROWTH = 4
+
+# What a search holds at a time: bounds of a query and a block, and hits that are not yet ranked.
+_HELD_BOUNDS, _HELD_HITS = 2**22, 2**18
+
+# Sums of whole numbers below these limits are exact in these types. Beyond them Python's integers are used.
+_EXACT_BELOW = {np.float32: 2.0**24, np.float64: 2.0**52}
+
 _LONG = np.iinfo(np.int64)
 _to_integers = np.frompyfunc(int, 1, 1)
 
@@ -19,43 +33,104 @@ class BlockIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int = BLOCK_ROWS) -> None:
         order = _bisection_order(vectors, np.argsort(ids, kind="stable"), block_rows)
-        # The last block is filled up with copies of its last row, which are never reported.
+        # The last block is filled up with copies of its last row, which are never scored.
         rows = np.pad(order, (0, -len(order) % block_rows), "edge").reshape(-1, block_rows)
-        self._is_real = np.arange(rows.size).reshape(rows.shape) < len(order)
-        self._ids, self._forward = ids[rows], vectors[rows]
-        self._term_maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
+        self._block_rows, self._ids, self._forward = block_rows, ids[order], vectors[order]
+        self._term_maxima = np.hstack([vectors[rows].max(axis=1), -vectors[rows].min(axis=1)])
+        self._least_ids = ids[rows].min(axis=1)
         self._magnitudes = np.abs(vectors).max(axis=0)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best rows, best first and ties to the smaller id."""
-        fits_double = bool(np.abs(query) @ self._magnitudes < 2.0**52)
-        bounds = _products(self._term_maxima, np.maximum(np.concatenate([query, -query]), 0), fits_double)
-        waiting = np.argsort(bounds)[::-1]
-        ids = scores = np.zeros(0, np.int64)
-        stride = 1
-        while len(waiting):
-            # Blocks are taken in doubling strides, which keeps NumPy busy and at most doubles the blocks scored.
-            blocks, waiting, stride = waiting[:stride], waiting[stride:], 2 * stride
-            self.blocks_scored += len(blocks)
-            found = _products(self._forward[blocks].reshape(-1, len(query)), query, fits_double)
-            found_ids = self._ids[blocks].ravel()
-            kth = scores[-1] if len(scores) == k else _LONG.min
-            useful = (found >= kth) & self._is_real[blocks].ravel() & (found_ids != skipped_id)
-            ids, scores = np.append(ids, found_ids[useful]), np.append(scores, found[useful])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                # A block whose bound equals the kth score may still win a tie.
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return ids, scores
-
-
-def _products(rows: np.ndarray, vector: np.ndarray, fits_double: bool) -> np.ndarray:
-    """Exact inner products. Those beyond the range of a long stop at its ends."""
-    if fits_double:
-        return (rows @ vector).astype(np.int64)
-    return np.clip(_to_integers(rows) @ _to_integers(vector), _LONG.min, _LONG.max).astype(np.int64)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, *, skip_own: bool = False) -> np.ndarray:
+        """Three rows, of query ids, ids and scores: each query's ``k`` best, best first and ties to the smaller id."""
+        found = [np.zeros((3, 0), np.int64)]
+        for kind, group in self._groups(queries):
+            leaders = _Leaders(query_ids[group], k, skip_own)
+            self._visit_blocks(queries[group], kind, leaders)
+            found.append(leaders.hits())
+        return np.hstack(found)
+
+    def _groups(self, queries: np.ndarray) -> Iterator[tuple[type, np.ndarray]]:
+        """The queries in groups of bounded size, each with the fastest type in which its scores are exact."""
+        with np.errstate(over="ignore"):
+            reach = np.maximum(np.abs(queries), 1) @ np.maximum(self._magnitudes, 1)
+        kinds = np.searchsorted(list(_EXACT_BELOW.values()), reach, "right")
+        size = max(_HELD_BOUNDS // len(self._term_maxima), 1)
+        for number, kind in enumerate([*_EXACT_BELOW, object]):
+            rows = np.flatnonzero(kinds == number)
+            yield from ((kind, rows[start : start + size]) for start in range(0, len(rows), size))
+
+    def _visit_blocks(self, queries: np.ndarray, kind: type, leaders: _Leaders) -> None:
+        weights = np.maximum(np.hstack([queries, -queries]), 0)
+        bounds = _products(_typed(weights, kind), _typed(self._term_maxima, kind))
+        by_id = np.argsort(self._least_ids)
+        order = by_id[np.argsort(~bounds.take(by_id, axis=1), axis=1, kind="stable")]
+        queries, forward = _typed(queries, kind), _typed(self._forward, kind)
+        everyone = np.arange(len(queries))[:, None]
+        start, stop = 0, 1
+        while (blocks := order[:, start:stop]).size:
+            wanted = np.zeros(bounds.shape, bool)
+            wanted[everyone, blocks] = leaders.admits(everyone, self._least_ids[blocks], bounds[everyone, blocks])
+            in_use = np.flatnonzero(wanted.any(axis=0))
+            for block, is_asking in zip(in_use, wanted.T[in_use]):
+                askers = np.flatnonzero(is_asking)
+                rows = slice(block * self._block_rows, (block + 1) * self._block_rows)
+                leaders.offer(askers, self._ids[rows], _products(queries[askers], forward[rows]))
+                self.blocks_scored += len(askers)
+            leaders.rank()
+            if (bounds[everyone, blocks[:, -1:]] < leaders.kth_scores[everyone]).all():
+                break
+            start, stop = stop, stop * _STEP_GROWTH
+
+
+class _Leaders:
+    """The best rows so far of each query of a group. An ``asker`` is a query's place in that group."""
+
+    def __init__(self, query_ids: np.ndarray, k: int, skip_own: bool) -> None:
+        self._query_ids, self._k, self._skip_own = query_ids, k, skip_own
+        self.kth_scores, self._kth_ids = np.full(len(query_ids), _LONG.min), np.full(len(query_ids), _LONG.max)
+        self._parts, self._unranked = [np.zeros((3, 0), np.int64)], 0
+
+    def admits(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Whether such rows could be listed. As ids settle ties, most blocks of a much copied vector never are."""
+        kth = self.kth_scores[askers]
+        return (scores > kth) | ((scores == kth) & (ids <= self._kth_ids[askers]))
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take note of the promising cells in a matrix of ``scores``, with a row per asker and a column per id."""
+        cells = np.flatnonzero(scores >= self.kth_scores[askers, None])
+        if len(cells):
+            self._parts.append(np.array([askers[cells // len(ids)], ids[cells % len(ids)], scores.flat[cells]]))
+            self._unranked += len(cells)
+        if self._unranked > _HELD_HITS:
+            self.rank()
+
+    def rank(self) -> None:
+        """Cut every list down to its ``k`` best, and raise its threshold if it is full."""
+        hits = np.hstack(self._parts)
+        is_own = self._skip_own & (self._query_ids[hits[0]] == hits[1])
+        hits = hits[:, self.admits(*hits) & ~is_own]
+        hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
+        places = np.arange(1, hits.shape[1] + 1) - np.searchsorted(hits[0], hits[0])
+        askers, ids, scores = hits[:, places == self._k]
+        self._kth_ids[askers], self.kth_scores[askers] = ids, scores
+        self._parts, self._unranked = [hits[:, places <= self._k]], 0
+
+    def hits(self) -> np.ndarray:
+        """The query ids, ids and scores of all lists."""
+        self.rank()
+        askers, ids, scores = self._parts[0]
+        return np.array([self._query_ids[askers], ids, scores])
+
+
+def _typed(numbers: np.ndarray, kind: type) -> np.ndarray:
+    return _to_integers(numbers) if kind is object else numbers.astype(kind, copy=False)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each row on the left with each on the right. Those beyond a long stop at its ends."""
+    products = left @ right.T
+    return (np.clip(products, _LONG.min, _LONG.max) if products.dtype == object else products).astype(np.int64)
 
 
 def _bisection_order(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> np.ndarray:

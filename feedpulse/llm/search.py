@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.hashing import row_salt
 from feedpulse.llm.block_max import BlockIndex
 from feedpulse.llm.workers import ship_package
 from feedpulse.operators.ordering import top_per_group
@@ -56,22 +57,17 @@ def top_k_search(
     shards = max(math.ceil(rows * width / tile_values), busy, 1)
     batches = max(math.ceil(asked * width / tile_values), 1)
 
-    def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).cast("int")
-        return table.select("*", part.alias(own), F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other))
-
     def search(shard: pa.Table, batch: pa.Table) -> pa.Table:
-        hits = [np.zeros((3, 0), np.int64)]
+        hits = np.zeros((3, 0), np.int64)
         if len(shard) and len(batch):
             index = BlockIndex(shard["vec_id"].to_numpy(), _quantized(shard["embedding"], width, scale))
-            for query_id, query in zip(batch["vec_id"].to_numpy(), _quantized(batch["embedding"], width, scale)):
-                ids, scores = index.search(query, k, query_id if skip_own else None)
-                hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
+            asking = _quantized(batch["embedding"], width, scale)
+            hits = index.search(batch["vec_id"].to_numpy(), asking, k, skip_own=skip_own)
+        return pa.table(list(hits), ["query_id", "vec_id", "score"])
 
     # A tile is small in bytes but long in work, so the number of tasks is not left to its size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sides = tiled(vectors, "shard", shards, "batch", batches), tiled(queries, "batch", batches, "shard", shards)
+    sides = _tiled(vectors, "shard", shards, "batch", batches), _tiled(queries, "batch", batches, "shard", shards)
     left, right = (side.repartition(tasks, "shard", "batch").groupBy("shard", "batch") for side in sides)
     hits = left.cogroup(right).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -84,6 +80,12 @@ def _usable(table: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('infinity'))")
 
 
+def _tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+    """Deal the rows, repeated ones too, into numbered parts, and copy each for every part of the other side."""
+    part = F.pmod(row_salt(["vec_id", "embedding"]), F.lit(own_count)).cast("int")
+    return table.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+
 def _quantized(embeddings: pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
     lists = embeddings.combine_chunks()
     matrix = np.zeros((len(lists), width))

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.llm import queries, queries_sql
+from feedpulse.llm import block_max, queries, queries_sql
 from feedpulse.llm.block_max import BlockIndex
-from feedpulse.llm.search import top_k_search
+from feedpulse.llm.search import _tiled, top_k_search
 from tests.compare import assert_matches_sql
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -30,6 +30,10 @@ def every_pair(rows, asked, k):
     return sorted(expected)
 
 
+def best_rows(vectors, asked, k):
+    return np.argsort(-asked @ vectors.T, kind="stable")[:, :k].ravel().tolist()
+
+
 def search(spark, rows, asked, k, **options):
     tables = (spark.createDataFrame(table, VECTORS).withColumn("score", F.lit("extra")) for table in (rows, asked))
     return sorted(map(tuple, top_k_search(*tables, k, **options).collect()))
@@ -46,6 +50,13 @@ def test_ties_and_a_hot_vector_over_any_tiling(spark, tile_values):
     assert search(spark, rows, rows[::5], 7, tile_values=tile_values) == every_pair(rows, rows[::5], 7)
 
 
+def test_a_much_repeated_row_is_dealt_to_many_shards(spark):
+    repeated = spark.range(3000, numPartitions=30).selectExpr("7L AS vec_id", "array(0.5d) AS embedding")
+    shards = _tiled(repeated, "shard", 10, "batch", 1).groupBy("shard").count().collect()
+    assert sum(rows for _, rows in shards) == 3000
+    assert max(rows for _, rows in shards) < 1000
+
+
 def test_odd_vectors(spark):
     odd = [None, [], [None, 1.0], [math.nan], [math.inf], [-math.inf], [0.0], [1.0], [1.0], [-0.0001, 2.0, 3.0]]
     huge = [[2.0**20 + 1 / 1024], [1e30, -1e30], [1e30, 1e30], [-1e30]]
@@ -60,6 +71,23 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     vectors = np.floor(generator.normal(0, 100, (40, 32)).repeat(100, axis=0) + generator.normal(0, 10, (4000, 32)))
     vectors = generator.permutation(vectors)
     index = BlockIndex(np.arange(4000), vectors)
-    for query in vectors[:20]:
-        assert index.search(query, 10)[0].tolist() == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
+    assert index.search(np.arange(20), vectors[:20], 10)[1].tolist() == best_rows(vectors, vectors[:20], 10)
     assert index.blocks_scored < 20 * 250 / 2
+
+
+def test_most_blocks_of_a_much_copied_vector_are_never_scored():
+    vectors = np.floor(np.random.default_rng(10).normal(0, 10, (48_000, 8)))
+    vectors[::3] = 100
+    index = BlockIndex(np.arange(len(vectors)), vectors)
+    assert index.search(np.array([0]), vectors[:1], 10, skip_own=True)[1].tolist() == list(range(3, 33, 3))
+    assert index.blocks_scored < 1000 / 10
+
+
+@pytest.mark.parametrize("magnitude", [2, 2**10, 2**12, 2**24, 2**29])
+def test_scores_are_exact_in_every_number_type_however_little_is_held(monkeypatch, magnitude):
+    monkeypatch.setattr(block_max, "_HELD_BOUNDS", 200)
+    monkeypatch.setattr(block_max, "_HELD_HITS", 50)
+    vectors = magnitude - np.random.default_rng(11).integers(0, 5, (301, 6))
+    hits = BlockIndex(np.arange(301), vectors.astype(float)).search(np.arange(40), vectors[:40].astype(float), 20)
+    assert hits[1].tolist() == best_rows(vectors, vectors[:40], 20)
+    assert hits[2].tolist() == (vectors[hits[0]] * vectors[hits[1]]).sum(axis=1).tolist()
