@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -28,7 +28,7 @@ class Segmenter:
             self._automaton.add_word(piece[::-1], piece)
         self._automaton.make_automaton()
         self._shorter = {piece: self._longest_prefix(piece) for piece in scores if len(piece) > 1}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, scores))
 
     def __call__(self, word: str) -> list[str]:
         """The pieces of a word. A character that is no piece comes out alone."""
@@ -61,16 +61,17 @@ class Segmenter:
         prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
         return next((prefix for prefix in prefixes if prefix in self._scores), piece[0])
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives these two. ``left`` is empty at the start of a word."""
-        parts, score, never = list(left + right), self._scores.get, -math.inf
-        gains = [score(first + second, never) for first, second in pairwise(parts)]
-        while gains and (best := max(gains)) != never:
-            place = gains.index(best)
-            parts[place] += parts.pop(place + 1)
-            del gains[place]
-            if place:
-                gains[place - 1] = score(parts[place - 1] + parts[place], never)
-            if place < len(gains):
-                gains[place] = score(parts[place] + parts[place + 1], never)
-        return parts == ([left, right] if left else [right])
+
+def _stay_apart(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces gives these two. ``left`` is empty at the start of a word."""
+    parts, score, never = list(left + right), scores.get, -math.inf
+    gains = [score(first + second, never) for first, second in pairwise(parts)]
+    while gains and (best := max(gains)) != never:
+        place = gains.index(best)
+        parts[place] += parts.pop(place + 1)
+        del gains[place]
+        if place:
+            gains[place - 1] = score(parts[place - 1] + parts[place], never)
+        if place < len(gains):
+            gains[place] = score(parts[place] + parts[place + 1], never)
+    return parts == ([left, right] if left else [right])

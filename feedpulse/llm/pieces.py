@@ -81,17 +81,19 @@ class PieceEncoder:
 
     @cached_property
     def _word_encoder(self) -> WordEncoder:
-        segment = Segmenter(self._scores)
-        return WordEncoder(lambda words: (self._numbered(segment(word)) for word in words))
-
-    def _numbered(self, pieces: list[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return ids
+        # Nothing here refers back to the encoder, so its remembered words are freed as soon as a worker drops it.
+        segment, piece_ids, byte_ids = Segmenter(self._scores), self._ids, self._byte_ids
+
+        def word_ids(word: str) -> list[int]:
+            ids = []
+            for piece in segment(word):
+                if piece in piece_ids:
+                    ids.append(piece_ids[piece])
+                else:
+                    ids.extend(byte_ids[byte] for byte in piece.encode())
+            return ids
+
+        return WordEncoder(lambda words: map(word_ids, words))
 
 
 class PieceDecoder:

@@ -25,7 +25,7 @@ from feedpulse.llm.tables import (
 )
 from feedpulse.llm.token_files import TextEncoder, read_token_files, write_token_files
 from feedpulse.llm.toxicity import toxicity_scores
-from feedpulse.scratch import scratch_folder
+from feedpulse.scratch import scratch_folder, write_and_read
 
 # A classifier's score counts as label 1 from here on.
 DECISION_SCORE = 0.7
@@ -47,7 +47,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Each document's number of SentencePiece ids, end id included, with digests of them and of their decoding."""
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = read_documents(spark, data_dir).select("doc_id", tokenizer.encode("text", end=True).alias("ids"))
-    return encoded.select(
+    # In one stage, each task would run two Python workers, and a worker that decodes next would forget its words.
+    return write_and_read(encoded, "piece-ids").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

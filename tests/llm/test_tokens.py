@@ -1,5 +1,6 @@
 """Piece encoding against the sentencepiece library, and token files against the tokenizers library."""
 
+import gc
 import hashlib
 import random
 import zlib
@@ -86,6 +87,25 @@ def test_the_round_trip_query_matches_the_library(spark, sample_dir):
     assert sorted(map(tuple, queries.piece_round_trip(spark, sample_dir).collect())) == sorted(expected)
 
 
+def test_a_task_of_the_round_trip_needs_only_one_python_worker(spark, tmp_path, capsys):
+    odd_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.piece_round_trip(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_a_dropped_encoder_is_freed_without_the_cycle_collector():
+    def alive():
+        return sum(type(held) in (PieceEncoder, WordEncoder, Segmenter) for held in gc.get_objects())
+
+    gc.disable()
+    try:
+        before = alive()
+        PieceEncoder(MODEL)(pa.array(["some words to remember"]))
+        assert alive() == before
+    finally:
+        gc.enable()
+
+
 def test_piece_columns_on_odd_rows(spark):
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL))
     encoded = odd_documents(spark).withColumn("ids", tokenizer.encode("text", begin=True, end=True))
