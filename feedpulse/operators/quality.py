@@ -11,6 +11,7 @@ from feedpulse.functions.labels import any_null
 from feedpulse.functions.measures import LIKE, VIEW, totals
 from feedpulse.functions.periods import SLOT
 from feedpulse.operators.activity import from_feed
+from feedpulse.operators.joins import possible_matches
 from feedpulse.sources.schemas import ATTRIBUTES, PROFILE
 
 _DAY = ["log_name", "event_date"]
@@ -37,3 +38,32 @@ def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
     return faults.join(distinct_events, _DAY).selectExpr(
         *_DAY, "row_count", "row_count - distinct_rows AS repeated_rows", *_ROW_FAULTS, "conflicted_users"
     )
+
+
+def daily_contents(events: DataFrame) -> DataFrame:
+    """Per log and date, the exact numbers of rows, distinct rows, users, targets and dates of arrival."""
+    # Several distinct counts in one aggregation would repeat every event for each of them.
+    days = events.groupBy(*_DAY)
+    extents = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.to_date("loaded_at")).alias("deliveries"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    users = days.agg(F.count_distinct("user_id").alias("users"))
+    targets = days.agg(F.count_distinct(F.coalesce("post_id", "receiver_id")).alias("targets"))
+    counted = _with_repeats(extents.join(users, _DAY).join(targets, _DAY), events)
+    rows = ["row_count", "row_count - repeated_rows AS distinct_rows"]
+    return counted.selectExpr(*_DAY, *rows, "users", "targets", "deliveries", "first_ts", "last_ts")
+
+
+def _with_repeats(days: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each day's ``repeated_rows``: its events less the distinct ones.
+
+    Only a hash of each event is shuffled. Those whose hash may occur twice are then compared in full.
+    """
+    digest = F.xxhash64(*events.columns)
+    shared = events.groupBy(digest).count().where("count > 1").drop("count")
+    copies = possible_matches(events, digest, shared).groupBy(*events.columns).count()
+    repeats = copies.groupBy(*_DAY).agg(F.sum(F.col("count") - 1).alias("repeated_rows"))
+    return days.join(repeats, _DAY, "left").fillna(0, ["repeated_rows"])

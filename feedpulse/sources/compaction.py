@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.hashing import row_salt
-from feedpulse.scratch import materialize
+from feedpulse.functions.periods import on_dates
+from feedpulse.scratch import materialize, scratch_folder
+from feedpulse.sizing import for_unsorted_write
 from feedpulse.sources import files
 from feedpulse.sources.logs import Log, log_table, read_log_files
 from feedpulse.sources.outputs import write_table
@@ -18,6 +21,8 @@ FILE_BYTES = 256 * 2**20
 
 # A pass takes at most this many deliveries, which bounds the list of their paths.
 _FILES_PER_PASS = 20_000
+# A write has a scan for each of its dates, so this bounds the size of its plan.
+_DATES_PER_WRITE = 64
 _BATCH = "compacted"
 
 
@@ -53,13 +58,20 @@ class Compactor:
             self._write(number)
 
     def _write(self, number: int) -> None:
-        sources = self._sources(number).collect()
-        rows = read_log_files(self.spark, [row.path for row in sources], self.log)
-        parts = max(1, math.ceil(sum(row.length for row in sources) / self.file_bytes))
-        ranged = rows.withColumn("salt", row_salt(rows.columns)).repartitionByRange(parts, "ts", "salt")
-        self.table.write_batch(ranged, _BATCH)
+        """Split the rows by date in the scratch folder, then gather each date's parts. No row is shuffled."""
+        rows = read_log_files(self.spark, [row.path for row in self._sources(number).collect()], self.log)
+        folder = scratch_folder(self.spark, f"{self.log.name}-by-date")
+        for_unsorted_write(rows).write.parquet(folder, partitionBy="event_date")
+        self._gather(self.spark.read.schema(rows.schema).parquet(folder), files.size(self.spark, folder))
         files.put_marker(self.spark, f"{self._taken.path}/_written_{number}")
 
+    def _gather(self, split: DataFrame, size: int) -> None:
+        counts = dict(split.groupBy("event_date").count().collect())
+        file_rows = math.ceil(self.file_bytes * sum(counts.values()) / max(1, size))
+        for days in batched(sorted(counts, key=counts.get, reverse=True), _DATES_PER_WRITE):
+            gathered = (split.where(on_dates([day])).coalesce(math.ceil(counts[day] / file_rows)) for day in days)
+            self.table.write_batch(for_unsorted_write(reduce(DataFrame.union, gathered), file_rows), _BATCH)
+
     def _sources(self, number: int) -> DataFrame:
         taken = self._taken.read().where(F.col("number") == number).drop("number")
         return taken.union(files.listing(self.spark, self._saved).select(taken.columns))

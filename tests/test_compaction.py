@@ -10,6 +10,7 @@ from feedpulse.sources.tables import DatedTable, SnapshotTable
 from tests.builders import arrow_table, deliver, feed_row, message_row
 from tests.compare import rows_of
 from tests.failures import stopping
+from tests.work import measured_work
 
 
 @pytest.mark.parametrize("stop", [(SnapshotTable, "commit"), (DatedTable, "_write"), (DatedTable, "_update_catalog")])
@@ -41,3 +42,22 @@ def test_spellings_may_be_mixed_but_a_file_without_times_is_refused(spark, tmp_p
     pq.write_table(delivery.drop_columns("ts"), messages / "third.parquet")
     with pytest.raises(Exception, match="has no event time"):
         compact_logs(spark, str(feed), str(messages), f"{tmp_path}/logs")
+
+
+def test_compaction_shuffles_no_whole_events_and_keeps_files_near_their_size(spark, tmp_path):
+    events = spark.range(200_000, numPartitions=4).selectExpr(
+        "timestampadd(SECOND, id DIV 2, TIMESTAMP_NTZ '2022-06-01') AS ts",
+        "timestampadd(MICROSECOND, abs(hash(id) DIV 2), ts) AS loaded_at",
+        "id % 7 AS user_id",
+        "id % 5 AS post_id",
+    )
+    events.union(events.where("ts < TIMESTAMP_NTZ '2022-06-01 00:00:05'")).write.parquet(f"{tmp_path}/feed")
+    (tmp_path / "messages").mkdir()
+    with measured_work(spark, tmp_path) as work:
+        summary = compact_logs(spark, f"{tmp_path}/feed", f"{tmp_path}/messages", f"{tmp_path}/logs", 2**20)
+        counts = rows_of(summary.select("row_count", "distinct_rows", "users", "targets", "deliveries"))
+    assert sorted(counts) == [(27_200, 27_200, 7, 5, 1), (172_810, 172_800, 7, 5, 2)]
+    assert work["shuffled_bytes"] < 16 * 200_000
+    sizes = [path.stat().st_size for path in tmp_path.glob("logs/*/event_date=2022-06-01/*/*.parquet")]
+    assert 1 < len(sizes) <= 4 and max(sizes) < 1.2 * 2**20
+    assert summary.sparkSession is spark

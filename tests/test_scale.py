@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators.audience import COMMON_VALUES
-from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup
+from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup, possible_matches
 from feedpulse.operators.merging import match_events
 from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
@@ -59,6 +59,14 @@ def test_broadcasting_goes_by_measured_bytes(spark, configure, plan_of):
     assert "SortMergeJoin" in plan_of(join_lookup(rows, long, ["id"]))
 
 
+@pytest.mark.parametrize("limit, most_others", [(-1, 9000), (24_000, 50)])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_row(spark, configure, limit, most_others):
+    configure(BROADCAST_SETTING, limit)
+    kept = possible_matches(spark.range(10_000), F.xxhash64("id"), spark.range(1000).select(F.xxhash64("id")))
+    ids = sorted(number for (number,) in kept.collect())
+    assert ids[:1000] == list(range(1000)) and len(ids) - 1000 <= most_others
+
+
 def test_running_totals_carry_across_ranges(spark, as_if_huge):
     rows = spark.range(500).selectExpr("int(id >= 450) AS part", "id", "id % 7 AS weight")
     weights = np.arange(500) % 7

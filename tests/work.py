@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Afterwards the counter holds the rows that the enclosed tasks have ``read`` from files and ``shuffled``."""
+    """Afterwards the counter holds the rows that the enclosed tasks have ``read`` from files and ``shuffled``.
+
+    It also has their ``shuffled_bytes``, and as ``task_bytes`` the most memory that one took to sort or group.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -32,3 +35,5 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work["task_bytes"] = max(work["task_bytes"], task["Peak Execution Memory"])
