@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.joins import Lookup
+from feedpulse.operators.joins import possible_matches
 
 
 def match_events(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Each distinct offered event, with the times it was ``offered`` and whether it ``is_new``.
 
-    Stored rows whose hash no offered event has are dropped first. The rest are compared by an aggregation
+    Most stored rows whose hash no offered event has are dropped first. The rest are compared by an aggregation
     instead of a join: nulls equal nulls, and copies of an event collapse before the shuffle, however many.
     """
     fields = offered.columns
-    digest = F.xxhash64(*fields).alias("digest")
-    hashes = Lookup(offered.select(digest).distinct())
-    # With too many hashes to broadcast, filtering would take a shuffle as large as the one that it is to spare.
-    suspects = hashes.join(stored.select(*fields, digest), ["digest"], "left_semi") if hashes.is_small() else stored
+    digest = F.xxhash64(*fields)
+    suspects = possible_matches(stored.select(*fields), digest, offered.select(digest))
     tagged = offered.selectExpr(*fields, "true AS is_offered").union(suspects.selectExpr(*fields, "false"))
     counted = tagged.groupBy(*fields).agg(
         F.count_if("is_offered").alias("offered"), F.bool_and("is_offered").alias("is_new")

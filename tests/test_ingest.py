@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.functions.periods import DateRange
+from feedpulse.operators.joins import BROADCAST_SETTING
 from feedpulse.plans import ingest, inspection
 from feedpulse.plans.cube import daily_cube_load
 from feedpulse.plans.ingest_sql import parsed_export
@@ -18,6 +19,7 @@ from feedpulse.sources.tables import BatchedTable
 from tests.builders import arrow_table, awkward_tables, export_line, feed_row, message_row, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stopping
+from tests.work import measured_work
 
 GOOD_LINE = export_line(feed_row("2022-06-26 10:00", 5, os="", age=None), schemas.FEED_EVENT)
 
@@ -98,6 +100,28 @@ def test_merge_inserts_once_and_leaves_other_dates_untouched(spark, tmp_path):
     assert [row.line for row in spark.read.parquet(f"{target}/quarantine/feed").collect()] == ["cut short"]
 
 
+def test_a_log_is_written_without_sorting_its_events_in_memory(spark, tmp_path):
+    rows = [feed_row(f"2022-06-{user % 30 + 1:02}", user) for user in range(300)]
+    feed = read_feed(spark, write_tables(tmp_path / "data", feed_actions=rows))
+    with measured_work(spark, tmp_path) as work:
+        log_table(spark, f"{tmp_path}/logs", FEED).write_batch(feed, "copy")
+    assert (work["read"], work["shuffled"], work["task_bytes"]) == (300, 0, 0)
+    assert rows_of(read_feed(spark, f"{tmp_path}/logs")) == rows_of(feed)
+
+
+def test_merging_an_export_too_large_to_broadcast_does_not_shuffle_the_log(spark, tmp_path, configure):
+    configure(BROADCAST_SETTING, 1000)
+    events = [feed_row("2022-06-25", user) for user in range(5050)]
+    export = [{"line_id": row["user_id"], "line": export_line(row, schemas.FEED_EVENT)} for row in events[-100:]]
+    data_dir = write_tables(tmp_path / "data", feed_actions=events[:5000], feed_export=export)
+    settings = spark.conf.getAll
+    with measured_work(spark, tmp_path) as work:
+        merged = ingest.feed_log_merge(spark, data_dir)
+        assert rows_of(merged) == [(date(2022, 6, 25), 5000, 100, 50, 5050)]
+    assert work["shuffled"] < 500
+    assert merged.sparkSession is spark and spark.conf.getAll == settings
+
+
 @pytest.fixture(scope="module")
 def source_database(spark, tmp_path_factory):
     """Both logs in Spark's bundled in-process database, and the same rows as a data folder."""
