@@ -21,7 +21,7 @@ _ROW_FAULTS = ("late_rows", "missing_target", "missing_profile", "unknown_action
 def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
     """Per log and date, the repeated, late and incomplete rows, and the users with conflicting profiles.
 
-    Only finding repeats has to shuffle whole events; everything else is counted per user first.
+    Only events that may be repeats are shuffled whole; everything else is counted per user first.
     """
     is_counted = F.col("action").isin(VIEW, LIKE).eqNullSafe(True)
     profiles = events.groupBy(*_DAY, "user_id", *PROFILE).agg(
@@ -34,10 +34,8 @@ def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
     counts = totals("row_count", *_ROW_FAULTS)
     users = profiles.groupBy(*_DAY, "user_id").agg(*counts, F.count("*").alias("profiles"))
     faults = users.groupBy(*_DAY).agg(*counts, F.count_if(F.col("profiles") > 1).alias("conflicted_users"))
-    distinct_events = events.drop("loaded_at").distinct().groupBy(*_DAY).agg(F.count("*").alias("distinct_rows"))
-    return faults.join(distinct_events, _DAY).selectExpr(
-        *_DAY, "row_count", "row_count - distinct_rows AS repeated_rows", *_ROW_FAULTS, "conflicted_users"
-    )
+    counted = _with_repeats(faults, events.drop("loaded_at"))
+    return counted.select(*_DAY, "row_count", "repeated_rows", *_ROW_FAULTS, "conflicted_users")
 
 
 def daily_contents(events: DataFrame) -> DataFrame:

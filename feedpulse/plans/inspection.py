@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.functions.periods import DAY
 from feedpulse.operators.quality import audit
 from feedpulse.plans.defaults import RUN_DATE
-from feedpulse.sources.logs import read_events
+from feedpulse.scratch import materialize
+from feedpulse.sizing import moved_to, sized_session
+from feedpulse.sources.logs import LOGS, read_events, table_path
 from feedpulse.sources.statements import query_logs
 
 DATABASE = "feedpulse_logs"
@@ -52,4 +54,5 @@ def log_sql_query(
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per log and day the repeated, late, incomplete and conflicting rows that distort reports."""
-    return audit(read_events(spark, data_dir))
+    sized = sized_session(spark, *(table_path(data_dir, log.table) for log in LOGS))
+    return moved_to(spark, materialize(audit(read_events(sized, data_dir))))

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse import sizing
 from feedpulse.operators.audience import COMMON_VALUES
 from feedpulse.operators.joins import BROADCAST_SETTING, join_lookup, possible_matches
 from feedpulse.operators.merging import match_events
 from feedpulse.operators.ordering import exact_quantiles, top_per_group, with_running_total
 from feedpulse.operators.sessions import sessionize
 from feedpulse.plans import audience, audience_sql, cube, experiments, monitoring, reports, users, users_sql
+from feedpulse.plans.inspection import log_quality_audit
 from feedpulse.plans.stages import experiment, load, report
 from feedpulse.sources.logs import LOGS, log_table, read_feed, read_log
 from tests.builders import experiment_row, feed_row, message_row, write_tables
@@ -172,3 +174,25 @@ def test_history_that_cannot_matter_is_not_shuffled(spark, tmp_path, job):
     with measured_work(spark, tmp_path) as work:
         job(spark, write_tables(tmp_path, feed_actions=feed, message_actions=messages, experiments=registry)).collect()
     assert 0 < work["shuffled"] < 500
+
+
+def test_the_audit_shuffles_hashes_and_tells_apart_events_that_share_one(spark, tmp_path):
+    rng = random.Random(2)
+    feed = [feed_row("2022-06-01", 1, rng.randbytes(40).hex()) for _ in range(5000)]
+    # Spark's hash skips nulls, so these two different events have the same one.
+    twins = [feed_row("2022-06-01", 2, gender=None, age=1), feed_row("2022-06-01", 2, gender=1, age=None)]
+    data_dir = write_tables(tmp_path, feed_actions=[*feed, *feed[:3], feed[0], *twins, feed_row("2022-06-02", 1)])
+    with measured_work(spark, tmp_path) as work:
+        assert rows_of(log_quality_audit(spark, data_dir).select("row_count", "repeated_rows")) == [(1, 0), (5006, 4)]
+    assert work["shuffled_bytes"] < 20 * len(feed)
+
+
+def test_a_larger_input_gets_more_tasks_and_not_larger_ones(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    with (tmp_path / "log").open("wb") as log:
+        log.truncate(20 * sizing.SHUFFLED_BYTES)
+    settings = sizing.sized_session(spark, str(tmp_path), f"{tmp_path}/absent").conf
+    assert settings.get("spark.sql.shuffle.partitions") == "20"
+    assert settings.get("spark.sql.files.maxPartitionBytes") == str(sizing.SPLIT_BYTES)
+    assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(2**20)
+    assert settings.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
