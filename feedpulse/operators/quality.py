@@ -16,6 +16,7 @@ from feedpulse.sources.schemas import ATTRIBUTES, PROFILE
 
 _DAY = ["log_name", "event_date"]
 _ROW_FAULTS = ("late_rows", "missing_target", "missing_profile", "unknown_actions")
+_USER, _TARGET, _DELIVERY = range(3)
 
 
 def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
@@ -40,17 +41,30 @@ def audit(events: DataFrame, late_after: timedelta = SLOT) -> DataFrame:
 
 def daily_contents(events: DataFrame) -> DataFrame:
     """Per log and date, the exact numbers of rows, distinct rows, users, targets and dates of arrival."""
-    # Several distinct counts in one aggregation would repeat every event for each of them.
-    days = events.groupBy(*_DAY)
-    extents = days.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.to_date("loaded_at")).alias("deliveries"),
+    # One scan serves three distinct counts. Sharing a column, their values make narrower rows to shuffle than
+    # under count_distinct, and only the few dates of arrival carry times along.
+    stacked = events.dropna(subset=_DAY).selectExpr(
+        *_DAY,
+        f"""stack(3,
+            {_USER}, user_id, NULL,
+            {_TARGET}, coalesce(post_id, receiver_id), NULL,
+            {_DELIVERY}, bigint(unix_date(to_date(loaded_at))), ts) AS (kind, value, ts)""",
+    )
+    values = stacked.groupBy(*_DAY, "kind", "value").agg(
+        F.count_if(F.col("kind") == _DELIVERY).alias("row_count"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    users = days.agg(F.count_distinct("user_id").alias("users"))
-    targets = days.agg(F.count_distinct(F.coalesce("post_id", "receiver_id")).alias("targets"))
-    counted = _with_repeats(extents.join(users, _DAY).join(targets, _DAY), events)
+    known_kind = F.when(F.col("value").isNotNull(), F.col("kind"))
+    days = values.groupBy(*_DAY).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count_if(known_kind == _USER).alias("users"),
+        F.count_if(known_kind == _TARGET).alias("targets"),
+        F.count_if(known_kind == _DELIVERY).alias("deliveries"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    counted = _with_repeats(days, events)
     rows = ["row_count", "row_count - repeated_rows AS distinct_rows"]
     return counted.selectExpr(*_DAY, *rows, "users", "targets", "deliveries", "first_ts", "last_ts")
 

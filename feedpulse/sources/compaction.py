@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.periods import on_dates
 from feedpulse.scratch import materialize, scratch_folder
-from feedpulse.sizing import for_unsorted_write
+from feedpulse.sizing import footer_session, for_unsorted_write
 from feedpulse.sources import files
 from feedpulse.sources.logs import Log, log_table, read_log_files
 from feedpulse.sources.outputs import write_table
@@ -29,9 +30,10 @@ _BATCH = "compacted"
 class Compactor:
     """Adds delivered files to a log in the data folder ``target``, each exactly once.
 
-    A pass first saves the stored rows of the dates that it will rewrite, then records which files it takes, and
-    only then writes those dates from the two. If it stops, the next run repeats just that last step. Deliveries
-    are known by their paths, and may be cleared away once a run has ended.
+    A pass reads its files once, to split them by date in the scratch folder. It saves the stored rows of those
+    dates, then records which files it takes, and only then writes the dates from the two. If it stops, the next run
+    repeats just the split and that last step. Deliveries are known by their paths, and may be cleared away once a
+    run has ended.
     """
 
     def __init__(self, spark: SparkSession, target: str, log: Log, file_bytes: int = FILE_BYTES) -> None:
@@ -45,26 +47,32 @@ class Compactor:
         """Add the files below a folder that are new. A file without event times stops this before any change."""
         number = int(self._taken.last_batch() or 0)
         if number and not files.matching(self.spark, self._taken.path, f"_written_{number}"):
-            self._write(number)
+            self._write(number, scratch_folder(self.spark, f"{self.log.name}-by-date"))
         delivered = materialize(files.listing(self.spark, deliveries).select("path", "length"))
         while True:
             new = materialize(delivered.join(self._taken.read(), "path", "left_anti").limit(_FILES_PER_PASS))
             if not (paths := [row.path for row in new.collect()]):
                 return
             number += 1
-            touched = dates_in(read_log_files(self.spark, paths, self.log))
+            folder = scratch_folder(self.spark, f"{self.log.name}-by-date")
+            touched = dates_in(self._split(paths, folder))
             write_table(self.table.read_batch(_BATCH, touched), self._saved)
             self._taken.commit(self._taken.read().union(new.withColumn("number", F.lit(number))), str(number))
-            self._write(number)
+            self._write(number, folder, already_split=paths)
 
-    def _write(self, number: int) -> None:
-        """Split the rows by date in the scratch folder, then gather each date's parts. No row is shuffled."""
-        rows = read_log_files(self.spark, [row.path for row in self._sources(number).collect()], self.log)
-        folder = scratch_folder(self.spark, f"{self.log.name}-by-date")
-        for_unsorted_write(rows).write.parquet(folder, partitionBy="event_date")
-        self._gather(self.spark.read.schema(rows.schema).parquet(folder), files.size(self.spark, folder))
+    def _write(self, number: int, folder: str, already_split: Sequence[str] = ()) -> None:
+        """Split the rest of a pass's files into ``folder``, then gather each date's parts. No row is shuffled."""
+        rest = {row.path for row in self._sources(number).collect()}.difference(already_split)
+        split = self._split(sorted(rest), folder)
+        self._gather(split, files.size(self.spark, folder))
         files.put_marker(self.spark, f"{self._taken.path}/_written_{number}")
 
+    def _split(self, paths: Sequence[str], folder: str) -> DataFrame:
+        """Add the files' rows to ``folder`` by date and return all its rows, whose dates and counts need no scan."""
+        rows = read_log_files(self.spark, paths, self.log)
+        for_unsorted_write(rows).write.parquet(folder, "append", "event_date")
+        return footer_session(self.spark).read.schema(rows.schema).parquet(folder)
+
     def _gather(self, split: DataFrame, size: int) -> None:
         counts = dict(split.groupBy("event_date").count().collect())
         file_rows = math.ceil(self.file_bytes * sum(counts.values()) / max(1, size))

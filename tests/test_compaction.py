@@ -1,13 +1,16 @@
 """Compacting deliveries into logs that are organised by date."""
 
+from datetime import date, datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from feedpulse.operators.quality import daily_contents
 from feedpulse.plans.ingest import compact_logs
 from feedpulse.sources.compaction import Compactor
-from feedpulse.sources.logs import FEED, read_feed
+from feedpulse.sources.logs import FEED, read_events, read_feed
 from feedpulse.sources.tables import DatedTable, SnapshotTable
-from tests.builders import arrow_table, deliver, feed_row, message_row
+from tests.builders import arrow_table, deliver, feed_row, message_row, write_tables
 from tests.compare import rows_of
 from tests.failures import stopping
 from tests.work import measured_work
@@ -61,3 +64,35 @@ def test_compaction_shuffles_no_whole_events_and_keeps_files_near_their_size(spa
     sizes = [path.stat().st_size for path in tmp_path.glob("logs/*/event_date=2022-06-01/*/*.parquet")]
     assert 1 < len(sizes) <= 4 and max(sizes) < 1.2 * 2**20
     assert summary.sparkSession is spark
+
+
+def test_rows_are_read_twice_to_compact_them_and_three_times_for_the_summary(spark, tmp_path):
+    feed = [feed_row(f"2022-06-0{1 + number % 2}", number % 100, post_id=number % 7) for number in range(2000)]
+    deliver(tmp_path, "feed_actions", feed)
+    deliver(tmp_path, "message_actions", [])
+    with measured_work(spark, tmp_path) as work:
+        summary = compact_logs(spark, f"{tmp_path}/feed_actions.parquet", f"{tmp_path}/message_actions.parquet")
+        counts = rows_of(summary.select("row_count", "distinct_rows", "users", "targets", "deliveries"))
+    assert counts == [(1000, 350, 50, 7, 1)] * 2
+    assert work["read"] // len(feed) == 5
+
+
+def test_a_refused_file_keeps_its_whole_pass_out_of_the_log(spark, tmp_path):
+    inbox, target = tmp_path / "feed_actions.parquet", tmp_path / "logs"
+    deliver(tmp_path, "feed_actions", [feed_row("2022-06-01", 1)])
+    # Made up for the test: a delivery that has lost its times.
+    pq.write_table(arrow_table("feed_actions", [feed_row("2022-06-01", 2)]).drop_columns("ts"), inbox / "bad.parquet")
+    with pytest.raises(Exception, match="has no event time"):
+        Compactor(spark, str(target), FEED).take_in(str(inbox))
+    assert not target.exists()
+
+
+def test_the_summary_counts_no_null_as_a_value_and_lists_no_undated_rows(spark, tmp_path):
+    first, last = datetime(2022, 6, 1, 9), datetime(2022, 6, 1, 10)
+    blank = feed_row(first, None, None, post_id=None, os=None, loaded_at=None)
+    feed = [blank, blank, feed_row(last, 1), feed_row(last, 1, loaded_at=datetime(2022, 6, 3)), {**blank, "ts": None}]
+    data_dir = write_tables(tmp_path, feed_actions=feed, message_actions=[message_row(last, 1, None)])
+    assert rows_of(daily_contents(read_events(spark, data_dir))) == [
+        ("feed", date(2022, 6, 1), 4, 3, 1, 1, 2, first, last),
+        ("messages", date(2022, 6, 1), 1, 1, 1, 0, 1, last, last),
+    ]
