profile_history: stop copying and rereading every event

Symptom: The job stored a row for every user and moment, then read that copy three times, although few moments start a version.
Evidence: 9,962,097 events cost 41,613,131 rows read and 461 MB of shuffle for 818,291 versions. The copy was scanned to find busy users, to sum up their hours and to sort.
Fix: One first pass finds the busy users and those whose attributes ever change, and both timeline steps reuse it. Steady users contribute only first sightings, and only version starts and busy users' rows are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1416 -> 720 s, shuffle 6.38 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.03 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 6196 -> 2824 s, shuffle 42.17 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 23.53 -> 11.43 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 1302 -> 781 s, shuffle 5.94 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.33 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 738 -> 347 MB.

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.measures import LIKE, VIEW, action_counts
+from feedpulse.operators.joins import possible_matches
 from feedpulse.operators.ordering import exact_quantiles
-from feedpulse.operators.timelines import with_neighbours
-from feedpulse.scratch import materialize
+from feedpulse.operators.timelines import busy_keys, with_neighbours
+from feedpulse.scratch import materialize, write_and_read
 from feedpulse.sources.schemas import ATTRIBUTES
 
+_HISTORY_KEY = ["user_id", "log_name"]
+
 
 def attribute_likes(feed: DataFrame) -> DataFrame:
     """Each distinct like with the user's latest view of the post up to then, or the reason why there is none."""
@@ -64,19 +67,39 @@ def profile_versions(events: DataFrame) -> DataFrame:
 
     A null leaves an attribute as it was, and among the values of one moment the greatest counts.
     """
-    keys = ["user_id", "log_name"]
-    moments = events.groupBy(*keys, "ts").agg(*(F.max(name).alias(name) for name in ATTRIBUTES))
+    sightings = write_and_read(_first_sightings(events), "sightings")
+    busy = busy_keys(sightings, ["user_id"], "sum(events)")
+    moments = _possible_changes(events, sightings).groupBy(*_HISTORY_KEY, "ts")
+    greatest = moments.agg(*(F.max(name).alias(name) for name in ATTRIBUTES))
     values = {name: F.coalesce(name, f"earlier_{name}") for name in ATTRIBUTES}
     changed = [~value.eqNullSafe(F.col(f"earlier_{name}")) for name, value in values.items()]
-    starts = (
-        with_neighbours(moments, keys, ["ts"], earlier=ATTRIBUTES)
-        .where(F.greatest(F.col("number") == 1, *changed))
-        .select(*keys, "ts", *(value.alias(name) for name, value in values.items()))
+    is_start = F.greatest(F.col("number") == 1, *changed)
+    starts = with_neighbours(greatest, _HISTORY_KEY, ["ts"], earlier=ATTRIBUTES, busy=busy, keep=is_start).select(
+        *_HISTORY_KEY, "ts", *(value.alias(name) for name, value in values.items())
     )
-    return with_neighbours(starts, keys, ["ts"], later=["ts"]).selectExpr(
+    return with_neighbours(starts, _HISTORY_KEY, ["ts"], later=["ts"], busy=busy).selectExpr(
         "log_name", "user_id", "number AS version", "ts AS valid_from", "later_ts AS valid_to", *ATTRIBUTES
     )
 
 
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """Per log, user and combination of attributes, its first ``ts`` and its number of ``events``."""
+    # Rows without a time are grouped apart, since min would skip them.
+    combinations = events.groupBy(*_HISTORY_KEY, *ATTRIBUTES, F.isnull("ts").alias("undated"))
+    return combinations.agg(F.min("ts").alias("ts"), F.count("*").alias("events")).drop("undated")
+
+
+def _possible_changes(events: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Enough of the events to give the same versions as all of them, some of them twice.
+
+    Only a user with two values of one attribute needs every event. For the others nothing changes except that a
+    value appears for the first time, which is at one of their :func:`_first_sightings`.
+    """
+    has_two_values = F.greatest(*(F.min(name) != F.max(name) for name in ATTRIBUTES))
+    changing = sightings.groupBy(*_HISTORY_KEY).agg(has_two_values.alias("changes")).where("changes")
+    columns, digest = [*_HISTORY_KEY, "ts", *ATTRIBUTES], F.xxhash64(*_HISTORY_KEY)
+    return possible_matches(events.select(columns), digest, changing.select(digest)).union(sightings.select(columns))
+
+
 def _whole_seconds(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(19, 6)")).cast("bigint")

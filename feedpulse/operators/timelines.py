@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -14,19 +14,39 @@ from feedpulse.scratch import write_and_read
 # An account with more rows than this has its timelines cut into hours.
 BUSY_ROWS = 10_000
 
+# Rows without a time come before every hour, as they do in a timeline that is sorted whole.
+_HOUR = f"coalesce(24L * unix_date(to_date(ts)) + hour(ts), {-(2**63)}L)"
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> Lookup:
+    """The keys that have too many rows to sort them in one task. ``size`` is the SQL aggregate that counts those."""
+    return Lookup(rows.groupBy(*keys).agg(F.expr(size).alias("_rows")).where(F.col("_rows") > BUSY_ROWS))
+
 
 def with_neighbours(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], earlier: Sequence[str] = (), later: Sequence[str] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    earlier: Sequence[str] = (),
+    later: Sequence[str] = (),
+    busy: Lookup | None = None,
+    keep: Column | bool = True,
 ) -> DataFrame:
     """Add each row's ``number`` from 1, and the nearest non-null ``earlier_<column>`` and ``later_<column>``.
 
     A timeline is the rows with equal ``by`` keys, which are never null and of which the first names an account.
     ``order`` begins with ``ts`` and tells a timeline's rows apart. A busy account's rows are sorted hour by hour,
     and then its hours are, each reduced to the values that it passes on.
+
+    Only rows that meet ``keep``, which may use the added columns, are returned. Where those are few, give the
+    :func:`busy_keys` among the accounts of the events behind ``rows`` as ``busy``. Then only kept and busy rows are
+    stored and read again, whereas finding the busy accounts here takes a copy of all rows.
     """
-    rows, account = write_and_read(rows, "timelines"), by[0]
+    account, keep, stores_all = by[0], F.lit(keep), busy is None
+    if stores_all:
+        rows = write_and_read(rows, "timelines")
+        busy = busy_keys(rows, [account])
     sources = {f"earlier_{name}": name for name in earlier} | {f"later_{name}": name for name in later}
-    busy = Lookup(rows.groupBy(account).agg(F.count("*").alias("_rows")).where(F.col("_rows") > BUSY_ROWS))
 
     def neighbours(frame: DataFrame, timeline: WindowSpec, columns: dict[str, str]) -> DataFrame:
         shifts = {name: f"{'lead' if name.startswith('later_') else 'lag'}(`{own}`)" for name, own in columns.items()}
@@ -37,22 +57,27 @@ def with_neighbours(
         return neighbours(frame, timeline, sources).withColumn("number", F.row_number().over(timeline).cast("bigint"))
 
     if not busy.bytes:
-        return sorted_within(rows, *by)
-    hour = F.expr("if(_rows IS NULL, 0, 24L * unix_date(to_date(ts)) + hour(ts))")
-    cut = busy.join(rows, [account], "left").withColumn("_hour", hour)
+        return sorted_within(rows, *by).where(keep)
+    hour = F.expr(f"if(_rows IS NULL, NULL, {_HOUR})")
+    cut = busy.join(rows, [account], "left").withColumn("_hour", hour).drop("_rows")
+    is_cut = F.col("_hour").isNotNull()
+    placed = sorted_within(cut, *by, "_hour")
+    if not stores_all:
+        cut = placed = write_and_read(placed.where(is_cut | keep), "timelines")
     passed_on = (
         (F.min_by if name.startswith("later_") else F.max_by)(own, F.when(F.col(own).isNotNull(), F.struct(*order)))
         for name, own in sources.items()
     )
-    hours = cut.where("_rows IS NOT NULL").groupBy(*by, "_hour").agg(F.count("*"), *passed_on)
+    hours = cut.where(is_cut).groupBy(*by, "_hour").agg(F.count("*"), *passed_on)
     calendar = Window.partitionBy(*by).orderBy("_hour")
     surroundings = (
         neighbours(hours.toDF(*by, "_hour", "_rows", *sources), calendar, {name: name for name in sources})
         .withColumn("_before", F.sum("_rows").over(calendar) - F.col("_rows"))
         .select(*by, "_hour", "_before", *(F.col(name).alias(f"_{name}") for name in sources))
     )
-    return join_lookup(sorted_within(cut.drop("_rows"), *by, "_hour"), surroundings, [*by, "_hour"], "left").select(
+    completed = join_lookup(placed, surroundings, [*by, "_hour"], "left").select(
         *rows.columns,
         *(F.coalesce(name, f"_{name}").alias(name) for name in sources),
         F.expr("number + coalesce(_before, 0) AS number"),
     )
+    return completed.where(keep)

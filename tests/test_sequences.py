@@ -1,12 +1,16 @@
 """The jobs on the order of events, on cases worked by hand and with every account treated as busy."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from feedpulse.operators import timelines
 from feedpulse.plans import sequences
+from feedpulse.sources.schemas import ATTRIBUTES
 from tests.builders import feed_row, message_row, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_sql_agreement import JOBS
+from tests.work import measured_work
 
 
 @pytest.mark.parametrize("job", [sequences.like_attribution, sequences.message_reply_times, sequences.profile_history])
@@ -37,3 +41,43 @@ def test_a_null_changes_no_profile_and_a_rerun_adds_no_version(spark, tmp_path):
         history = sequences.profile_history(spark, data_dir, str(tmp_path))
     found = history.selectExpr("version", "day(valid_from)", "day(valid_to)", "os")
     assert rows_of(found) == [(1, 1, 2, None), (2, 2, 4, "a"), (3, 4, None, "b")]
+
+
+def feed_with_one_busy_user():
+    """User 0 has 300 of the 3,000 rows and every other user 30. Each tenth row likes the post viewed before it."""
+    users = [0] * 300 + [user for user in range(1, 91) for _ in range(30)]
+    return [
+        feed_row(datetime(2022, 6, 1) + timedelta(minutes=n), user, "like" if n % 10 == 9 else "view", post_id=n // 2)
+        for n, user in enumerate(users)
+    ]
+
+
+@pytest.mark.parametrize("busy_rows", [100, 1000])
+def test_profile_history_reads_twice_and_shuffles_no_steady_user(spark, tmp_path, monkeypatch, busy_rows):
+    monkeypatch.setattr(timelines, "BUSY_ROWS", busy_rows)
+    feed = [*feed_with_one_busy_user(), feed_row("2022-06-01 02:00:30", 0, os="Android")]
+    data_dir = write_tables(tmp_path, feed_actions=feed)
+    with measured_work(spark, tmp_path) as work:
+        assert_matches_sql(sequences.profile_history(spark, data_dir), JOBS[sequences.profile_history], data_dir)
+    assert work["read"] // len(feed) == 2
+    assert work["shuffled"] < len(feed) / 2
+
+
+@pytest.mark.parametrize("busy_rows", [3, 1000])
+def test_profiles_of_repeated_blank_and_undated_rows(spark, tmp_path, monkeypatch, busy_rows):
+    monkeypatch.setattr(timelines, "BUSY_ROWS", busy_rows)
+    seen = [(None, "a"), ("1970-01-01", "a"), ("2022-06-02", ""), ("2022-06-03", None), ("2022-06-04", "a")]
+    feed = [feed_row(ts, user, os=os) for user in (1, None) for ts, os in seen] * 2
+    blank = dict.fromkeys(ATTRIBUTES)
+    steady = [(None, None), ("2022-06-05", None), ("2022-06-06", "a"), ("2022-06-07", None), ("2022-06-08", "a")]
+    messages = [message_row(ts, 1, None, **{**blank, "os": os}) for ts, os in steady]
+    messages += [message_row("2022-06-05", 2, None, **blank)] * 2
+    history = sequences.profile_history(spark, write_tables(tmp_path, feed_actions=feed, message_actions=messages))
+    found = history.selectExpr("log_name", "user_id", "version", "day(valid_from)", "day(valid_to)", "os")
+    versions = [(1, None, 2, "a"), (2, 2, 4, ""), (3, 4, None, "a")]
+    assert rows_of(found) == [
+        *(("feed", user, *version) for user in (1, None) for version in versions),
+        ("messages", 1, 1, None, 6, None),
+        ("messages", 1, 2, 6, None, "a"),
+        ("messages", 2, 1, 5, None, None),
+    ]
