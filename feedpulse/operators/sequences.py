like_attribution: stop copying and rereading every view

Symptom: The job stored every view and like, then read that copy four times, although only the likes are returned.
Evidence: 7,925,050 feed rows cost 38,678,246 rows read. Cutting every post of one busy user into hours made a lookup of 557,622 rows, whose salted join scanned and counted all rows again.
Fix: Find the busy pairs of user and post straight from the feed and cut only those into hours. Store only the likes and the busy pairs' rows, after the matching.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 736 s, shuffle 5.28 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 1.38 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 5014 -> 3078 s, shuffle 33.97 -> 23.09 GB, spill 0.00 -> 0.00 GB, read 32.48 -> 8.33 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1102 -> 759 s, shuffle 5.91 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 1.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.measures import LIKE, VIEW, action_counts
 from feedpulse.operators.joins import possible_matches
 from feedpulse.operators.ordering import exact_quantiles
-from feedpulse.operators.timelines import busy_keys, with_neighbours
+from feedpulse.operators.timelines import busy_keys, busy_timelines, with_neighbours
 from feedpulse.scratch import materialize, write_and_read
 from feedpulse.sources.schemas import ATTRIBUTES
 
@@ -17,26 +17,25 @@ _HISTORY_KEY = ["user_id", "log_name"]
 
 def attribute_likes(feed: DataFrame) -> DataFrame:
     """Each distinct like with the user's latest view of the post up to then, or the reason why there is none."""
+    keys = ["user_id", "post_id"]
+    actions = feed.where(F.col("post_id").isNotNull() & F.col("action").isin(VIEW, LIKE))
     moments = (
-        feed.where(F.col("post_id").isNotNull() & F.col("action").isin(VIEW, LIKE))
-        .groupBy("user_id", "post_id", "ts")
+        actions.groupBy(*keys, "ts")
         .agg(*action_counts())
-        .selectExpr("user_id", "post_id", "ts", "likes AS copies", "if(views > 0, ts, NULL) AS view")
+        .selectExpr(*keys, "ts", "likes AS copies", "if(views > 0, ts, NULL) AS view")
     )
+    # Even a very busy user has few rows for most posts, and those need not be cut into hours.
+    busy, is_like = busy_timelines(actions, keys), F.col("copies") > 0
+    likes = with_neighbours(moments, keys, ["ts"], earlier=["view"], later=["view"], busy=busy, keep=is_like)
     view_ts = F.coalesce("view", "earlier_view")
     status = F.when(view_ts.isNotNull(), "matched").when(F.col("later_view").isNotNull(), "viewed_later")
-    return (
-        with_neighbours(moments, ["user_id", "post_id"], ["ts"], earlier=["view"], later=["view"])
-        .where("copies > 0")
-        .select(
-            "user_id",
-            "post_id",
-            F.col("ts").alias("like_ts"),
-            "copies",
-            view_ts.alias("view_ts"),
-            _whole_seconds(view_ts, F.col("ts")).alias("delay_seconds"),
-            status.otherwise("never_viewed").alias("status"),
-        )
+    return likes.select(
+        *keys,
+        F.col("ts").alias("like_ts"),
+        "copies",
+        view_ts.alias("view_ts"),
+        _whole_seconds(view_ts, F.col("ts")).alias("delay_seconds"),
+        status.otherwise("never_viewed").alias("status"),
     )
 
 

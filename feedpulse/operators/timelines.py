@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from feedpulse.functions.labels import any_null
 from feedpulse.operators.joins import Lookup, join_lookup
 from feedpulse.scratch import write_and_read
 
-# An account with more rows than this has its timelines cut into hours.
+# An account or timeline with more rows than this is cut into hours.
 BUSY_ROWS = 10_000
 
 # Rows without a time come before every hour, as they do in a timeline that is sorted whole.
@@ -23,6 +24,15 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> L
     return Lookup(rows.groupBy(*keys).agg(F.expr(size).alias("_rows")).where(F.col("_rows") > BUSY_ROWS))
 
 
+def busy_timelines(rows: DataFrame, by: Sequence[str]) -> Lookup:
+    """Like :func:`busy_keys`, for whole timelines.
+
+    They are known by a hash, since a join on one number takes far less memory than one on several columns.
+    A quiet timeline that shares the hash of a busy one is cut into hours too, which changes no result.
+    """
+    return busy_keys(_with_timeline_hash(rows, by), ["_timeline"])
+
+
 def with_neighbours(
     rows: DataFrame,
     by: Sequence[str],
@@ -38,14 +48,14 @@ def with_neighbours(
     ``order`` begins with ``ts`` and tells a timeline's rows apart. A busy account's rows are sorted hour by hour,
     and then its hours are, each reduced to the values that it passes on.
 
-    Only rows that meet ``keep``, which may use the added columns, are returned. Where those are few, give the
-    :func:`busy_keys` among the accounts of the events behind ``rows`` as ``busy``. Then only kept and busy rows are
-    stored and read again, whereas finding the busy accounts here takes a copy of all rows.
+    Only rows that meet ``keep``, which may use the added columns, are returned. Where those are few, give as
+    ``busy`` the accounts from :func:`busy_keys`, or the :func:`busy_timelines`, of the events behind ``rows``. Then
+    only kept and busy rows are stored and read again, whereas finding the busy accounts here takes a copy of all rows.
     """
-    account, keep, stores_all = by[0], F.lit(keep), busy is None
+    keep, stores_all = F.lit(keep), busy is None
     if stores_all:
         rows = write_and_read(rows, "timelines")
-        busy = busy_keys(rows, [account])
+        busy = busy_keys(rows, by[:1])
     sources = {f"earlier_{name}": name for name in earlier} | {f"later_{name}": name for name in later}
 
     def neighbours(frame: DataFrame, timeline: WindowSpec, columns: dict[str, str]) -> DataFrame:
@@ -59,7 +69,8 @@ def with_neighbours(
     if not busy.bytes:
         return sorted_within(rows, *by).where(keep)
     hour = F.expr(f"if(_rows IS NULL, NULL, {_HOUR})")
-    cut = busy.join(rows, [account], "left").withColumn("_hour", hour).drop("_rows")
+    marked = busy.join(_with_timeline_hash(rows, by), busy.table.drop("_rows").columns, "left")
+    cut = marked.withColumn("_hour", hour).drop("_timeline", "_rows")
     is_cut = F.col("_hour").isNotNull()
     placed = sorted_within(cut, *by, "_hour")
     if not stores_all:
@@ -81,3 +92,8 @@ def with_neighbours(
         F.expr("number + coalesce(_before, 0) AS number"),
     )
     return completed.where(keep)
+
+
+def _with_timeline_hash(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    # A null key gets no hash and so is never cut: its hours could not be joined up again.
+    return rows.withColumn("_timeline", F.when(~any_null(by), F.hash(*by)))

@@ -81,3 +81,28 @@ def test_profiles_of_repeated_blank_and_undated_rows(spark, tmp_path, monkeypatc
         ("messages", 1, 2, 6, None, "a"),
         ("messages", 2, 1, 5, None, None),
     ]
+
+
+@pytest.mark.parametrize("views_of_one_post", [0, 150])
+def test_like_attribution_reads_twice(spark, tmp_path, monkeypatch, views_of_one_post):
+    monkeypatch.setattr(timelines, "BUSY_ROWS", 100)
+    feed = feed_with_one_busy_user()
+    feed += [feed_row(datetime(2022, 5, 31) + timedelta(minutes=n), 0, post_id=4) for n in range(views_of_one_post)]
+    data_dir = write_tables(tmp_path, feed_actions=feed)
+    with measured_work(spark, tmp_path) as work:
+        assert_matches_sql(sequences.like_attribution(spark, data_dir), JOBS[sequences.like_attribution], data_dir)
+    assert work["read"] // len(feed) == 2
+
+
+@pytest.mark.parametrize("busy_rows", [4, 1000])
+def test_likes_among_repeated_and_blank_rows(spark, tmp_path, monkeypatch, busy_rows):
+    monkeypatch.setattr(timelines, "BUSY_ROWS", busy_rows)
+    seen = [(1, "like", 1), (2, "view", 1), (3, None, 1), (4, "like", 1), (5, "like", 2), (6, "like", None)]
+    feed = [
+        feed_row(datetime(2022, 6, 1, hour), user, action, post_id=post)
+        for user in (1, None)
+        for hour, action, post in seen
+    ]
+    likes = sequences.like_attribution(spark, write_tables(tmp_path, feed_actions=feed * 2))
+    expected = [(1, 2, 7200, "matched"), (1, 2, None, "viewed_later"), (2, 2, None, "never_viewed")]
+    assert rows_of(likes.drop("like_ts", "view_ts")) == [(user, *like) for user in (1, None) for like in expected]
